@@ -21,7 +21,7 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".joi
 
 # Possessive quantifiers keep the matching linear, however long a cell is.
 _PLAIN_DECIMAL = r"\A\p{IsWhite_Space}*+([+-]?[0-9]++(?:\.[0-9]++)?)\p{IsWhite_Space}*+\z"
-_WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
+_WORD_BOUNDARY = r"[^\p{L}\p{Nd}_]"
 
 
 def trimmed(text: Column | str) -> Column:
@@ -82,5 +82,6 @@ def content_or_null(text: Column | str) -> Column:
 
 def has_word(text: Column | str, word: str) -> Column:
     """Whether the word stands in the text, in that case, with no letter, digit or underscore next to it."""
-    pattern = f"(?<!{_WORD_CHARACTER}){re.escape(word)}(?!{_WORD_CHARACTER})"
+    # A look-behind in Java sees only half of a letter outside the basic plane, so the neighbour is matched.
+    pattern = rf"(?:\A|{_WORD_BOUNDARY}){re.escape(word)}(?:{_WORD_BOUNDARY}|\z)"
     return F.contains(text, F.lit(word)) & F.rlike(text, F.lit(pattern))

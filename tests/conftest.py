@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tallyloom.runtime import BROADCAST_ROWS, LOCAL_CELLS, ROWS_PER_SLICE, build_session
 from tallyloom.sources.store import TableStore
+from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -50,18 +51,26 @@ def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "out"))
 
 
-@pytest.fixture
-def large_data_plans(spark):
-    """Lower every size limit, so that a few rows take the plans that are meant for very many."""
-    limits = {ROWS_PER_SLICE.setting: "40", BROADCAST_ROWS.setting: "1", LOCAL_CELLS.setting: "3"}
-    for setting, value in limits.items():
-        spark.conf.set(setting, value)
-    yield
-    for setting in limits:
-        spark.conf.unset(setting)
-
-
-@pytest.fixture(params=["small data plans", "large data plans"])
-def either_plan(request):
-    if request.param == "large data plans":
-        request.getfixturevalue("large_data_plans")
+@pytest.fixture(scope="session")
+def large_spark(spark) -> SparkSession:
+    """A session whose size limits are so low that a few rows take the plans meant for very many."""
+    session = spark.newSession()
+    for limit, value in {ROWS_PER_SLICE: 40, BROADCAST_ROWS: 1, LOCAL_CELLS: 3}.items():
+        session.conf.set(limit.setting, value)
+    return session
+
+
+@pytest.fixture(params=["spark", "large_spark"])
+def any_spark(request) -> SparkSession:
+    """Each of the two sessions in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
