@@ -34,6 +34,7 @@ from tallyloom.plans.build.sheets import (
 )
 from tallyloom.plans.inference.distress_models import (
     distress_anova,
+    distress_fit_statistics,
     distress_interaction_regression,
     distress_model_card,
     distress_moderation_regression,
@@ -65,11 +66,13 @@ from tallyloom.plans.prediction.attribution import (
     grouped_attribution,
     linear_attribution,
     local_top_contributors,
+    scenario_explanations,
 )
 from tallyloom.plans.prediction.problem_gambling import (
     problem_gambling_classifier,
     problem_model_coefficients,
     problem_model_cross_validation,
+    problem_model_fairness,
     scenario_grid_scoring,
     sex_flip_contrast,
 )
@@ -83,6 +86,7 @@ from tallyloom.plans.quality.profiles import (
     missing_value_report,
     outlier_report,
     respondent_sample,
+    source_census,
 )
 from tallyloom.plans.quality.raw_checks import (
     approx_distinct_profile,
@@ -102,7 +106,9 @@ from tallyloom.plans.reports.dashboard import dashboard_extracts_refresh, filter
 from tallyloom.plans.reports.health import (
     distress_box_numbers,
     distress_density,
+    distress_group_means,
     distress_prevalence,
+    health_category_shares,
     health_insights_filtered,
     problem_gambling_by_group,
     risk_severity_crosstabs,
@@ -118,9 +124,16 @@ from tallyloom.plans.reports.panel import (
     income_employment_table,
     panel_category_profile,
     panel_correlations,
+    panel_retention,
     wave_summary,
 )
-from tallyloom.plans.reports.sheets import lottery_gap_by_age, participation_summary, top_gambling_reasons
+from tallyloom.plans.reports.sheets import (
+    activity_gap_by_sex,
+    feelings_profile,
+    lottery_gap_by_age,
+    participation_summary,
+    top_gambling_reasons,
+)
 from tallyloom.streaming.panel import stream_monthly_mental_health, stream_panel_intake
 from tallyloom.streaming.predictions import stream_prediction_monitor
 
@@ -150,6 +163,7 @@ JOB_GROUPS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         participation_harmonise,
     ),
     "quality": (
+        source_census,
         missing_value_report,
         missing_reason_distribution,
         outlier_report,
@@ -171,10 +185,12 @@ JOB_GROUPS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         overview_kpis,
         dashboard_extracts_refresh,
         sample_profile_table,
+        health_category_shares,
         problem_gambling_by_group,
         sex_by_age_table,
         risk_severity_crosstabs,
         distress_prevalence,
+        distress_group_means,
         distress_box_numbers,
         distress_density,
         health_insights_filtered,
@@ -182,6 +198,7 @@ JOB_GROUPS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         outcome_summaries,
         outcome_histograms,
         pooled_outcome_zscores,
+        panel_retention,
         wave_summary,
         panel_correlations,
         panel_category_profile,
@@ -192,6 +209,8 @@ JOB_GROUPS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         participation_summary,
         lottery_gap_by_age,
         top_gambling_reasons,
+        activity_gap_by_sex,
+        feelings_profile,
     ),
     "inference": (
         distress_interaction_regression,
@@ -200,6 +219,7 @@ JOB_GROUPS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         distress_anova,
         distress_wald_tests,
         distress_model_card,
+        distress_fit_statistics,
         risk_chi_square,
         distress_mann_whitney,
         distress_kruskal_wallis,
@@ -217,8 +237,10 @@ JOB_GROUPS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         global_feature_importance,
         grouped_attribution,
         local_top_contributors,
+        scenario_explanations,
         attribution_dependence,
         problem_gambling_classifier,
+        problem_model_fairness,
         problem_model_cross_validation,
         problem_model_coefficients,
         scenario_grid_scoring,

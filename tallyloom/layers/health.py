@@ -130,18 +130,18 @@ def _item_sum(export: DataFrame, items: Sequence[str], precomputed: str) -> Colu
     return F.aggregate(usable, F.lit(None).cast("double"), lambda total, number: F.coalesce(total + number, number))
 
 
-def score_items(export: DataFrame) -> DataFrame:
+def score_items(export: DataFrame, *, unanswered_is_zero: bool = False) -> DataFrame:
     """The distress and gambling scores of an item-level export, with their flags and the gambler type.
 
     Cells that are no plain decimal, or a missing code, are skipped. A respondent with no usable cell has
-    no score, rather than the score 0 that would class them as free of risk.
+    no score, unless ``unanswered_is_zero`` asks for the score 0, which classes them as free of risk.
     """
     scores = export.select(
         "seriala",
         _item_sum(export, books.GHQ_ITEMS, "ghq12scr").alias("ghq12_score"),
         _item_sum(export, books.PGSI_ITEMS, "pgsisc").alias("pgsi_score"),
     )
-    return scores.withColumns(
+    return (scores.fillna(0.0) if unanswered_is_zero else scores).withColumns(
         {
             "ghq12_distress": reaches("ghq12_score", books.DISTRESS_FROM),
             "problem_gambling": reaches("pgsi_score", books.PROBLEM_GAMBLING_FROM),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.bands import age_band, bin_number
@@ -139,6 +139,12 @@ def balanced_records(waves: Mapping[Wave, DataFrame]) -> DataFrame:
     return present_in_all(_first_records(waves), "pidp")
 
 
+def waves_attended() -> Column:
+    """An aggregate over a person's records: the letters of their waves in order, such as 'KN'."""
+    letters = (f"IF(bool_or(wave = {literal(wave.letter)}), {literal(wave.letter)}, '')" for wave in WAVES)
+    return F.expr(f"concat({', '.join(letters)})")
+
+
 def split_by_wave(frame: DataFrame) -> dict[Wave, DataFrame]:
     """The inverse of ``all_records``, for a table that is stored partitioned by wave."""
     return {wave: frame.where(F.col("wave") == wave.letter).drop("wave", "wave_num") for wave in WAVES}

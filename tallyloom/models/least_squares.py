@@ -8,7 +8,7 @@ with one row per term.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -122,6 +122,12 @@ class LinearFit:
             return None
         return 1 - (1 - self.r_squared) * (self.n - 1) / self.residual_dof
 
+    @property
+    def f_stat(self) -> float | None:
+        if len(self.terms) < 2 or not self.residual_variance:
+            return None
+        return max(self.total_ss - self.residual_ss, 0.0) / (len(self.terms) - 1) / self.residual_variance
+
     @property
     def log_likelihood(self) -> float | None:
         """Under normal errors; a perfect fit has none."""
@@ -193,6 +199,22 @@ def classical_coefficients(spark: SparkSession, fit: LinearFit) -> DataFrame:
     return _with_limits(_estimates(spark, fit.terms, fit.coef, errors).withColumn("p_value", p_value), critical_value)
 
 
+def fit_statistics(spark: SparkSession, fits: Mapping[str, LinearFit]) -> DataFrame:
+    """One row per named ``model``: its size, R², F test against the intercept alone, likelihood, AIC and BIC."""
+    rows = (
+        (name, fit.n, len(fit.terms), fit.r_squared, fit.adjusted_r_squared, fit.f_stat, fit.log_likelihood)
+        for name, fit in fits.items()
+    )
+    figures = "r_squared double, adj_r_squared double, f_stat double, log_likelihood double"
+    return small_table(spark, rows, f"model string, n bigint, n_terms int, {figures}").withColumns(
+        {
+            "p_value": f_tail(F.col("f_stat"), F.expr("n_terms - 1"), F.expr("n - n_terms")),
+            "aic": F.expr("2 * n_terms - 2 * log_likelihood"),
+            "bic": F.expr("ln(n) * n_terms - 2 * log_likelihood"),
+        }
+    )
+
+
 def type_two_anova(spark: SparkSession, fit: LinearFit, effects: Sequence[tuple[str, ...]]) -> DataFrame:
     """``effect``, ``sum_sq``, ``df``, ``f_stat``, ``p_value`` and ``partial_eta_sq`` of each effect.
 

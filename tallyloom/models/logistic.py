@@ -58,6 +58,18 @@ class LogisticModel:
         )
         return F.expr(f"array({entries})")
 
+    def explain(self, frame: DataFrame, keep: Sequence[str], count: int) -> DataFrame:
+        """Each row's ``count`` largest contributions as ``feature_rank``, ``feature`` and ``contribution``.
+
+        The features are sorted within each row, so nothing is shuffled. Ties go by name.
+        """
+        ordered = "sort_array(transform(_all, f -> struct(-abs(f.contribution) AS size, f.feature, f.contribution)))"
+        return (
+            frame.select(*keep, self.contributions().alias("_all"))
+            .selectExpr(*keep, f"posexplode(slice({ordered}, 1, {count})) AS (_place, _top)")
+            .selectExpr(*keep, "_place + 1 AS feature_rank", "_top.feature", "_top.contribution")
+        )
+
     def table(self, spark: SparkSession) -> DataFrame:
         rows = zip((term.name for term in self.terms), self.coef, self.means)
         return small_table(spark, rows, "feature string, coef double, feature_mean double")

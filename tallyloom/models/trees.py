@@ -39,8 +39,8 @@ class Forest:
     smallest_leaf: int
 
     @property
-    def draws_rows(self) -> bool:
-        return True
+    def shards(self) -> int:
+        return SHARDS
 
     def estimator(self, seed: int) -> RandomForestClassifier:
         return RandomForestClassifier(
@@ -61,8 +61,8 @@ class Boosting:
     feature_share: float = 1.0
 
     @property
-    def draws_rows(self) -> bool:
-        return self.row_share < 1
+    def shards(self) -> int:
+        return SHARDS // 4 if self.row_share < 1 else 1
 
     def estimator(self, seed: int) -> GBTClassifier:
         return GBTClassifier(
@@ -98,13 +98,13 @@ def fit_trees(training: DataFrame, encoding: Encoding, learner: Forest | Boostin
     if n_profiles > _MOST_PROFILES:
         raise ModelError(f"{n_profiles} profiles are too many to look scores up in; merge rare levels first")
 
-    keys = [*predictors, "shard"] if learner.draws_rows else predictors
+    keys = [*predictors, "shard"]
     positives, negatives = training.agg(F.sum("positives"), F.sum("negatives")).first()
     weights = f"stack(2, 0, negatives / {negatives}, 1, positives / {positives}) AS (label, share)"
-    tasks = math.ceil(2 * n_profiles * (SHARDS if learner.draws_rows else 1) / _POINTS_PER_TASK)
+    tasks = math.ceil(2 * n_profiles * learner.shards / _POINTS_PER_TASK)
     # The seeded draws follow the order of the points, so that order must not depend on the input's.
     points = (
-        merge_tallies(training, keys)
+        merge_tallies(training.withColumn("shard", F.col("shard") % learner.shards), keys)
         .selectExpr(*keys, weights)
         .where("share > 0")
         .repartition(tasks, *keys)

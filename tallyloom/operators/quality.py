@@ -31,6 +31,17 @@ def missing_counts(frame: DataFrame) -> DataFrame:
     return counts.withColumn("missing_pct", percent("missing_count", "n_rows"))
 
 
+def census(frame: DataFrame) -> DataFrame:
+    """One row: the numbers of rows, of rows without any null, of columns, and of columns of each kind."""
+    kinds = [column_kind(column) for column in frame.schema]
+    return frame.agg(
+        F.count("*").alias("n_rows"),
+        F.expr(f"count({', '.join(map(identifier, frame.columns))}) AS n_complete_rows"),
+        F.lit(len(kinds)).alias("n_columns"),
+        *(F.lit(kinds.count(kind)).alias(f"n_{kind}") for kind in ("numeric", "categorical", "label")),
+    )
+
+
 def row_copies(frame: DataFrame) -> DataFrame:
     """The distinct rows, each with the number of its ``copies``. Nulls are equal, and so are NaNs."""
     return frame.groupBy(*map(identifier, frame.columns)).agg(F.count("*").alias("copies"))

@@ -68,12 +68,12 @@ def health_harmonise(spark: SparkSession, source_dir: str, output_dir: str | Non
     return select_existing(stored, health.HARMONISED_COLUMNS)
 
 
-def health_item_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+def health_item_scoring(spark: SparkSession, source_dir: str, unanswered_is_zero: bool = False) -> DataFrame:
     """Compute distress and gambling scores, flags and bands from the text cells of the item-level export.
 
     The export may be Parquet or CSV. One without item columns falls back to its ready-made scores.
     """
-    return health.score_items(raw.scan(spark, source_dir, HEALTH_ITEM_EXPORT))
+    return health.score_items(raw.scan(spark, source_dir, HEALTH_ITEM_EXPORT), unanswered_is_zero=unanswered_is_zero)
 
 
 def text_answers_normalise(spark: SparkSession, source_dir: str) -> DataFrame:

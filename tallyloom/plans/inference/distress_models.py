@@ -23,6 +23,7 @@ from tallyloom.models.least_squares import (
     LinearFit,
     classical_coefficients,
     fit_least_squares,
+    fit_statistics,
     outcome_cells,
     robust_coefficients,
     standard_errors,
@@ -72,15 +73,19 @@ def _labelled_coefficients(spark: SparkSession, cells: Cells, *, moderated: bool
     return table.withColumns({"label": decode("term", labels), "n": F.lit(fit.n).cast("bigint")})
 
 
-def distress_interaction_regression(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Regress distress on the risk band, sex, age group and their two-way interactions, with classical errors."""
+def _interaction_fit(spark: SparkSession, source_dir: str) -> LinearFit:
     respondents = load.health(spark, source_dir).selectExpr("ghq12_score", "pgsi_3cat AS risk", "sex", "age_group AS age")
     cells = outcome_cells(respondents.dropna(), ["risk", "sex", "age"], "ghq12_score")
     levels = cells.levels(["risk", "sex", "age"])
     risk = contrasts("risk", [band for band in MERGED_RISK_BANDS if band in levels["risk"]])
     sex, age = contrasts("sex", levels["sex"]), contrasts("age", levels["age"])
     terms = [INTERCEPT, *risk, *sex, *age, *products(sex, age), *products(risk, sex), *products(risk, age)]
-    return classical_coefficients(spark, fit_least_squares(cells, terms))
+    return fit_least_squares(cells, terms)
+
+
+def distress_interaction_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regress distress on the risk band, sex, age group and their two-way interactions, with classical errors."""
+    return classical_coefficients(spark, _interaction_fit(spark, source_dir))
 
 
 def distress_robust_regression(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -144,3 +149,15 @@ def distress_model_card(spark: SparkSession, source_dir: str) -> DataFrame:
         ((rank, *term, fit.n, fit.r_squared, fit.adjusted_r_squared) for rank, term in enumerate(terms[:MODEL_CARD_TERMS], 1)),
         "term_rank int, term string, coef double, z double, n bigint, r_squared double, adj_r_squared double",
     )
+
+
+def distress_fit_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give the explained variance, overall F test and information criteria of the three models of distress.
+
+    The criteria compare the pooled with the moderation model; the interaction model has other rows.
+    """
+    cells, interaction = side_by_side(
+        spark, [partial(_pooled_cells, spark, source_dir), partial(_interaction_fit, spark, source_dir)]
+    )
+    fits = {"pooled": _fit(cells), "moderation": _fit(cells, moderated=True), "interaction": interaction}
+    return fit_statistics(spark, fits)

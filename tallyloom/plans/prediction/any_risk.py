@@ -21,7 +21,7 @@ from tallyloom.layers import load
 from tallyloom.models.cells import Cells
 from tallyloom.models.design import Encoding, occurring_levels
 from tallyloom.models.logistic import LogisticModel, fit_logistic
-from tallyloom.models.trees import Boosting, Forest, ProfileScores, fit_trees
+from tallyloom.models.trees import SHARDS, Boosting, Forest, ProfileScores, fit_trees
 from tallyloom.operators import evaluation
 from tallyloom.operators.columns import stack
 from tallyloom.operators.sampling import DEFAULT_SEED, stratified_folds, train_test_split
@@ -121,7 +121,7 @@ def risk_random_forest(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED, learner: Forest = FOREST
 ) -> DataFrame:
     """Train a random forest on 70% of the respondents, report on the rest, and score everyone."""
-    holdout = HoldOut.draw(risk_respondents(spark, source_dir), DEMOGRAPHICS, TEST_SHARE, seed, sharded=True)
+    holdout = HoldOut.draw(risk_respondents(spark, source_dir), DEMOGRAPHICS, TEST_SHARE, seed, learner.shards)
     model = train_trees(holdout, DEMOGRAPHICS, learner, seed)
     return _report_and_score("risk_forest", holdout, model, TableStore(spark, output_dir))
 
@@ -134,7 +134,7 @@ def risk_boosted_trees(
     learner: Boosting = SHALLOW_BOOSTING,
 ) -> DataFrame:
     """Train shallow boosted trees on 70% of the respondents, report on the rest, and score everyone."""
-    holdout = HoldOut.draw(risk_respondents(spark, source_dir), DEMOGRAPHICS, TEST_SHARE, seed, sharded=True)
+    holdout = HoldOut.draw(risk_respondents(spark, source_dir), DEMOGRAPHICS, TEST_SHARE, seed, learner.shards)
     model = train_trees(holdout, DEMOGRAPHICS, learner, seed)
     return _report_and_score("risk_boosted", holdout, model, TableStore(spark, output_dir))
 
@@ -151,7 +151,7 @@ def risk_model_comparison(
     The four are trained side by side. Each model's test scores and ROC points are written.
     """
     store = TableStore(spark, output_dir)
-    holdout = HoldOut.draw(risk_respondents(spark, source_dir), DEMOGRAPHICS, TEST_SHARE, seed, sharded=True)
+    holdout = HoldOut.draw(risk_respondents(spark, source_dir), DEMOGRAPHICS, TEST_SHARE, seed, SHARDS)
     trainings = [partial(train_logistic, holdout, DEMOGRAPHICS, drop_first=False)]
     trainings += [partial(train_trees, holdout, DEMOGRAPHICS, learner, seed) for learner in learners]
     models = dict(zip(("logistic", "forest", "boosted_depth", "boosted_leaves"), side_by_side(spark, trainings), strict=True))

@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.arithmetic import probability
 from tallyloom.functions.codebooks import BAND_OF_AGE_GROUP, MISSING
 from tallyloom.functions.codes import decode
+from tallyloom.operators.quantiles import MEDIAN, describe_counts
 from tallyloom.operators.tables import to_long, with_rank
-from tallyloom.plans.prediction.problem_gambling import PREDICTORS, UNKNOWN, ProblemModel
+from tallyloom.plans.prediction.problem_gambling import FACTORS, PREDICTORS, SCORES, UNKNOWN, ProblemModel
 from tallyloom.sources.store import TableStore
 
 
@@ -67,24 +69,32 @@ def grouped_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def local_top_contributors(spark: SparkSession, source_dir: str, output_dir: str | None = None, count: int = 5) -> DataFrame:
-    """List the features that move each respondent's predicted risk most, with the direction, also as CSV.
+    """List the features that move each respondent's predicted risk most, with the direction, also as CSV."""
+    fitted = ProblemModel.fit(spark, source_dir)
+    leading = fitted.model.explain(fitted.respondents, ["participant_id"], count)
+    explanations = leading.withColumn("abs_contribution", F.abs("contribution"))
+    return TableStore(spark, output_dir).publish_csv("top_contributors", explanations)
+
+
+def scenario_explanations(
+    spark: SparkSession, source_dir: str, scenarios: DataFrame | None = None, count: int = 10
+) -> DataFrame:
+    """Give the simulator's answer for some profiles: the predicted risk and the features that drive it.
 
-    The features are sorted within each row, so nothing is shuffled.
+    ``scenarios`` holds the four predictors. By default it is the typical respondent of each sex and age
+    group, who has that group's median scores.
     """
-    fitted = ProblemModel.fit(spark, source_dir)
-    ordered = "sort_array(transform(features, f -> struct(-abs(f.contribution) AS place, f.feature, f.contribution)))"
-    explanations = (
-        fitted.respondents.select("participant_id", fitted.model.contributions().alias("features"))
-        .selectExpr("participant_id", f"posexplode(slice({ordered}, 1, {count})) AS (place, top)")
-        .selectExpr(
-            "participant_id",
-            "place + 1 AS feature_rank",
-            "top.feature",
-            "top.contribution",
-            "abs(top.contribution) AS abs_contribution",
+    fitted, groups = ProblemModel.fit(spark, source_dir), list(FACTORS)
+    if scenarios is None:
+        known = fitted.cells.where((F.col("sex") != UNKNOWN) & (F.col("age_group") != UNKNOWN))
+        scores = to_long(known, SCORES, [*groups, "n"], ("score", "value"))
+        counts = scores.groupBy(*groups, "score", "value").agg(F.sum("n").alias("n"))
+        medians = describe_counts(counts, [*groups, "score"], MEDIAN)
+        scenarios = medians.groupBy(*groups).agg(
+            *(F.max(F.when(F.col("score") == name, F.col("median"))).alias(name) for name in SCORES)
         )
-    )
-    return TableStore(spark, output_dir).publish_csv("top_contributors", explanations)
+    scored = scenarios.withColumn("probability_pct", 100 * probability(fitted.model.log_odds()))
+    return fitted.model.explain(scored, [*groups, *SCORES, "probability_pct"], count)
 
 
 def attribution_dependence(spark: SparkSession, source_dir: str) -> DataFrame:

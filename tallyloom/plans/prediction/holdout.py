@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.errors import ModelError
-from tallyloom.models.trees import SHARDS
 from tallyloom.operators import evaluation
 from tallyloom.operators.sampling import Deal, train_test_split
 from tallyloom.runtime import pin
@@ -44,13 +43,13 @@ class HoldOut:
 
     @classmethod
     def draw(
-        cls, respondents: DataFrame, predictors: Sequence[str], test_share: Fraction, seed: int, *, sharded: bool = False
+        cls, respondents: DataFrame, predictors: Sequence[str], test_share: Fraction, seed: int, shards: int = 1
     ) -> HoldOut:
-        """Hold out the given share of each label. ``sharded`` is for learners that draw rows at random."""
+        """Hold out the given share of each label. ``shards`` is for learners that draw rows at random."""
         dealt = require_both_labels(train_test_split(respondents, "participant_id", "label", test_share, seed))
         respondents = respondents.withColumn("split", dealt.part)
-        shard = [F.expr(f"pmod(xxhash64('shard', participant_id), {SHARDS}) AS shard")] if sharded else []
-        return cls(respondents, pin(label_cells(respondents, [*predictors, "split", *shard])))
+        sharded = respondents.withColumn("shard", F.expr(f"pmod(xxhash64('shard', participant_id), {shards})"))
+        return cls(respondents, pin(label_cells(sharded, [*predictors, "split", "shard"])))
 
     @property
     def training(self) -> DataFrame:

@@ -73,6 +73,12 @@ class ProblemModel:
         return cls(fit_logistic(cells, _encoding(cells)), respondents, sized, is_fitted)
 
 
+def _train_classifier(spark: SparkSession, source_dir: str, seed: int) -> tuple[HoldOut, LogisticModel]:
+    holdout = HoldOut.draw(complete_respondents(spark, source_dir), PREDICTORS, TEST_SHARE, seed)
+    cells = Cells(holdout.cells)
+    return holdout, fit_logistic(cells, _encoding(cells), leave_out=("split", "test"))
+
+
 def problem_gambling_classifier(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -81,10 +87,7 @@ def problem_gambling_classifier(
     The model is kept as ``problem_classifier``, for :meth:`LogisticModel.load`.
     """
     store = TableStore(spark, output_dir)
-    holdout = HoldOut.draw(complete_respondents(spark, source_dir), PREDICTORS, TEST_SHARE, seed)
-    cells = Cells(holdout.cells)
-    model = fit_logistic(cells, _encoding(cells), leave_out=("split", "test"))
-
+    holdout, model = _train_classifier(spark, source_dir, seed)
     reports = basic_reports("problem_classifier", holdout.test_tallies(model))
     side_by_side(spark, [partial(store.publish_reports, reports), partial(model.save, store, "problem_classifier")])
     auc = store.read("problem_classifier_test_quality").first().auc
@@ -93,6 +96,12 @@ def problem_gambling_classifier(
     return holdout.predictions(model)
 
 
+def problem_model_fairness(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Audit the classifier on its test rows: five rates for each sex and age group, with the gap between groups."""
+    holdout, model = _train_classifier(spark, source_dir, seed)
+    return evaluation.fairness_metrics(holdout.test_tallies(model), [], {factor: [factor] for factor in FACTORS})
+
+
 def problem_model_cross_validation(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Check the classifier's stability: score each of five stratified folds by a model of the other four.
 

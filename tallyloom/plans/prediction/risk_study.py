@@ -36,7 +36,7 @@ class _Study:
     @classmethod
     def train(cls, spark: SparkSession, source_dir: str, seed: int, learner: Boosting) -> _Study:
         respondents = risk_respondents(spark, source_dir, WITH_SOCIAL_CLASS)
-        holdout = HoldOut.draw(respondents, WITH_SOCIAL_CLASS, SMALL_TEST_SHARE, seed, sharded=learner.draws_rows)
+        holdout = HoldOut.draw(respondents, WITH_SOCIAL_CLASS, SMALL_TEST_SHARE, seed, learner.shards)
         return cls(holdout, train_trees(holdout, WITH_SOCIAL_CLASS, learner, seed))
 
     def grid(self) -> DataFrame:

@@ -2,19 +2,36 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.layers import load, panel
+from tallyloom.layers import load, panel, sheets
 from tallyloom.operators.columns import LABEL_SUFFIX, stack
-from tallyloom.operators.quality import missing_counts, outlier_counts
+from tallyloom.operators.quality import census, missing_counts, outlier_counts
 from tallyloom.operators.sampling import DEFAULT_SEED, fixed_size_sample
 from tallyloom.operators.tables import frequencies, to_long, with_rank
+from tallyloom.runtime import side_by_side
 
 # The modified z-score beyond which a value is an outlier.
 OUTLIER_LIMITS = {"panel": 3.5, "health": 3.0}
 
 
+def source_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give the shape of each cleaned dataset: its rows, its complete rows and its columns by kind."""
+    loaders = {
+        "health": partial(load.health, spark, source_dir),
+        "panel": partial(load.panel, spark, source_dir, panel.ANALYSIS_COLUMNS),
+        "participation": lambda: load.participation(spark, source_dir).select(*sheets.HARMONISED_COLUMNS),
+        "activities": partial(load.activities, spark, source_dir),
+        "reasons": partial(load.reasons, spark, source_dir),
+        "feelings": partial(load.feelings, spark, source_dir),
+    }
+    tables = zip(loaders, side_by_side(spark, loaders.values()))
+    return stack(census(table).select(F.lit(name).alias("dataset"), "*") for name, table in tables)
+
+
 def missing_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report the kind and the missing values of every column of both analysis-ready tables, ranked worst first."""
     tables = {"panel": load.panel(spark, source_dir, panel.ANALYSIS_COLUMNS), "health": load.health(spark, source_dir)}

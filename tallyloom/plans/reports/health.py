@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import codebooks as books
 from tallyloom.functions.arithmetic import percent, sum_or_zero
+from tallyloom.functions.bands import reaches
 from tallyloom.functions.codes import decode, position_in
 from tallyloom.functions.text import plain_decimal
 from tallyloom.layers import health, load
 from tallyloom.operators.columns import require_columns
 from tallyloom.operators.distributions import box_numbers, kernel_density
 from tallyloom.operators.selection import Selection, distress_status
-from tallyloom.operators.tables import complete, frequencies, to_long, weighted_means
+from tallyloom.operators.tables import complete, frequencies, to_long, weighted_means, with_interval
 from tallyloom.sources import raw
 from tallyloom.sources.schemas import HEALTH_ITEM_EXPORT
 
@@ -43,6 +44,26 @@ def sample_profile_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return frequencies(long, ["characteristic"], "category")
 
 
+def health_category_shares(spark: SparkSession, source_dir: str, selection: Selection = Selection()) -> DataFrame:
+    """Give the distribution of each categorical answer among those who gave it, with the categories' natural order."""
+    orders = {
+        "sex": books.SEXES.values(),
+        "age_group": books.AGE_GROUPS.values(),
+        "ethnicity": books.ETHNICITIES.values(),
+        "income_group": books.INCOME_GROUPS.values(),
+        "social_class": books.SOCIAL_CLASSES.values(),
+        "pgsi_category": books.RISK_BANDS,
+        "online_gambling": books.NO_YES.values(),
+    }
+    answers = to_long(selection.apply(load.health(spark, source_dir)), list(orders), names=("variable", "category"))
+    place = F.coalesce(
+        *(F.when(F.col("variable") == name, position_in("category", list(order))) for name, order in orders.items())
+    )
+    return frequencies(answers, ["variable"], "category").select(
+        "variable", "category", place.alias("category_order"), "n", "pct"
+    )
+
+
 def problem_gambling_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tabulate problem gambling within each sex and age group, among those whose gambling answers were observed."""
     observed = (
@@ -117,10 +138,33 @@ def distress_prevalence(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _scores_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distress score once for each of its known sex, age band, income and gambling risk."""
+    scored = load.harmonised_health(spark, source_dir).where("ghq12_score IS NOT NULL")
+    long = to_long(scored, {**_SHARED_DIMENSIONS, "risk": "pgsi_3cat"}, ["ghq12_score"], keep_nulls=True)
+    return long.where(F.col("category") != books.MISSING)
+
+
+def distress_group_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give mean distress with a 95% interval, and the percentage distressed, by sex, age, income and gambling risk.
+
+    Unlike in the prevalence table, only respondents with a score count.
+    """
+    return with_interval(
+        _scores_by_group(spark, source_dir)
+        .groupBy("dimension", "category")
+        .agg(
+            F.count("*").alias("n"),
+            (100 * F.avg(reaches("ghq12_score", books.DISTRESS_FROM))).alias("distressed_pct"),
+            F.avg("ghq12_score").alias("mean"),
+            F.stddev_samp("ghq12_score").alias("sd"),
+        )
+    )
+
+
 def distress_box_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the quartiles, whiskers and outlier counts of distress by sex, age, income and gambling risk."""
-    long = to_long(load.harmonised_health(spark, source_dir), {**_SHARED_DIMENSIONS, "risk": "pgsi_3cat"}, ["ghq12_score"])
-    return box_numbers(long.where(F.col("category") != books.MISSING), ["dimension", "category"], "ghq12_score")
+    return box_numbers(_scores_by_group(spark, source_dir), ["dimension", "category"], "ghq12_score")
 
 
 def distress_density(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tallyloom.operators.scaling import standardise_within
 from tallyloom.operators.selection import Selection
 from tallyloom.operators.tables import to_long, weighted_means, with_interval
 from tallyloom.runtime import pin
+from tallyloom.sources.schemas import WAVES
 from tallyloom.sources.store import TableStore
 
 KEY_VARIABLES = (
@@ -35,6 +36,18 @@ NOT_IN_LABOUR_FORCE = "Not in labour force"
 _WEIGHTS = {"crosssectional": "individual_crosssectional_weight", "longitudinal": "individual_longitudinal_weight"}
 
 
+def panel_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the people by the waves in which they were interviewed, to show whom the balanced panel leaves out."""
+    people = panel.all_records(panel.read_waves(spark, source_dir, [])).groupBy("pidp").agg(panel.waves_attended().alias("waves"))
+    patterns = pin(people.groupBy("waves").agg(F.count("*").alias("n_people")))
+    return patterns.withColumns(
+        {
+            "pct": percent("n_people", patterns.agg(F.sum("n_people")).scalar()),
+            "balanced": F.length("waves") == len(WAVES),
+        }
+    )
+
+
 def wave_summary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the mean, standard deviation and missing share of six key variables in each wave, as CSV."""
     rows = load.panel(spark, source_dir, ["survey_wave", *KEY_VARIABLES])

@@ -54,3 +54,34 @@ def top_gambling_reasons(spark: SparkSession, source_dir: str, count: int = 12)
     )
     leading = top_rows(lines, ["release_id"], [F.round("average_pct", 6).desc(), "row_no"], count, "reason_rank")
     return leading.select("release_id", "reason_rank", "row_no", "reason", "male_pct", "female_pct", "average_pct")
+
+
+def activity_gap_by_sex(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare men's and women's participation in each gambling activity, as mean percentages over the releases.
+
+    ``gap_pct`` is men minus women, over the lines that give both.
+    """
+    shares = {"pct_all": "all_pct", "pct_male": "male_pct", "pct_female": "female_pct"}
+    return (
+        rescale_shares(load.activities(spark, source_dir), ["release_id"], shares, as_percent=True)
+        .groupBy("activity")
+        .agg(
+            F.count("*").alias("n_lines"),
+            *(F.avg(name).alias(name) for name in shares.values()),
+            F.avg(F.col("male_pct") - F.col("female_pct")).alias("gap_pct"),
+        )
+    )
+
+
+def feelings_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how gamblers' feelings spread over the scores, as mean percentages over the releases.
+
+    Each score is given with and without lottery-only players.
+    """
+    shares = {"pct_all_gamblers": "all_gamblers_pct", "pct_excl_lottery_only": "excl_lottery_pct"}
+    return (
+        rescale_shares(load.feelings(spark, source_dir), ["release_id"], shares, as_percent=True)
+        .where("feeling_score IS NOT NULL")
+        .groupBy("feeling_score")
+        .agg(F.count("*").alias("n_lines"), *(F.avg(name).alias(name) for name in shares.values()))
+    )

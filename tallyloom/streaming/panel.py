@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.quoting import literal
 from tallyloom.layers import panel
 from tallyloom.operators.records import first_per_key
 from tallyloom.operators.tables import with_interval
@@ -49,12 +48,11 @@ def stream_panel_intake(
     """Keep the stored panel current, and show each person's waves, mental health scores and completeness."""
     stored = current_panel(TableStore(spark, output_dir)).catch_up(arriving_records(spark, source_dir, files_per_batch))
     letters = [wave.letter for wave in WAVES]
-    attended = ", ".join(f"IF(bool_or(wave = {literal(letter)}), {literal(letter)}, '')" for letter in letters)
     return (
         panel.without_missing_codes(stored)
         .groupBy("pidp")
         .agg(
-            F.expr(f"concat({attended}) AS waves"),
+            panel.waves_attended().alias("waves"),
             (F.count("*") == len(letters)).alias("balanced"),
             *(F.max(F.when(F.col("wave") == letter, F.col("scghq1_dv"))).alias(f"score_{letter.lower()}") for letter in letters),
         )
