@@ -8,7 +8,6 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyloom.functions.codebooks import OBSERVED
 from tallyloom.functions.quoting import identifier, literal, literals
 
 
@@ -35,12 +34,14 @@ def without_codes(column: str, codes: Collection[int]) -> Column:
     return F.expr(f"IF({value} IN ({literals(codes)}), NULL, {value})")
 
 
-def missing_reason(column: str, reasons: Mapping[int, str], *, for_null: str | None = None) -> Column:
-    """The reason that a missing code records, 'observed' for any other number, and ``for_null`` for null."""
-    value = identifier(column)
-    return F.expr(
-        f"IF({value} IS NULL, {literal(for_null)}, coalesce({_lookup(column, reasons)}, {literal(OBSERVED)}))"
-    )
+def value_and_label(column: str, reasons: Mapping[int, str], otherwise: Column) -> tuple[Column, Column]:
+    """The number, or null for a missing code; and the reason that the code records, or ``otherwise``.
+
+    Both begin with the same lookup, which Spark then makes once and in a method of its own. That keeps
+    the code generated for a wide table below the size at which the JVM stops compiling it.
+    """
+    reason = _lookup(column, reasons)
+    return F.expr(f"IF({reason} IS NULL, {identifier(column)}, NULL)"), F.coalesce(F.expr(reason), otherwise)
 
 
 def position_in(column: str, order: Collection[str]) -> Column:

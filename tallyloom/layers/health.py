@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.errors import DataCheckError
 from tallyloom.functions import codebooks as books
 from tallyloom.functions.bands import age_band, merged_risk_band, reaches, risk_band
-from tallyloom.functions.codes import decode, missing_reason, without_codes
+from tallyloom.functions.codes import decode, value_and_label
 from tallyloom.functions.quoting import literal
 from tallyloom.functions.text import first_number, plain_decimal, typed_flag, typed_sex
 from tallyloom.operators.columns import require_columns, select_existing
@@ -74,8 +74,9 @@ def model_ready(survey: DataFrame) -> DataFrame:
     """Each variable as its raw code, its ``_clean`` value and its ``_label``, then the risk band and flag."""
     derived = {}
     for name, book in CODE_BOOKS.items():
-        derived[f"{name}_clean"] = decode(name, book) if book else without_codes(name, books.HEALTH_MISSING_CODES)
-        derived[f"{name}_label"] = missing_reason(name, books.HEALTH_MISSING_CODES, for_null=books.OBSERVED)
+        number, label = value_and_label(name, books.HEALTH_MISSING_CODES, F.lit(books.OBSERVED))
+        derived[f"{name}_clean"] = decode(name, book) if book else number
+        derived[f"{name}_label"] = label
     triples = (name + suffix for name in CODE_BOOKS for suffix in ("", "_clean", "_label"))
     return select_existing(survey.withColumns(derived), ["seriala", "hseyr", *triples]).withColumns(
         {
@@ -109,7 +110,9 @@ def check_problem_flag(respondents: DataFrame) -> DataFrame:
 
 def harmonise(respondents: DataFrame) -> DataFrame:
     """Add the shared categories to the analysis-ready table. In them, and in the risk band, null is 'missing'."""
-    require_columns(respondents, ["sex", "age_group", "survey_year", "income_group", "pgsi_3cat"], "health_analysis_ready")
+    require_columns(
+        respondents, ["sex", "age_group", "survey_year", "income_group", "pgsi_3cat"], "health_analysis_ready"
+    )
     return respondents.withColumns(
         {
             "sex_harmonised": F.coalesce("sex", F.lit(books.MISSING)),
@@ -125,7 +128,10 @@ def _item_sum(export: DataFrame, items: Sequence[str], precomputed: str) -> Colu
     """The sum of the usable cells, from the items if the export has any, else from the ready-made score."""
     present = export.columns
     cells = [name for name in items if name in present] or [name for name in [precomputed] if name in present]
-    numbers = F.transform(F.array(*cells).cast("array<string>"), lambda cell: plain_decimal(cell))
+    # Nearly every cell is a bare item score, which is much cheaper to look up than to parse.
+    bare = F.expr("map('0', 0D, '1', 1D, '2', 2D, '3', 3D)")
+    texts = F.array(*cells).cast("array<string>")
+    numbers = F.transform(texts, lambda cell: F.coalesce(bare[cell], plain_decimal(cell)))
     usable = F.filter(numbers, lambda number: ~number.isin(*books.HEALTH_MISSING_CODES))
     return F.aggregate(usable, F.lit(None).cast("double"), lambda total, number: F.coalesce(total + number, number))
 

@@ -52,7 +52,9 @@ def panel(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame
         if any(name in panel_layer.LABEL_COLUMNS for name in columns):
             rows = panel_layer.labelled_panel(panel_layer.read_waves(spark, folder))
         else:
-            rows = panel_layer.unlabelled_panel(panel_layer.read_waves(spark, folder, panel_layer.answers_behind(columns)))
+            rows = panel_layer.unlabelled_panel(
+                panel_layer.read_waves(spark, folder, panel_layer.answers_behind(columns))
+            )
         rows = panel_layer.with_shared_categories(rows)
         if _QUINTILE not in columns:
             return rows
@@ -62,7 +64,9 @@ def panel(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame
     return _stored_or(spark, folder, "panel_harmonise", derive).select(*columns)
 
 
-def combined(spark: SparkSession, folder: str, categories: Sequence[str] = combined_layer.SHARED_CATEGORIES) -> DataFrame:
+def combined(
+    spark: SparkSession, folder: str, categories: Sequence[str] = combined_layer.SHARED_CATEGORIES
+) -> DataFrame:
     """The ids, the ``dataset`` and some shared categories of the combined table."""
     shared = ["participant_id", *categories]
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.bands import age_band, bin_number
-from tallyloom.functions.codebooks import COUNTRIES, MISSING, PANEL_MISSING_CODES, QUINTILES, REGIONS, SEXES
-from tallyloom.functions.codes import decode, is_one_of, missing_reason, without_codes
+from tallyloom.functions.codebooks import COUNTRIES, MISSING, OBSERVED, PANEL_MISSING_CODES, QUINTILES, REGIONS, SEXES
+from tallyloom.functions.codes import decode, value_and_label, without_codes
 from tallyloom.functions.quoting import literal, literals
 from tallyloom.operators.columns import LABEL_SUFFIX, rename_with_labels, select_existing, stack, with_their_labels
 from tallyloom.operators.quantiles import cut_points
@@ -87,10 +87,14 @@ ANALYTIC_VARIABLES = (
 # The answers that go into the standardised panel.
 ANSWERS_OF_INTEREST = (*(name for name in WAVE_ANSWERS if name not in ("psu", "ivnotes")), "anxiety_raw")
 
+# One folder that holds all raw waves, or a folder for each wave's letter.
+WaveFolders = str | Mapping[str, str]
 
-def scan_waves(spark: SparkSession, source_dir: str, *, undeclared: bool = False) -> dict[Wave, DataFrame]:
+
+def scan_waves(spark: SparkSession, source_dir: WaveFolders) -> dict[Wave, DataFrame]:
     """The raw waves, each under its own declared schema. Stops if one is absent."""
-    scans = (partial(raw.scan, spark, source_dir, wave.source, undeclared=undeclared) for wave in WAVES)
+    folders = source_dir if isinstance(source_dir, Mapping) else {wave.letter: source_dir for wave in WAVES}
+    scans = (partial(raw.scan, spark, folders[wave.letter], wave.source) for wave in WAVES)
     return dict(zip(WAVES, side_by_side(spark, scans)))
 
 
@@ -111,7 +115,9 @@ def wave_records(scanned: DataFrame, wave: Wave, answers: Sequence[str] = ANSWER
     )
 
 
-def read_waves(spark: SparkSession, source_dir: str, answers: Sequence[str] = ANSWERS_OF_INTEREST) -> dict[Wave, DataFrame]:
+def read_waves(
+    spark: SparkSession, source_dir: WaveFolders, answers: Sequence[str] = ANSWERS_OF_INTEREST
+) -> dict[Wave, DataFrame]:
     """The ``wave_records`` of every wave."""
     return {wave: wave_records(scanned, wave, answers) for wave, scanned in scan_waves(spark, source_dir).items()}
 
@@ -182,11 +188,12 @@ def model_ready(standardised: DataFrame, coded_waves: Mapping[str, Sequence[str]
 
     A column is labelled only in the waves that ``waves_using_codes`` lists for it.
     """
-    labels = {
-        name + LABEL_SUFFIX: F.when(is_one_of("wave", waves or [None]), missing_reason(name, PANEL_MISSING_CODES))
-        for name, waves in coded_waves.items()
-    }
-    return select_existing(without_missing_codes(standardised.withColumns(labels)), with_their_labels(STANDARD_COLUMNS))
+    cleaned = {}
+    for name, waves in coded_waves.items():
+        is_labelled = "true" if len(waves) == len(WAVES) else f"wave IN ({literals(waves or [None])})"
+        observed = F.expr(f"IF({name} IS NOT NULL AND {is_labelled}, {literal(OBSERVED)}, NULL)")
+        cleaned[name], cleaned[name + LABEL_SUFFIX] = value_and_label(name, PANEL_MISSING_CODES, observed)
+    return select_existing(standardised.withColumns(cleaned), with_their_labels(STANDARD_COLUMNS))
 
 
 def with_readable_names(cleaned: DataFrame) -> DataFrame:

@@ -97,7 +97,9 @@ def clean_reasons(sheet: DataFrame) -> DataFrame:
 
 def reasons_by_sex(reasons: DataFrame) -> DataFrame:
     """Two rows for each line of ``clean_reasons``: the share of men and that of women."""
-    long = to_long(reasons, {"Male": "pct_male", "Female": "pct_female"}, [*LINE, "reason"], ("sex", "pct"), keep_nulls=True)
+    long = to_long(
+        reasons, {"Male": "pct_male", "Female": "pct_female"}, [*LINE, "reason"], ("sex", "pct"), keep_nulls=True
+    )
     return long.select(*LINE, "sex", "reason", "pct")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.quoting import identifier, literal
 from tallyloom.models.design import Term
 from tallyloom.models.least_squares import fit_least_squares, outcome_cells
-from tallyloom.runtime import collect_small, pin
+from tallyloom.runtime import collect_small
 
 _MOST_CLUSTER_SIZES = 100_000
 
@@ -80,9 +80,9 @@ def fit_gee(
     """Fit the outcome on terms that begin with the intercept, starting from least squares.
 
     Terms that earlier ones span are dropped. The covariance is the cluster-robust sandwich without a
-    small-sample correction. Where the correlation cannot be estimated, it is taken as 0.
+    small-sample correction. Where the correlation cannot be estimated, it is taken as 0. The rows are read
+    three times, so they should come from a stored or pinned table.
     """
-    rows = pin(rows)
     predictors = list(dict.fromkeys(column for term in terms for column in term.effect))
     start = fit_least_squares(outcome_cells(rows, predictors, outcome), terms)
     terms, gram, size = start.terms, start.moments.gram, len(start.terms)

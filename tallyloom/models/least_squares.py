@@ -34,15 +34,35 @@ from tallyloom.runtime import small_table
 _NEGLIGIBLE = 1e-10
 
 
-def outcome_cells(rows: DataFrame, predictors: Sequence[str], outcome: str) -> Cells:
+def outcome_moments(rows: DataFrame, predictors: Sequence[str], outcome: str) -> DataFrame:
     """The ``n``, ``mean`` and ``scatter`` (sum of squared deviations) of the outcome in each cell."""
     y = identifier(outcome)
-    return Cells(
-        rows.groupBy(*predictors).agg(
-            F.expr("count(*) AS n"),
-            F.expr(f"avg({y}) AS mean"),
-            F.expr(f"IF(min({y}) < max({y}), var_pop({y}) * count(*), 0) AS scatter"),
-        )
+    return rows.groupBy(*predictors).agg(
+        F.expr("count(*) AS n"),
+        F.expr(f"IF(min({y}) < max({y}), avg({y}), min({y})) AS mean"),
+        F.expr(f"IF(min({y}) < max({y}), var_pop({y}) * count(*), 0) AS scatter"),
+    )
+
+
+def outcome_cells(rows: DataFrame, predictors: Sequence[str], outcome: str) -> Cells:
+    """The ``outcome_moments`` as cells to fit."""
+    return Cells(outcome_moments(rows, predictors, outcome))
+
+
+def standardised_moments(moments: DataFrame, within: str) -> DataFrame:
+    """The ``outcome_moments`` of the outcome's z score within each level of a factor, without another scan.
+
+    For categorical predictors, whose cells are few. Levels in which the outcome is constant are left out.
+    """
+    level = f"OVER (PARTITION BY {identifier(within)})"
+    spread = f"sqrt(sum(scatter + n * pow(mean - centre, 2)) {level} / (sum(n) {level} - 1))"
+    return (
+        moments.withColumn("centre", F.expr(f"sum(n * mean) {level} / sum(n) {level}"))
+        .withColumn("varies", F.expr(f"max(scatter) {level} > 0 OR min(mean) {level} < max(mean) {level}"))
+        .where("varies")
+        .withColumn("sd", F.expr(spread))
+        .withColumns({"mean": F.expr("(mean - centre) / sd"), "scatter": F.expr("scatter / (sd * sd)")})
+        .select(*moments.columns)
     )
 
 
@@ -85,7 +105,9 @@ class Moments:
         """The moments of some terms in the given order, without those that the earlier ones span."""
         kept = [places[place] for place in independent_columns(self.pattern[np.ix_(places, places)])]
         square = np.ix_(kept, kept)
-        return Moments([self.terms[place] for place in kept], self.gram[square], self.outcome[kept], self.pattern[square])
+        return Moments(
+            [self.terms[place] for place in kept], self.gram[square], self.outcome[kept], self.pattern[square]
+        )
 
 
 @dataclass(frozen=True)
@@ -183,7 +205,9 @@ def _with_limits(estimates: DataFrame, critical_value: float) -> DataFrame:
     return estimates.withColumns({"ci_low": F.col("coef") - margin, "ci_high": F.col("coef") + margin})
 
 
-def robust_coefficients(spark: SparkSession, terms: Sequence[Term], coef: np.ndarray, covariance: np.ndarray) -> DataFrame:
+def robust_coefficients(
+    spark: SparkSession, terms: Sequence[Term], coef: np.ndarray, covariance: np.ndarray
+) -> DataFrame:
     """``term``, ``coef``, ``se``, ``p_value``, ``ci_low`` and ``ci_high`` by the normal approximation."""
     estimates = _estimates(spark, terms, coef, standard_errors(covariance))
     return _with_limits(estimates.withColumn("p_value", normal_two_sided(F.try_divide("coef", "se"))), NORMAL_975)

@@ -58,16 +58,18 @@ class LogisticModel:
         )
         return F.expr(f"array({entries})")
 
-    def explain(self, frame: DataFrame, keep: Sequence[str], count: int) -> DataFrame:
-        """Each row's ``count`` largest contributions as ``feature_rank``, ``feature`` and ``contribution``.
-
-        The features are sorted within each row, so nothing is shuffled. Ties go by name.
-        """
-        ordered = "sort_array(transform(_all, f -> struct(-abs(f.contribution) AS size, f.feature, f.contribution)))"
-        return (
-            frame.select(*keep, self.contributions().alias("_all"))
-            .selectExpr(*keep, f"posexplode(slice({ordered}, 1, {count})) AS (_place, _top)")
-            .selectExpr(*keep, "_place + 1 AS feature_rank", "_top.feature", "_top.contribution")
+    def leading_contributions(self, count: int) -> Column:
+        """An array of the ``count`` largest as ``feature_rank``, ``feature`` and ``contribution``; ties go by name."""
+        by_size = F.sort_array(
+            F.transform(self.contributions(), lambda one: F.struct(-F.abs(one.contribution), one.alias("entry")))
+        )
+        return F.transform(
+            F.slice(by_size, 1, count),
+            lambda one, place: F.struct(
+                (place + 1).alias("feature_rank"),
+                one.entry.feature.alias("feature"),
+                one.entry.contribution.alias("contribution"),
+            ),
         )
 
     def table(self, spark: SparkSession) -> DataFrame:

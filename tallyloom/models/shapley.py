@@ -26,7 +26,9 @@ def _coalition_worth(grid: DataFrame, predictors: Sequence[str], output: str, we
         raise ModelError(f"exact Shapley values are limited to {_MOST_PREDICTORS} predictors")
 
     def agreeing_on(bit: int) -> Window:
-        levels = (F.expr(f"IF(getbit(coalition, {i}) = {bit}, {identifier(name)}, NULL)") for i, name in enumerate(predictors))
+        levels = (
+            F.expr(f"IF(getbit(coalition, {i}) = {bit}, {identifier(name)}, NULL)") for i, name in enumerate(predictors)
+        )
         return Window.partitionBy("coalition", *levels)
 
     coalitions = grid.withColumn("coalition", F.expr(f"explode(sequence(0, {2 ** len(predictors) - 1}))"))

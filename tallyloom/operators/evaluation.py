@@ -115,7 +115,9 @@ def class_report(tallies: DataFrame, keys: Sequence[str], threshold: float = DEF
     )
 
 
-def threshold_table(tallies: DataFrame, keys: Sequence[str], thresholds: Sequence[float] = SWEEP_THRESHOLDS) -> DataFrame:
+def threshold_table(
+    tallies: DataFrame, keys: Sequence[str], thresholds: Sequence[float] = SWEEP_THRESHOLDS
+) -> DataFrame:
     """``positives_flagged``, ``precision``, ``recall`` and ``f1`` at each ``threshold``."""
     return confusion_counts(tallies, keys, thresholds).select(
         *keys, "threshold", F.expr("tp + fp AS positives_flagged"), *map(rate, ("precision", "recall", "f1"))
@@ -137,7 +139,10 @@ def recall_by_subgroup(
 
 
 def fairness_metrics(
-    tallies: DataFrame, keys: Sequence[str], attributes: Mapping[str, Sequence[str]], threshold: float = DEFAULT_THRESHOLD
+    tallies: DataFrame,
+    keys: Sequence[str],
+    attributes: Mapping[str, Sequence[str]],
+    threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Five rates of each subgroup as ``metric`` and ``metric_value``, and the ``gap`` within its attribute."""
     subgroup = [*keys, "attribute", "subgroup"]
@@ -173,6 +178,7 @@ def curve_points(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
 def score_quality(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``n``, ``n_positive``, the exact ``auc``, the ``average_precision`` and the ``brier`` score."""
     pairs_won = "sum(negatives * (positives_before + positives / 2))"
+    squared_error = "sum(positives * pow(1 - score, 2) + negatives * pow(score, 2))"
     return (
         _by_falling_score(tallies, keys)
         .groupBy(*keys)
@@ -181,7 +187,7 @@ def score_quality(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.expr("sum(positives) AS n_positive"),
             F.expr(f"try_divide({pairs_won}, double(sum(positives)) * sum(negatives)) AS auc"),
             F.expr("try_divide(sum(positives * (tp / (tp + fp))), sum(positives)) AS average_precision"),
-            F.expr("sum(positives * pow(1 - score, 2) + negatives * pow(score, 2)) / sum(positives + negatives) AS brier"),
+            F.expr(f"{squared_error} / sum(positives + negatives) AS brier"),
         )
     )
 

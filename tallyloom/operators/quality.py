@@ -50,9 +50,14 @@ def row_copies(frame: DataFrame) -> DataFrame:
 def duplicate_counts(frame: DataFrame, key: str) -> DataFrame:
     """One row: ``n_rows``, ``repeated_rows``, ``repeated_keys`` and ``conflicting_keys``.
 
-    A key conflicts if it has rows that differ.
+    A key conflicts if it has rows that differ. Long texts are compared by their SHA-256 digest, which
+    keeps them out of the shuffle; a text left as it is is too short to be taken for one.
     """
-    per_key = row_copies(frame).groupBy(key).agg(F.sum("copies").alias("n"), F.count("*").alias("variants"))
+    texts = {name: identifier(name) for name, kind in frame.dtypes if kind == "string"}
+    digested = frame.withColumns(
+        {name: F.expr(f"IF(octet_length({text}) < 64, {text}, sha2({text}, 256))") for name, text in texts.items()}
+    )
+    per_key = row_copies(digested).groupBy(key).agg(F.sum("copies").alias("n"), F.count("*").alias("variants"))
     return per_key.agg(
         sum_or_zero("n").alias("n_rows"),
         sum_or_zero(F.expr("n - variants")).alias("repeated_rows"),

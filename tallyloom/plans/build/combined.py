@@ -10,7 +10,9 @@ from tallyloom.sources.store import TableStore
 
 def combined_individuals(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stack the harmonised health survey and panel into one table, with a source tag and a prefixed id."""
-    rows = combined.combine(load.harmonised_health(spark, source_dir), load.panel(spark, source_dir, combined.SHARED_COLUMNS))
+    rows = combined.combine(
+        load.harmonised_health(spark, source_dir), load.panel(spark, source_dir, combined.SHARED_COLUMNS)
+    )
     return TableStore(spark, output_dir).publish("combined_individuals", rows)
 
 

@@ -41,7 +41,12 @@ CONSTRUCTS = (
         "age_group_harmonised",
     ),
     Construct(
-        "Survey year", "the calendar year as a number", "survey_year", "interview_year", "survey_year", "survey_year_harmonised"
+        "Survey year",
+        "the calendar year as a number",
+        "survey_year",
+        "interview_year",
+        "survey_year",
+        "survey_year_harmonised",
     ),
     Construct(
         "Income",
@@ -53,8 +58,12 @@ CONSTRUCTS = (
     Construct("Body mass index", "kept as measured", health="bmi"),
     Construct("Psychological distress", "GHQ-12 from 0 to 12; 4 or more counts as distressed", health="ghq12_score"),
     Construct("Gambling severity score", "PGSI from 0 to 27", health="pgsi_score"),
-    Construct("Gambling risk, four bands", "PGSI 0, 1 to 2, 3 to 7, 8 or more", "pgsi_category", harmonised="pgsi_category"),
-    Construct("Gambling risk, three bands", "the top two of the four bands merged", "pgsi_3cat", harmonised="pgsi_3cat"),
+    Construct(
+        "Gambling risk, four bands", "PGSI 0, 1 to 2, 3 to 7, 8 or more", "pgsi_category", harmonised="pgsi_category"
+    ),
+    Construct(
+        "Gambling risk, three bands", "the top two of the four bands merged", "pgsi_3cat", harmonised="pgsi_3cat"
+    ),
     Construct("Problem gambling", "1 from a PGSI of 8, else 0", "problem_gambling", harmonised="problem_gambling"),
     Construct("Anxiety", "the newer question where a wave asked it, else the older", panel="anxiety_level"),
     Construct("General mental health", "0 to 36; standardised when pooled with distress", panel="mental_health_score"),
@@ -157,7 +166,10 @@ def harmonisation_dictionary(spark: SparkSession, source_dir: str, output_dir: s
     listed = (
         raw.read(spark, source_dir, VARIABLE_DICTIONARY)
         .withColumn("variable", _unprefixed_name())
-        .join(small_table(spark, origins, "construct string, source_name string, variable string"), ["source_name", "variable"])
+        .join(
+            small_table(spark, origins, "construct string, source_name string, variable string"),
+            ["source_name", "variable"],
+        )
         .groupBy("construct")
         .agg(
             F.expr("bool_or(source_name = 'health') AS hse_documented"),

@@ -96,10 +96,11 @@ def panel_harmonise(spark: SparkSession, source_dir: str, output_dir: str | None
     return select_existing(stored, panel.HARMONISED_COLUMNS)
 
 
-def panel_core_build(spark: SparkSession, source_dir: str) -> DataFrame:
+def panel_core_build(spark: SparkSession, source_dir: panel.WaveFolders) -> DataFrame:
     """Build the dashboard's nine-column panel: each person's first record in each wave, codes untouched.
 
     People need not be in every wave. Anxiety is given only where the wave asked the newer question.
+    Waves that are stored apart are given as a folder for each letter.
     """
     answers = ["sex_dv", "age_dv", "gor_dv", "fimnnet_dv", "scghq1_dv", "mhgad"]
     return panel.first_records(panel.read_waves(spark, source_dir, answers)).select(

@@ -143,13 +143,15 @@ def survey_layers_rebuild(spark: SparkSession, source_dir: str, output_dir: str
             *(partial(sheet, source) for source in _SHEETS),
         ],
     )
-    panel_branch, health_branch = branch(_WAVE_SOURCES), branch([schemas.HEALTH_SURVEY])
+    panel_branch, health_branch, sheet_branch = side_by_side(
+        spark, (partial(branch, sources) for sources in (_WAVE_SOURCES, [schemas.HEALTH_SURVEY], _SHEETS))
+    )
     harmonised_panel, harmonised_health, _ = side_by_side(
         spark,
         [
             partial(_build_panel, panel_branch, waves),
             partial(_build_health, health_branch, survey),
-            partial(_build_sheets, branch(_SHEETS), printed),
+            partial(_build_sheets, sheet_branch, printed),
         ],
     )
     _Branch(store, panel_branch.inputs + health_branch.inputs).layer(

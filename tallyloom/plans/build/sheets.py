@@ -34,7 +34,9 @@ def activities_sheet_clean(spark: SparkSession, source_dir: str, output_dir: str
 def reasons_sheet_long(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the sheet of reasons for gambling, write it, and return one row per reason and sex."""
     store, source = TableStore(spark, output_dir), schemas.SHEET_REASONS
-    return sheets.reasons_by_sex(_publish_cleaned(store, source_dir, source, sheets.clean_reasons, "reasons_sheet_clean"))
+    return sheets.reasons_by_sex(
+        _publish_cleaned(store, source_dir, source, sheets.clean_reasons, "reasons_sheet_clean")
+    )
 
 
 def feelings_sheet_clean(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

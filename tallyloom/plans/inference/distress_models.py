@@ -68,13 +68,17 @@ def _labelled_coefficients(spark: SparkSession, cells: Cells, *, moderated: bool
     def wording(column: str, level: str | None) -> str:
         return _TITLES[column] if level is None else f"{_TITLES[column]}: {level} (vs {levels[column][0]})"
 
-    labels = {term.name: " × ".join(wording(*part) for part in term.parts) or term.name for term in fit.all_moments.terms}
+    labels = {
+        term.name: " × ".join(wording(*part) for part in term.parts) or term.name for term in fit.all_moments.terms
+    }
     table = robust_coefficients(spark, fit.terms, fit.coef, fit.hc3_covariance)
     return table.withColumns({"label": decode("term", labels), "n": F.lit(fit.n).cast("bigint")})
 
 
 def _interaction_fit(spark: SparkSession, source_dir: str) -> LinearFit:
-    respondents = load.health(spark, source_dir).selectExpr("ghq12_score", "pgsi_3cat AS risk", "sex", "age_group AS age")
+    respondents = load.health(spark, source_dir).selectExpr(
+        "ghq12_score", "pgsi_3cat AS risk", "sex", "age_group AS age"
+    )
     cells = outcome_cells(respondents.dropna(), ["risk", "sex", "age"], "ghq12_score")
     levels = cells.levels(["risk", "sex", "age"])
     risk = contrasts("risk", [band for band in MERGED_RISK_BANDS if band in levels["risk"]])
@@ -146,7 +150,10 @@ def distress_model_card(spark: SparkSession, source_dir: str) -> DataFrame:
     terms.sort(key=lambda term: (term[2] is None, -abs(term[2] or 0.0), term[0]))
     return small_table(
         spark,
-        ((rank, *term, fit.n, fit.r_squared, fit.adjusted_r_squared) for rank, term in enumerate(terms[:MODEL_CARD_TERMS], 1)),
+        (
+            (rank, *term, fit.n, fit.r_squared, fit.adjusted_r_squared)
+            for rank, term in enumerate(terms[:MODEL_CARD_TERMS], 1)
+        ),
         "term_rank int, term string, coef double, z double, n bigint, r_squared double, adj_r_squared double",
     )
 

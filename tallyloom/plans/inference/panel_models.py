@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.codebooks import AGE_BANDS, MISSING, QUINTILES
 from tallyloom.layers.combined import PANEL
+from tallyloom.models.cells import Cells
 from tallyloom.models.design import INTERCEPT, contrasts, indicators, numeric, products
 from tallyloom.models.gee import fit_gee
-from tallyloom.models.least_squares import fit_least_squares, outcome_cells, robust_coefficients
+from tallyloom.models.least_squares import fit_least_squares, outcome_moments, robust_coefficients, standardised_moments
 from tallyloom.plans.reports.outcomes import pooled_outcomes
 from tallyloom.plans.reports.panel import NOT_IN_LABOUR_FORCE, employment_sample
 from tallyloom.runtime import small_table
@@ -25,8 +26,12 @@ def cross_survey_regression(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The baseline is a man of 18 to 24 in the health survey. Rows count as independent; errors are HC3.
     """
-    rows = pooled_outcomes(spark, source_dir).withColumnsRenamed({"sex_harmonised": "sex", "age_group_harmonised": "age"})
-    cells = outcome_cells(rows.where(F.isnotnull("mh_z") & (F.col("age") != MISSING)), ["dataset", "sex", "age"], "mh_z")
+    rows = pooled_outcomes(spark, source_dir).withColumnsRenamed(
+        {"sex_harmonised": "sex", "age_group_harmonised": "age"}
+    )
+    # People of unknown age count towards their survey's mean and spread, but not in the fit.
+    z_scores = standardised_moments(outcome_moments(rows, ["dataset", "sex", "age"], "mh_raw"), "dataset")
+    cells = Cells(z_scores.where(F.col("age") != MISSING))
     dataset, gradients = indicators("dataset", [PANEL]), [*indicators("sex", ["female"]), *contrasts("age", AGE_BANDS)]
     fit = fit_least_squares(cells, [INTERCEPT, *dataset, *gradients, *products(dataset, gradients)])
     return robust_coefficients(spark, fit.terms, fit.coef, fit.hc3_covariance)
@@ -47,7 +52,9 @@ def panel_gee(spark: SparkSession, source_dir: str, output_dir: str | None = Non
         *indicators("sex", ["female"]),
         *numeric("age_centred"),
     ]
-    fit = fit_gee(rows.withColumn("age_centred", F.col("age_years") - mean_age), "participant_id", "mental_health_score", terms)
+    fit = fit_gee(
+        rows.withColumn("age_centred", F.col("age_years") - mean_age), "participant_id", "mental_health_score", terms
+    )
 
     if not fit.converged:
         log.warning("the estimating equations did not converge in %d iterations", fit.iterations)

@@ -82,7 +82,9 @@ def risk_feature_matrix(spark: SparkSession, source_dir: str, output_dir: str |
     """
     respondents = risk_respondents(spark, source_dir, WITH_SOCIAL_CLASS)
     encoding = Encoding(occurring_levels(respondents, WITH_SOCIAL_CLASS))
-    names = small_table(spark, enumerate((term.name for term in encoding.terms), start=1), "position int, feature string")
+    names = small_table(
+        spark, enumerate((term.name for term in encoding.terms), start=1), "position int, feature string"
+    )
     TableStore(spark, output_dir).publish_report("risk_feature_names", names, ["position"])
     return respondents.select("participant_id", "label", encoding.features("int").alias("features"))
 
@@ -105,7 +107,9 @@ def risk_stratified_split(
     )
     shares = {label: split.sizes.get(label, 0) / max(sum(split.sizes.values()), 1) for label in (0, 1)}
     dealt = respondents.withColumns({"split": split.part, "fold": folds.part, "label_share": decode("label", shares)})
-    TableStore(spark, output_dir).publish_report("risk_split_balance", frequencies(dealt, ["split"], "label"), ["split", "label"])
+    TableStore(spark, output_dir).publish_report(
+        "risk_split_balance", frequencies(dealt, ["split"], "label"), ["split", "label"]
+    )
     return dealt.withColumn("class_weight", F.try_divide(F.lit(0.5), "label_share"))
 
 
@@ -114,11 +118,17 @@ def risk_logistic_balanced(
 ) -> DataFrame:
     """Train the logistic baseline on three quarters of the respondents, report on the rest, and score everyone."""
     holdout = HoldOut.draw(risk_respondents(spark, source_dir), DEMOGRAPHICS, SMALL_TEST_SHARE, seed)
-    return _report_and_score("risk_logistic", holdout, train_logistic(holdout, DEMOGRAPHICS), TableStore(spark, output_dir))
+    return _report_and_score(
+        "risk_logistic", holdout, train_logistic(holdout, DEMOGRAPHICS), TableStore(spark, output_dir)
+    )
 
 
 def risk_random_forest(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED, learner: Forest = FOREST
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    learner: Forest = FOREST,
 ) -> DataFrame:
     """Train a random forest on 70% of the respondents, report on the rest, and score everyone."""
     holdout = HoldOut.draw(risk_respondents(spark, source_dir), DEMOGRAPHICS, TEST_SHARE, seed, learner.shards)
@@ -154,7 +164,9 @@ def risk_model_comparison(
     holdout = HoldOut.draw(risk_respondents(spark, source_dir), DEMOGRAPHICS, TEST_SHARE, seed, SHARDS)
     trainings = [partial(train_logistic, holdout, DEMOGRAPHICS, drop_first=False)]
     trainings += [partial(train_trees, holdout, DEMOGRAPHICS, learner, seed) for learner in learners]
-    models = dict(zip(("logistic", "forest", "boosted_depth", "boosted_leaves"), side_by_side(spark, trainings), strict=True))
+    models = dict(
+        zip(("logistic", "forest", "boosted_depth", "boosted_leaves"), side_by_side(spark, trainings), strict=True)
+    )
 
     def scored_by_all(frame: DataFrame) -> DataFrame:
         test = frame.where("split = 'test'")
@@ -173,7 +185,9 @@ def risk_model_comparison(
             lambda: store.publish("risk_comparison_roc_points", evaluation.curve_points(tallies, ["model"])),
         ],
     )
-    results = small_table(spark, ((name, *totals) for name in models), "model string, n_rows bigint, n_positive bigint").join(
-        quality.selectExpr("model", "n AS n_test", "n_positive AS n_test_positive", "auc"), "model", "left"
+    results = (
+        small_table(spark, ((name, *totals) for name in models), "model string, n_rows bigint, n_positive bigint")
+        .join(quality.selectExpr("model", "n AS n_test", "n_positive AS n_test_positive", "auc"), "model", "left")
+        .fillna(0, ["n_test", "n_test_positive"])
     )
-    return with_rank(results.fillna(0, ["n_test", "n_test_positive"]), ["n_rows"], [F.desc_nulls_last("auc"), "model"], "model_rank")
+    return with_rank(results, ["n_rows"], [F.desc_nulls_last("auc"), "model"], "model_rank")

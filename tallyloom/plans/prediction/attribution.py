@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.arithmetic import probability
 from tallyloom.functions.codebooks import BAND_OF_AGE_GROUP, MISSING
 from tallyloom.functions.codes import decode
+from tallyloom.operators.joins import join_summary
 from tallyloom.operators.quantiles import MEDIAN, describe_counts
 from tallyloom.operators.tables import to_long, with_rank
 from tallyloom.plans.prediction.problem_gambling import FACTORS, PREDICTORS, SCORES, UNKNOWN, ProblemModel
@@ -68,10 +69,16 @@ def grouped_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def local_top_contributors(spark: SparkSession, source_dir: str, output_dir: str | None = None, count: int = 5) -> DataFrame:
-    """List the features that move each respondent's predicted risk most, with the direction, also as CSV."""
+def local_top_contributors(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, count: int = 5
+) -> DataFrame:
+    """List the features that move each respondent's predicted risk most, with the direction, also as CSV.
+
+    The features are ranked once for each cell, and respondents take over the ranking of theirs.
+    """
     fitted = ProblemModel.fit(spark, source_dir)
-    leading = fitted.model.explain(fitted.respondents, ["participant_id"], count)
+    rankings = fitted.cells.withColumn("ranking", fitted.model.leading_contributions(count))
+    leading = join_summary(fitted.respondents, rankings, PREDICTORS, "n").select("participant_id", F.inline("ranking"))
     explanations = leading.withColumn("abs_contribution", F.abs("contribution"))
     return TableStore(spark, output_dir).publish_csv("top_contributors", explanations)
 
@@ -93,8 +100,8 @@ def scenario_explanations(
         scenarios = medians.groupBy(*groups).agg(
             *(F.max(F.when(F.col("score") == name, F.col("median"))).alias(name) for name in SCORES)
         )
-    scored = scenarios.withColumn("probability_pct", 100 * probability(fitted.model.log_odds()))
-    return fitted.model.explain(scored, [*groups, *SCORES, "probability_pct"], count)
+    risk = (100 * probability(fitted.model.log_odds())).alias("probability_pct")
+    return scenarios.select(*groups, *SCORES, risk, F.inline(fitted.model.leading_contributions(count)))
 
 
 def attribution_dependence(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -146,11 +146,14 @@ def problem_model_coefficients(spark: SparkSession, source_dir: str, output_dir:
 def scenario_grid_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every sex and age group with every pair of whole scores, as a lookup table for the simulator."""
     model = ProblemModel.fit(spark, source_dir).model
-    known = {factor: [level for level in levels if level != UNKNOWN] for factor, levels in model.encoding.levels.items()}
+    known = {
+        factor: [level for level in levels if level != UNKNOWN] for factor, levels in model.encoding.levels.items()
+    }
     profiles = Encoding(known).grid(spark.range(1, numPartitions=1)).drop("id")
     for score, top in zip(SCORES, (PGSI_MAX, GHQ12_MAX)):
         profiles = profiles.withColumn(score, F.expr(f"explode(sequence(0, {top}))"))
-    return profiles.withColumn("log_odds", model.log_odds()).withColumn("probability_pct", 100 * probability("log_odds"))
+    scored = profiles.withColumn("log_odds", model.log_odds())
+    return scored.withColumn("probability_pct", 100 * probability("log_odds"))
 
 
 def sex_flip_contrast(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,7 +1,12 @@
-"""The main risk study: boosted trees that also know the social class, evaluated and explained."""
+"""The main risk study: boosted trees that also know the social class, evaluated and explained.
+
+The three jobs share one model. Given the same ``output_dir``, the first trains and keeps it, and the
+others take it over for as long as the respondents, the seed and the learner are the same.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -18,10 +23,13 @@ from tallyloom.operators.sampling import DEFAULT_SEED
 from tallyloom.operators.tables import to_long, with_rank
 from tallyloom.plans.prediction.any_risk import SMALL_TEST_SHARE, WITH_SOCIAL_CLASS, risk_respondents, train_trees
 from tallyloom.plans.prediction.holdout import HoldOut, basic_reports
-from tallyloom.runtime import pin, side_by_side
+from tallyloom.runtime import digest, pin, side_by_side
 from tallyloom.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 STUDY_BOOSTING = Boosting(trees=300, depth=5, step=0.05)
+STUDY_MODEL = "risk_study_model"
 
 _SHORT_NAMES = dict(zip(WITH_SOCIAL_CLASS, ("sex", "age", "income", "class")))
 _VALUE_NAMES = {predictor: f"phi_{short}" for predictor, short in _SHORT_NAMES.items()}
@@ -34,10 +42,16 @@ class _Study:
     model: ProfileScores
 
     @classmethod
-    def train(cls, spark: SparkSession, source_dir: str, seed: int, learner: Boosting) -> _Study:
-        respondents = risk_respondents(spark, source_dir, WITH_SOCIAL_CLASS)
+    def train(cls, store: TableStore, source_dir: str, seed: int, learner: Boosting) -> _Study:
+        respondents = risk_respondents(store.spark, source_dir, WITH_SOCIAL_CLASS)
         holdout = HoldOut.draw(respondents, WITH_SOCIAL_CLASS, SMALL_TEST_SHARE, seed, learner.shards)
-        return cls(holdout, train_trees(holdout, WITH_SOCIAL_CLASS, learner, seed))
+        origin = {"cells": digest(holdout.cells), "learner": repr(learner), "seed": seed}
+        kept = store.current(STUDY_MODEL)
+        if kept and kept.tags == origin:
+            log.info("%s is up to date", STUDY_MODEL)
+        else:
+            store.publish(STUDY_MODEL, train_trees(holdout, WITH_SOCIAL_CLASS, learner, seed).profiles, tags=origin)
+        return cls(holdout, ProfileScores(WITH_SOCIAL_CLASS, store.read(STUDY_MODEL)))
 
     def grid(self) -> DataFrame:
         """Every combination of levels, with its respondents ``n``, its training rows and the model's log odds."""
@@ -77,16 +91,19 @@ def risk_boosted_study(
     class, sixteen thresholds, recall by sex and age, and calibration and Brier scores overall and by sex.
     The predictors' mean absolute Shapley values are reported overall and by sex and age.
     """
-    study = _Study.train(spark, source_dir, seed, learner)
+    store = TableStore(spark, output_dir)
+    study = _Study.train(store, source_dir, seed, learner)
     tallies = study.holdout.test_tallies(study.model)
     groupings = {"all": F.lit("all"), "sex": "sex", "age": "age_group"}
-    TableStore(spark, output_dir).publish_reports(
+    store.publish_reports(
         {
             **basic_reports("risk_study", tallies),
             "risk_study_thresholds": lambda: evaluation.threshold_table(tallies, []),
             "risk_study_subgroup_recall": lambda: evaluation.recall_by_subgroup(tallies, [], ["sex", "age_group"]),
             "risk_study_calibration": lambda: evaluation.calibration_bins(tallies, []),
-            "risk_study_quality_by_sex": lambda: evaluation.score_quality(evaluation.by_population(tallies, []), ["population"]),
+            "risk_study_quality_by_sex": lambda: evaluation.score_quality(
+                evaluation.by_population(tallies, []), ["population"]
+            ),
             "risk_study_importance": lambda: _importance(study.shapley_values(), _VALUE_NAMES.values(), groupings),
         }
     )
@@ -105,14 +122,20 @@ def boosted_shapley_values(
     The training rows are the background, and a profile's values add up to its log odds minus their
     mean. It writes the values of every training respondent, and the predictors ranked by importance.
     """
-    store, study = TableStore(spark, output_dir), _Study.train(spark, source_dir, seed, learner)
+    store = TableStore(spark, output_dir)
+    study = _Study.train(store, source_dir, seed, learner)
     explained, values = study.shapley_values(), list(_VALUE_NAMES.values())
     respondents = join_bounded(study.holdout.respondents.where("split = 'train'"), explained, WITH_SOCIAL_CLASS)
     side_by_side(
         spark,
         [
             partial(store.publish, "risk_shapley_by_respondent", respondents.select("participant_id", *values)),
-            partial(store.publish_report, "risk_shapley_ranking", _importance(explained, values, {"all": F.lit("all")}), ["rank"]),
+            partial(
+                store.publish_report,
+                "risk_shapley_ranking",
+                _importance(explained, values, {"all": F.lit("all")}),
+                ["rank"],
+            ),
         ],
     )
     return explained
@@ -129,8 +152,9 @@ def boosted_shapley_interactions(
 
     An additive model would give zeros. The pairs are written ranked by their mean absolute value.
     """
-    grid = _Study.train(spark, source_dir, seed, learner).grid()
+    store = TableStore(spark, output_dir)
+    grid = _Study.train(store, source_dir, seed, learner).grid()
     explained = pin(shapley_interactions(grid, WITH_SOCIAL_CLASS, _PAIR_NAMES, "log_odds", "n_train"))
     ranking = _importance(explained, _PAIR_NAMES.values(), {"all": F.lit("all")})
-    TableStore(spark, output_dir).publish_report("risk_interaction_ranking", ranking, ["rank"])
+    store.publish_report("risk_interaction_ranking", ranking, ["rank"])
     return explained

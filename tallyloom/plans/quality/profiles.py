@@ -45,7 +45,9 @@ def missing_reason_distribution(spark: SparkSession, source_dir: str) -> DataFra
     'NA' stands for no label: the raw value was null, or the wave never used a missing code there.
     """
     labels = {name.removesuffix(LABEL_SUFFIX): F.coalesce(name, F.lit("NA")) for name in panel.LABEL_COLUMNS}
-    long = to_long(load.panel(spark, source_dir, panel.LABEL_COLUMNS), labels, names=("variable", "label"), keep_nulls=True)
+    long = to_long(
+        load.panel(spark, source_dir, panel.LABEL_COLUMNS), labels, names=("variable", "label"), keep_nulls=True
+    )
     return frequencies(long, ["variable"], "label")
 
 
@@ -55,7 +57,9 @@ def outlier_report(spark: SparkSession, source_dir: str) -> DataFrame:
         "panel": load.panel(spark, source_dir, panel.ANALYTIC_VARIABLES),
         "health": load.health(spark, source_dir).select("ghq12_score", "pgsi_score"),
     }
-    return with_rank(outlier_counts(tables, OUTLIER_LIMITS), ["dataset"], [F.desc("outlier_count"), "variable"], "outlier_rank")
+    return with_rank(
+        outlier_counts(tables, OUTLIER_LIMITS), ["dataset"], [F.desc("outlier_count"), "variable"], "outlier_rank"
+    )
 
 
 def respondent_sample(spark: SparkSession, source_dir: str, size: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:

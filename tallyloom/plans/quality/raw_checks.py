@@ -55,7 +55,9 @@ def invalid_code_report(spark: SparkSession, source_dir: str) -> DataFrame:
         (wave.source, records, panel_answers, books.PANEL_MISSING_CODES)
         for wave, records in panel.read_waves(spark, source_dir, list(panel_answers)).items()
     ]
-    checks.append((HEALTH_SURVEY, raw.read(spark, source_dir, HEALTH_SURVEY), health_answers, books.HEALTH_MISSING_CODES))
+    checks.append(
+        (HEALTH_SURVEY, raw.read(spark, source_dir, HEALTH_SURVEY), health_answers, books.HEALTH_MISSING_CODES)
+    )
     return stack(
         invalid_values(table, {name: [*values, *codes] for name, values in answers.items()}).select(
             F.lit(source.name).alias("table_name"), "variable", F.col("bad_value").cast("double"), "n"
@@ -95,7 +97,9 @@ def approx_panel_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
         _answers(spark, source_dir, ["fimnnet_dv", "jbhrs", "sf12pcs_dv"])
         .withColumn("wave", F.expr(_EACH_WAVE_AND_ALL))
         .groupBy("wave", "variable")
-        .agg(F.expr("count(*) AS n"), F.expr(f"percentile_approx(value, array({levels}), {_QUANTILE_ACCURACY}) AS cuts"))
+        .agg(
+            F.expr("count(*) AS n"), F.expr(f"percentile_approx(value, array({levels}), {_QUANTILE_ACCURACY}) AS cuts")
+        )
         .selectExpr("*", f"posexplode(array({literals(QUANTILE_LEVELS)})) AS (place, level_pct)")
         .selectExpr("wave", "variable", "level_pct", "n", "cuts[place] AS estimate")
     )

@@ -115,7 +115,11 @@ def _surveyed_cells(spark: SparkSession, source_dir: str) -> DataFrame:
 def _triangulation_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     """At most 3 × 7 × 6 rows, since all three keys are shared categories."""
     surveyed, published = side_by_side(
-        spark, [partial(_surveyed_cells, spark, source_dir), lambda: _published_cells(load.participation(spark, source_dir))]
+        spark,
+        [
+            partial(_surveyed_cells, spark, source_dir),
+            lambda: _published_cells(load.participation(spark, source_dir)),
+        ],
     )
     return join_bounded(surveyed, published, ["sex", "age_group"], "left")
 
@@ -149,7 +153,13 @@ def triangulation_scaled(spark: SparkSession, source_dir: str, output_dir: str |
     )
     scaled = min_max_scale(rolled_up, list(measures))
     matrices = (
-        to_long(scaled, {name: f"{name}_scaled" for name in measures}, ["sex", "age_group"], ("measure", "value"), keep_nulls=True)
+        to_long(
+            scaled,
+            {name: f"{name}_scaled" for name in measures},
+            ["sex", "age_group"],
+            ("measure", "value"),
+            keep_nulls=True,
+        )
         .groupBy("measure", "sex")
         .pivot("age_group", list(AGE_BANDS))
         .max("value")

@@ -59,7 +59,8 @@ def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(F.col("problem_gambling") == 1).alias("high_risk_cases"),
         F.mode("pgsi_3cat", deterministic=True).alias("largest_risk_segment"),
     )
-    panel = load.panel(spark, source_dir, ["survey_wave", "age_years", "mental_health_score", "net_monthly_income"]).agg(
+    panel_columns = ["survey_wave", "age_years", "mental_health_score", "net_monthly_income"]
+    panel = load.panel(spark, source_dir, panel_columns).agg(
         F.count("*").alias("panel_rows"),
         # The panel is balanced, so any one wave holds each of its people once.
         F.count_if(F.col("survey_wave") == WAVES[0].letter).alias("panel_people"),
@@ -102,23 +103,17 @@ class Page:
     extracts: Sequence[Extract]
 
 
-def _health_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load.harmonised_health(spark, source_dir)
-
-
 def _panel_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     columns = ["participant_id", "survey_wave", "interview_year", "sex", "age_group_harmonised", "country", "region"]
     scores = ["mental_health_score", "anxiety_level"]
     return pin(load.panel(spark, source_dir, [*columns, *scores]))
 
 
-def _combined_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load.combined(spark, source_dir)
-
-
 def _reason_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     shares = {"pct_male": "pct_male", "pct_female": "pct_female"}
-    long = sheets.reasons_by_sex(rescale_shares(load.reasons(spark, source_dir), ["release_id"], shares, as_percent=True))
+    long = sheets.reasons_by_sex(
+        rescale_shares(load.reasons(spark, source_dir), ["release_id"], shares, as_percent=True)
+    )
     return long.withColumn("sex", F.lower("sex"))
 
 
@@ -134,7 +129,7 @@ _MISSING_PCT = "100 * (int(ghq12_score IS NULL) + int(pgsi_score IS NULL) + int(
 PAGES = (
     Page(
         "health",
-        _health_rows,
+        load.harmonised_health,
         ["participant_id"],
         [
             Extract("rows"),
@@ -142,7 +137,10 @@ PAGES = (
             Extract("mean_ghq12", mean_of="ghq12_score"),
             Extract("missing_pct", mean_of=_MISSING_PCT),
             *(Extract(f"{name}_distribution", name) for name in ("sex", "age_group", "income_group", "pgsi_3cat")),
-            *(Extract(f"problem_gambling_pct_by_{by}", by, mean_of=_PROBLEM_PCT) for by in ("pgsi_3cat", "sex", "age_group")),
+            *(
+                Extract(f"problem_gambling_pct_by_{by}", by, mean_of=_PROBLEM_PCT)
+                for by in ("pgsi_3cat", "sex", "age_group")
+            ),
             Extract("problem_gambling_pct_by_age_and_sex", "age_group", "sex", _PROBLEM_PCT),
             Extract("mean_ghq12_by_pgsi_3cat", "pgsi_3cat", mean_of="ghq12_score"),
             Extract("distress_pct_by_age_and_sex", "age_group", "sex", _DISTRESS_PCT),
@@ -158,13 +156,16 @@ PAGES = (
             Extract("mental_health_missing_pct", mean_of="100 * int(mental_health_score IS NULL)"),
             Extract("mean_mental_health_by_sex", "sex", mean_of="mental_health_score"),
             Extract("mean_anxiety_by_sex", "sex", mean_of="anxiety_level"),
-            *(Extract(f"mean_mental_health_by_{by}_and_sex", by, "sex", "mental_health_score") for by in ("country", "region")),
+            *(
+                Extract(f"mean_mental_health_by_{by}_and_sex", by, "sex", "mental_health_score")
+                for by in ("country", "region")
+            ),
             *(Extract(f"mean_anxiety_by_{by}_and_sex", by, "sex", "anxiety_level") for by in ("country", "region")),
         ],
     ),
     Page(
         "harmonised",
-        _combined_rows,
+        load.combined,
         combined.COLUMNS[::-1],
         [
             Extract("rows"),
@@ -185,7 +186,12 @@ PAGES = (
             Extract("any_gambling_pct_by_sex", "sex", mean_of="100 * share_all", where="group_type = 'sex'"),
         ],
     ),
-    Page("reasons", _reason_rows, [*sheets.LINE, "sex"], [Extract("rows"), Extract("pct_by_reason_and_sex", "reason", "sex", "pct")]),
+    Page(
+        "reasons",
+        _reason_rows,
+        [*sheets.LINE, "sex"],
+        [Extract("rows"), Extract("pct_by_reason_and_sex", "reason", "sex", "pct")],
+    ),
     Page(
         "feelings",
         _feeling_rows,
@@ -203,6 +209,7 @@ def _page_extracts(page: Page, rows: DataFrame) -> DataFrame:
     """All of a page's extracts in one pass over its rows."""
     entries = ", ".join(extract.entry for extract in page.extracts)
     share = percent("n", F.sum("n").over(Window.partitionBy("extract", "series")))
+    value = F.when(F.col("extract") == "rows", F.col("n")).when(F.col("is_share"), share).otherwise(F.col("mean"))
     return (
         rows.selectExpr(f"stack({len(page.extracts)}, {entries}) AS (extract, category, series, amount, is_share)")
         .dropna()
@@ -214,7 +221,7 @@ def _page_extracts(page: Page, rows: DataFrame) -> DataFrame:
             "category",
             "series",
             "n",
-            F.when(F.col("extract") == "rows", F.col("n")).when(F.col("is_share"), share).otherwise(F.col("mean")).alias("value"),
+            value.alias("value"),
             F.lit(None).cast("string").alias("message"),
         )
     )

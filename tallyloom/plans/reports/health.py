@@ -40,7 +40,9 @@ def sample_profile_table(spark: SparkSession, source_dir: str) -> DataFrame:
         "GHQ-12 distress status": or_no_data(distress_status(), "ghq12_label"),
         "Problem gambling status": or_no_data(decode("problem_gambling", PROBLEM_STATUSES), "problem_gambling_label"),
     }
-    long = to_long(load.health(spark, source_dir), characteristics, names=("characteristic", "category"), keep_nulls=True)
+    long = to_long(
+        load.health(spark, source_dir), characteristics, names=("characteristic", "category"), keep_nulls=True
+    )
     return frequencies(long, ["characteristic"], "category")
 
 
@@ -188,7 +190,8 @@ def health_insights_filtered(spark: SparkSession, source_dir: str, selection: Se
         "distressed": F.count_if(F.col("ghq12_score") >= books.DISTRESS_FROM),
         "present": sum(map(F.count, measured)),
     }
-    cells = selection.apply(respondents).groupBy("age_group", "sex").agg(*(value.alias(name) for name, value in sums.items()))
+    selected = selection.apply(respondents)
+    cells = selected.groupBy("age_group", "sex").agg(*(value.alias(name) for name, value in sums.items()))
     headline = cells.agg(
         F.lit("all").alias("age_group"), F.lit("all").alias("sex"), *(sum_or_zero(name).alias(name) for name in sums)
     )
@@ -216,5 +219,12 @@ def weighted_online_gambling(spark: SparkSession, source_dir: str) -> DataFrame:
     return (
         weighted_means(usable, keys, "online_flag", "weight")
         .where((F.col("sex_clean") != books.MISSING) & (F.col("age_band") != books.MISSING))
-        .selectExpr(*keys, "n", "100 * mean AS unweighted_pct", "100 * weighted_mean AS weighted_pct", "weight_sum", "bad_weights")
+        .selectExpr(
+            *keys,
+            "n",
+            "100 * mean AS unweighted_pct",
+            "100 * weighted_mean AS weighted_pct",
+            "weight_sum",
+            "bad_weights",
+        )
     )

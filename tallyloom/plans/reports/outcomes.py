@@ -23,7 +23,8 @@ def outcome_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Describe the four main outcomes with exact quartiles: overall, and by risk band or income group."""
     health = load.health(spark, source_dir).selectExpr(
         """stack(4, 'ghq12_score', 'all', ghq12_score, 'ghq12_score', income_group, ghq12_score,
-                    'pgsi_score', 'all', pgsi_score, 'pgsi_score', pgsi_category, pgsi_score) AS (measure, segment, value)"""
+                    'pgsi_score', 'all', pgsi_score, 'pgsi_score', pgsi_category, pgsi_score)
+           AS (measure, segment, value)"""
     )
     measures = ["mental_health_score", "anxiety_level"]
     panel = to_long(load.panel(spark, source_dir, measures), measures, names=("measure", "value"))
@@ -58,17 +59,16 @@ def outcome_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pooled_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The scores of men and women in both surveys as ``mh_raw``, and standardised within each survey as ``mh_z``."""
+    """The mental health scores of men and women in both surveys, each on its own scale, as ``mh_raw``."""
     shared = ["participant_id", "sex_harmonised", "age_group_harmonised"]
     health = load.harmonised_health(spark, source_dir).selectExpr(*shared, "'' AS wave", "ghq12_score AS mh_raw")
     panel = load.panel(spark, source_dir, [*shared, "survey_wave", "mental_health_score"]).withColumnsRenamed(
         {"survey_wave": "wave", "mental_health_score": "mh_raw"}
     )
-    scores = stack([health.withColumn("dataset", F.lit(HEALTH)), panel.withColumn("dataset", F.lit(PANEL))]).where(
-        F.isnotnull("mh_raw") & F.col("sex_harmonised").isin(*SEXES.values())
-    )
-    return standardise_within(scores, ["dataset"], "mh_raw").selectExpr(
-        "dataset", "participant_id", "wave", "sex_harmonised", "age_group_harmonised", "mh_raw", "z AS mh_z"
+    return (
+        stack([health.withColumn("dataset", F.lit(HEALTH)), panel.withColumn("dataset", F.lit(PANEL))])
+        .where(F.isnotnull("mh_raw") & F.col("sex_harmonised").isin(*SEXES.values()))
+        .select("dataset", "participant_id", "wave", "sex_harmonised", "age_group_harmonised", "mh_raw")
     )
 
 
@@ -77,7 +77,8 @@ def pooled_outcome_zscores(spark: SparkSession, source_dir: str, output_dir: str
 
     Each survey's count, mean and standard deviation before and after are written as a check.
     """
-    pooled = pooled_outcomes(spark, source_dir)
+    scores = pooled_outcomes(spark, source_dir)
+    pooled = standardise_within(scores, ["dataset"], "mh_raw").selectExpr(*scores.columns, "z AS mh_z")
     check = (
         to_long(pooled, {"before": "mh_raw", "after": "mh_z"}, ["dataset"], ("stage", "value"), keep_nulls=True)
         .groupBy("dataset", "stage")

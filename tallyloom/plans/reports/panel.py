@@ -38,7 +38,8 @@ _WEIGHTS = {"crosssectional": "individual_crosssectional_weight", "longitudinal"
 
 def panel_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the people by the waves in which they were interviewed, to show whom the balanced panel leaves out."""
-    people = panel.all_records(panel.read_waves(spark, source_dir, [])).groupBy("pidp").agg(panel.waves_attended().alias("waves"))
+    records = panel.all_records(panel.read_waves(spark, source_dir, []))
+    people = records.groupBy("pidp").agg(panel.waves_attended().alias("waves"))
     patterns = pin(people.groupBy("waves").agg(F.count("*").alias("n_people")))
     return patterns.withColumns(
         {
@@ -118,20 +119,16 @@ def geography_weighted_means(spark: SparkSession, source_dir: str, selection: Se
     """
     score, places = "mental_health_score", ["country", "region"]
     rows = selection.apply(load.panel(spark, source_dir, [score, "sex", *places, "survey_wave", *_WEIGHTS.values()]))
-    weighted = to_long(
-        rows.dropna(subset=[score, "sex", "region"]), _WEIGHTS, [score, "sex", *places], ("weighting", "weight"), keep_nulls=True
-    )
+    scored = rows.dropna(subset=[score, "sex", "region"])
+    weighted = to_long(scored, _WEIGHTS, [score, "sex", *places], ("weighting", "weight"), keep_nulls=True)
     long = to_long(weighted, places, [score, "sex", "weighting", "weight"], ("geo_level", "geography"))
     return weighted_means(long, ["weighting", "geo_level", "geography", "sex"], score, "weight")
 
 
 def employment_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """The interviews with a mental health score, an age, a sex and an income, and their ``employment`` class."""
-    rows = load.panel(
-        spark,
-        source_dir,
-        ["participant_id", "mental_health_score", "age_years", "sex", "employment_status", "income_quintile_harmonised"],
-    )
+    answers = ["mental_health_score", "age_years", "sex", "employment_status", "income_quintile_harmonised"]
+    rows = load.panel(spark, source_dir, ["participant_id", *answers])
     return (
         rows.dropna(subset=["mental_health_score", "age_years"])
         .where(F.col("sex").isin(*SEXES.values()) & (F.col("income_quintile_harmonised") != MISSING))
@@ -145,7 +142,8 @@ def income_employment_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tabulate mental health by employment class and income quintile, on the sample of the panel model."""
     rows, keys = employment_sample(spark, source_dir), ["employment", "income_quintile"]
     people = rows.groupBy(*keys).agg(F.count_distinct("participant_id").alias("n_people"))
-    return describe(rows, keys, "mental_health_score", MEDIAN).join(people, keys).select(*keys, "n", "n_people", "mean", "median")
+    scores = describe(rows, keys, "mental_health_score", MEDIAN)
+    return scores.join(people, keys).select(*keys, "n", "n_people", "mean", "median")
 
 
 def area_standardised_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -153,7 +151,9 @@ def area_standardised_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Each person's first record in each wave counts, and an area spans all three waves.
     """
-    interviews = panel.without_missing_codes(panel.first_records(panel.read_waves(spark, source_dir, ["psu", "scghq1_dv"])))
+    interviews = panel.without_missing_codes(
+        panel.first_records(panel.read_waves(spark, source_dir, ["psu", "scghq1_dv"]))
+    )
     scores = interviews.selectExpr("pidp", "wave", "psu", "scghq1_dv AS score").where("score IS NOT NULL")
     return standardise_within(scores, ["psu"], "score").selectExpr(
         *scores.columns, "group_n AS area_n", "group_mean AS area_mean", "centred", "z"

@@ -34,7 +34,9 @@ def lottery_gap_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = (
         load.participation(spark, source_dir)
         .where("group_type = 'age' AND age_group IS NOT NULL")
-        .selectExpr("release_id", "row_no", "age_group", "first_age", "share_all", "share_all - share_no_lottery AS abs_diff")
+        .selectExpr(
+            "release_id", "row_no", "age_group", "first_age", "share_all", "share_all - share_no_lottery AS abs_diff"
+        )
     )
     return number_rows(lines, ["release_id"], ["first_age", "row_no"], "age_order").selectExpr(
         "release_id", "row_no", "age_group", "int(age_order)", "abs_diff", "try_divide(abs_diff, share_all) AS rel_diff"

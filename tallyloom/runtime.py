@@ -108,6 +108,12 @@ def collect_small(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def digest(frame: DataFrame) -> str:
+    """A short text that stands for a frame of distinct rows, whatever their order and partitioning."""
+    n_rows, bits = frame.selectExpr("count(*)", "hex(bit_xor(xxhash64(*)))").first()
+    return f"{n_rows}-{bits}"
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few given rows. Going through Arrow spares it the Python workers."""
     fields = StructType.fromDDL(schema)

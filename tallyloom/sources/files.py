@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -44,10 +43,3 @@ class Folder:
             stream.close()
         if not self._storage.rename(draft, self._path(self.child(name))):
             raise OSError(f"could not create {self.child(name)}")
-
-    def stamps(self, name: str) -> Iterator[tuple[str, int, int]]:
-        """The path, size and time of change of every file under an entry."""
-        files = self._storage.listFiles(self._path(self.child(name)), True)
-        while files.hasNext():
-            status = files.next()
-            yield status.getPath().toString(), status.getLen(), status.getModificationTime()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Iterable
 
@@ -11,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyloom.errors import MissingColumnsError, MissingSourceError
 from tallyloom.functions.quoting import identifier
-from tallyloom.runtime import small_table
+from tallyloom.runtime import digest, small_table
 from tallyloom.sources.files import Folder
 from tallyloom.sources.schemas import Source
 
@@ -114,9 +113,10 @@ def no_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def fingerprint(spark: SparkSession, folder: str, sources: Iterable[Source]) -> str:
-    """A digest that changes when any file of the given tables is added, removed or rewritten."""
-    home, digest = Folder(spark, folder), hashlib.sha256()
-    for entry in (entry for source in sources for entry in _entries(source) if home.holds(entry)):
-        for stamp in sorted(home.stamps(entry)):
-            digest.update(repr(stamp).encode())
-    return digest.hexdigest()
+    """A digest that changes when any file of the given tables is added, removed or rewritten. No file is opened."""
+    home = Folder(spark, folder)
+    paths = [home.child(entry) for source in sources for entry in _entries(source) if home.holds(entry)]
+    if not paths:
+        return "absent"
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    return digest(files.select("path", "length", "modificationTime"))

@@ -54,17 +54,24 @@ def stream_panel_intake(
         .agg(
             panel.waves_attended().alias("waves"),
             (F.count("*") == len(letters)).alias("balanced"),
-            *(F.max(F.when(F.col("wave") == letter, F.col("scghq1_dv"))).alias(f"score_{letter.lower()}") for letter in letters),
+            *(
+                F.max(F.when(F.col("wave") == letter, F.col("scghq1_dv"))).alias(f"score_{letter.lower()}")
+                for letter in letters
+            ),
         )
     )
 
 
 def arriving_scores(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The stream that feeds :func:`monthly_mental_health`: each dated record once."""
-    records = panel.without_missing_codes(_arriving(spark, source_dir, ["interviewed_at", "scghq1_dv"], files_per_batch))
+    records = panel.without_missing_codes(
+        _arriving(spark, source_dir, ["interviewed_at", "scghq1_dv"], files_per_batch)
+    )
     dated = records.where("interviewed_at IS NOT NULL")
     return first_arrivals(
-        dated.selectExpr("wave", "record_no", "trunc(date(interviewed_at), 'month') AS interview_month", "scghq1_dv AS score")
+        dated.selectExpr(
+            "wave", "record_no", "trunc(date(interviewed_at), 'month') AS interview_month", "scghq1_dv AS score"
+        )
     )
 
 

@@ -31,7 +31,9 @@ _AMOUNTS = {
 def arriving_predictions(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The stream that feeds :func:`daily_performance`: each prediction once."""
     log = raw.scan_stream(spark, source_dir, SCREENING_LOG, files_per_batch).fillna(MISSING, ["sex"])
-    return first_arrivals(log.selectExpr("prediction_id", "model_name", "date(scored_at) AS scored_on", "sex", "y_true", "score"))
+    return first_arrivals(
+        log.selectExpr("prediction_id", "model_name", "date(scored_at) AS scored_on", "sex", "y_true", "score")
+    )
 
 
 def _merge_days(days: DataFrame) -> DataFrame:

@@ -74,6 +74,8 @@ class StreamedTable:
         )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Take in what has arrived, and return the table."""
+        """Take in what has arrived, and return the table; it has no rows until the first file comes."""
         self.start(stream).awaitTermination()
+        if self.store.current(self.name) is None:
+            return self.summarise(self.store.spark.createDataFrame([], stream.schema))
         return self.read()

@@ -17,6 +17,8 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # The jobs here are too short to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # Far from UTC, so that any shift of a date would show.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

@@ -22,7 +22,28 @@ _NOTES = (
     "🙂tablet🙂 tablet",
     "word " * 5_000 + "callback",
 )
-_CELLS = ("0", "0", "1", "3", " 2\t", "\xa01", "+1", "0.5", "-0", "-3", "-9", "-8.0", "1.", ".5", "1e1", "1,0", "x", "４", "", None)
+_CELLS = (
+    "0",
+    "0",
+    "1",
+    "3",
+    " 2\t",
+    "\xa01",
+    "+1",
+    "0.5",
+    "-0",
+    "-3",
+    "-9",
+    "-8.0",
+    "1.",
+    ".5",
+    "1e1",
+    "1,0",
+    "x",
+    "４",
+    "",
+    None,
+)
 _SHARES = ("0.31", "0.31*", " 0.5 ", "12.5%", "1.5", "*", "[c]", "1,357", "nan", "-0.1", "", None)
 
 
@@ -35,7 +56,9 @@ def _wave(draw: random.Random, wave: schemas.Wave) -> list[dict]:
         {
             "pidp": person,
             "record_no": number,
-            "interviewed_at": draw.choice([None, datetime(2020, 1, 31, 23, 30), datetime(2020, 2, 1), datetime(2021, 6, 15)]),
+            "interviewed_at": draw.choice(
+                [None, datetime(2020, 1, 31, 23, 30), datetime(2020, 2, 1), datetime(2021, 6, 15)]
+            ),
             "hrpid": draw.choice([person, 20_000_000_001, -9, None]),
             "ppid": draw.choice([-8, 3]),
             "psu": draw.choice([1000, 1000, None, person % 7, 5000 + person]),
@@ -77,7 +100,9 @@ def _health(draw: random.Random) -> list[dict]:
             "hhinc3": draw.choice([1, 2, 3, 96, -9, -1, None]),
             "nssec8": draw.choice([1, 4, 8, 99, 9, -1]),
             "ghq12scr": draw.choice([0.0, 0.0, 1.0, 1.0, 2.0, 3.0, 3.5, 4.0, 8.0, 12.0, -2.0, -8.0, NAN, None]),
-            "pgsisc": draw.choice([0.0] * 8 + [-0.05, 0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 7.0, 7.5, 8.0, 27.0, 29.0, -2.0, -1.0, NAN, None]),
+            "pgsisc": draw.choice(
+                [0.0] * 8 + [-0.05, 0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 7.0, 7.5, 8.0, 27.0, 29.0, -2.0, -1.0, NAN, None]
+            ),
             "probgam": draw.choice([0, 0, 1, 2, -9, None]),
             "onlinegam": draw.choice([0, 1, -8, None]),
             "bmi": draw.choice([22.5, -1.0, NAN]),
@@ -94,7 +119,9 @@ def _export(draw: random.Random) -> list[dict]:
             "age_text": draw.choice(["16 to 24", "35–39", "85 plus", "aged 42", "9" * 30, "old", "", None]),
             "onlinegam": draw.choice(["yes", " N ", "TRUE", "Not Distressed", "1.0", "0", "-9", "2", "maybe", None]),
             "wt_int": draw.choice(["1.5", " 2 ", "0", "-1", "1e3", "x", None]),
-            "remarks": draw.choice([" N/A ", "None", "DK", "don't know", "don’t know", "--", "Fine,\n\"Thanks\" ", "", None]),
+            "remarks": draw.choice(
+                [" N/A ", "None", "DK", "don't know", "don’t know", "--", "Fine,\n\"Thanks\" ", "", None]
+            ),
             **{item: draw.choice(_CELLS) for item in GHQ_ITEMS if serial % 5},
             **{item: draw.choice(_CELLS) for item in PGSI_ITEMS[: serial % 10]},
         }
@@ -144,7 +171,19 @@ def _screening(draw: random.Random) -> list[dict]:
 
 
 def _dictionary() -> list[dict]:
-    names = ["pidp", "K_Age_dv ", "k_k_x", "l_age_dv", "n_", "PCT men", "pct-men", "a/b\r\nc", "Share_PCT\xa0", "Percent\tx", "Sex"]
+    names = [
+        "pidp",
+        "K_Age_dv ",
+        "k_k_x",
+        "l_age_dv",
+        "n_",
+        "PCT men",
+        "pct-men",
+        "a/b\r\nc",
+        "Share_PCT\xa0",
+        "Percent\tx",
+        "Sex",
+    ]
     labels = [None, "", ' a "quoted", label ', "two\nlines", "return\r\nand\rfeed", "back\\slash\\", "\\N"]
     return [
         {"source_name": source, "column_no": number, "var_name": name, "var_label": labels[number % len(labels)]}
@@ -160,18 +199,47 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
     write_source(folder, schemas.HEALTH_SURVEY, _health(draw))
     write_source(folder, schemas.HEALTH_ITEM_EXPORT, _export(draw))
 
-    groups = ["All participants", "All males", " All  females\xa0", "All", "Males 16 to 24", "Females 75 plus", "males 25 to 34"]
+    groups = [
+        "All participants",
+        "All males",
+        " All  females\xa0",
+        "All",
+        "Males 16 to 24",
+        "Females 75 plus",
+        "males 25 to 34",
+    ]
     groups += ["25 to 34", "9 to 15", "100 plus", "35\tto 44", "75+", "Base: 18 to 99", "", None]
     numbers = (0.0, 0.25, 0.5, 1.5, 1.75, 48.0, -0.1, NAN, None, None)
     participation = dict.fromkeys(("pct_all", "pct_no_lottery", "unweighted_n", "weighted_n"), numbers)
     write_source(folder, schemas.SHEET_PARTICIPATION, _sheet(draw, "group_label", groups, participation))
 
     by_sex = dict.fromkeys(("pct_all", "pct_male", "pct_female"), _SHARES)
-    lines = ["Bingo", " For  fun\xa0", "To win", "Baseball", "Unweighted BASE", "Weighted n", "TABLE A.11", "Table Ax11", "", None]
+    lines = [
+        "Bingo",
+        " For  fun\xa0",
+        "To win",
+        "Baseball",
+        "Unweighted BASE",
+        "Weighted n",
+        "TABLE A.11",
+        "Table Ax11",
+        "",
+        None,
+    ]
     write_source(folder, schemas.SHEET_ACTIVITIES, _sheet(draw, "activity", lines, by_sex))
     write_source(folder, schemas.SHEET_REASONS, _sheet(draw, "reason", lines, by_sex))
 
-    feelings = ["0 (Hated it)", "\xa05", "10 (Loved (really)\nit) too", "7 ) (", "007", "9" * 12 + " (big)", "Base (1)", "５", None]
+    feelings = [
+        "0 (Hated it)",
+        "\xa05",
+        "10 (Loved (really)\nit) too",
+        "7 ) (",
+        "007",
+        "9" * 12 + " (big)",
+        "Base (1)",
+        "５",
+        None,
+    ]
     shares = dict.fromkeys(("pct_all", "pct_excl_lottery"), _SHARES)
     write_source(folder, schemas.SHEET_FEELINGS, _sheet(draw, "feeling", feelings, shares))
     write_source(folder, schemas.SCREENING_LOG, _screening(draw))

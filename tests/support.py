@@ -73,6 +73,11 @@ def to_pandas(frame: DataFrame) -> pd.DataFrame:
     return frame.toArrow().to_pandas()
 
 
+def rows_of(frame: DataFrame) -> list[tuple]:
+    """The rows as sorted tuples, nulls last."""
+    return sorted(map(tuple, frame.collect()), key=lambda row: [(value is None, value) for value in row])
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def sort_key(row: tuple) -> tuple:
         exact = [repr(value) for value, is_float in zip(row, floats) if not is_float]
@@ -89,10 +94,9 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_table(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """The same columns, types and rows in any order. Doubles may differ by rounding, and NaN is never right."""
-    actual = actual.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert actual.column_names == expected.column_names
     for left, right in zip(actual.schema, expected.schema):
         assert pa.types.is_list(left.type) or left.type == right.type, left.name

@@ -49,7 +49,9 @@ def _hc3_table(x: pd.DataFrame, y: pd.Series) -> pd.DataFrame:
 
 def _survey(folder, *rows: tuple) -> str:
     columns = ("sex", "age16g5", "hhinc3", "ghq12scr", "pgsisc")
-    return write_source(folder, HEALTH_SURVEY, ({"seriala": i, **dict(zip(columns, row))} for i, row in enumerate(rows)))
+    return write_source(
+        folder, HEALTH_SURVEY, ({"seriala": i, **dict(zip(columns, row))} for i, row in enumerate(rows))
+    )
 
 
 @pytest.mark.parametrize(
@@ -123,7 +125,9 @@ def test_group_tests_leave_undefined_figures_null(spark, tmp_path):
         ("age", 23, 2, None, None),
         ("income", 23, 1, None, None),
     }
-    assert {tuple(row)[1:] for row in group_tests.risk_chi_square(spark, folder).collect()} == {(33, None, None, None, None)}
+    assert {tuple(row)[1:] for row in group_tests.risk_chi_square(spark, folder).collect()} == {
+        (33, None, None, None, None)
+    }
 
 
 def test_group_tests_on_no_rows(spark, empty):
@@ -136,14 +140,18 @@ def test_interaction_regression(case):
     spark, folder = case
     rows = sql_frame(folder, "health_analysis_ready").rename(columns={"pgsi_3cat": "risk", "age_group": "age"})
     rows = rows.dropna(subset=["ghq12_score", "risk", "sex", "age"])
-    risk, sex, age = brute.dummies(rows, "risk", MERGED_RISK_BANDS), brute.dummies(rows, "sex"), brute.dummies(rows, "age")
+    risk, sex, age = brute.dummies(
+        rows, "risk", MERGED_RISK_BANDS
+    ), brute.dummies(rows, "sex"), brute.dummies(rows, "age")
     x = brute.design(rows, risk, sex, age, brute.crossed(sex, age), brute.crossed(risk, sex), brute.crossed(risk, age))
     fit, dof = brute.least_squares(x, rows.ghq12_score), len(rows) - x.shape[1]
     se = np.sqrt(np.diag(fit["inverse"]) * fit["rss"] / dof)
     p_values = [brute.f_tail(t * t, 1, dof) for t in fit["coef"] / se]
 
     actual = to_pandas(distress_models.distress_interaction_regression(spark, folder))
-    brute.assert_close(actual, pd.DataFrame({"term": x.columns, "coef": fit["coef"], "se": se, "p_value": p_values}), ["term"])
+    brute.assert_close(
+        actual, pd.DataFrame({"term": x.columns, "coef": fit["coef"], "se": se, "p_value": p_values}), ["term"]
+    )
     np.testing.assert_allclose(actual.ci_low + actual.ci_high, 2 * actual.coef, atol=1e-9)
     for t in (actual.ci_high - actual.coef) / actual.se:
         assert brute.f_tail(t * t, 1, dof) == pytest.approx(0.05, rel=1e-7)
@@ -154,7 +162,9 @@ def test_robust_regression_and_its_report(case, store):
     rows = _pooled_rows(folder)
     expected = _hc3_table(brute.design(rows, *_effects(rows, False).values()), rows.ghq12_score)
     expected["sig"] = np.where(expected.p_value < 0.05, "*", "")
-    brute.assert_close(to_pandas(distress_models.distress_robust_regression(spark, folder, store.root)), expected, ["term"])
+    brute.assert_close(
+        to_pandas(distress_models.distress_robust_regression(spark, folder, store.root)), expected, ["term"]
+    )
 
     report = to_pandas(store.read("distress_regression"))
     assert report.p_value.is_monotonic_increasing
@@ -165,7 +175,9 @@ def test_moderation_regression(case, store):
     spark, folder = case
     samples = {"all": _pooled_rows(folder), "income_known": _pooled_rows(folder).query("income != 'missing'")}
     expected = pd.concat(
-        _hc3_table(brute.design(rows, *_effects(rows, True).values()), rows.ghq12_score).assign(sample=name, n=len(rows))
+        _hc3_table(brute.design(rows, *_effects(rows, True).values()), rows.ghq12_score).assign(
+            sample=name, n=len(rows)
+        )
         for name, rows in samples.items()
     )
     actual = distress_models.distress_moderation_regression(spark, folder, store.root)
@@ -189,8 +201,12 @@ def test_anova(case):
             (before, low), (after, high) = rss_and_rank(others), rss_and_rank([*others, block])
             fall, df = before - after, high - low
             f_stat = fall / df / (rss / (len(rows) - rank))
-            expected.append((model, effect, fall, df, f_stat, brute.f_tail(f_stat, df, len(rows) - rank), fall / (fall + rss)))
-    expected = pd.DataFrame(expected, columns=["model", "effect", "sum_sq", "df", "f_stat", "p_value", "partial_eta_sq"])
+            expected.append(
+                (model, effect, fall, df, f_stat, brute.f_tail(f_stat, df, len(rows) - rank), fall / (fall + rss))
+            )
+    expected = pd.DataFrame(
+        expected, columns=["model", "effect", "sum_sq", "df", "f_stat", "p_value", "partial_eta_sq"]
+    )
     brute.assert_close(to_pandas(distress_models.distress_anova(spark, folder)), expected, ["model", "effect"])
 
 
@@ -224,16 +240,22 @@ def test_spanned_terms_are_dropped_and_lone_rows_add_no_variance(spark, tmp_path
     assert list(expected.term) == ["Intercept", "sex=male", "age=75+"]
     brute.assert_close(to_pandas(distress_models.distress_robust_regression(spark, folder)), expected, ["term"])
 
-    anova = {row.effect: row for row in distress_models.distress_anova(spark, folder).where("model = 'pooled'").collect()}
+    anova = {
+        row.effect: row for row in distress_models.distress_anova(spark, folder).where("model = 'pooled'").collect()
+    }
     assert {effect: row.df for effect, row in anova.items()} == {"pgsi_score": 0, "sex": 0, "age": 1, "income": 0}
     assert tuple(anova["sex"])[2:] == (None, 0, None, None, None)
 
 
 def test_a_saturated_model_has_coefficients_only(spark, tmp_path):
     folder = _survey(tmp_path, (1, 3, 1, 5.0, 0.0), (2, 3, 1, 2.0, 0.0))
-    rows = {row.term: tuple(row)[1:] for row in distress_models.distress_interaction_regression(spark, folder).collect()}
+    rows = {
+        row.term: tuple(row)[1:] for row in distress_models.distress_interaction_regression(spark, folder).collect()
+    }
     assert rows == {"Intercept": (pytest.approx(2), *[None] * 4), "sex=male": (pytest.approx(3), *[None] * 4)}
-    assert [tuple(row) for row in distress_models.distress_wald_tests(spark, folder).collect()] == [("sex", 1, None, None, None)]
+    assert [tuple(row) for row in distress_models.distress_wald_tests(spark, folder).collect()] == [
+        ("sex", 1, None, None, None)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -254,7 +276,9 @@ def test_no_rows_give_no_terms(spark, empty, job):
 
 def test_cross_survey_regression(case):
     spark, folder = case
-    rows = sql_frame(folder, "pooled_outcome_zscores").rename(columns={"sex_harmonised": "sex", "age_group_harmonised": "age"})
+    rows = sql_frame(folder, "pooled_outcome_zscores").rename(
+        columns={"sex_harmonised": "sex", "age_group_harmonised": "age"}
+    )
     rows = rows.query("age != 'missing'")
     dataset = brute.dummies(rows, "dataset")
     gradients = {**brute.dummies(rows, "sex", ["male", "female"]), **brute.dummies(rows, "age", AGE_BANDS)}

@@ -67,8 +67,12 @@ def _problem_rows(folder: str) -> pd.DataFrame:
 
 def _problem_features(rows: pd.DataFrame, like: pd.DataFrame | None = None) -> pd.DataFrame:
     levels = {factor: sorted((rows if like is None else like)[factor].unique()) for factor in ("sex", "age_group")}
-    indicators = {name: column for factor in levels for name, column in brute.dummies(rows, factor, levels[factor]).items()}
-    return pd.DataFrame({"Intercept": 1.0, "pgsi_score": rows.pgsi_score, "ghq12_score": rows.ghq12_score, **indicators})
+    indicators = {
+        name: column for factor in levels for name, column in brute.dummies(rows, factor, levels[factor]).items()
+    }
+    return pd.DataFrame(
+        {"Intercept": 1.0, "pgsi_score": rows.pgsi_score, "ghq12_score": rows.ghq12_score, **indicators}
+    )
 
 
 def _problem_model(folder: str) -> tuple[pd.DataFrame, pd.DataFrame, pd.Series]:
@@ -123,7 +127,9 @@ def test_feature_names_follow_the_features(spark, odd, store):
 def test_balanced_logistic_reaches_the_optimum(case, store):
     spark, folder = case
     predictors = list(any_risk.DEMOGRAPHICS)
-    scored = _with_predictors(any_risk.risk_logistic_balanced(spark, folder, store.root), _risk_rows(folder, predictors), 0.25)
+    scored = _with_predictors(
+        any_risk.risk_logistic_balanced(spark, folder, store.root), _risk_rows(folder, predictors), 0.25
+    )
     train, test = scored.split == "train", scored[scored.split == "test"]
     blocks = (brute.dummies(scored, name, sorted(scored[name][train].unique())) for name in predictors)
     x = np.column_stack([np.ones(len(scored)), *(column for block in blocks for column in block.values())])
@@ -176,14 +182,18 @@ def tree_models(spark, medium, tmp_path_factory) -> dict:
 def test_trees_rank_held_out_rows_as_well_as_their_profiles_do(tree_models, medium, job, predictors, test_share):
     scored = _with_predictors(tree_models[job], _risk_rows(medium, predictors), test_share)
     train, test = (scored[scored.split == split] for split in ("train", "test"))
-    shares = test.join(train.groupby(predictors).label.mean().rename("share"), on=predictors).share.fillna(train.label.mean())
+    shares = test.join(
+        train.groupby(predictors).label.mean().rename("share"), on=predictors
+    ).share.fillna(train.label.mean())
     assert brute.auc(test.label, test.score) >= max(brute.auc(test.label, shares) - 0.01, 0.55)
     assert train.groupby("label").score.mean().mean() == pytest.approx(0.5, abs=0.02)
 
 
 def test_study_reports_describe_its_test_rows(tree_models, medium):
     store = tree_models["store"]
-    test = to_pandas(tree_models[risk_study.risk_boosted_study]).merge(_risk_rows(medium, PROFILE)).query("split == 'test'")
+    test = to_pandas(tree_models[risk_study.risk_boosted_study]).merge(
+        _risk_rows(medium, PROFILE)
+    ).query("split == 'test'")
     cases, men = test[test.label == 1], test[test.sex == "male"]
 
     assert store.read("risk_study_test_quality").first().auc == pytest.approx(brute.auc(test.label, test.score))
@@ -199,7 +209,9 @@ def test_study_reports_describe_its_test_rows(tree_models, medium):
 
 
 def test_trees_do_not_depend_on_the_layout(spark, small, reshuffled):
-    assert_same_table(*(any_risk.risk_boosted_trees(spark, folder, learner=FEW_TREES) for folder in (small, reshuffled)))
+    assert_same_table(
+        *(any_risk.risk_boosted_trees(spark, folder, learner=FEW_TREES) for folder in (small, reshuffled))
+    )
 
 
 def test_model_comparison_ranks_by_the_auc_of_the_delivered_scores(spark, small, store):
@@ -208,20 +220,42 @@ def test_model_comparison_ranks_by_the_auc_of_the_delivered_scores(spark, small,
     rows, scores = _risk_rows(small, []), to_pandas(store.read("risk_comparison_test_scores"))
     assert scores.groupby("participant_id").size().eq(4).all()
     expected = pd.DataFrame(
-        [(model, len(test), test.label.sum(), brute.auc(test.label, test.score)) for model, test in scores.groupby("model")],
+        [
+            (model, len(test), test.label.sum(), brute.auc(test.label, test.score))
+            for model, test in scores.groupby("model")
+        ],
         columns=["model", "n_test", "n_test_positive", "auc"],
     ).sort_values(["auc", "model"], ascending=[False, True])
-    brute.assert_close(ranking, expected.assign(n_rows=len(rows), n_positive=rows.label.sum(), model_rank=[1, 2, 3, 4]), ["model"])
+    brute.assert_close(
+        ranking, expected.assign(n_rows=len(rows), n_positive=rows.label.sum(), model_rank=[1, 2, 3, 4]), ["model"]
+    )
     assert to_pandas(store.read("risk_comparison_roc_points")).groupby("model").tpr.max().eq(1).all()
 
 
+def test_the_study_model_is_trained_again_only_if_its_rows_or_settings_change(spark, small, reshuffled, odd, store):
+    def version_after(folder: str, seed: int) -> int:
+        risk_study.boosted_shapley_interactions(spark, folder, store.root, seed, Boosting(trees=1, depth=1, step=0.3))
+        return store.current(risk_study.STUDY_MODEL).number
+
+    runs = [(small, 1), (reshuffled, 1), (odd, 1), (odd, 2)]
+    assert [version_after(*run) for run in runs] == [1, 1, 2, 3]
+
+
+def test_unknown_risk_can_count_as_none(spark, odd):
+    labels = to_pandas(any_risk.risk_respondents(spark, odd, unknown_is_no_risk=True)).label
+    assert labels.count() == len(sql_frame(odd, "health_harmonise")) and labels.sum() == _risk_rows(odd, []).label.sum()
+
+
 def _worth(grid: pd.DataFrame):
     """The worth of a set of predictors for one profile, by scoring the whole background with them set."""
     log_odds = dict(zip(map(tuple, grid[PROFILE].to_numpy()), grid.log_odds))
     background = grid[grid.n_train > 0]
 
     def worth(profile: tuple, members) -> float:
-        mixed = (tuple(profile[i] if i in members else other[i] for i in range(4)) for other in background[PROFILE].to_numpy())
+        mixed = (
+            tuple(profile[i] if i in members else other[i] for i in range(4))
+            for other in background[PROFILE].to_numpy()
+        )
         return np.average([log_odds[levels] for levels in mixed], weights=background.n_train)
 
     return worth
@@ -239,7 +273,9 @@ def test_shapley_values_average_over_all_orders(spark, odd, store):
             gains[list(order)] += np.diff([worth(profile, order[:size]) for size in range(5)]) / 24
         np.testing.assert_allclose(values.loc[place], gains, atol=1e-10)
 
-    respondents, ranking = to_pandas(store.read("risk_shapley_by_respondent")), to_pandas(store.read("risk_shapley_ranking"))
+    respondents, ranking = to_pandas(store.read("risk_shapley_by_respondent")), to_pandas(
+        store.read("risk_shapley_ranking")
+    )
     assert len(respondents) == grid.n_train.sum()
     np.testing.assert_allclose(ranking.mean_abs, respondents[ranking.name].abs().mean())
     assert ranking.mean_abs.is_monotonic_decreasing
@@ -253,7 +289,11 @@ def test_shapley_interactions(spark, odd, store):
         for i, j in combinations(range(4), 2):
             a, b = (other for other in range(4) if other not in (i, j))
             expected = sum(
-                (worth(profile, {*rest, i, j}) - worth(profile, {*rest, i}) - worth(profile, {*rest, j}) + worth(profile, rest))
+                (
+                    worth(
+                        profile, {*rest, i, j}
+                    ) - worth(profile, {*rest, i}) - worth(profile, {*rest, j}) + worth(profile, rest)
+                )
                 / (12 if len(rest) == 1 else 6)
                 for rest in ((), (a,), (b,), (a, b))
             )
@@ -264,7 +304,9 @@ def test_shapley_interactions(spark, odd, store):
 def test_problem_classifier_reaches_the_optimum_and_warns_of_leakage(case, store, caplog):
     spark, folder = case
     with caplog.at_level(logging.WARNING):
-        scored = _with_predictors(problem_gambling.problem_gambling_classifier(spark, folder, store.root), _problem_rows(folder), 0.3)
+        scored = _with_predictors(
+            problem_gambling.problem_gambling_classifier(spark, folder, store.root), _problem_rows(folder), 0.3
+        )
     x, train = _problem_features(scored).to_numpy(), scored.split == "train"
     coef = brute.ridge_logistic(x[train], scored.label[train].to_numpy())
     np.testing.assert_allclose(scored.score, _probability(x @ coef), atol=1e-9)
@@ -289,7 +331,9 @@ def test_cross_validation_scores_each_fold_by_the_others(spark, odd):
 
 def test_a_fold_without_cases_has_no_figures(spark, tmp_path):
     rows = ({"seriala": serial, "pgsisc": 9.0 * (serial < 2), "ghq12scr": 1.0} for serial in range(12))
-    folds = to_pandas(problem_gambling.problem_model_cross_validation(spark, write_source(tmp_path, HEALTH_SURVEY, rows)))
+    folds = to_pandas(
+        problem_gambling.problem_model_cross_validation(spark, write_source(tmp_path, HEALTH_SURVEY, rows))
+    )
     assert len(folds) == 5 and folds.auc.count() == folds.average_precision.count() == 2
     assert folds.mean_auc.eq(1).all()
 
@@ -298,11 +342,17 @@ def test_coefficients_and_the_kept_model(case, store):
     spark, folder = case
     _, x, coef = _problem_model(folder)
     expected = pd.DataFrame({"feature": x.columns, "coef": coef.to_numpy(), "feature_mean": x.mean().to_numpy()})
-    brute.assert_close(to_pandas(problem_gambling.problem_model_coefficients(spark, folder, store.root)), expected, ["feature"])
+    brute.assert_close(
+        to_pandas(problem_gambling.problem_model_coefficients(spark, folder, store.root)), expected, ["feature"]
+    )
 
-    newcomer = small_table(spark, [(7.0, 2.0, "male", "new")], "pgsi_score double, ghq12_score double, sex string, age_group string")
+    newcomer = small_table(
+        spark, [(7.0, 2.0, "male", "new")], "pgsi_score double, ghq12_score double, sex string, age_group string"
+    )
     log_odds = coef["Intercept"] + 7 * coef["pgsi_score"] + 2 * coef["ghq12_score"] + coef["sex=male"]
-    assert LogisticModel.load(store, "problem_model").score(newcomer).first().score == pytest.approx(_probability(log_odds))
+    assert LogisticModel.load(store, "problem_model").score(newcomer).first().score == pytest.approx(
+        _probability(log_odds)
+    )
 
 
 def test_scenario_grid_and_sex_contrast(spark, odd):
@@ -327,7 +377,9 @@ def test_attribution_jobs(spark, odd):
     long = long.reset_index("feature").assign(participant_id=rows.participant_id)
     brute.assert_close(to_pandas(attribution.linear_attribution(spark, odd)), long, ["participant_id", "feature"])
 
-    top = long.assign(abs_contribution=long.contribution.abs()).sort_values(["abs_contribution", "feature"], ascending=[False, True])
+    top = long.assign(abs_contribution=long.contribution.abs()).sort_values(
+        ["abs_contribution", "feature"], ascending=[False, True]
+    )
     top = top.assign(feature_rank=top.groupby("participant_id").cumcount().to_numpy() + 1).query("feature_rank <= 5")
     actual = to_pandas(attribution.local_top_contributors(spark, odd))
     brute.assert_close(actual, top.drop(columns="feature_value"), ["participant_id", "feature_rank"])
@@ -338,9 +390,14 @@ def test_attribution_jobs(spark, odd):
         .reset_index(names="feature")
         for name, group in [("All", shares), *shares.groupby(rows.sex)]
     )
-    brute.assert_close(to_pandas(attribution.global_feature_importance(spark, odd)), importance, ["population", "feature"])
+    brute.assert_close(
+        to_pandas(attribution.global_feature_importance(spark, odd)), importance, ["population", "feature"]
+    )
 
-    groupings = {"sex": rows.sex.replace("Unknown", "missing"), "age": rows.age_group.map(BAND_OF_AGE_GROUP).fillna("missing")}
+    groupings = {
+        "sex": rows.sex.replace("Unknown", "missing"),
+        "age": rows.age_group.map(BAND_OF_AGE_GROUP).fillna("missing"),
+    }
     grouped = pd.DataFrame(
         [
             (dimension, category, len(group), group.mean().abs().mean(), group.abs().to_numpy().mean())
@@ -353,10 +410,17 @@ def test_attribution_jobs(spark, odd):
 
     first, second = importance.feature[:2]
     pairs = pd.DataFrame(
-        {"feature_value": x[first], "other_value": x[second], "contribution": shares[first], "other_contribution": shares[second]}
+        {
+            "feature_value": x[first],
+            "other_value": x[second],
+            "contribution": shares[first],
+            "other_contribution": shares[second],
+        }
     )
     dependence = pairs.value_counts().reset_index(name="n").assign(feature=first, other_feature=second)
-    brute.assert_close(to_pandas(attribution.attribution_dependence(spark, odd)), dependence, ["feature_value", "other_value"])
+    brute.assert_close(
+        to_pandas(attribution.attribution_dependence(spark, odd)), dependence, ["feature_value", "other_value"]
+    )
 
 
 @pytest.mark.parametrize(
