@@ -168,11 +168,11 @@ def standardise(records: DataFrame) -> DataFrame:
     return select_existing(records.withColumns(columns), STANDARD_COLUMNS)
 
 
-def waves_using_codes(records: DataFrame) -> dict[str, list[str]]:
+def waves_using_codes(waves: Mapping[Wave, DataFrame]) -> dict[str, list[str]]:
     """For each coded column, the waves in which it holds a missing code at all. One pass, one row per wave."""
-    uses = (F.expr(f"max({name} IN ({literals(PANEL_MISSING_CODES)})) AS {name}") for name in CODED_COLUMNS)
-    waves = records.groupBy("wave").agg(*uses).collect()
-    return {name: sorted(wave.wave for wave in waves if wave[name]) for name in CODED_COLUMNS}
+    uses = [f"max({name} < 0 AND {name} IN ({literals(PANEL_MISSING_CODES)})) AS {name}" for name in CODED_COLUMNS]
+    found = all_records({wave: records.selectExpr(*uses) for wave, records in waves.items()}).collect()
+    return {name: sorted(wave.wave for wave in found if wave[name]) for name in CODED_COLUMNS}
 
 
 def without_missing_codes(standardised: DataFrame) -> DataFrame:
@@ -202,8 +202,7 @@ def with_readable_names(cleaned: DataFrame) -> DataFrame:
 
 def labelled_panel(waves: Mapping[Wave, DataFrame]) -> DataFrame:
     """The analysis-ready panel with its label columns, straight from the waves' records."""
-    coded_waves = waves_using_codes(all_records(waves))
-    return with_readable_names(model_ready(standardise(balanced_records(waves)), coded_waves))
+    return with_readable_names(model_ready(standardise(balanced_records(waves)), waves_using_codes(waves)))
 
 
 def unlabelled_panel(waves: Mapping[Wave, DataFrame]) -> DataFrame:
@@ -223,7 +222,7 @@ def with_shared_categories(panel: DataFrame) -> DataFrame:
 
 
 def income_cut_points(panel: DataFrame) -> list[float]:
-    """The exact income quintiles of the balanced panel, over all waves together."""
+    """The exact income quintiles of a stored or pinned balanced panel, over all waves together."""
     return cut_points(panel, "net_monthly_income", len(QUINTILES))
 
 

@@ -12,7 +12,7 @@ from tallyloom.functions.codes import decode, is_one_of
 from tallyloom.functions.quoting import identifier, literal
 from tallyloom.operators.columns import column_kind, stack
 from tallyloom.operators.joins import join_bounded
-from tallyloom.operators.quantiles import MEDIAN, describe_counts
+from tallyloom.operators.quantiles import medians
 from tallyloom.operators.tables import to_long
 from tallyloom.runtime import pin
 
@@ -97,18 +97,13 @@ def outlier_counts(frames: Mapping[str, DataFrame], limits: Mapping[str, float])
         for dataset, frame in frames.items()
     )
     counts = pin(cells.groupBy(*keys, "value").agg(F.count("*").alias("n")))
-    # The two broadcast tables have one row per column.
-    medians = describe_counts(counts.where("value IS NOT NULL"), keys, MEDIAN).select(*keys, "median")
-    distances = pin(
-        join_bounded(counts, medians, keys)
-        .groupBy(*keys, F.col("median").alias("centre"), F.expr("abs(value - median) AS value"))
-        .agg(F.sum("n").alias("n"))
-    )
-    spreads = describe_counts(distances.where("value IS NOT NULL"), keys, MEDIAN).selectExpr(*keys, "median AS mad")
-    is_outlier = F.try_divide(MODIFIED_Z_FACTOR * F.col("value"), "mad") > decode("dataset", limits)
+    centred = join_bounded(counts, medians(counts, keys, "value", "median", weight="n"), keys)
+    distances = centred.withColumn("distance", F.expr("abs(value - median)"))
+    spreads = medians(distances, keys, "distance", "mad", weight="n")
+    is_outlier = F.try_divide(MODIFIED_Z_FACTOR * F.col("distance"), "mad") > decode("dataset", limits)
     outliers = sum_or_zero(F.when(is_outlier, F.col("n")))
     return (
         join_bounded(distances, spreads.where("mad > 0"), keys)
-        .groupBy(*keys, F.col("centre").alias("median"), "mad")
+        .groupBy(*keys, "median", "mad")
         .agg(outliers.alias("outlier_count"), percent(outliers, F.sum("n")).alias("outlier_pct"))
     )

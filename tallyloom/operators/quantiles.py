@@ -1,12 +1,14 @@
 """Exact quantiles of any number of values.
 
-Spark's ``percentile`` gathers every distinct value of a group in one task's memory. Here the values
-are counted, the counts are accumulated across the cluster, and the two values around each wanted
-rank are picked out.
+Spark's ``percentile`` gathers every distinct value of a group in one task's memory, so it is not used.
+``describe`` counts the values and accumulates the counts across the cluster; it reads the rows once and
+suits scores, which repeat. ``search_quantiles`` reads them a few times but shuffles none of them; it suits
+measurements such as income, where nearly every value differs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
@@ -14,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ordering import running_totals
+from tallyloom.operators.ranks import Ranked, values_at_ranks
 
 MEDIAN = {"median": Fraction(1, 2)}
 QUARTILES = {"q1": Fraction(1, 4), **MEDIAN, "q3": Fraction(3, 4)}
@@ -57,7 +60,30 @@ def describe(
     return describe_counts(value_counts(frame, keys, value), keys, levels)
 
 
+def search_quantiles(
+    frame: DataFrame, keys: Sequence[str], value: str, levels: Sequence[Fraction], weight: str | None = None
+) -> dict[tuple, list[float]]:
+    """The linearly interpolated quantiles of each of a few groups. The frame should be stored or pinned."""
+
+    def neighbours(size: int) -> list[int]:
+        return [rounding((size - 1) * level) for level in levels for rounding in (math.floor, math.ceil)]
+
+    def quantile(group: Ranked, level: Fraction) -> float:
+        rank = (group.size - 1) * level
+        below, above = float(group.values[math.floor(rank)]), float(group.values[math.ceil(rank)])
+        return below if below == above else below + (above - below) * float(rank % 1)
+
+    groups = values_at_ranks(frame, keys, value, neighbours, weight)
+    return {key: [quantile(group, level) for level in levels] for key, group in groups.items()}
+
+
+def medians(frame: DataFrame, keys: Sequence[str], value: str, name: str, weight: str | None = None) -> DataFrame:
+    """The median of each of a few groups by ``search_quantiles``, as a table that is safe to broadcast."""
+    found = search_quantiles(frame, keys, value, list(MEDIAN.values()), weight)
+    rows = ((*key, median) for key, (median,) in found.items())
+    return small_table(frame.sparkSession, rows, f"{frame.select(*keys).schema.toDDL()}, {name} double")
+
+
 def cut_points(frame: DataFrame, value: str, bins: int) -> list[float]:
     """The quantiles that cut a column into ``bins`` equal parts; none if it has no values."""
-    levels = {f"cut_{step}": Fraction(step, bins) for step in range(1, bins)}
-    return [cut for cut in describe(frame, [], value, levels).select(*levels).first() if cut is not None]
+    return search_quantiles(frame, [], value, [Fraction(step, bins) for step in range(1, bins)]).get((), [])

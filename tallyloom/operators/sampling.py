@@ -5,7 +5,6 @@ Each row draws a lot, a seeded hash of its key. For whole-number keys no two lot
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -15,13 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.quoting import identifier, literal, literals
-from tallyloom.runtime import collect_small
+from tallyloom.operators.ranks import values_at_ranks
 
 DEFAULT_SEED = 42
 
-_BITS_PER_PASS = 10
-_MOST_STRATA = 100
-
 
 def _lot(key: str, seed: int, purpose: str) -> str:
     return f"xxhash64({literal(purpose)}, bigint({seed}), {identifier(key)})"
@@ -42,62 +38,25 @@ class Deal:
     """The number of rows in each stratum."""
 
 
-@dataclass
-class _Cut:
-    """The search for one cut-off: it has ``rank`` lots before it among those that begin with ``prefix``."""
-
-    stratum: object
-    rank: int
-    prefix: int | None = None
-    lot: int | None = None
-
-
-def _count_lots(lots: DataFrame, shift: int, limit: int) -> dict[object, list[tuple[int, int]]]:
-    counts = lots.groupBy("stratum", F.expr(f"shiftright(lot, {shift})")).count()
-    histograms = {}
-    for stratum, prefix, n in collect_small(counts, limit, "ranges of lots"):
-        histograms.setdefault(stratum, []).append((prefix, n))
-    return {stratum: sorted(ranges) for stratum, ranges in histograms.items()}
-
-
 def deal(frame: DataFrame, key: str, stratum: str, shares: Sequence[Fraction], seed: int, purpose: str) -> Deal:
-    """Deal each stratum's rows into parts of the given shares, exact to one row.
+    """Deal the rows of each of a few strata into parts of the given shares, exact to one row.
 
-    Ranking every row would shuffle the table. Only the lots at which one part ends and the next begins
-    are needed, and they are found by counting: each pass narrows the range around a cut-off about a
-    thousandfold, so a trillion rows take four scans of two columns. Deals with different purposes are
-    independent of each other.
+    Ranking every row would shuffle the table. Only the lots with which the parts begin are needed, and
+    they are found by counting. Deals with different purposes are independent of each other.
     """
+
+    def first_ranks(size: int) -> list[int]:
+        # A part that would begin after the last row stays empty.
+        return [rank for share in accumulate(shares[:-1]) if (rank := round(size * share)) < size]
+
     lot = _lot(key, seed, purpose)
-    lots = frame.selectExpr(f"{identifier(stratum)} AS stratum", f"{lot} AS lot")
-    shift, known_shift = 64 - _BITS_PER_PASS, None
-    histograms = _count_lots(lots, shift, _MOST_STRATA << _BITS_PER_PASS)
-    sizes = {value: sum(n for _, n in ranges) for value, ranges in histograms.items()}
-    # A cut-off after the last row is never reached, so it needs no search.
-    ranks = ((value, round(size * share)) for value, size in sizes.items() for share in accumulate(shares[:-1]))
-    cuts = [_Cut(value, rank) for value, rank in ranks if rank < sizes[value]]
-
-    while searching := [cut for cut in cuts if cut.lot is None]:
-        largest = 0
-        for cut in searching:
-            ranges = histograms[cut.stratum]
-            if known_shift is not None:
-                ranges = [entry for entry in ranges if entry[0] >> (known_shift - shift) == cut.prefix]
-            starts = [0, *accumulate(n for _, n in ranges)]
-            place = bisect_right(starts, cut.rank) - 1
-            cut.prefix, cut.rank = ranges[place][0], cut.rank - starts[place]
-            if cut.rank == 0 or shift == 0:
-                cut.lot = cut.prefix << shift
-            else:
-                largest = max(largest, ranges[place][1])
-        if largest:
-            prefixes = {cut.prefix for cut in cuts if cut.lot is None}
-            nearby = lots.where(f"shiftright(lot, {shift}) IN ({literals(prefixes)})")
-            known_shift, shift = shift, 0 if largest <= 1 << _BITS_PER_PASS else max(shift - _BITS_PER_PASS, 0)
-            histograms = _count_lots(nearby, shift, len(prefixes) * len(sizes) << _BITS_PER_PASS)
-
-    passed = (f"int({identifier(stratum)} <=> {literal(cut.stratum)} AND {lot} >= {cut.lot}L)" for cut in cuts)
-    return Deal(F.expr(" + ".join(["1", *passed])), sizes)
+    strata = values_at_ranks(frame.withColumn("_lot", F.expr(lot)), [stratum], "_lot", first_ranks)
+    passed = (
+        f"int({identifier(stratum)} <=> {literal(level)} AND {lot} >= {lots.values[rank]}L)"
+        for (level,), lots in strata.items()
+        for rank in first_ranks(lots.size)
+    )
+    return Deal(F.expr(" + ".join(["1", *passed])), {level: lots.size for (level,), lots in strata.items()})
 
 
 def train_test_split(frame: DataFrame, key: str, label: str, test_share: Fraction, seed: int = DEFAULT_SEED) -> Deal:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,8 +51,7 @@ def panel_model_ready(spark: SparkSession, source_dir: str, output_dir: str | No
     Every record stays. It writes one table per wave and one of all waves.
     """
     store, waves = TableStore(spark, output_dir), panel.read_waves(spark, source_dir)
-    records = panel.all_records(waves)
-    cleaned = panel.model_ready(panel.standardise(records), panel.waves_using_codes(records))
+    cleaned = panel.model_ready(panel.standardise(panel.all_records(waves)), panel.waves_using_codes(waves))
     tables = {_of_wave("panel_model_ready", wave): cleaned.where(F.col("wave") == wave.letter) for wave in WAVES}
     tables["panel_model_ready"] = cleaned
     return side_by_side(spark, (partial(store.publish, name, table) for name, table in tables.items()))[-1]
@@ -72,15 +72,16 @@ def publish_harmonised_panel(spark: SparkSession, source_dir: str, store: TableS
     """Write the analysis-ready panel with the shared categories, and return all its columns."""
     scanned = panel.scan_waves(spark, source_dir)
 
-    def records(answers) -> dict[Wave, DataFrame]:
+    def records(answers: Sequence[str]) -> dict[Wave, DataFrame]:
         return {wave: panel.wave_records(frame, wave, answers) for wave, frame in scanned.items()}
 
     # The quintiles come from a narrow pass of their own, so that the wide rows are written only once.
+    incomes = panel.unlabelled_panel(records(["fimnnet_dv"])).select("net_monthly_income")
     balanced, cuts = side_by_side(
         spark,
         [
             lambda: panel.labelled_panel(records(panel.ANSWERS_OF_INTEREST)),
-            lambda: panel.income_cut_points(panel.unlabelled_panel(records(["fimnnet_dv"]))),
+            lambda: panel.income_cut_points(pin(incomes)),
         ],
     )
     harmonised = panel.with_income_quintile(panel.with_shared_categories(balanced), cuts)

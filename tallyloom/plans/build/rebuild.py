@@ -60,7 +60,9 @@ class _Branch:
 def _build_panel(branch: _Branch, waves: Mapping[schemas.Wave, DataFrame]) -> DataFrame:
     standardised = branch.layer("panel_standardise", lambda: panel.standardise(panel.all_records(waves)), ["wave"])
     cleaned = branch.layer(
-        "panel_model_ready", lambda: panel.model_ready(standardised, panel.waves_using_codes(standardised)), ["wave"]
+        "panel_model_ready",
+        lambda: panel.model_ready(standardised, panel.waves_using_codes(panel.split_by_wave(standardised))),
+        ["wave"],
     )
     balanced = branch.layer(
         "panel_analysis_ready",

@@ -10,7 +10,8 @@ from tallyloom.functions.codebooks import MISSING, SEXES
 from tallyloom.functions.codes import decode
 from tallyloom.layers import load, panel
 from tallyloom.operators.correlation import correlation_matrix, pairwise_correlations
-from tallyloom.operators.quantiles import MEDIAN, describe
+from tallyloom.operators.joins import join_bounded
+from tallyloom.operators.quantiles import MEDIAN, describe, medians
 from tallyloom.operators.scaling import standardise_within
 from tallyloom.operators.selection import Selection
 from tallyloom.operators.tables import to_long, weighted_means, with_interval
@@ -85,9 +86,11 @@ def panel_category_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = pin(load.panel(spark, source_dir, [*measures, *dimensions]))
     long = to_long(to_long(rows, measures, dimensions, ("measure", "value")), dimensions, ["measure", "value"])
     keys = ["measure", "dimension", "category"]
-    return describe(long, keys, "value", MEDIAN).select(
-        *keys, "n", "mean", "sd", "median", percent("n", F.lit(rows.count())).alias("pct_of_total")
+    moments = long.groupBy(*keys).agg(
+        F.count("*").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")
     )
+    profile = join_bounded(moments, medians(long, keys, "value", "median"), keys)
+    return profile.withColumn("pct_of_total", percent("n", F.lit(rows.count())))
 
 
 def anxiety_trends(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -140,9 +140,8 @@ def test_interaction_regression(case):
     spark, folder = case
     rows = sql_frame(folder, "health_analysis_ready").rename(columns={"pgsi_3cat": "risk", "age_group": "age"})
     rows = rows.dropna(subset=["ghq12_score", "risk", "sex", "age"])
-    risk, sex, age = brute.dummies(
-        rows, "risk", MERGED_RISK_BANDS
-    ), brute.dummies(rows, "sex"), brute.dummies(rows, "age")
+    risk = brute.dummies(rows, "risk", MERGED_RISK_BANDS)
+    sex, age = brute.dummies(rows, "sex"), brute.dummies(rows, "age")
     x = brute.design(rows, risk, sex, age, brute.crossed(sex, age), brute.crossed(risk, sex), brute.crossed(risk, age))
     fit, dof = brute.least_squares(x, rows.ghq12_score), len(rows) - x.shape[1]
     se = np.sqrt(np.diag(fit["inverse"]) * fit["rss"] / dof)

@@ -16,7 +16,7 @@ from tallyloom.operators.distributions import Bins, histogram
 from tallyloom.operators.joins import join_summary
 from tallyloom.operators.ordering import running_totals
 from tallyloom.operators.quality import duplicate_counts
-from tallyloom.operators.quantiles import describe
+from tallyloom.operators.quantiles import cut_points, describe, medians
 from tallyloom.operators.sampling import deal
 from tallyloom.operators.scaling import min_max_scale, standardise_within
 from tallyloom.operators.selection import is_category
@@ -50,6 +50,31 @@ def test_quantiles_are_exact(any_spark, skewed):
     np.testing.assert_allclose(figures, expected, atol=1e-12)
 
 
+def test_weighted_medians_by_search(spark, skewed):
+    weighted = skewed.assign(copies=skewed.id % 4 + 1)
+    found = to_pandas(medians(_in_spark(spark, weighted), ["key"], "value", "middle", weight="copies"))
+    expected = weighted.loc[weighted.index.repeat(weighted.copies)].groupby("key", dropna=False).value.median()
+    np.testing.assert_allclose(found.sort_values("key").middle, expected, atol=1e-12)
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        np.append(1e9 + np.arange(40_000) * 1e-6, 1e9 + 5e4),
+        np.concatenate([np.full(20_000, 5.0), np.linspace(4.99, 5.01, 20_001), [-np.inf, np.inf, np.nan]]),
+        np.concatenate([-(0.99 ** np.arange(3_000)), [0.0, -0.0], 0.99 ** np.arange(12_000)]),
+        np.array([-7.5]),
+    ],
+    ids=["dense cluster", "heavy tie", "crowding at zero", "one value"],
+)
+def test_cut_points_are_exact_however_the_values_lie(spark, values):
+    cuts = cut_points(spark.createDataFrame(pa.table({"value": values})), "value", 5)
+    np.testing.assert_allclose(cuts, np.nanquantile(values, [0.2, 0.4, 0.6, 0.8]), rtol=1e-13)
+    assert [(values < cut).sum() for cut in cuts] == [
+        (values < cut).sum() for cut in np.nanpercentile(values, [20, 40, 60, 80])
+    ]
+
+
 def test_standardising(any_spark, skewed):
     found = to_pandas(standardise_within(_in_spark(any_spark, skewed), ["key"], "value"))
     groups = found.groupby("key", dropna=False).value

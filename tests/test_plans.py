@@ -17,8 +17,8 @@ LARGEST_COMPILED_METHOD = 8000
 
 
 def _model_ready_panel(spark, folder):
-    records = panel.all_records(panel.read_waves(spark, folder))
-    return panel.model_ready(panel.standardise(records), panel.waves_using_codes(records))
+    waves = panel.read_waves(spark, folder)
+    return panel.model_ready(panel.standardise(panel.all_records(waves)), panel.waves_using_codes(waves))
 
 
 def _harmonised_panel(spark, folder):

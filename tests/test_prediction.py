@@ -182,18 +182,16 @@ def tree_models(spark, medium, tmp_path_factory) -> dict:
 def test_trees_rank_held_out_rows_as_well_as_their_profiles_do(tree_models, medium, job, predictors, test_share):
     scored = _with_predictors(tree_models[job], _risk_rows(medium, predictors), test_share)
     train, test = (scored[scored.split == split] for split in ("train", "test"))
-    shares = test.join(
-        train.groupby(predictors).label.mean().rename("share"), on=predictors
-    ).share.fillna(train.label.mean())
+    training_shares = train.groupby(predictors).label.mean().rename("share")
+    shares = test.join(training_shares, on=predictors).share.fillna(train.label.mean())
     assert brute.auc(test.label, test.score) >= max(brute.auc(test.label, shares) - 0.01, 0.55)
     assert train.groupby("label").score.mean().mean() == pytest.approx(0.5, abs=0.02)
 
 
 def test_study_reports_describe_its_test_rows(tree_models, medium):
     store = tree_models["store"]
-    test = to_pandas(tree_models[risk_study.risk_boosted_study]).merge(
-        _risk_rows(medium, PROFILE)
-    ).query("split == 'test'")
+    scored = to_pandas(tree_models[risk_study.risk_boosted_study])
+    test = scored.merge(_risk_rows(medium, PROFILE)).query("split == 'test'")
     cases, men = test[test.label == 1], test[test.sex == "male"]
 
     assert store.read("risk_study_test_quality").first().auc == pytest.approx(brute.auc(test.label, test.score))
@@ -290,9 +288,10 @@ def test_shapley_interactions(spark, odd, store):
             a, b = (other for other in range(4) if other not in (i, j))
             expected = sum(
                 (
-                    worth(
-                        profile, {*rest, i, j}
-                    ) - worth(profile, {*rest, i}) - worth(profile, {*rest, j}) + worth(profile, rest)
+                    worth(profile, {*rest, i, j})
+                    - worth(profile, {*rest, i})
+                    - worth(profile, {*rest, j})
+                    + worth(profile, rest)
                 )
                 / (12 if len(rest) == 1 else 6)
                 for rest in ((), (a,), (b,), (a, b))

@@ -115,9 +115,8 @@ def test_dashboard_extracts(spark, odd, store):
     shares = 100 * health.pgsi_3cat.value_counts(normalize=True)
     assert values["health", "pgsi_3cat_distribution", "all"].to_dict() == pytest.approx(shares.to_dict())
     means = panel.groupby("country").mental_health_score.mean()
-    assert values[
-        "panel", "mean_mental_health_by_country_and_sex", "female"
-    ].to_dict() == pytest.approx(means.to_dict())
+    by_country = values["panel", "mean_mental_health_by_country_and_sex", "female"]
+    assert by_country.to_dict() == pytest.approx(means.to_dict())
     preview = to_pandas(store.read("health_preview"))
     assert sorted(preview.participant_id) == sorted(health.participant_id)[:PREVIEW_ROWS]
 
