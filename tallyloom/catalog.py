@@ -82,9 +82,11 @@ from tallyloom.plans.prediction.risk_study import (
     risk_boosted_study,
 )
 from tallyloom.plans.quality.profiles import (
+    health_missing_reasons,
     missing_reason_distribution,
     missing_value_report,
     outlier_report,
+    panel_box_numbers,
     respondent_sample,
     source_census,
 )
@@ -95,7 +97,7 @@ from tallyloom.plans.quality.raw_checks import (
     invalid_code_report,
     note_term_inventory,
 )
-from tallyloom.plans.quality.validation import harmonised_validation, sheet_validation
+from tallyloom.plans.quality.validation import harmonised_validation, harmonised_value_counts, sheet_validation
 from tallyloom.plans.reports.comparison import (
     age_profile_vs_published,
     combined_composition,
@@ -166,7 +168,9 @@ JOB_GROUPS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         source_census,
         missing_value_report,
         missing_reason_distribution,
+        health_missing_reasons,
         outlier_report,
+        panel_box_numbers,
         respondent_sample,
         duplicate_report,
         invalid_code_report,
@@ -174,6 +178,7 @@ JOB_GROUPS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         approx_panel_quantiles,
         approx_distinct_profile,
         harmonised_validation,
+        harmonised_value_counts,
         sheet_validation,
     ),
     "reports": (

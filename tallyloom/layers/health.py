@@ -13,7 +13,7 @@ from tallyloom.functions.bands import age_band, merged_risk_band, reaches, risk_
 from tallyloom.functions.codes import decode, value_and_label
 from tallyloom.functions.quoting import literal
 from tallyloom.functions.text import first_number, plain_decimal, typed_flag, typed_sex
-from tallyloom.operators.columns import require_columns, select_existing
+from tallyloom.operators.columns import require_columns, select_existing, with_costly_columns
 
 # The variables in questionnaire order, each with its code book, or None if it is a measurement.
 CODE_BOOKS = {
@@ -158,14 +158,9 @@ def score_items(export: DataFrame, *, unanswered_is_zero: bool = False) -> DataF
 
 def with_typed_answers(export: DataFrame) -> DataFrame:
     """Add ``sex_clean``, ``age_band`` and ``online_flag``, read from the export's free text."""
-    return (
-        export.withColumn("_age", first_number("age_text"))
-        .withColumns(
-            {
-                "sex_clean": typed_sex("sex"),
-                "age_band": age_band("_age", adults_only=False),
-                "online_flag": typed_flag("onlinegam"),
-            }
-        )
-        .drop("_age")
-    )
+    answers = {
+        "sex_clean": typed_sex("sex"),
+        "age_band": age_band("_age", adults_only=False),
+        "online_flag": typed_flag("onlinegam"),
+    }
+    return with_costly_columns(export.withColumn("_age", first_number("age_text")), answers).drop("_age")

@@ -15,7 +15,7 @@ from tallyloom.layers import combined as combined_layer
 from tallyloom.layers import health as health_layer
 from tallyloom.layers import panel as panel_layer
 from tallyloom.layers import sheets
-from tallyloom.runtime import pin
+from tallyloom.runtime import spool
 from tallyloom.sources import raw, schemas
 from tallyloom.sources.store import TableStore
 
@@ -42,10 +42,11 @@ def harmonised_health(spark: SparkSession, folder: str) -> DataFrame:
     return _stored_or(spark, folder, "health_harmonise", lambda: health_layer.harmonise(health(spark, folder)))
 
 
-def panel(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+def panel(spark: SparkSession, folder: str, columns: Sequence[str], *, reread: bool = False) -> DataFrame:
     """Some analysis-ready, label or harmonised columns of the balanced panel.
 
     Labels and income quintiles each cost a pass over the waves, which is made only if they are asked for.
+    A caller that reads the rows more than once says so with ``reread``, and they are then derived only once.
     """
 
     def derive() -> DataFrame:
@@ -57,8 +58,9 @@ def panel(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame
             )
         rows = panel_layer.with_shared_categories(rows)
         if _QUINTILE not in columns:
-            return rows
-        rows = pin(rows.select(*dict.fromkeys(name for name in [*columns, "net_monthly_income"] if name != _QUINTILE)))
+            return spool(rows.select(*columns)) if reread else rows
+        needed = dict.fromkeys(name for name in [*columns, "net_monthly_income"] if name != _QUINTILE)
+        rows = spool(rows.select(*needed))
         return panel_layer.with_income_quintile(rows, panel_layer.income_cut_points(rows))
 
     return _stored_or(spark, folder, "panel_harmonise", derive).select(*columns)

@@ -222,7 +222,7 @@ def with_shared_categories(panel: DataFrame) -> DataFrame:
 
 
 def income_cut_points(panel: DataFrame) -> list[float]:
-    """The exact income quintiles of a stored or pinned balanced panel, over all waves together."""
+    """The exact income quintiles of a stored or spooled balanced panel, over all waves together."""
     return cut_points(panel, "net_monthly_income", len(QUINTILES))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.bands import age_band
 from tallyloom.functions.codebooks import MISSING
 from tallyloom.functions.text import extracted, first_number, plain_decimal, printed_share, trimmed
+from tallyloom.operators.columns import with_costly_columns
 from tallyloom.operators.scaling import rescale_shares
 from tallyloom.operators.tables import to_long
 
@@ -41,7 +42,7 @@ _BRACKETED = r"(?s)\A[^(]*+\((.*)\)"
 def clean_participation(sheet: DataFrame) -> DataFrame:
     """The lines that hold a number, with the kind of group that each label names and its sex and age range."""
     lines = sheet.dropna(how="all", subset=list(_PARTICIPATION_NUMBERS))
-    labelled = lines.withColumn("group_clean", F.regexp_replace(trimmed("group_label"), " +", " "))
+    labelled = with_costly_columns(lines, {"group_clean": F.regexp_replace(trimmed("group_label"), " +", " ")})
     group_type = """CASE WHEN group_clean IN ('All males', 'All females') THEN 'sex'
                          WHEN group_clean LIKE 'All %' THEN 'all'
                          WHEN group_clean LIKE 'Males %' OR group_clean LIKE 'Females %' THEN 'sex_age'

@@ -81,7 +81,7 @@ def fit_gee(
 
     Terms that earlier ones span are dropped. The covariance is the cluster-robust sandwich without a
     small-sample correction. Where the correlation cannot be estimated, it is taken as 0. The rows are read
-    three times, so they should come from a stored or pinned table.
+    three times, so they should come from a stored or spooled table.
     """
     predictors = list(dict.fromkeys(column for term in terms for column in term.effect))
     start = fit_least_squares(outcome_cells(rows, predictors, outcome), terms)

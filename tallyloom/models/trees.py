@@ -12,7 +12,7 @@ at least 20 rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -25,6 +25,7 @@ from tallyloom.models.design import Encoding
 from tallyloom.operators.evaluation import merge_tallies
 from tallyloom.operators.joins import join_bounded
 from tallyloom.runtime import pin
+from tallyloom.sources.store import TableStore
 
 SHARDS = 64
 
@@ -87,6 +88,15 @@ class ProfileScores:
         """Add ``score``, the probability of label 1; null for a level that the model has not met."""
         return join_bounded(frame, self.profiles.drop("log_odds"), self.predictors, "left")
 
+    def save(self, store: TableStore, name: str, tags: Mapping | None = None) -> None:
+        """Publish the profiles, which are all that :meth:`load` needs."""
+        store.publish(name, self.profiles, tags=tags)
+
+    @classmethod
+    def load(cls, store: TableStore, name: str) -> ProfileScores:
+        profiles = store.read(name)
+        return cls(profiles.drop("score", "log_odds").columns, profiles)
+
 
 def fit_trees(training: DataFrame, encoding: Encoding, learner: Forest | Boosting, seed: int) -> ProfileScores:
     """Train with both labels carrying the same total weight.

@@ -1,11 +1,12 @@
-"""Finding, naming and ordering columns. Only ``normalise_missing`` touches values."""
+"""Finding, naming, ordering and adding columns."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from tallyloom.errors import MissingColumnsError
@@ -50,6 +51,15 @@ def promote_columns(frame: DataFrame, first: Sequence[str]) -> DataFrame:
     return select_existing(frame, [*first, *frame.columns])
 
 
+def with_costly_columns(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are computed only once per row, such as those parsed from text.
+
+    To push a filter down, Spark copies a column's whole expression to every place where the filter names it.
+    Columns that come out of a generator are left alone.
+    """
+    return frame.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def with_their_labels(names: Iterable[str]) -> list[str]:
     """Each name followed by the name of its label column."""
     return [column for name in names for column in (name, name + LABEL_SUFFIX)]

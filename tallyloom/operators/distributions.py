@@ -81,9 +81,9 @@ def histogram(counts: DataFrame, bins: Bins) -> DataFrame:
     )
 
 
-def box_numbers(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``n``, the quartiles, ``whisker_low``, ``whisker_high`` and ``n_outside`` the fences, by group."""
-    counts = pin(value_counts(frame, keys, value))
+def box_numbers(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``n``, the quartiles, ``whisker_low``, ``whisker_high`` and ``n_outside`` the fences, from ``value_counts``."""
+    counts = pin(counts)
     boxes = describe_counts(counts, keys).select(*keys, F.col("n").alias("_rows"), "q1", "median", "q3")
     low_fence, high_fence = f"q1 - {WHISKER_REACH}D * (q3 - q1)", f"q3 + {WHISKER_REACH}D * (q3 - q1)"
     return (
@@ -104,16 +104,19 @@ def kernel_density(frame: DataFrame, value: str, points: int = 200) -> DataFrame
 
     Returns ``point_no``, ``x``, ``density`` and ``bandwidth``, and no rows unless the values differ.
     """
-    n, sd, minimum, maximum = frame.agg(F.count(value), F.stddev_samp(value), F.min(value), F.max(value)).first()
+    counts = pin(value_counts(frame, [], value))
+    n, mean, minimum, maximum = counts.selectExpr(
+        "sum(n)", "sum(n * value) / sum(n)", "min(value)", "max(value)"
+    ).first()
     if minimum == maximum:
         return small_table(frame.sparkSession, [], "point_no int, x double, density double, bandwidth double")
 
-    bandwidth = sd * n**-0.2
+    (scatter,) = counts.selectExpr(f"sum(n * pow(value - {literal(mean)}, 2))").first()
+    bandwidth = math.sqrt(scatter / (n - 1)) * n**-0.2
     x = Bins(float(minimum), float(maximum), points - 1).edge("point_no - 1")
     kernel = F.expr(f"n * exp(-0.5D * pow(({x} - value) / {literal(bandwidth)}, 2))")
     return (
-        value_counts(frame, [], value)
-        .withColumn("point_no", F.expr(f"explode(sequence(1, {points}))"))
+        counts.withColumn("point_no", F.expr(f"explode(sequence(1, {points}))"))
         .groupBy("point_no")
         .agg((F.sum(kernel) / (n * bandwidth * math.sqrt(2 * math.pi))).alias("density"))
         .select(

@@ -8,6 +8,7 @@ same code. A score is flagged if it is at least the threshold. Nothing is binned
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,35 +47,46 @@ def by_population(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tallies.select(*keys, F.explode(F.expr(populations)).alias("population"), *TALLY)
 
 
-def by_subgroup(tallies: DataFrame, keys: Sequence[str], attributes: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each tally once per ``attribute``, whose ``subgroup`` joins the values of some columns with '|'."""
-    subgroups = {
-        name: F.concat_ws("|", *(F.coalesce(column, F.lit(MISSING)) for column in columns))
-        for name, columns in attributes.items()
-    }
-    return to_long(tallies, subgroups, [*keys, *TALLY], ("attribute", "subgroup"))
-
-
-def confusion_counts(
-    tallies: DataFrame, keys: Sequence[str], thresholds: Sequence[float] = (DEFAULT_THRESHOLD,)
-) -> DataFrame:
-    """``tp``, ``fp``, ``fn`` and ``tn`` of each group at each ``threshold``."""
+def _at_thresholds(tallies: DataFrame, keys: Sequence[str], thresholds: Sequence[float]) -> DataFrame:
+    """The tallies once for each ``threshold``, ``flagged`` or not. They are merged before they are unrolled."""
     rising = sorted(thresholds)
-    # Tallies are merged by the number of thresholds they reach before the thresholds are unrolled.
     reached = F.expr(" + ".join(f"int(score >= {literal(cut)})" for cut in rising)).alias("reached")
     return (
         merge_tallies(tallies, [*keys, reached])
         .selectExpr("*", f"posexplode(array({literals(rising)})) AS (place, threshold)")
-        .groupBy(*keys, "threshold")
-        .agg(
-            F.expr("sum(IF(reached > place, positives, 0)) AS tp"),
-            F.expr("sum(IF(reached > place, negatives, 0)) AS fp"),
-            F.expr("sum(IF(reached > place, 0, positives)) AS fn"),
-            F.expr("sum(IF(reached > place, 0, negatives)) AS tn"),
-        )
+        .withColumn("flagged", F.expr("reached > place"))
+    )
+
+
+def _confusion(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return judged.groupBy(*keys, "threshold").agg(
+        F.expr("sum(IF(flagged, positives, 0)) AS tp"),
+        F.expr("sum(IF(flagged, negatives, 0)) AS fp"),
+        F.expr("sum(IF(flagged, 0, positives)) AS fn"),
+        F.expr("sum(IF(flagged, 0, negatives)) AS tn"),
     )
 
 
+def confusion_counts(
+    tallies: DataFrame, keys: Sequence[str], thresholds: Sequence[float] = (DEFAULT_THRESHOLD,)
+) -> DataFrame:
+    """``tp``, ``fp``, ``fn`` and ``tn`` of each group at each ``threshold``."""
+    return _confusion(_at_thresholds(tallies, keys, thresholds), keys)
+
+
+def subgroup_confusion_counts(
+    tallies: DataFrame, keys: Sequence[str], attributes: Mapping[str, Sequence[str]], thresholds: Sequence[float]
+) -> DataFrame:
+    """The ``confusion_counts`` by ``attribute``, whose ``subgroup`` joins the values of some columns with '|'."""
+    subgroups = {
+        name: F.concat_ws("|", *(F.coalesce(column, F.lit(MISSING)) for column in columns))
+        for name, columns in attributes.items()
+    }
+    judged = _at_thresholds(tallies, [*keys, *dict.fromkeys(chain(*attributes.values()))], thresholds)
+    kept, names = [*keys, "threshold", "flagged", "positives", "negatives"], ("attribute", "subgroup")
+    return _confusion(to_long(judged, subgroups, kept, names), [*keys, *names])
+
+
 # Each rate as a numerator and a denominator over the confusion counts.
 _RATES = {
     "accuracy": ("tp + tn", "tp + fp + fn + tn"),
@@ -131,8 +143,8 @@ def recall_by_subgroup(
     thresholds: Sequence[float] = (DEFAULT_THRESHOLD, SCREENING_THRESHOLD),
 ) -> DataFrame:
     """``n_cases`` and ``recall`` of each subgroup that has cases, and the ``recall_gap`` within its attribute."""
-    cases = by_subgroup(tallies.where("positives > 0"), keys, {name: [name] for name in attributes})
-    recalls = confusion_counts(cases, [*keys, "attribute", "subgroup"], thresholds).select(
+    cases = tallies.where("positives > 0")
+    recalls = subgroup_confusion_counts(cases, keys, {name: [name] for name in attributes}, thresholds).select(
         *keys, "threshold", "attribute", "subgroup", F.expr("tp + fn AS n_cases"), rate("recall")
     )
     return with_gap(recalls, [*keys, "threshold", "attribute"], "recall", "recall_gap")
@@ -146,7 +158,7 @@ def fairness_metrics(
 ) -> DataFrame:
     """Five rates of each subgroup as ``metric`` and ``metric_value``, and the ``gap`` within its attribute."""
     subgroup = [*keys, "attribute", "subgroup"]
-    rates = confusion_counts(by_subgroup(tallies, keys, attributes), subgroup, [threshold]).select(
+    rates = subgroup_confusion_counts(tallies, keys, attributes, [threshold]).select(
         *subgroup, F.expr("tp + fp + fn + tn AS n"), *map(rate, FAIRNESS_METRICS)
     )
     long = to_long(rates, FAIRNESS_METRICS, [*subgroup, "n"], ("metric", "metric_value"))

@@ -13,7 +13,7 @@ from tallyloom.functions.quoting import identifier, literal
 from tallyloom.operators.columns import column_kind, stack
 from tallyloom.operators.joins import join_bounded
 from tallyloom.operators.quantiles import medians
-from tallyloom.operators.tables import to_long
+from tallyloom.operators.tables import breakdown_counts, to_long
 from tallyloom.runtime import pin
 
 # Makes the median absolute deviation of normal data comparable with its standard deviation.
@@ -86,17 +86,13 @@ def outlier_counts(frames: Mapping[str, DataFrame], limits: Mapping[str, float])
     once; both medians are taken from the value counts.
     """
     keys = ["dataset", "variable"]
-    cells = stack(
-        to_long(
-            frame.withColumn("dataset", F.lit(dataset)),
-            {name: F.col(name).cast("double") for name in frame.columns},
-            ["dataset"],
-            ("variable", "value"),
-            keep_nulls=True,
-        )
-        for dataset, frame in frames.items()
-    )
-    counts = pin(cells.groupBy(*keys, "value").agg(F.count("*").alias("n")))
+
+    def counted(dataset: str, frame: DataFrame) -> DataFrame:
+        values = {name: F.col(name).cast("double") for name in frame.columns}
+        counts = breakdown_counts(frame, values, names=("variable", "value"), keep_nulls=True)
+        return counts.withColumn("dataset", F.lit(dataset))
+
+    counts = pin(stack(map(counted, frames, frames.values())))
     centred = join_bounded(counts, medians(counts, keys, "value", "median", weight="n"), keys)
     distances = centred.withColumn("distance", F.expr("abs(value - median)"))
     spreads = medians(distances, keys, "distance", "mad", weight="n")

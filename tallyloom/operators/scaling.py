@@ -26,8 +26,10 @@ def group_moments(frame: DataFrame, keys: Sequence[str], value: str) -> DataFram
 
 
 def standardise_within(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add the ``group_moments`` of each row's group, the row's ``centred`` value and its ``z`` score."""
-    frame = pin(frame)
+    """Add the ``group_moments`` of each row's group, the row's ``centred`` value and its ``z`` score.
+
+    The frame is read twice, so it should be stored or spooled.
+    """
     centred = F.col(value) - F.col("group_mean")
     return join_summary(frame, group_moments(frame, keys, value), keys, "group_n").withColumns(
         {"centred": centred, "z": F.try_divide(centred, "group_sd")}

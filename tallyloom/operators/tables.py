@@ -13,10 +13,18 @@ from tallyloom.runtime import small_table
 
 Z_95 = 1.96
 
+# Column names, or names for columns and expressions.
+Breakdowns = Mapping[str, Column | str] | Iterable[str]
+
+
+def _named(columns: Breakdowns) -> dict[str, Column]:
+    named = columns if isinstance(columns, Mapping) else {name: name for name in columns}
+    return {name: F.col(value) if isinstance(value, str) else value for name, value in named.items()}
+
 
 def to_long(
     frame: DataFrame,
-    columns: Mapping[str, Column | str] | Iterable[str],
+    columns: Breakdowns,
     keep: Sequence[str] = (),
     names: tuple[str, str] = ("dimension", "category"),
     *,
@@ -26,12 +34,30 @@ def to_long(
 
     ``names`` are those of the two new columns: which breakdown a row belongs to, and its value there.
     """
-    named = columns if isinstance(columns, Mapping) else {name: name for name in columns}
-    values = [(F.col(value) if isinstance(value, str) else value).alias(name) for name, value in named.items()]
-    long = frame.unpivot(list(keep), values, *names)
+    long = frame.unpivot(list(keep), [value.alias(name) for name, value in _named(columns).items()], *names)
     return long if keep_nulls else long.where(F.isnotnull(names[1]))
 
 
+def breakdown_counts(
+    frame: DataFrame,
+    columns: Breakdowns,
+    keep: Sequence[str] = (),
+    names: tuple[str, str] = ("dimension", "category"),
+    *,
+    keep_nulls: bool = False,
+) -> DataFrame:
+    """The distinct rows of :func:`to_long`, each with its count ``n``.
+
+    A breakdown goes by its number while the rows are counted, which is much cheaper to hash than its name.
+    """
+    named, (breakdown, category) = _named(columns), names
+    long = frame.select(*keep, F.posexplode(F.array(*named.values())).alias("_place", category))
+    counts = (long if keep_nulls else long.dropna(subset=category)).groupBy("_place", category, *keep).count()
+    return counts.select(
+        F.lit(list(named))[F.col("_place")].alias(breakdown), category, *keep, F.col("count").alias("n")
+    )
+
+
 def with_percent(summary: DataFrame, within: Sequence[str], amount: str = "n", name: str = "pct") -> DataFrame:
     """Add each row's percentage of its group's total. For tables that have one row per category."""
     return summary.withColumn(name, percent(amount, F.sum(amount).over(Window.partitionBy(*within))))

@@ -12,7 +12,7 @@ from tallyloom.functions.codebooks import SEXES
 from tallyloom.functions.codes import decode
 from tallyloom.layers import panel
 from tallyloom.operators.columns import select_existing, stack
-from tallyloom.runtime import pin, side_by_side, small_table
+from tallyloom.runtime import side_by_side, small_table, spool
 from tallyloom.sources.schemas import WAVES, Wave
 from tallyloom.sources.store import TableStore
 
@@ -81,7 +81,7 @@ def publish_harmonised_panel(spark: SparkSession, source_dir: str, store: TableS
         spark,
         [
             lambda: panel.labelled_panel(records(panel.ANSWERS_OF_INTEREST)),
-            lambda: panel.income_cut_points(pin(incomes)),
+            lambda: panel.income_cut_points(spool(incomes)),
         ],
     )
     harmonised = panel.with_income_quintile(panel.with_shared_categories(balanced), cuts)

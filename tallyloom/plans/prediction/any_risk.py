@@ -3,6 +3,9 @@
 The label is 1 for a PGSI score above 0. Respondents whose score falls in no risk band are left out, and an
 unknown sex, age or income is a level like any other. Risk is rare, so every model gives both labels the
 same total weight: its scores rank respondents and are no population rates.
+
+The three single models are kept as ``risk_logistic_model``, ``risk_forest_model`` and ``risk_boosted_model``,
+for :meth:`LogisticModel.load` and :meth:`ProfileScores.load`.
 """
 
 from __future__ import annotations
@@ -71,7 +74,8 @@ def train_trees(holdout: HoldOut, predictors: Sequence[str], learner: Forest | B
 
 
 def _report_and_score(name: str, holdout: HoldOut, model: Classifier, store: TableStore) -> DataFrame:
-    store.publish_reports(basic_reports(name, holdout.test_tallies(model)))
+    reports = basic_reports(name, holdout.test_tallies(model))
+    side_by_side(store.spark, [partial(store.publish_reports, reports), partial(model.save, store, f"{name}_model")])
     return holdout.predictions(model)
 
 

@@ -14,12 +14,16 @@ from tallyloom.errors import ModelError
 from tallyloom.operators import evaluation
 from tallyloom.operators.sampling import Deal, train_test_split
 from tallyloom.runtime import pin
+from tallyloom.sources.store import TableStore
 
 
 class Classifier(Protocol):
     def score(self, frame: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1."""
 
+    def save(self, store: TableStore, name: str) -> None:
+        """Keep the model for later scoring."""
+
 
 def require_both_labels(dealt: Deal) -> Deal:
     if not dealt.sizes:

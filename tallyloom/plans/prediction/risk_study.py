@@ -50,8 +50,8 @@ class _Study:
         if kept and kept.tags == origin:
             log.info("%s is up to date", STUDY_MODEL)
         else:
-            store.publish(STUDY_MODEL, train_trees(holdout, WITH_SOCIAL_CLASS, learner, seed).profiles, tags=origin)
-        return cls(holdout, ProfileScores(WITH_SOCIAL_CLASS, store.read(STUDY_MODEL)))
+            train_trees(holdout, WITH_SOCIAL_CLASS, learner, seed).save(store, STUDY_MODEL, origin)
+        return cls(holdout, ProfileScores.load(store, STUDY_MODEL))
 
     def grid(self) -> DataFrame:
         """Every combination of levels, with its respondents ``n``, its training rows and the model's log odds."""

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.layers import load, panel, sheets
 from tallyloom.operators.columns import LABEL_SUFFIX, stack
+from tallyloom.operators.distributions import box_numbers
 from tallyloom.operators.quality import census, missing_counts, outlier_counts
 from tallyloom.operators.sampling import DEFAULT_SEED, fixed_size_sample
-from tallyloom.operators.tables import frequencies, to_long, with_rank
+from tallyloom.operators.tables import breakdown_counts, with_percent, with_rank
 from tallyloom.runtime import side_by_side
 
 # The modified z-score beyond which a value is an outlier.
@@ -39,16 +40,27 @@ def missing_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_rank(counts, ["dataset"], [F.desc("missing_count"), "variable"], "missing_rank")
 
 
+def _label_distribution(table: DataFrame) -> DataFrame:
+    """``variable``, ``label``, ``n`` and ``pct`` for each of a table's label columns, with 'NA' for null."""
+    names = (name for name in table.columns if name.endswith(LABEL_SUFFIX))
+    labels = {name.removesuffix(LABEL_SUFFIX): F.coalesce(name, F.lit("NA")) for name in names}
+    return with_percent(breakdown_counts(table, labels, names=("variable", "label")), ["variable"])
+
+
 def missing_reason_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how often each variable of the balanced panel was observed, refused, inapplicable and so on.
 
     'NA' stands for no label: the raw value was null, or the wave never used a missing code there.
     """
-    labels = {name.removesuffix(LABEL_SUFFIX): F.coalesce(name, F.lit("NA")) for name in panel.LABEL_COLUMNS}
-    long = to_long(
-        load.panel(spark, source_dir, panel.LABEL_COLUMNS), labels, names=("variable", "label"), keep_nulls=True
-    )
-    return frequencies(long, ["variable"], "label")
+    return _label_distribution(load.panel(spark, source_dir, panel.LABEL_COLUMNS))
+
+
+def health_missing_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how often each question of the health survey was answered, refused, not known or not applicable.
+
+    A variable is named after its label column. 'observed' only says that no missing code was recorded.
+    """
+    return _label_distribution(load.health(spark, source_dir))
 
 
 def outlier_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,6 +74,15 @@ def outlier_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def panel_box_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compute the quartiles, whiskers and values beyond them for each analytic variable of the balanced panel.
+
+    These are the box plots with which the variables that lead the outlier report are inspected.
+    """
+    rows = load.panel(spark, source_dir, panel.ANALYTIC_VARIABLES)
+    return box_numbers(breakdown_counts(rows, panel.ANALYTIC_VARIABLES, names=("variable", "value")), ["variable"])
+
+
 def respondent_sample(spark: SparkSession, source_dir: str, size: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a repeatable random sample of health respondents, showing which answers each one has."""
     answers = {

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions import codebooks as books
@@ -80,10 +80,16 @@ def note_term_inventory(spark: SparkSession, source_dir: str, terms: Sequence[st
 
 
 def _answers(spark: SparkSession, source_dir: str, variables: Sequence[str]) -> DataFrame:
-    """``wave``, ``variable`` and ``value`` for every raw record, without nulls and missing codes."""
+    """The ``wave`` and some variables of every raw record, with null for the missing codes."""
     records = panel.all_records(panel.read_waves(spark, source_dir, variables))
-    values = {name: without_codes(name, books.PANEL_MISSING_CODES) for name in variables}
-    return to_long(records, values, ["wave"], ("variable", "value"))
+    return records.withColumns({name: without_codes(name, books.PANEL_MISSING_CODES) for name in variables})
+
+
+def _sketches(answers: DataFrame, variables: Sequence[str], sketch: Callable[[str], Column]) -> DataFrame:
+    """``wave``, ``variable``, its number of values ``n`` and their ``sketch``, from one aggregate."""
+    figures = (F.struct(F.count(name).alias("n"), sketch(name).alias("sketch")).alias(name) for name in variables)
+    long = to_long(answers.groupBy("wave").agg(*figures), variables, ["wave"], ("variable", "figures"))
+    return long.select("wave", "variable", "figures.*")
 
 
 def approx_panel_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,16 +98,13 @@ def approx_panel_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     One scan feeds mergeable sketches, and no row is shuffled. Each estimate is an actual value whose
     rank is off by at most 0.02% of the count.
     """
-    levels = literals(level / 100 for level in QUANTILE_LEVELS)
+    variables, levels = ["fimnnet_dv", "jbhrs", "sf12pcs_dv"], [level / 100 for level in QUANTILE_LEVELS]
+    answers = _answers(spark, source_dir, variables).withColumn("wave", F.expr(_EACH_WAVE_AND_ALL))
     return (
-        _answers(spark, source_dir, ["fimnnet_dv", "jbhrs", "sf12pcs_dv"])
-        .withColumn("wave", F.expr(_EACH_WAVE_AND_ALL))
-        .groupBy("wave", "variable")
-        .agg(
-            F.expr("count(*) AS n"), F.expr(f"percentile_approx(value, array({levels}), {_QUANTILE_ACCURACY}) AS cuts")
-        )
+        _sketches(answers, variables, lambda name: F.percentile_approx(name, levels, _QUANTILE_ACCURACY))
+        .where("n > 0")
         .selectExpr("*", f"posexplode(array({literals(QUANTILE_LEVELS)})) AS (place, level_pct)")
-        .selectExpr("wave", "variable", "level_pct", "n", "cuts[place] AS estimate")
+        .selectExpr("wave", "variable", "level_pct", "n", "sketch[place] AS estimate")
     )
 
 
@@ -112,10 +115,9 @@ def approx_distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     their order or repeats. The whole panel's sketch is the union of the waves'.
     """
     variables = ["pidp", "hrpid", "psu"]
+    answers = _answers(spark, source_dir, variables)
     estimates = (
-        _answers(spark, source_dir, variables)
-        .groupBy("wave", "variable")
-        .agg(F.count("*").alias("n"), F.theta_sketch_agg("value", _DISTINCT_SKETCH_BITS).alias("sketch"))
+        _sketches(answers, variables, lambda name: F.theta_sketch_agg(name, _DISTINCT_SKETCH_BITS))
         .withColumn("wave", F.expr(_EACH_WAVE_AND_ALL))
         .groupBy("wave", "variable")
         .agg(

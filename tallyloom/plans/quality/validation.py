@@ -14,6 +14,7 @@ from tallyloom.functions.quoting import literal, literals
 from tallyloom.layers import combined, health, load, panel, sheets
 from tallyloom.operators.columns import select_existing, stack
 from tallyloom.operators.quality import invalid_values, row_copies
+from tallyloom.operators.tables import breakdown_counts, with_percent
 from tallyloom.plans.build.health import publish_harmonised_health
 from tallyloom.plans.build.panel import publish_harmonised_panel
 from tallyloom.plans.build.sheets import publish_harmonised_participation
@@ -112,6 +113,26 @@ def harmonised_validation(spark: SparkSession, source_dir: str, output_dir: str
     return validate_stored(dict(zip(VALIDATED_TABLES, tables)), store)
 
 
+def harmonised_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the values that each source takes on the shared sex, age, year and income, to see that they line up.
+
+    ``pct`` is over the source's rows. The published sheet has no income, and its rows are printed lines.
+    """
+    loaders = {
+        combined.HEALTH: partial(load.harmonised_health, spark, source_dir),
+        combined.PANEL: partial(load.panel, spark, source_dir, combined.SHARED_CATEGORIES),
+        combined.PUBLISHED: partial(load.participation, spark, source_dir, with_shares=False),
+    }
+
+    def counted(dataset: str, table: DataFrame) -> DataFrame:
+        shared = select_existing(table, combined.SHARED_CATEGORIES)
+        texts = {name: F.coalesce(F.col(name).cast("string"), F.lit(MISSING)) for name in shared.columns}
+        counts = breakdown_counts(shared, texts, names=("variable", "category"))
+        return counts.select(F.lit(dataset).alias("dataset"), "*")
+
+    return with_percent(stack(map(counted, loaders, side_by_side(spark, loaders.values()))), ["dataset", "variable"])
+
+
 def _release_findings(name: str, sheet: DataFrame) -> DataFrame:
     shares = [column for column in sheet.columns if column.startswith("pct")]
 

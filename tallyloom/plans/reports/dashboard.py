@@ -19,8 +19,8 @@ from tallyloom.layers import combined, load, sheets
 from tallyloom.operators.columns import stack
 from tallyloom.operators.scaling import rescale_shares
 from tallyloom.operators.selection import Selection
-from tallyloom.operators.tables import to_long, with_rank
-from tallyloom.runtime import pin, side_by_side, small_table
+from tallyloom.operators.tables import breakdown_counts, with_rank
+from tallyloom.runtime import side_by_side, small_table
 from tallyloom.sources.schemas import WAVES
 from tallyloom.sources.store import TableStore
 
@@ -39,12 +39,11 @@ def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
         "health": load.health(spark, source_dir).select("sex", "age_group", "pgsi_3cat"),
         "panel": load.panel(spark, source_dir, panel_fields),
     }
-    choices = stack(
-        to_long(table, table.columns, names=("field", "choice")).withColumn("dataset", F.lit(name))
+    counts = stack(
+        breakdown_counts(table, table.columns, names=("field", "choice")).withColumn("dataset", F.lit(name))
         for name, table in tables.items()
     )
-    counts = choices.where(trimmed("choice") != "").groupBy("dataset", "field", "choice").agg(F.count("*").alias("n"))
-    return with_rank(counts, ["dataset", "field"], ["choice"], "choice_no").selectExpr(
+    return with_rank(counts.where(trimmed("choice") != ""), ["dataset", "field"], ["choice"], "choice_no").selectExpr(
         "dataset", "field", "choice", "choice_no", "n", f"choice_no <= {PREVIEW_CHOICES} AS in_preview"
     )
 
@@ -84,13 +83,21 @@ class Extract:
     """SQL for the value to average. Without it, the value is the category's percentage of its series."""
     where: str = "true"
 
+    @property
+    def axes(self) -> list[str]:
+        return [column for column in (self.category, self.series) if column]
+
     @property
     def entry(self) -> str:
+        """An aggregate over rows that agree on the axes: what they add to the extract."""
+
         def axis(column: str | None) -> str:
             return f"nullif(nullif(string({column}), {literal(MISSING)}), '')" if column else "'all'"
 
         value = f"IF({self.where}, double({self.mean_of or 1}), NULL)"
-        return f"{literal(self.name)}, {axis(self.category)}, {axis(self.series)}, {value}, {self.mean_of is None}"
+        return f"""named_struct(
+            'extract', {literal(self.name)}, 'category', {axis(self.category)}, 'series', {axis(self.series)},
+            'is_share', {self.mean_of is None}, 'n', count({value}), 'total', sum({value}))"""
 
 
 @dataclass(frozen=True)
@@ -106,7 +113,7 @@ class Page:
 def _panel_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     columns = ["participant_id", "survey_wave", "interview_year", "sex", "age_group_harmonised", "country", "region"]
     scores = ["mental_health_score", "anxiety_level"]
-    return pin(load.panel(spark, source_dir, [*columns, *scores]))
+    return load.panel(spark, source_dir, [*columns, *scores], reread=True)
 
 
 def _reason_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -206,15 +213,18 @@ PAGES = (
 
 
 def _page_extracts(page: Page, rows: DataFrame) -> DataFrame:
-    """All of a page's extracts in one pass over its rows."""
+    """All of a page's extracts from one aggregate of its rows, by all the page's axes together."""
+    axes = dict.fromkeys(axis for extract in page.extracts for axis in extract.axes)
     entries = ", ".join(extract.entry for extract in page.extracts)
     share = percent("n", F.sum("n").over(Window.partitionBy("extract", "series")))
     value = F.when(F.col("extract") == "rows", F.col("n")).when(F.col("is_share"), share).otherwise(F.col("mean"))
     return (
-        rows.selectExpr(f"stack({len(page.extracts)}, {entries}) AS (extract, category, series, amount, is_share)")
+        rows.groupBy(*axes)
+        .agg(F.expr(f"array({entries}) AS entries"))
+        .select(F.inline("entries"))
         .dropna()
         .groupBy("extract", "category", "series", "is_share")
-        .agg(F.count("*").alias("n"), F.avg("amount").alias("mean"))
+        .agg(F.expr("sum(n) AS n"), F.expr("sum(total) / sum(n) AS mean"))
         .select(
             F.lit(page.name).alias("page"),
             "extract",

@@ -9,12 +9,13 @@ from tallyloom.functions import codebooks as books
 from tallyloom.functions.arithmetic import percent, sum_or_zero
 from tallyloom.functions.bands import reaches
 from tallyloom.functions.codes import decode, position_in
+from tallyloom.functions.quoting import literal
 from tallyloom.functions.text import plain_decimal
 from tallyloom.layers import health, load
 from tallyloom.operators.columns import require_columns
 from tallyloom.operators.distributions import box_numbers, kernel_density
 from tallyloom.operators.selection import Selection, distress_status
-from tallyloom.operators.tables import complete, frequencies, to_long, weighted_means, with_interval
+from tallyloom.operators.tables import breakdown_counts, complete, to_long, weighted_means, with_interval, with_percent
 from tallyloom.sources import raw
 from tallyloom.sources.schemas import HEALTH_ITEM_EXPORT
 
@@ -24,6 +25,7 @@ PROBLEM_STATUSES = {0: "Not problem gambling", 1: "Problem gambling"}
 ANY_RISK = Selection(sexes=tuple(books.SEXES.values()), risk_bands=books.MERGED_RISK_BANDS[1:])
 
 _SHARED_DIMENSIONS = {"sex": "sex_harmonised", "age": "age_group_harmonised", "income": "income_quintile_harmonised"}
+_DISTRESS_DIMENSIONS = {**_SHARED_DIMENSIONS, "risk": "pgsi_3cat"}
 
 
 def sample_profile_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,10 +42,8 @@ def sample_profile_table(spark: SparkSession, source_dir: str) -> DataFrame:
         "GHQ-12 distress status": or_no_data(distress_status(), "ghq12_label"),
         "Problem gambling status": or_no_data(decode("problem_gambling", PROBLEM_STATUSES), "problem_gambling_label"),
     }
-    long = to_long(
-        load.health(spark, source_dir), characteristics, names=("characteristic", "category"), keep_nulls=True
-    )
-    return frequencies(long, ["characteristic"], "category")
+    counts = breakdown_counts(load.health(spark, source_dir), characteristics, names=("characteristic", "category"))
+    return with_percent(counts, ["characteristic"])
 
 
 def health_category_shares(spark: SparkSession, source_dir: str, selection: Selection = Selection()) -> DataFrame:
@@ -57,11 +57,12 @@ def health_category_shares(spark: SparkSession, source_dir: str, selection: Sele
         "pgsi_category": books.RISK_BANDS,
         "online_gambling": books.NO_YES.values(),
     }
-    answers = to_long(selection.apply(load.health(spark, source_dir)), list(orders), names=("variable", "category"))
+    respondents = selection.apply(load.health(spark, source_dir))
+    counts = breakdown_counts(respondents, list(orders), names=("variable", "category"))
     place = F.coalesce(
         *(F.when(F.col("variable") == name, position_in("category", list(order))) for name, order in orders.items())
     )
-    return frequencies(answers, ["variable"], "category").select(
+    return with_percent(counts, ["variable"]).select(
         "variable", "category", place.alias("category_order"), "n", "pct"
     )
 
@@ -74,7 +75,7 @@ def problem_gambling_by_group(spark: SparkSession, source_dir: str) -> DataFrame
         .withColumn("status", decode("problem_gambling", PROBLEM_STATUSES))
     )
     keys = ["dimension", "category"]
-    return frequencies(to_long(observed, ["sex", "age_group"], ["status"]), keys, "status").select(
+    return with_percent(breakdown_counts(observed, ["sex", "age_group"], ["status"]), keys).select(
         *keys, "status", "n", F.sum("n").over(Window.partitionBy(*keys)).alias("category_n"), "pct"
     )
 
@@ -107,9 +108,9 @@ def risk_severity_crosstabs(spark: SparkSession, source_dir: str) -> DataFrame:
     severities = dict(zip(("no_risk", "low_risk", "at_risk", "missing"), (*books.MERGED_RISK_BANDS, books.MISSING)))
     dimensions = {**_SHARED_DIMENSIONS, "age5": F.coalesce("age_group", F.lit(books.MISSING))}
     counts = (
-        to_long(load.harmonised_health(spark, source_dir), dimensions, ["pgsi_3cat"], keep_nulls=True)
+        breakdown_counts(load.harmonised_health(spark, source_dir), dimensions, ["pgsi_3cat"])
         .groupBy("dimension", "category")
-        .agg(*(F.count_if(F.col("pgsi_3cat") == band).alias(f"{name}_n") for name, band in severities.items()))
+        .agg(*(F.expr(f"sum(IF(pgsi_3cat = {literal(band)}, n, 0)) AS {name}_n") for name, band in severities.items()))
     )
     known = F.expr("no_risk_n + low_risk_n + at_risk_n")
     return counts.withColumns(
@@ -140,11 +141,10 @@ def distress_prevalence(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _scores_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each distress score once for each of its known sex, age band, income and gambling risk."""
+def _distress_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The respondents who have a distress score, with that score as ``value``."""
     scored = load.harmonised_health(spark, source_dir).where("ghq12_score IS NOT NULL")
-    long = to_long(scored, {**_SHARED_DIMENSIONS, "risk": "pgsi_3cat"}, ["ghq12_score"], keep_nulls=True)
-    return long.where(F.col("category") != books.MISSING)
+    return scored.withColumnRenamed("ghq12_score", "value")
 
 
 def distress_group_means(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -153,20 +153,22 @@ def distress_group_means(spark: SparkSession, source_dir: str) -> DataFrame:
     Unlike in the prevalence table, only respondents with a score count.
     """
     return with_interval(
-        _scores_by_group(spark, source_dir)
+        to_long(_distress_scores(spark, source_dir), _DISTRESS_DIMENSIONS, ["value"])
+        .where(F.col("category") != books.MISSING)
         .groupBy("dimension", "category")
         .agg(
             F.count("*").alias("n"),
-            (100 * F.avg(reaches("ghq12_score", books.DISTRESS_FROM))).alias("distressed_pct"),
-            F.avg("ghq12_score").alias("mean"),
-            F.stddev_samp("ghq12_score").alias("sd"),
+            (100 * F.avg(reaches("value", books.DISTRESS_FROM))).alias("distressed_pct"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("sd"),
         )
     )
 
 
 def distress_box_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the quartiles, whiskers and outlier counts of distress by sex, age, income and gambling risk."""
-    return box_numbers(_scores_by_group(spark, source_dir), ["dimension", "category"], "ghq12_score")
+    counts = breakdown_counts(_distress_scores(spark, source_dir), _DISTRESS_DIMENSIONS, ["value"])
+    return box_numbers(counts.where(F.col("category") != books.MISSING), ["dimension", "category"])
 
 
 def distress_density(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -58,13 +58,12 @@ def outcome_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
     return stack(histograms) if histograms else small_table(spark, [], _HISTOGRAM)
 
 
-def pooled_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+def pooled_outcomes(spark: SparkSession, source_dir: str, *, reread: bool = False) -> DataFrame:
     """The mental health scores of men and women in both surveys, each on its own scale, as ``mh_raw``."""
     shared = ["participant_id", "sex_harmonised", "age_group_harmonised"]
     health = load.harmonised_health(spark, source_dir).selectExpr(*shared, "'' AS wave", "ghq12_score AS mh_raw")
-    panel = load.panel(spark, source_dir, [*shared, "survey_wave", "mental_health_score"]).withColumnsRenamed(
-        {"survey_wave": "wave", "mental_health_score": "mh_raw"}
-    )
+    renamed = {"survey_wave": "wave", "mental_health_score": "mh_raw"}
+    panel = load.panel(spark, source_dir, [*shared, *renamed], reread=reread).withColumnsRenamed(renamed)
     return (
         stack([health.withColumn("dataset", F.lit(HEALTH)), panel.withColumn("dataset", F.lit(PANEL))])
         .where(F.isnotnull("mh_raw") & F.col("sex_harmonised").isin(*SEXES.values()))
@@ -77,7 +76,7 @@ def pooled_outcome_zscores(spark: SparkSession, source_dir: str, output_dir: str
 
     Each survey's count, mean and standard deviation before and after are written as a check.
     """
-    scores = pooled_outcomes(spark, source_dir)
+    scores = pooled_outcomes(spark, source_dir, reread=True)
     pooled = standardise_within(scores, ["dataset"], "mh_raw").selectExpr(*scores.columns, "z AS mh_z")
     check = (
         to_long(pooled, {"before": "mh_raw", "after": "mh_z"}, ["dataset"], ("stage", "value"), keep_nulls=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arithmetic import percent
@@ -14,8 +14,8 @@ from tallyloom.operators.joins import join_bounded
 from tallyloom.operators.quantiles import MEDIAN, describe, medians
 from tallyloom.operators.scaling import standardise_within
 from tallyloom.operators.selection import Selection
-from tallyloom.operators.tables import to_long, weighted_means, with_interval
-from tallyloom.runtime import pin
+from tallyloom.operators.tables import breakdown_counts, to_long, weighted_means, with_interval
+from tallyloom.runtime import pin, spool
 from tallyloom.sources.schemas import WAVES
 from tallyloom.sources.store import TableStore
 
@@ -53,15 +53,13 @@ def panel_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 def wave_summary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the mean, standard deviation and missing share of six key variables in each wave, as CSV."""
     rows = load.panel(spark, source_dir, ["survey_wave", *KEY_VARIABLES])
-    summary = (
-        to_long(rows, KEY_VARIABLES, ["survey_wave"], ("variable", "value"), keep_nulls=True)
-        .groupBy(F.col("survey_wave").alias("wave"), "variable")
-        .agg(
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            percent(F.count_if(F.isnull("value")), F.count("*")).alias("missing_pct"),
-        )
-    )
+
+    def figures(name: str) -> Column:
+        missing = percent(F.count_if(F.isnull(name)), F.count("*"))
+        return F.struct(F.avg(name).alias("mean"), F.stddev_samp(name).alias("std"), missing.alias("missing_pct"))
+
+    waves = rows.groupBy(F.col("survey_wave").alias("wave")).agg(*(figures(name).alias(name) for name in KEY_VARIABLES))
+    summary = to_long(waves, KEY_VARIABLES, ["wave"], ("variable", "figures")).select("wave", "variable", "figures.*")
     return TableStore(spark, output_dir).publish_report("wave_summary", summary, ["wave", "variable"])
 
 
@@ -83,14 +81,24 @@ def panel_category_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     ``pct_of_total`` sets a category's rows against the whole panel, so it shows what was left out.
     """
     measures, dimensions = ["anxiety_level", "mental_health_score", "net_monthly_income"], ["sex", "region", "country"]
-    rows = pin(load.panel(spark, source_dir, [*measures, *dimensions]))
-    long = to_long(to_long(rows, measures, dimensions, ("measure", "value")), dimensions, ["measure", "value"])
+    rows = load.panel(spark, source_dir, [*measures, *dimensions])
+    # The rows are read once. The search for the medians goes over the counts of their values.
+    counts = pin(breakdown_counts(rows, measures, dimensions, ("measure", "value"), keep_nulls=True))
+    long = to_long(counts.where("value IS NOT NULL"), dimensions, ["measure", "value", "n"])
     keys = ["measure", "dimension", "category"]
-    moments = long.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")
+    # The median is within one standard deviation of the mean, so sums taken around it lose no digits.
+    scatter = "sum(n * pow(value - median, 2)) - pow(sum(n * (value - median)), 2) / sum(n)"
+    return (
+        join_bounded(long, medians(long, keys, "value", "median", weight="n"), keys)
+        .groupBy(*keys)
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("sum(n * value) / sum(n) AS mean"),
+            F.expr(f"sqrt(try_divide({scatter}, sum(n) - 1)) AS sd"),
+            F.expr("min(median) AS median"),
+        )
+        .withColumn("pct_of_total", percent("n", counts.agg(F.sum("n") / len(measures)).scalar()))
     )
-    profile = join_bounded(moments, medians(long, keys, "value", "median"), keys)
-    return profile.withColumn("pct_of_total", percent("n", F.lit(rows.count())))
 
 
 def anxiety_trends(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,6 +166,6 @@ def area_standardised_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         panel.first_records(panel.read_waves(spark, source_dir, ["psu", "scghq1_dv"]))
     )
     scores = interviews.selectExpr("pidp", "wave", "psu", "scghq1_dv AS score").where("score IS NOT NULL")
-    return standardise_within(scores, ["psu"], "score").selectExpr(
+    return standardise_within(spool(scores), ["psu"], "score").selectExpr(
         *scores.columns, "group_n AS area_n", "group_mean AS area_mean", "centred", "z"
     )

@@ -81,7 +81,7 @@ def new_run_folder(spark: SparkSession) -> str:
 def pin(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives the loss of an executor.
 
-    A checkpoint keeps whole rows, so select the columns that are needed first.
+    A checkpoint is read back in whole rows. It suits summaries; respondents go through :func:`spool`.
     """
     if frame in _pinned:
         return frame
@@ -93,6 +93,14 @@ def pin(frame: DataFrame) -> DataFrame:
     return pinned
 
 
+def spool(frame: DataFrame) -> DataFrame:
+    """Write many rows to the shared folder as Parquet, so that each later pass reads only its own columns."""
+    spark = frame.sparkSession
+    folder = new_run_folder(spark)
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def side_by_side(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=12) as pool:

@@ -8,9 +8,9 @@ import pytest
 
 from tallyloom.catalog import JOBS
 from tallyloom.layers import health, load, panel
-from tallyloom.runtime import pin, shared_folder
+from tallyloom.runtime import pin, shared_folder, spool
 from tallyloom.sources import raw, schemas
-from tests.support import physical_plan
+from tests.support import physical_plan, rows_of
 
 # The JVM interprets a method of more bytes than this instead of compiling it.
 LARGEST_COMPILED_METHOD = 8000
@@ -67,3 +67,21 @@ def test_the_top_reasons_are_cut_before_the_shuffle(spark, tiny):
 def test_pinned_rows_are_read_from_the_shared_folder(spark):
     stored = pin(spark.range(3))._jdf.queryExecution().logical().rdd().getCheckpointFile()
     assert shared_folder(spark).removeprefix("file:") in stored.get()
+
+
+def test_spooled_rows_lie_in_the_shared_folder_and_are_read_by_column(spark):
+    rows = spool(spark.range(3).selectExpr("id", "string(id) AS text"))
+    assert all(shared_folder(spark).removeprefix("file:") in file for file in rows.inputFiles())
+    assert "ReadSchema: struct<id:bigint>" in physical_plan(rows.select("id"))
+    assert rows_of(rows) == [(0, "0"), (1, "1"), (2, "2")]
+
+
+def test_a_stored_panel_is_not_copied_to_be_read_again(spark, store):
+    stored = store.publish("panel_harmonise", spark.range(3).toDF("participant_id"))
+    assert set(load.panel(spark, store.root, ["participant_id"], reread=True).inputFiles()) == set(stored.inputFiles())
+
+
+def test_filters_do_not_parse_text_again(spark, tiny):
+    assert physical_plan(JOBS["weighted_online_gambling"](spark, tiny)).count("regexp_extract(age_text") == 1
+    age_lines = load.participation(spark, tiny, with_shares=False).where("group_type = 'age'")
+    assert physical_plan(age_lines).count("regexp_replace(") == 1

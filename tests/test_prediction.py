@@ -15,7 +15,7 @@ import pytest
 from tallyloom.errors import ModelError
 from tallyloom.functions.codebooks import BAND_OF_AGE_GROUP
 from tallyloom.models.logistic import LogisticModel
-from tallyloom.models.trees import Boosting, Forest
+from tallyloom.models.trees import Boosting, Forest, ProfileScores
 from tallyloom.plans.prediction import any_risk, attribution, problem_gambling, risk_study
 from tallyloom.runtime import small_table
 from tallyloom.sources.schemas import HEALTH_SURVEY
@@ -140,6 +140,7 @@ def test_balanced_logistic_reaches_the_optimum(case, store):
     assert store.read("risk_logistic_test_quality").first().auc == pytest.approx(brute.auc(test.label, test.score))
     assert store.read("risk_logistic_test_confusion").first().tp == (test.label & test.prediction).sum()
     assert store.read("risk_logistic_test_classes").count() == 4
+    np.testing.assert_allclose(LogisticModel.load(store, "risk_logistic_model").coef, coef, atol=1e-8)
 
 
 @pytest.mark.parametrize(
@@ -206,6 +207,12 @@ def test_study_reports_describe_its_test_rows(tree_models, medium):
     assert set(to_pandas(store.read("risk_study_importance")).dimension) == {"all", "sex", "age"}
 
 
+def test_a_kept_forest_scores_respondents_as_its_job_did(spark, tree_models, medium):
+    kept = ProfileScores.load(tree_models["store"], "risk_forest_model")
+    scores = (kept.score(any_risk.risk_respondents(spark, medium)), tree_models[any_risk.risk_random_forest])
+    assert_same_table(*(scored.select("participant_id", "score") for scored in scores))
+
+
 def test_trees_do_not_depend_on_the_layout(spark, small, reshuffled):
     assert_same_table(
         *(any_risk.risk_boosted_trees(spark, folder, learner=FEW_TREES) for folder in (small, reshuffled))
@@ -271,9 +278,8 @@ def test_shapley_values_average_over_all_orders(spark, odd, store):
             gains[list(order)] += np.diff([worth(profile, order[:size]) for size in range(5)]) / 24
         np.testing.assert_allclose(values.loc[place], gains, atol=1e-10)
 
-    respondents, ranking = to_pandas(store.read("risk_shapley_by_respondent")), to_pandas(
-        store.read("risk_shapley_ranking")
-    )
+    respondents = to_pandas(store.read("risk_shapley_by_respondent"))
+    ranking = to_pandas(store.read("risk_shapley_ranking"))
     assert len(respondents) == grid.n_train.sum()
     np.testing.assert_allclose(ranking.mean_abs, respondents[ranking.name].abs().mean())
     assert ranking.mean_abs.is_monotonic_decreasing

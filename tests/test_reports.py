@@ -63,9 +63,8 @@ def test_the_sample_is_repeatable_and_resembles_the_respondents(spark, small, od
     assert sample.participant_id.nunique() == len(sample.merge(everyone)) == 1000
     np.testing.assert_allclose(sample.iloc[:, 1:].mean(), everyone.iloc[:, 1:].mean(), atol=0.05)
     assert (sample.participant_id < everyone.participant_id.median()).mean() == pytest.approx(0.5, abs=0.05)
-    assert rows_of(drawn) == rows_of(respondent_sample(spark, small)) != rows_of(
-        respondent_sample(spark, small, seed=1)
-    )
+    assert rows_of(drawn) == rows_of(respondent_sample(spark, small))
+    assert rows_of(drawn) != rows_of(respondent_sample(spark, small, seed=1))
 
     answers = sql_frame(odd, "health_analysis_ready").set_index("participant_id").sort_index()
     expected = answers[["income_group", "social_class", "ghq12_score", "pgsi_score", "bmi"]].notna()
