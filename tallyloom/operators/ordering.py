@@ -34,18 +34,20 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<name>_before``, the sum over the group's earlier rows, and ``<name>_total`` for each amount.
 
-    ``order`` must tell the rows of a group apart, so aggregate ties first. A table of more than
-    ``spark.tallyloom.rowsPerSlice`` rows is cut into ranges of about equal size; each range is summed on
-    its own, and only the groups that cross from one range into the next carry a total over.
+    ``order`` must tell the rows of a group apart, so aggregate ties first. A plain window serves unless a
+    group has more than ``spark.tallyloom.rowsPerSlice`` rows. Then the table is cut into ranges of about equal
+    size; each is summed on its own, and only the groups that cross from one into the next carry a total over.
     """
     if not keys:
         return running_totals(frame.withColumn("_all", F.lit(True)), ["_all"], order, amounts).drop("_all")
 
     frame = pin(frame)
-    slices = min(math.ceil(frame.count() / ROWS_PER_SLICE.of(frame.sparkSession)), _MOST_SLICES)
-    if slices <= 1:
+    n_rows, largest_group = frame.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    rows_per_slice = ROWS_PER_SLICE.of(frame.sparkSession)
+    if not n_rows or largest_group <= rows_per_slice:
         return _windowed(frame, keys, order, amounts)
 
+    slices = min(math.ceil(n_rows / rows_per_slice), _MOST_SLICES)
     # The ranges come from a sample. Pinning them makes both uses below see the same ones.
     sliced = pin(frame.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id()))
     piece = ["_slice", *keys]

@@ -43,6 +43,13 @@ def test_running_totals(any_spark, skewed):
     assert (found.id_before == groups.cumsum() - found.id).all() and (found.id_total == groups.transform("sum")).all()
 
 
+def test_only_a_table_with_a_large_group_is_cut_into_ranges(large_spark, skewed):
+    def plan(rows: pd.DataFrame) -> str:
+        return physical_plan(running_totals(_in_spark(large_spark, rows), ["key"], ["id"], {"id": F.col("id")}))
+
+    assert "_slice" in plan(skewed) and "_slice" not in plan(skewed.dropna().query("key != 'hot'"))
+
+
 def test_quantiles_are_exact(any_spark, skewed):
     found = to_pandas(describe(_in_spark(any_spark, skewed), ["key"], "value")).sort_values("key")
     expected = skewed.groupby("key", dropna=False).value.describe()
