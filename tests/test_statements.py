@@ -34,7 +34,8 @@ def _check(spark, name: str, source_dir: str, raw_dir: str) -> None:
 def outcomes(request, spark, large_spark, small, odd, empty) -> dict[tuple[str, str], Future]:
     """The selected checks, started a few at a time. Each mostly waits for Spark, so they overlap well."""
     settings = {"generated": (spark, small), "odd": (large_spark, odd), "empty": (spark, empty)}
-    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in own_tests if "outcomes" in item.fixturenames]
     with ThreadPoolExecutor(max_workers=4) as pool:
         futures = {}
         for case in selected:
