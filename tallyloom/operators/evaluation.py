@@ -169,7 +169,7 @@ def fairness_metrics(
 def _by_falling_score(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     distinct = merge_tallies(tallies, [*keys, "score"])
     amounts = {"positives": F.col("positives"), "negatives": F.col("negatives")}
-    return running_totals(distinct, keys, [F.desc("score")], amounts).selectExpr(
+    return running_totals(distinct, keys, ["score"], amounts, descending=True).selectExpr(
         "*", "positives_before + positives AS tp", "negatives_before + negatives AS fp"
     )
 

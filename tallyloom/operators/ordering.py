@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import join_bounded
-from tallyloom.runtime import ROWS_PER_SLICE, pin
+from tallyloom.runtime import ROWS_PER_SLICE, pin, shuffle_partitions, spool
 
 _MOST_SLICES = 100_000
+_SMALLEST_SLICE = 64
+_SAMPLES_PER_SLICE = 16
+_SLICES_PER_TASK = 4
 
 
 def _windowed(frame: DataFrame, keys: Sequence[str], order: Sequence, amounts: Mapping[str, Column]) -> DataFrame:
@@ -29,38 +32,71 @@ def _windowed(frame: DataFrame, keys: Sequence[str], order: Sequence, amounts: M
     return frame.withColumns(totals)
 
 
+def _slice_bounds(frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_slice: int) -> DataFrame:
+    """For each group that is too large for one slice, the rising values of ``order[0]`` at which it is cut."""
+    stride = max(1, rows_per_slice // _SAMPLES_PER_SLICE)
+    samples_per_slice = rows_per_slice // stride
+    sample = frame.where(F.pmod(F.xxhash64(*keys, *order), F.lit(stride)) == 0)
+    values = F.sort_array(F.collect_list(order[0]))
+    bounds = F.filter(values, lambda _, place: (place + 1) % samples_per_slice == 0)
+    return sample.groupBy(*keys).agg(bounds.alias("_bounds")).where("size(_bounds) > 0")
+
+
+def _with_slice(rows: DataFrame, value: str, most_bounds: int) -> DataFrame:
+    """Replace ``_bounds`` by ``_slice``, the number of bounds below the value, found by bisection."""
+    rows = rows.withColumn("_slice", F.lit(0))
+    for bit in reversed(range(most_bounds.bit_length())):
+        further = F.col("_slice") + (1 << bit)
+        is_beyond = F.get("_bounds", further - 1) < F.col(value)
+        rows = rows.withColumn("_slice", F.when(is_beyond, further).otherwise(F.col("_slice")))
+    return rows.drop("_bounds")
+
+
 def running_totals(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    amounts: Mapping[str, Column],
+    *,
+    descending: bool = False,
+    evenly: bool = False,
 ) -> DataFrame:
     """Add ``<name>_before``, the sum over the group's earlier rows, and ``<name>_total`` for each amount.
 
-    ``order`` must tell the rows of a group apart, so aggregate ties first. A plain window serves unless a
-    group has more than ``spark.tallyloom.rowsPerSlice`` rows. Then the table is cut into ranges of about equal
-    size; each is summed on its own, and only the groups that cross from one into the next carry a total over.
+    ``order`` must tell the rows of a group apart, so aggregate ties first. Groups of more than about
+    ``spark.tallyloom.rowsPerSlice`` rows are cut into ranges of the first order column. Each range is summed
+    on its own and is told the total of those before it. The rows are stored once and shuffled once.
+    ``evenly`` also cuts smaller groups, until every task has a fair share.
     """
     if not keys:
-        return running_totals(frame.withColumn("_all", F.lit(True)), ["_all"], order, amounts).drop("_all")
-
-    frame = pin(frame)
-    n_rows, largest_group = frame.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    rows_per_slice = ROWS_PER_SLICE.of(frame.sparkSession)
-    if not n_rows or largest_group <= rows_per_slice:
-        return _windowed(frame, keys, order, amounts)
+        as_one_group = frame.withColumn("_all", F.lit(True))
+        totals = running_totals(as_one_group, ["_all"], order, amounts, descending=descending, evenly=evenly)
+        return totals.drop("_all")
+
+    def directed(*names: str) -> list[Column]:
+        return [F.desc(name) if descending else F.asc(name) for name in names]
+
+    frame = spool(frame)
+    n_rows, rows_per_slice = frame.count(), ROWS_PER_SLICE.of(frame.sparkSession)
+    if evenly:
+        fair_slice = n_rows // (_SLICES_PER_TASK * shuffle_partitions(frame.sparkSession))
+        rows_per_slice = min(rows_per_slice, max(fair_slice, _SMALLEST_SLICE))
+    # This bounds both broadcasts below to about one row per slice.
+    rows_per_slice = max(rows_per_slice, math.ceil(n_rows / _MOST_SLICES))
+    bounds = pin(_slice_bounds(frame, keys, order, rows_per_slice)) if n_rows > rows_per_slice else None
+    most_bounds = 0 if bounds is None else bounds.agg(F.max(F.size("_bounds"))).first()[0]
+    if not most_bounds:
+        return _windowed(frame, keys, directed(*order), amounts)
+
+    def sliced(how: str) -> DataFrame:
+        return _with_slice(join_bounded(frame, bounds, keys, how), order[0], most_bounds)
 
-    slices = min(math.ceil(n_rows / rows_per_slice), _MOST_SLICES)
-    # The ranges come from a sample. Pinning them makes both uses below see the same ones.
-    sliced = pin(frame.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id()))
     piece = ["_slice", *keys]
-    subtotals = sliced.groupBy(*piece).agg(*(F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()))
-    carried = {f"_carried_{name}": F.col(f"_{name}") for name in amounts}
-    # Only the first and the last group of a slice can cross its ends: at most two rows per slice.
-    crossing = (
-        _windowed(subtotals, keys, ["_slice"], {**carried, "_pieces": F.lit(1)})
-        .where("_pieces_total > 1")
-        .select(*piece, *(f"{name}_{part}" for name in carried for part in ("before", "total")))
-    )
-
-    joined = join_bounded(_windowed(sliced, piece, order, amounts), crossing, piece, "left")
+    sums = (F.sum(amount).alias(f"_carried_{name}") for name, amount in amounts.items())
+    carried = {f"_carried_{name}": F.col(f"_carried_{name}") for name in amounts}
+    carries = _windowed(sliced("inner").groupBy(*piece).agg(*sums), keys, directed("_slice"), carried)
+
+    joined = join_bounded(_windowed(sliced("left"), piece, directed(*order), amounts), carries, piece, "left")
     totals = []
     for name in amounts:
         totals.append(F.expr(f"{name}_before + coalesce(_carried_{name}_before, 0) AS {name}_before"))
@@ -68,7 +104,7 @@ def running_totals(
     return joined.select(*frame.columns, *totals)
 
 
-def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1, like ``row_number`` but without a task per group."""
     counted = running_totals(frame, keys, order, {"_rows": F.lit(1)})
     return counted.withColumn(name, F.col("_rows_before") + 1).drop("_rows_before", "_rows_total")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import TypeVar
 from weakref import WeakSet
@@ -21,6 +22,7 @@ from tallyloom.errors import DataCheckError, TallyloomError
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -49,7 +51,7 @@ ROWS_PER_SLICE = Limit("spark.tallyloom.rowsPerSlice", 250_000)
 BROADCAST_ROWS = Limit("spark.tallyloom.broadcastRows", 250_000)
 LOCAL_CELLS = Limit("spark.tallyloom.localCells", 50_000)
 
-_pinned: WeakSet[DataFrame] = WeakSet()
+_stored: WeakSet[DataFrame] = WeakSet()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -58,6 +60,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -67,7 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise TallyloomError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyloom-"))
     return context.getCheckpointDir()
@@ -83,22 +89,43 @@ def pin(frame: DataFrame) -> DataFrame:
 
     A checkpoint is read back in whole rows. It suits summaries; respondents go through :func:`spool`.
     """
-    if frame in _pinned:
+    if frame in _stored:
         return frame
     spark = frame.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     pinned = frame.checkpoint()
-    _pinned.add(pinned)
+    _stored.add(pinned)
     return pinned
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action when it ends, unless the session has its own rule.
+
+    Otherwise they stay until the next garbage collection, and a job of many steps needs disk for all at once.
+    """
+    ours = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+    if ours:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if ours:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
 def spool(frame: DataFrame) -> DataFrame:
     """Write many rows to the shared folder as Parquet, so that each later pass reads only its own columns."""
+    if frame in _stored:
+        return frame
     spark = frame.sparkSession
     folder = new_run_folder(spark)
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    with releasing_shuffles(spark):
+        frame.write.parquet(folder)
+    spooled = spark.read.schema(frame.schema).parquet(folder)
+    _stored.add(spooled)
+    return spooled
 
 
 def side_by_side(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T]:

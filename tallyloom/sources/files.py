@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tallyloom.runtime import new_run_folder
+
 
 class Folder:
     """A location on the session's storage. Nothing here deletes anything."""
@@ -21,6 +23,9 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._storage.exists(self._path(self.child(name)))
 
+    def n_bytes(self) -> int:
+        return self._storage.getContentSummary(self._path(self.location)).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern, sorted."""
         matches = self._storage.globStatus(self._path(self.child(pattern))) or ()
@@ -43,3 +48,14 @@ class Folder:
             stream.close()
         if not self._storage.rename(draft, self._path(self.child(name))):
             raise OSError(f"could not create {self.child(name)}")
+
+
+class ScratchFolder(Folder):
+    """A new folder under the shared one, for large intermediate results that a job clears as it goes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_run_folder(spark))
+
+    def discard(self, name: str) -> None:
+        """Remove an entry that this run wrote and no longer reads."""
+        self._storage.delete(self._path(self.child(name)), True)

@@ -36,7 +36,7 @@ def _in_spark(spark, rows: pd.DataFrame):
 
 
 def test_running_totals(any_spark, skewed):
-    totals = running_totals(_in_spark(any_spark, skewed), ["key"], [F.desc("id")], {"id": F.col("id")})
+    totals = running_totals(_in_spark(any_spark, skewed), ["key"], ["id"], {"id": F.col("id")}, descending=True)
     found = to_pandas(totals).sort_values("id", ascending=False)
     groups = found.groupby("key", dropna=False).id
     assert len(found) == len(skewed)

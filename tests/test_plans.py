@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.catalog import JOBS
 from tallyloom.layers import health, load, panel
+from tallyloom.operators.ordering import running_totals
 from tallyloom.runtime import pin, shared_folder, spool
 from tallyloom.sources import raw, schemas
 from tests.support import physical_plan, rows_of
@@ -50,6 +52,14 @@ def test_the_balanced_panel_shuffles_each_wave_once_and_reads_only_what_it_needs
     assert "ReadSchema: struct<pidp:bigint,record_no:bigint,k_age_dv:int>" in plan
 
 
+def test_running_totals_of_a_large_group_store_the_rows_once_and_shuffle_them_once(large_spark):
+    rows = large_spark.range(500).selectExpr("id % 2 AS key", "id")
+    plan = _final_plan(running_totals(rows, ["key"], ["id"], {"id": F.col("id")}))
+    shuffled = re.findall(r"\bExchange hashpartitioning.*\n(.*)", plan)
+    assert "_slice" in plan and sum("HashAggregate" not in below for below in shuffled) == 1
+    assert len(set(re.findall(r"InMemoryFileIndex\(1 paths\)\[[^],]*", plan))) == 1
+
+
 def test_unusable_predictions_are_dropped_in_the_scan(spark, tiny):
     (pushed,) = re.findall(r"PushedFilters: \[(.*?), ReadSchema", physical_plan(JOBS["threshold_sweep"](spark, tiny)))
     assert "y_true" in pushed and "GreaterThanOrEqual(score,0.0)" in pushed
