@@ -25,6 +25,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def fingerprints(records: np.ndarray) -> np.ndarray:
+    """A hash of each column of a table, taken from the last row backwards. Without rows it is 0."""
+    keys = np.zeros(records.shape[1], np.uint64)
+    for values in records[::-1]:
+        keys = mix(keys + values)
+    return keys
+
+
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A number from 0 for each key, in order of first appearance, and for each number one place that has it."""
     codes, values = pd.factorize(keys)

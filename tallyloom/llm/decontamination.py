@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import gathered, mix, offsets_of, portions, ranges, run_offsets
+from tallyloom.llm.arrays import distinct, fingerprints, gathered, mix, offsets_of, portions, ranges, run_offsets
 from tallyloom.llm.batches import Columns, flat, lists, with_text_results
 from tallyloom.llm.rows import column, text_or_empty, unused_name
 from tallyloom.llm.simhash import HammingIndex, WindowHasher
@@ -40,8 +40,8 @@ class Matching:
     """Words in a shingle. Items with fewer words are ignored, since they would be found everywhere."""
     threshold: float = 0.8
     """The least share of an item's shingle weight that a passage of its length must hold."""
-    radius: int = 11
-    """The bits out of 64 in which a window may differ from an item's. 7 or 3 is much faster with many items."""
+    radius: int = 7
+    """The bits out of 64 in which a window may differ from an item's. A lower threshold calls for a wider radius."""
     size_ratio: float = 1.25
     """How much longer than its window an item may be."""
     words_per_pass: int = 100_000
@@ -84,8 +84,9 @@ class _ItemIndex:
         shingles = items.shingles(matching.shingle_size)
         # Whole numbers, so that their sums are exact.
         weights = np.ceil(100 * np.log1p(n_items / shared.reindex(shingles.hashes, fill_value=1).to_numpy()))
-        keys, first, counts = np.unique(_paired(shingles.hashes, shingles.owners), return_index=True, return_counts=True)
-        self.shingles, self.counts, self.weights = pd.Index(keys), counts, weights[first]
+        keys = _paired(shingles.hashes, shingles.owners)
+        codes, places = distinct(keys)
+        self.shingles, self.counts, self.weights = pd.Index(keys[places]), np.bincount(codes), weights[places]
         self.total_weights = np.bincount(shingles.owners, weights)
 
     def _candidates(self, words: Words) -> Iterator[np.ndarray]:
@@ -94,7 +95,8 @@ class _ItemIndex:
         for base in range(0, len(words.hashes), _WINDOWS_AT_ONCE):
             hasher = WindowHasher(words.hashes[base : base + _WINDOWS_AT_ONCE + largest - 1], largest)
             for windows in self.windows:
-                for places, entries in windows.index.within_radius(hasher.fingerprints(windows.size)[:_WINDOWS_AT_ONCE]):
+                queries = hasher.fingerprints(windows.size)[:_WINDOWS_AT_ONCE]
+                for places, entries in windows.index.within_radius(queries):
                     texts = words.owners[base + places]
                     found = np.column_stack([texts, windows.items[entries], base + places - windows.offsets[entries]])
                     yield found[base + places + windows.size <= words.offsets[texts + 1]].T
@@ -110,7 +112,7 @@ class _ItemIndex:
 
     def _verified(self, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
         for candidates in gathered(self._candidates(words), _WINDOWS_AT_ONCE):
-            texts, items, starts = np.unique(candidates, axis=1)
+            texts, items, starts = candidates[:, distinct(fingerprints(candidates.astype(np.uint64)))[1]]
             ends = np.minimum(starts + self.lengths[items], words.offsets[texts + 1])
             starts = np.maximum(starts, words.offsets[texts])
             for part in portions(ends - starts, _WORDS_VERIFIED_AT_ONCE):
@@ -123,7 +125,8 @@ class _ItemIndex:
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, the best passage for each item that it holds."""
         nothing = (*np.zeros((4, 0), np.int64), np.zeros(0))
-        owners, items, starts, lengths, similarities = map(np.concatenate, zip(nothing, *self._verified(plain_words(texts))))
+        verified = zip(nothing, *self._verified(plain_words(texts)))
+        owners, items, starts, lengths, similarities = map(np.concatenate, verified)
         order = np.lexsort((starts, -similarities, items, owners))
         best = order[run_offsets((owners * len(self.ids) + items)[order])[:-1]]
         found = {
@@ -166,7 +169,11 @@ def _item_indexes(benchmark: DataFrame, matching: Matching) -> Iterator[_ItemInd
 
 def _with_more_matches(docs: DataFrame, index: _ItemIndex, text_column: str) -> DataFrame:
     shared, found = docs.sparkSession.sparkContext.broadcast(index), unused_name(docs, "_found")
-    searched = with_text_results(docs, text_column, lambda texts: {found: shared.value.matches(texts)}, f"{found} {_MATCHES}")
+
+    def matches(texts: pa.Array) -> Columns:
+        return {found: shared.value.matches(texts)}
+
+    searched = with_text_results(docs, text_column, matches, f"{found} {_MATCHES}")
     return searched.withColumn("matches", F.sort_array(F.concat("matches", found))).drop(found)
 
 
@@ -186,7 +193,8 @@ def mark_contamination(
     Null and empty texts hold nothing, repeated items count once, and an item without an id is still looked for.
     The documents are never shuffled.
     """
-    items = benchmark.select(column(item_id_column).cast("long"), text_or_empty(item_text_column)).toDF("item_id", "text")
+    item_id, item_text = column(item_id_column).cast("long"), text_or_empty(item_text_column)
+    items = benchmark.select(item_id.alias("item_id"), item_text.alias("text"))
     docs = docs.withColumn("matches", F.array().cast(_MATCHES))
     for number, index in enumerate(_item_indexes(items, matching)):
         # Storing the rows between passes keeps a single index in a task's memory.

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from tallyloom.llm.arrays import distinct, mix
-from tallyloom.llm.ngram_blocks import Layout, fingerprints
+from tallyloom.llm.arrays import distinct, fingerprints, mix
+from tallyloom.llm.ngram_blocks import Layout
 from tallyloom.llm.ngram_counts import LARGE_COUNT
 from tallyloom.llm.vocabulary import log_units
 

@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyloom.llm.arrays import distinct, gathered, mix, run_offsets
+from tallyloom.llm.arrays import distinct, fingerprints, gathered, mix, run_offsets
 from tallyloom.llm.batches import Columns, map_batches
 
 BLOCK = "level int, bucket bigint, data array<array<binary>>"
@@ -74,14 +74,6 @@ def block_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tupl
         yield key, (data.as_py() for _, data in run)
 
 
-def fingerprints(words: np.ndarray) -> np.ndarray:
-    """A hash of each n-gram, taken from its last word backwards. The n-gram of no words has 0."""
-    keys = np.zeros(words.shape[1], np.uint64)
-    for word in words[::-1]:
-        keys = mix(keys + word)
-    return keys
-
-
 def summed(records: np.ndarray) -> np.ndarray:
     """One record for all that agree in everything but the last row, which is added up."""
     codes, places = distinct(fingerprints(records[:-1]))

@@ -10,18 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import distinct, gathered
+from tallyloom.llm.arrays import distinct, fingerprints, gathered
 from tallyloom.llm.batches import Columns, lists, map_batches, text_pieces
-from tallyloom.llm.ngram_blocks import (
-    BLOCK,
-    RECORDS_AT_ONCE,
-    Layout,
-    block_groups,
-    fingerprints,
-    pack,
-    records_of,
-    summed,
-)
+from tallyloom.llm.ngram_blocks import BLOCK, RECORDS_AT_ONCE, Layout, block_groups, pack, records_of, summed
 from tallyloom.llm.vocabulary import Vocabulary, short_ids, tokens_of
 from tallyloom.llm.words import Words
 from tallyloom.runtime import small_table
