@@ -30,8 +30,11 @@ _ARTICLE_TAGS = frozenset(["article", "main"])
 _ARTICLE_HINTS = frozenset("article body content entry main post story text".split())
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+_THREAD_SHARE = 0.05
 _FULL_PARAGRAPH = 25
+_LONGEST_BYLINE = 50
 _LONG_PARAGRAPH = 80
+_TITLE_POINTS = 2
 _SIBLING_SHARE = 0.2
 _SIBLING_POINTS = 10
 
@@ -43,8 +46,9 @@ class _Paragraph(NamedTuple):
 
     @property
     def points(self) -> float:
-        length = len(self.text)
-        return min(1, length / _FULL_PARAGRAPH) * (1 + sum(map(self.text.count, ",，、،")) + min(length // 100, 3))
+        length, n_commas = len(self.text), sum(map(self.text.count, ",，、،"))
+        as_prose = min(1, length / _FULL_PARAGRAPH) * (1 + n_commas + min(length // 100, 3))
+        return as_prose + _TITLE_POINTS * (self.box.tag == "h1")
 
 
 def _summed_upwards(elements: list[Element], amounts: Iterable[tuple[Element, float]]) -> dict[Element, float]:
@@ -69,7 +73,7 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
             found.add(element)
         elif (element.hints or element.tag in _FURNITURE_TAGS) and element.tag not in ("html", "body", "main"):
             marks = (element.hints & _FURNITURE_HINTS) | (_FURNITURE_TAGS & {element.tag})
-            is_own_header = marks == {"header"} and element in in_article
+            is_own_header = marks == {"header"} and (element in in_article or element.hints & _ARTICLE_HINTS)
             is_wrapper = titles[element] and 2 * chars[element] > chars[None] and not marks & {"header", "nav"}
             is_named_after_its_text = element.tag in HEADINGS and not element.classes
             if marks and not (is_own_header or is_wrapper or is_named_after_its_text):
@@ -87,6 +91,23 @@ def _paragraphs(elements: list[Element], blocks: list[Block]) -> list[_Paragraph
     return paragraphs
 
 
+def _threads(elements: list[Element], paragraphs: list[_Paragraph]) -> set[Element]:
+    """The elements in rows of three or more like boxes that all open with a byline, as comments and teasers do."""
+    openings, rows = {}, defaultdict(list)
+    for paragraph in paragraphs:
+        element = paragraph.box
+        while element and element not in openings:
+            openings[element] = len(paragraph.text) <= _LONGEST_BYLINE and paragraph.box.tag not in HEADINGS
+            if element.tag in ("article", "div", "li"):
+                rows[element.parent, element.tag, element.classes].append(element)
+            element = element.parent
+    found = {box for row in rows.values() if len(row) >= 3 and all(map(openings.get, row)) for box in row}
+    for element in elements:
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
 class _ScoredTree:
     def __init__(self, elements: list[Element], paragraphs: list[_Paragraph]):
         self.elements = elements
@@ -95,11 +116,13 @@ class _ScoredTree:
         self.points = self._passed_up(paragraphs)
 
     def _passed_up(self, paragraphs: list[_Paragraph]) -> Mapping[Element, float]:
-        points = defaultdict(float)
+        points, threads = defaultdict(float), _threads(self.elements, paragraphs)
         for paragraph in paragraphs:
-            element, earned = paragraph.box, paragraph.points
+            element, earned = paragraph.box, paragraph.points * (_THREAD_SHARE if paragraph.box in threads else 1)
             # An element that holds nothing else is the paragraph itself, not its container.
-            if self.chars[element] == len(paragraph.text) and element.parent and element.tag not in _ARTICLE_TAGS:
+            while self.chars[element] == len(paragraph.text) and element.parent and element.tag not in _ARTICLE_TAGS:
+                if element.tag != "p" and element.hints & _ARTICLE_HINTS:
+                    points[element] += earned
                 element = element.parent
             for share in _ANCESTOR_SHARES:
                 points[element] += share * earned
