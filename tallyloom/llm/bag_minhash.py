@@ -23,7 +23,7 @@ _MARGIN = 3.0
 
 def bags(shingles: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, hash and weight of each text's distinct shingles. The weight is the number of occurrences."""
-    codes, first = distinct(shingles.hashes + mix(shingles.owners.view(np.uint64)))
+    codes, first = distinct(shingles.hashes + shingles.owners.view(np.uint64))
     return shingles.owners[first], shingles.hashes[first], np.bincount(codes)
 
 

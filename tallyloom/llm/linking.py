@@ -32,7 +32,7 @@ def _link_cells(members: pa.RecordBatch, offsets: np.ndarray, comparison: Compar
     """In all cells at once, let one member after the other meet the later ones that are not yet in its class."""
     rows, cells = members["row"].to_numpy(), owners_of(np.diff(offsets))
     are_similar = comparison(members, cells)
-    classes, _ = distinct(members["root"].to_numpy().view(np.uint64) + mix(cells.view(np.uint64)))
+    classes, _ = distinct(mix(members["root"].to_numpy().view(np.uint64)) + cells.view(np.uint64))
     pivots = offsets[:-1]
     while len(pivots):
         n_later = offsets[cells[pivots] + 1] - pivots - 1

@@ -88,7 +88,7 @@ class Similarity:
         sizes = np.bincount(owners, minlength=len(cells))
         starts = offsets_of(sizes)
         # Each cell numbers its shingles apart, so one array can hold the bag of every cell's left member.
-        codes, places = distinct(hashes + mix(cells[owners].view(np.uint64)))
+        codes, places = distinct(hashes + cells[owners].view(np.uint64))
         left_weights = np.zeros(len(places), np.int64)
 
         def are_similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
