@@ -1,12 +1,8 @@
 """Random forests and boosted trees on categorical predictors, trained by Spark ML.
 
-A tree cannot tell apart respondents with the same profile, so the trees learn from weighted cells
-instead of rows, and only the possible profiles are run through them. Respondents then get their score
-from a broadcast lookup. Neither training nor prediction grows with the number of respondents.
-
-Learners that draw rows at random draw *shards* instead: each profile's respondents are dealt into a few
-dozen of them by a hash of their key. A shard holds at least one respondent, so a leaf of 20 shards has
-at least 20 rows.
+Learners that draw rows at random or count them in a leaf train on single respondents, at most ``most_rows`` of each
+label. Any other learner cannot tell apart respondents with the same profile, and gets all of them as weighted cells.
+Only the possible profiles are run through the trees, and respondents take their score from a broadcast lookup.
 """
 
 from __future__ import annotations
@@ -17,20 +13,22 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.errors import ModelError
+from tallyloom.functions.codes import is_one_of
 from tallyloom.models.design import Encoding
-from tallyloom.operators.evaluation import merge_tallies
+from tallyloom.operators.columns import stack
 from tallyloom.operators.joins import join_bounded
+from tallyloom.operators.sampling import fixed_size_sample
 from tallyloom.runtime import pin
 from tallyloom.sources.store import TableStore
 
-SHARDS = 64
+MOST_ROWS_PER_LABEL = 250_000
 
 _MOST_PROFILES = 100_000
-_POINTS_PER_TASK = 200_000
+_POINTS_PER_TASK = 12_000
 
 
 @dataclass(frozen=True)
@@ -38,10 +36,9 @@ class Forest:
     trees: int
     depth: int
     smallest_leaf: int
+    most_rows: int = MOST_ROWS_PER_LABEL
 
-    @property
-    def shards(self) -> int:
-        return SHARDS
+    needs_rows = True
 
     def estimator(self, seed: int) -> RandomForestClassifier:
         return RandomForestClassifier(
@@ -60,10 +57,11 @@ class Boosting:
     step: float
     row_share: float = 1.0
     feature_share: float = 1.0
+    most_rows: int = MOST_ROWS_PER_LABEL
 
     @property
-    def shards(self) -> int:
-        return SHARDS // 4 if self.row_share < 1 else 1
+    def needs_rows(self) -> bool:
+        return self.row_share < 1
 
     def estimator(self, seed: int) -> GBTClassifier:
         return GBTClassifier(
@@ -79,56 +77,69 @@ class Boosting:
 
 @dataclass(frozen=True)
 class ProfileScores:
-    """A fitted ensemble as its ``score`` and ``log_odds`` for every combination of the predictors' levels."""
+    """A fitted ensemble as its ``score`` and ``log_odds`` for every combination of the predictors' levels.
+
+    Null stands in the profiles for any level that training did not see. Such a level sets none of the features.
+    """
 
-    predictors: Sequence[str]
+    levels: Mapping[str, Sequence[str]]
     profiles: DataFrame
 
+    def _known(self) -> dict[str, Column]:
+        return {name: F.when(is_one_of(name, levels), F.col(name)) for name, levels in self.levels.items()}
+
+    @property
+    def n_unseen(self) -> Column:
+        """How many of a row's predictors have a level that training did not see."""
+        return sum(known.isNull().cast("int") for known in self._known().values())
+
+    def with_output(self, frame: DataFrame, output: str) -> DataFrame:
+        """Add ``score`` or ``log_odds`` to any rows that have the predictors."""
+        keys = {name: f"_known_{name}" for name in self.levels}
+        rows = frame.withColumns({keys[name]: known for name, known in self._known().items()})
+        lookup = self.profiles.select(*keys, output).withColumnsRenamed(keys)
+        return join_bounded(rows, lookup, list(keys.values())).drop(*keys.values())
+
     def score(self, frame: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of label 1; null for a level that the model has not met."""
-        return join_bounded(frame, self.profiles.drop("log_odds"), self.predictors, "left")
+        """Add ``score``, the probability of label 1."""
+        return self.with_output(frame, "score")
 
-    def save(self, store: TableStore, name: str, tags: Mapping | None = None) -> None:
-        """Publish the profiles, which are all that :meth:`load` needs."""
-        store.publish(name, self.profiles, tags=tags)
+    def save(self, store: TableStore, name: str, origin: Mapping | None = None) -> None:
+        """Publish the profiles with the training levels, and with a note of what the model was made from."""
+        store.publish(name, self.profiles, tags={"levels": self.levels, "origin": origin})
 
     @classmethod
     def load(cls, store: TableStore, name: str) -> ProfileScores:
         profiles = store.read(name)
-        return cls(profiles.drop("score", "log_odds").columns, profiles)
+        return cls(store.current(name).tags["levels"], profiles)
+
+
+def training_points(training: DataFrame, encoding: Encoding, learner: Forest | Boosting, seed: int) -> DataFrame:
+    """``features``, ``label`` and ``weight`` of what the learner sees. Both labels carry the same total weight."""
+    if learner.needs_rows:
+        keys = ["participant_id"]
+        drawn = (fixed_size_sample(training.where(F.col("label") == y), *keys, learner.most_rows, seed) for y in (0, 1))
+        points = pin(stack(drawn).withColumn("count", F.lit(1)))
+    else:
+        keys = [*encoding.levels, "label"]
+        points = pin(training.groupBy(*keys).count())
+    n_points, n_rows, positives = points.selectExpr("count(*)", "sum(count)", "sum(label * count)").first()
+    weight = f"count * {n_rows}D / (2 * IF(label = 1, {positives}L, {n_rows - positives}L)) AS weight"
+    # The seeded draws follow the order of the points, so that order must not depend on the input's.
+    ordered = points.repartition(math.ceil(n_points / _POINTS_PER_TASK), *keys).sortWithinPartitions(*keys)
+    return pin(ordered.select(array_to_vector(encoding.features()).alias("features"), "label", F.expr(weight)))
 
 
 def fit_trees(training: DataFrame, encoding: Encoding, learner: Forest | Boosting, seed: int) -> ProfileScores:
-    """Train with both labels carrying the same total weight.
-
-    ``training`` counts the ``positives`` and ``negatives`` by the encoding's factors and a ``shard``.
-    """
-    predictors = list(encoding.levels)
-    n_profiles = math.prod(map(len, encoding.levels.values()))
+    """Train on respondents with a ``participant_id``, a ``label`` and the encoding's factors."""
+    or_unseen = Encoding({name: [*levels, None] for name, levels in encoding.levels.items()})
+    n_profiles = math.prod(map(len, or_unseen.levels.values()))
     if n_profiles > _MOST_PROFILES:
         raise ModelError(f"{n_profiles} profiles are too many to look scores up in; merge rare levels first")
+    model = learner.estimator(seed).fit(training_points(training, encoding, learner, seed))
 
-    keys = [*predictors, "shard"]
-    positives, negatives = training.agg(F.sum("positives"), F.sum("negatives")).first()
-    weights = f"stack(2, 0, negatives / {negatives}, 1, positives / {positives}) AS (label, share)"
-    tasks = math.ceil(2 * n_profiles * learner.shards / _POINTS_PER_TASK)
-    # The seeded draws follow the order of the points, so that order must not depend on the input's.
-    points = (
-        merge_tallies(training.withColumn("shard", F.col("shard") % learner.shards), keys)
-        .selectExpr(*keys, weights)
-        .where("share > 0")
-        .repartition(tasks, *keys)
-        .sortWithinPartitions(*keys, "label")
-        .select(
-            array_to_vector(encoding.features()).alias("features"),
-            "label",
-            (F.col("share") * ((positives + negatives) / 2)).alias("weight"),
-        )
-    )
-    model = learner.estimator(seed).fit(pin(points))
-
-    grid = encoding.grid(training.sparkSession.range(1, numPartitions=1))
+    grid = or_unseen.grid(training.sparkSession.range(1, numPartitions=1))
     scored = model.transform(grid.withColumn("features", array_to_vector(encoding.features())))
     odds = scored.withColumn("p", vector_to_array("probability"))
-    profiles = odds.selectExpr(*predictors, "p[1] AS score", "ln(try_divide(p[1], p[0])) AS log_odds")
-    return ProfileScores(predictors, pin(profiles))
+    profiles = odds.selectExpr(*encoding.levels, "p[1] AS score", "ln(try_divide(p[1], p[0])) AS log_odds")
+    return ProfileScores(encoding.levels, pin(profiles))

@@ -99,9 +99,9 @@ _RATES = {
 FAIRNESS_METRICS = ("accuracy", "precision", "recall", "selection_rate", "false_positive_rate")
 
 
-def rate(name: str) -> Column:
-    """A rate by name, from the columns of ``confusion_counts``; 0 where its denominator is."""
-    return ratio_or_zero(*map(F.expr, _RATES[name])).alias(name)
+def rate(name: str, undefined_is_zero: bool = True) -> Column:
+    """A rate by name, from the columns of ``confusion_counts``; 0 or null where its denominator is 0."""
+    return (ratio_or_zero if undefined_is_zero else F.try_divide)(*map(F.expr, _RATES[name])).alias(name)
 
 
 def class_report(tallies: DataFrame, keys: Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -155,15 +155,20 @@ def fairness_metrics(
     keys: Sequence[str],
     attributes: Mapping[str, Sequence[str]],
     threshold: float = DEFAULT_THRESHOLD,
+    *,
+    undefined_is_zero: bool = True,
 ) -> DataFrame:
     """Five rates of each subgroup as ``metric`` and ``metric_value``, and the ``gap`` within its attribute."""
-    subgroup = [*keys, "attribute", "subgroup"]
+    subgroup, sizes = [*keys, "attribute", "subgroup"], ["n", "n_cases"]
     rates = subgroup_confusion_counts(tallies, keys, attributes, [threshold]).select(
-        *subgroup, F.expr("tp + fp + fn + tn AS n"), *map(rate, FAIRNESS_METRICS)
+        *subgroup,
+        F.expr("tp + fp + fn + tn AS n"),
+        F.expr("tp + fn AS n_cases"),
+        *(rate(name, undefined_is_zero) for name in FAIRNESS_METRICS),
     )
-    long = to_long(rates, FAIRNESS_METRICS, [*subgroup, "n"], ("metric", "metric_value"))
+    long = to_long(rates, FAIRNESS_METRICS, [*subgroup, *sizes], ("metric", "metric_value"), keep_nulls=True)
     audited = with_gap(long, [*keys, "attribute", "metric"], "metric_value", "gap")
-    return audited.select(*subgroup, "metric", "n", "metric_value", "gap")
+    return audited.select(*subgroup, "metric", *sizes, "metric_value", "gap")
 
 
 def _by_falling_score(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -56,7 +56,8 @@ def subgroup_recall(spark: SparkSession, source_dir: str) -> DataFrame:
 def fairness_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit five rates of each model across sex, age and their crossing, with the gap between subgroups."""
     attributes = {"sex": ["sex"], "age_group": ["age_group"], "sex_age": ["sex", "age_group"]}
-    return evaluation.fairness_metrics(_tallies(spark, source_dir, ["sex", "age_group"]), _MODEL, attributes)
+    tallies = _tallies(spark, source_dir, ["sex", "age_group"])
+    return evaluation.fairness_metrics(tallies, _MODEL, attributes).drop("n_cases")
 
 
 def calibration_table(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,12 +24,12 @@ from tallyloom.layers import load
 from tallyloom.models.cells import Cells
 from tallyloom.models.design import Encoding, occurring_levels
 from tallyloom.models.logistic import LogisticModel, fit_logistic
-from tallyloom.models.trees import SHARDS, Boosting, Forest, ProfileScores, fit_trees
+from tallyloom.models.trees import Boosting, Forest, ProfileScores, fit_trees
 from tallyloom.operators import evaluation
 from tallyloom.operators.columns import stack
 from tallyloom.operators.sampling import DEFAULT_SEED, stratified_folds, train_test_split
 from tallyloom.operators.tables import frequencies, with_rank
-from tallyloom.plans.prediction.holdout import Classifier, HoldOut, basic_reports
+from tallyloom.plans.prediction.holdout import Classifier, HoldOut, basic_reports, prediction
 from tallyloom.runtime import pin, side_by_side, small_table
 from tallyloom.sources.store import TableStore
 
@@ -68,9 +68,8 @@ def train_logistic(holdout: HoldOut, predictors: Sequence[str], *, drop_first: b
 
 
 def train_trees(holdout: HoldOut, predictors: Sequence[str], learner: Forest | Boosting, seed: int) -> ProfileScores:
-    # A level that only test rows have is a constant feature in training, and no tree splits on it.
-    encoding = Encoding(occurring_levels(holdout.cells, predictors), drop_first=False)
-    return fit_trees(holdout.training, encoding, learner, seed)
+    encoding = Encoding(occurring_levels(holdout.training, predictors), drop_first=False)
+    return fit_trees(holdout.respondents.where("split = 'train'"), encoding, learner, seed)
 
 
 def _report_and_score(name: str, holdout: HoldOut, model: Classifier, store: TableStore) -> DataFrame:
@@ -135,11 +134,48 @@ def risk_random_forest(
     learner: Forest = FOREST,
 ) -> DataFrame:
     """Train a random forest on 70% of the respondents, report on the rest, and score everyone."""
-    holdout = HoldOut.draw(risk_respondents(spark, source_dir), DEMOGRAPHICS, TEST_SHARE, seed, learner.shards)
+    holdout = HoldOut.draw(risk_respondents(spark, source_dir), DEMOGRAPHICS, TEST_SHARE, seed)
     model = train_trees(holdout, DEMOGRAPHICS, learner, seed)
     return _report_and_score("risk_forest", holdout, model, TableStore(spark, output_dir))
 
 
+def kept_model_batch_scoring(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    learner: Forest = FOREST,
+) -> DataFrame:
+    """Train and keep the random forest, load it again, and score everyone in the health survey and the panel.
+
+    Rows that took no part in training or testing have the split 'new'. ``n_unseen`` counts a row's categories
+    that training never saw, such as the panel's second and fourth income quintiles.
+    """
+    store, shared = TableStore(spark, output_dir), {f"{name}_harmonised": name for name in DEMOGRAPHICS}
+
+    def train_and_keep() -> HoldOut:
+        holdout = HoldOut.draw(risk_respondents(spark, source_dir), DEMOGRAPHICS, TEST_SHARE, seed)
+        train_trees(holdout, DEMOGRAPHICS, learner, seed).save(store, "risk_forest_model")
+        return holdout
+
+    holdout, panel = side_by_side(
+        spark, [train_and_keep, partial(load.panel, spark, source_dir, ["survey_wave", "participant_id", *shared])]
+    )
+    unlabelled = load.harmonised_health(spark, source_dir).where(F.col("pgsi_3cat") == MISSING)
+    newcomers = stack([unlabelled.select("participant_id", *shared), panel]).withColumnsRenamed(shared)
+    model = ProfileScores.load(store, "risk_forest_model")
+    return model.score(stack([holdout.respondents, newcomers.withColumn("split", F.lit("new"))])).select(
+        F.coalesce("survey_wave", F.lit("health")).alias("source"),
+        "participant_id",
+        *(F.col(name).alias(shared_name) for shared_name, name in shared.items()),
+        "label",
+        "split",
+        model.n_unseen.alias("n_unseen"),
+        "score",
+        prediction(),
+    )
+
+
 def risk_boosted_trees(
     spark: SparkSession,
     source_dir: str,
@@ -148,7 +184,7 @@ def risk_boosted_trees(
     learner: Boosting = SHALLOW_BOOSTING,
 ) -> DataFrame:
     """Train shallow boosted trees on 70% of the respondents, report on the rest, and score everyone."""
-    holdout = HoldOut.draw(risk_respondents(spark, source_dir), DEMOGRAPHICS, TEST_SHARE, seed, learner.shards)
+    holdout = HoldOut.draw(risk_respondents(spark, source_dir), DEMOGRAPHICS, TEST_SHARE, seed)
     model = train_trees(holdout, DEMOGRAPHICS, learner, seed)
     return _report_and_score("risk_boosted", holdout, model, TableStore(spark, output_dir))
 
@@ -165,7 +201,7 @@ def risk_model_comparison(
     The four are trained side by side. Each model's test scores and ROC points are written.
     """
     store = TableStore(spark, output_dir)
-    holdout = HoldOut.draw(risk_respondents(spark, source_dir), DEMOGRAPHICS, TEST_SHARE, seed, SHARDS)
+    holdout = HoldOut.draw(risk_respondents(spark, source_dir), DEMOGRAPHICS, TEST_SHARE, seed)
     trainings = [partial(train_logistic, holdout, DEMOGRAPHICS, drop_first=False)]
     trainings += [partial(train_trees, holdout, DEMOGRAPHICS, learner, seed) for learner in learners]
     models = dict(

@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from fractions import Fraction
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.errors import ModelError
 from tallyloom.operators import evaluation
 from tallyloom.operators.sampling import Deal, train_test_split
-from tallyloom.runtime import pin
+from tallyloom.runtime import pin, spool
 from tallyloom.sources.store import TableStore
 
 
@@ -25,6 +25,10 @@ class Classifier(Protocol):
         """Keep the model for later scoring."""
 
 
+def prediction() -> Column:
+    return (F.col("score") >= evaluation.DEFAULT_THRESHOLD).cast("int").alias("prediction")
+
+
 def require_both_labels(dealt: Deal) -> Deal:
     if not dealt.sizes:
         raise ModelError("there are no complete respondents to train on")
@@ -46,14 +50,12 @@ class HoldOut:
     cells: DataFrame
 
     @classmethod
-    def draw(
-        cls, respondents: DataFrame, predictors: Sequence[str], test_share: Fraction, seed: int, shards: int = 1
-    ) -> HoldOut:
-        """Hold out the given share of each label. ``shards`` is for learners that draw rows at random."""
+    def draw(cls, respondents: DataFrame, predictors: Sequence[str], test_share: Fraction, seed: int) -> HoldOut:
+        """Hold out the given share of each label. The survey is read once; later passes read a narrow copy."""
+        respondents = spool(respondents)
         dealt = require_both_labels(train_test_split(respondents, "participant_id", "label", test_share, seed))
         respondents = respondents.withColumn("split", dealt.part)
-        sharded = respondents.withColumn("shard", F.expr(f"pmod(xxhash64('shard', participant_id), {shards})"))
-        return cls(respondents, pin(label_cells(sharded, [*predictors, "split", "shard"])))
+        return cls(respondents, pin(label_cells(respondents, [*predictors, "split"])))
 
     @property
     def training(self) -> DataFrame:
@@ -65,8 +67,7 @@ class HoldOut:
 
     def predictions(self, model: Classifier) -> DataFrame:
         """Every respondent's ``label``, ``split``, ``score`` and ``prediction``."""
-        prediction = (F.col("score") >= evaluation.DEFAULT_THRESHOLD).cast("int").alias("prediction")
-        return model.score(self.respondents).select("participant_id", "label", "split", "score", prediction)
+        return model.score(self.respondents).select("participant_id", "label", "split", "score", prediction())
 
 
 def basic_reports(name: str, tallies: DataFrame) -> dict[str, Callable[[], DataFrame]]:

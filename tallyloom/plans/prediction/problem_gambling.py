@@ -97,9 +97,14 @@ def problem_gambling_classifier(
 
 
 def problem_model_fairness(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Audit the classifier on its test rows: five rates for each sex and age group, with the gap between groups."""
+    """Audit the classifier on its test rows: five rates for each sex and age group, with the gap between groups.
+
+    ``n_cases`` counts a group's problem gamblers. They are rare, so a rate may have nothing to stand on, such as
+    the recall of a group without cases. It is then null and takes no part in the gap.
+    """
     holdout, model = _train_classifier(spark, source_dir, seed)
-    return evaluation.fairness_metrics(holdout.test_tallies(model), [], {factor: [factor] for factor in FACTORS})
+    attributes = {factor: [factor] for factor in FACTORS}
+    return evaluation.fairness_metrics(holdout.test_tallies(model), [], attributes, undefined_is_zero=False)
 
 
 def problem_model_cross_validation(spark: SparkSession, source_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -1,6 +1,6 @@
 """The main risk study: boosted trees that also know the social class, evaluated and explained.
 
-The three jobs share one model. Given the same ``output_dir``, the first trains and keeps it, and the
+The four jobs share one model. Given the same ``output_dir``, the first trains and keeps it, and the
 others take it over for as long as the respondents, the seed and the learner are the same.
 """
 
@@ -15,6 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.models.design import Encoding, occurring_levels
 from tallyloom.models.shapley import shapley_interactions, shapley_values
 from tallyloom.models.trees import Boosting, ProfileScores
 from tallyloom.operators import evaluation
@@ -44,10 +45,10 @@ class _Study:
     @classmethod
     def train(cls, store: TableStore, source_dir: str, seed: int, learner: Boosting) -> _Study:
         respondents = risk_respondents(store.spark, source_dir, WITH_SOCIAL_CLASS)
-        holdout = HoldOut.draw(respondents, WITH_SOCIAL_CLASS, SMALL_TEST_SHARE, seed, learner.shards)
+        holdout = HoldOut.draw(respondents, WITH_SOCIAL_CLASS, SMALL_TEST_SHARE, seed)
         origin = {"cells": digest(holdout.cells), "learner": repr(learner), "seed": seed}
         kept = store.current(STUDY_MODEL)
-        if kept and kept.tags == origin:
+        if kept and kept.tags.get("origin") == origin:
             log.info("%s is up to date", STUDY_MODEL)
         else:
             train_trees(holdout, WITH_SOCIAL_CLASS, learner, seed).save(store, STUDY_MODEL, origin)
@@ -59,7 +60,9 @@ class _Study:
             F.expr("sum(positives + negatives) AS n"),
             F.expr("sum(IF(split = 'train', positives + negatives, 0)) AS n_train"),
         )
-        sized = join_bounded(self.model.profiles, sizes, WITH_SOCIAL_CLASS, "left").fillna(0, ["n", "n_train"])
+        levels = Encoding(occurring_levels(self.holdout.cells, WITH_SOCIAL_CLASS))
+        profiles = self.model.with_output(levels.grid(sizes.sparkSession.range(1, numPartitions=1)), "log_odds")
+        sized = join_bounded(profiles, sizes, WITH_SOCIAL_CLASS, "left").fillna(0, ["n", "n_train"])
         return sized.select(*WITH_SOCIAL_CLASS, "n", "n_train", "log_odds")
 
     def shapley_values(self) -> DataFrame:
@@ -141,6 +144,37 @@ def boosted_shapley_values(
     return explained
 
 
+def boosted_grouped_attribution(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    learner: Boosting = STUDY_BOOSTING,
+) -> DataFrame:
+    """Audit the study's model for disparities: how each predictor pushes the risk of every sex and age group.
+
+    The means are over a group's training rows. ``abs_of_mean`` is the size of the push that the group shares,
+    and ``mean_of_abs`` also counts the pushes that cancel out within it.
+    """
+    explained = _Study.train(TableStore(spark, output_dir), source_dir, seed, learner).shapley_values()
+    values = list(_VALUE_NAMES.values())
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(F.col("n_train") * value), F.sum("n_train"))
+
+    return (
+        to_long(explained, {"sex": "sex", "age": "age_group"}, ["n", "n_train", "log_odds", *values])
+        .groupBy("dimension", "category")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("n_train").alias("n_train"),
+            *(mean(F.col(name)).alias(f"mean_{name}") for name in ["log_odds", *values]),
+            (sum(F.abs(mean(F.col(name))) for name in values) / len(values)).alias("abs_of_mean"),
+            (sum(mean(F.abs(name)) for name in values) / len(values)).alias("mean_of_abs"),
+        )
+    )
+
+
 def boosted_shapley_interactions(
     spark: SparkSession,
     source_dir: str,

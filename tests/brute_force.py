@@ -57,6 +57,18 @@ def auc(labels, scores) -> float:
     return (ranks[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+def rates(labels: pd.Series, flagged: pd.Series) -> pd.Series:
+    """The rates of a fairness audit; NaN where one has no rows to stand on."""
+    figures = {
+        "accuracy": (labels == flagged).mean(),
+        "precision": labels[flagged == 1].mean(),
+        "recall": flagged[labels == 1].mean(),
+        "selection_rate": flagged.mean(),
+        "false_positive_rate": flagged[labels == 0].mean(),
+    }
+    return pd.Series(figures)
+
+
 def dummies(rows: pd.DataFrame, column: str, levels=None) -> dict[str, pd.Series]:
     """Indicators of all levels but the first; by default of those that occur, in code point order."""
     levels = sorted(rows[column].unique()) if levels is None else levels

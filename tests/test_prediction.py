@@ -11,17 +11,19 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.errors import ModelError
 from tallyloom.functions.codebooks import BAND_OF_AGE_GROUP
+from tallyloom.models.design import Encoding
 from tallyloom.models.logistic import LogisticModel
-from tallyloom.models.trees import Boosting, Forest, ProfileScores
+from tallyloom.models.trees import Boosting, Forest, ProfileScores, training_points
 from tallyloom.plans.prediction import any_risk, attribution, problem_gambling, risk_study
 from tallyloom.runtime import small_table
 from tallyloom.sources.schemas import HEALTH_SURVEY
 from tallyloom.sources.store import TableStore
 from tests import brute_force as brute
-from tests.support import assert_same_table, sql_frame, to_pandas, write_source
+from tests.support import assert_same_table, rows_of, sql_frame, to_pandas, write_source
 
 # For checks that hold for any fitted model. The jobs' own settings are tested for accuracy below.
 FEW_TREES = Boosting(trees=4, depth=3, step=0.3, row_share=0.8, feature_share=0.8)
@@ -166,7 +168,12 @@ def test_training_stops_without_two_labels(spark, one_label, empty, job):
 def tree_models(spark, medium, tmp_path_factory) -> dict:
     """The tree jobs with their own settings, trained at the same time."""
     store = TableStore(spark, str(tmp_path_factory.mktemp("trees")))
-    jobs = (any_risk.risk_random_forest, any_risk.risk_boosted_trees, risk_study.risk_boosted_study)
+    jobs = (
+        any_risk.risk_model_comparison,
+        any_risk.risk_random_forest,
+        any_risk.risk_boosted_trees,
+        risk_study.risk_boosted_study,
+    )
     with ThreadPoolExecutor() as pool:
         results = dict(zip(jobs, pool.map(lambda job: job(spark, medium, store.root), jobs)))
     return {**results, "store": store}
@@ -189,6 +196,45 @@ def test_trees_rank_held_out_rows_as_well_as_their_profiles_do(tree_models, medi
     assert train.groupby("label").score.mean().mean() == pytest.approx(0.5, abs=0.02)
 
 
+def test_every_compared_model_ranks_about_as_well_as_the_profiles_do(tree_models, medium):
+    rows = _risk_rows(medium, PROFILE[:3])
+    by_profile = brute.auc(rows.label, rows.groupby(PROFILE[:3]).label.transform("mean"))
+    aucs = to_pandas(tree_models[any_risk.risk_model_comparison]).auc
+    assert aucs.tolist() == pytest.approx([by_profile] * 4, abs=0.04)
+
+
+def test_learners_that_sample_see_respondents_up_to_their_bound(spark):
+    respondents = spark.range(1000).selectExpr("id AS participant_id", "int(id < 100) AS label", "'male' AS sex")
+
+    def points(learner) -> list[tuple]:
+        seen = training_points(respondents, Encoding({"sex": ["male"]}, drop_first=False), learner, seed=1)
+        return rows_of(seen.groupBy("label").agg(F.count("*"), F.round(F.sum("weight"), 6)))
+
+    assert points(FEW_TREES) == [(0, 900, 500), (1, 100, 500)]
+    assert points(Forest(trees=1, depth=1, smallest_leaf=20, most_rows=300)) == [(0, 300, 200), (1, 100, 200)]
+    assert points(Boosting(trees=1, depth=1, step=0.1, most_rows=300)) == [(0, 1, 500), (1, 1, 500)]
+
+
+def test_the_kept_forest_scores_both_surveys_and_any_unseen_level_alike(spark, odd, store):
+    learner, shared = Forest(trees=5, depth=4, smallest_leaf=2), [f"{name}_harmonised" for name in PROFILE[:3]]
+    result = any_risk.kept_model_batch_scoring(spark, odd, store.root, learner=learner)
+    trained = any_risk.risk_random_forest(spark, odd, learner=learner)
+    assert_same_table(result.where("split != 'new'").select(trained.columns), trained)
+
+    scored, health = to_pandas(result), sql_frame(odd, "health_harmonise").assign(survey_wave="health")
+    everyone = pd.concat([health, sql_frame(odd, "panel_harmonise")]).rename(columns={"survey_wave": "source"})
+    unseen = sum(~everyone[name].isin(scored[name][scored.split == "train"]) for name in shared)
+    keys = ["source", "participant_id"]
+    brute.assert_close(scored, everyone[[*keys, *shared]].assign(n_unseen=unseen), keys)
+    assert scored.n_unseen.any() and scored.score.between(0, 1).all()
+    assert scored.groupby(shared).score.nunique().max() == 1 and (scored.label.isna() == (scored.split == "new")).all()
+
+    newcomers = [("male", "75+", income) for income in ("2", "it's new", None)]
+    later = small_table(spark, newcomers, "sex string, age_group string, income_quintile string")
+    rescored = ProfileScores.load(store, "risk_forest_model").score(later)
+    assert to_pandas(rescored).score.value_counts().tolist() == [3]
+
+
 def test_study_reports_describe_its_test_rows(tree_models, medium):
     store = tree_models["store"]
     scored = to_pandas(tree_models[risk_study.risk_boosted_study])
@@ -284,6 +330,16 @@ def test_shapley_values_average_over_all_orders(spark, odd, store):
     np.testing.assert_allclose(ranking.mean_abs, respondents[ranking.name].abs().mean())
     assert ranking.mean_abs.is_monotonic_decreasing
 
+    respondents, expected = respondents.merge(rows), []
+    for dimension, column in (("sex", "sex"), ("age", "age_group")):
+        for category, group in respondents.groupby(column)[values.columns]:
+            sizes = {"dimension": dimension, "category": category, "n": (rows[column] == category).sum()}
+            means = {"mean_log_odds": group.mean().sum() + grid.base_value[0], **group.mean().add_prefix("mean_")}
+            pushes = {"abs_of_mean": group.mean().abs().mean(), "mean_of_abs": group.abs().to_numpy().mean()}
+            expected.append({**sizes, "n_train": len(group), **means, **pushes})
+    grouped = to_pandas(risk_study.boosted_grouped_attribution(spark, odd, store.root, learner=FEW_TREES))
+    brute.assert_close(grouped.query("n_train > 0"), pd.DataFrame(expected), ["dimension", "category"])
+
 
 def test_shapley_interactions(spark, odd, store):
     grid = to_pandas(risk_study.boosted_shapley_interactions(spark, odd, store.root, learner=FEW_TREES))
@@ -319,6 +375,36 @@ def test_problem_classifier_reaches_the_optimum_and_warns_of_leakage(case, store
     np.testing.assert_allclose(LogisticModel.load(store, "problem_classifier").coef, coef, atol=1e-8)
 
 
+def test_the_fairness_audit_leaves_rates_without_cases_out_of_the_gap(case):
+    spark, folder = case
+    scored = to_pandas(problem_gambling.problem_gambling_classifier(spark, folder)).merge(_problem_rows(folder))
+    expected = pd.DataFrame(
+        [
+            (attribute, subgroup, metric, len(group), group.label.sum(), value)
+            for attribute in ("sex", "age_group")
+            for subgroup, group in scored.query("split == 'test'").groupby(attribute)
+            for metric, value in brute.rates(group.label, group.prediction).items()
+        ],
+        columns=["attribute", "subgroup", "metric", "n", "n_cases", "metric_value"],
+    )
+    values = expected.groupby(["attribute", "metric"]).metric_value
+    expected["gap"] = values.transform("max") - values.transform("min")
+    audit = to_pandas(problem_gambling.problem_model_fairness(spark, folder))
+    brute.assert_close(audit, expected, ["attribute", "subgroup", "metric"])
+
+
+def test_scenarios_explain_the_typical_respondent_of_each_group(spark, odd):
+    rows, x, coef = _problem_model(odd)
+    known = rows.query("sex != 'Unknown' and age_group != 'Unknown'")
+    typical = known.groupby(["sex", "age_group"], as_index=False)[["pgsi_score", "ghq12_score"]].median()
+    features = _problem_features(typical, like=rows)
+    shares = ((features - x.mean()) * coef).drop(columns="Intercept").rename_axis(columns="feature")
+    leading = shares.stack().rename("contribution").sort_values(key=abs, ascending=False).groupby(level=0).head(10)
+    expected = typical.assign(probability_pct=100 * _probability(features @ coef)).join(leading.reset_index("feature"))
+    explained = to_pandas(attribution.scenario_explanations(spark, odd))
+    brute.assert_close(explained, expected, ["sex", "age_group", "feature"])
+
+
 def test_cross_validation_scores_each_fold_by_the_others(spark, odd):
     respondents = problem_gambling.complete_respondents(spark, odd)
     dealt = problem_gambling.stratified_folds(respondents, "participant_id", "label", 5)
