@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +21,15 @@ NAME_SEPARATORS = "/- \r\n"
 
 
 def snake_case_columns(frame: DataFrame) -> DataFrame:
-    """Rename every column to trimmed lower case, with underscores for slashes, dashes and breaks."""
-    underscores = str.maketrans(dict.fromkeys(NAME_SEPARATORS, "_"))
-    return frame.toDF(*(name.strip().lower().translate(underscores) for name in frame.columns))
+    """Rename every column to trimmed lower case, with underscores for slashes, dashes and breaks.
 
-
-def resolve_column(frame: DataFrame, candidates: Sequence[str]) -> str | None:
-    """The first candidate that the frame has; an exact spelling wins over one that differs in case."""
-    by_lower_case = {name.lower(): name for name in reversed(frame.columns)}
-    exact = (name for name in candidates if name in frame.columns)
-    loose = (by_lower_case[name.lower()] for name in candidates if name.lower() in by_lower_case)
-    return next(exact, None) or next(loose, None)
+    A name that an earlier column has taken gets the ending _2, _3 and so on.
+    """
+    underscores, names = str.maketrans(dict.fromkeys(NAME_SEPARATORS, "_")), []
+    for name in (name.strip().lower().translate(underscores) for name in frame.columns):
+        candidates = chain([name], (f"{name}_{number}" for number in count(2)))
+        names.append(next(candidate for candidate in candidates if candidate not in names))
+    return frame.toDF(*names)
 
 
 def require_columns(frame: DataFrame, names: Iterable[str], source: str) -> DataFrame:

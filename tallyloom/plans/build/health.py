@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tallyloom.functions.bands import merged_risk_band_of_score
 from tallyloom.functions.codebooks import MISSING
 from tallyloom.functions.text import answer_or_null, content_or_null
 from tallyloom.layers import health, load
-from tallyloom.operators.columns import select_existing
+from tallyloom.operators.columns import normalise_missing, promote_columns, select_existing, snake_case_columns, stack
 from tallyloom.sources import raw
 from tallyloom.sources.schemas import HEALTH_ITEM_EXPORT, HEALTH_SURVEY
 from tallyloom.sources.store import TableStore
@@ -71,9 +73,30 @@ def health_harmonise(spark: SparkSession, source_dir: str, output_dir: str | Non
 def health_item_scoring(spark: SparkSession, source_dir: str, unanswered_is_zero: bool = False) -> DataFrame:
     """Compute distress and gambling scores, flags and bands from the text cells of the item-level export.
 
-    The export may be Parquet or CSV. One without item columns falls back to its ready-made scores.
+    The export may be Parquet or CSV. CSV files may differ in their headers, and one without item columns falls
+    back to its ready-made scores.
+    """
+    stored = raw.stored_parts(spark, source_dir, HEALTH_ITEM_EXPORT)
+    parts = (raw.as_declared(part, HEALTH_ITEM_EXPORT) for part in stored)
+    return stack(health.score_items(part, unanswered_is_zero=unanswered_is_zero) for part in parts)
+
+
+def item_export_tidy(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    first: Sequence[str] = ("seriala", "psu", "wt_int"),
+    cleaned: Sequence[str] | None = None,
+) -> DataFrame:
+    """Publish the whole item-level export with snake-case headers, nulls for non-answers and the key columns first.
+
+    The ``cleaned`` columns, by default all that hold text, are trimmed and lower-cased. Those named in ``first``
+    lead as far as the export has them. Tidying the result again changes nothing.
     """
-    return health.score_items(raw.scan(spark, source_dir, HEALTH_ITEM_EXPORT), unanswered_is_zero=unanswered_is_zero)
+    parts = map(snake_case_columns, raw.stored_parts(spark, source_dir, HEALTH_ITEM_EXPORT))
+    export = stack(raw.as_declared(part, HEALTH_ITEM_EXPORT, undeclared=True) for part in parts)
+    tidy = promote_columns(normalise_missing(export, cleaned), first)
+    return TableStore(spark, output_dir).publish("item_export_tidy", tidy)
 
 
 def text_answers_normalise(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tallyloom.runtime import new_run_folder
 
+_LONGEST_HEADER = 1 << 20
+
 
 class Folder:
     """A location on the session's storage. Nothing here deletes anything."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._path = self._java("org.apache.hadoop.fs.Path")
         self._storage = self._path(self.location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def child(self, name: str) -> str:
@@ -38,6 +42,21 @@ class Folder:
         finally:
             stream.close()
 
+    def first_record(self, file: str) -> str:
+        """The header of a CSV file on this storage, given by its URI. The file may be compressed."""
+        path = self._path(self._java("java.net.URI")(file))
+        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._storage.getConf())
+        codec = codecs.getCodec(path)
+        stream = codec.createInputStream(self._storage.open(path)) if codec else self._storage.open(path)
+        try:
+            lines = self._java("java.io.BufferedReader")(self._java("java.io.InputStreamReader")(stream, "UTF-8"))
+            record = next(filter(str.strip, iter(lines.readLine, None)), "")
+            while record.count('"') % 2 and len(record) < _LONGEST_HEADER and (line := lines.readLine()) is not None:
+                record += "\n" + line
+            return record
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self._path(self.child(f"_draft-{uuid.uuid4().hex}"))

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+import csv
 import logging
+import re
+from collections import defaultdict
 from collections.abc import Iterable
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tallyloom.errors import MissingColumnsError, MissingSourceError
 from tallyloom.functions.quoting import identifier
-from tallyloom.runtime import digest, small_table
+from tallyloom.operators.columns import stack
+from tallyloom.runtime import digest, side_by_side, small_table
 from tallyloom.sources.files import Folder
 from tallyloom.sources.schemas import Source
 
 log = logging.getLogger(__name__)
 
-# Deliveries follow RFC 4180. With enforceSchema off, a file whose header differs from its
-# neighbours' stops the job instead of being read into the wrong columns.
-_CSV_DELIVERY = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
+# Deliveries follow RFC 4180.
+_CSV_DELIVERY = {"header": True, "multiLine": True, "escape": '"'}
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
 def _entries(source: Source) -> tuple[str, str]:
@@ -37,36 +42,55 @@ def declared_schema(source: Source) -> str:
     return ", ".join(f"{identifier(name)} {kind}" for name, kind in source.columns.items())
 
 
-def scan(spark: SparkSession, folder: str, source: Source, *, undeclared: bool = False) -> DataFrame:
-    """The declared columns that a table has, under their declared names and types, with values as stored.
+def _read_csv(spark: SparkSession, header: str, files: Iterable[str]) -> DataFrame:
+    (names,) = csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")])
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file)) for file in files]
+    cells = spark.read.csv(paths, ", ".join(f"_c{place} string" for place in range(len(names))), **_CSV_DELIVERY)
+    return cells.toDF(*(name or unnamed for name, unnamed in zip(names, cells.columns)))
 
-    Stored names match whatever their case and surrounding spaces. Stops with the source's name if the
-    table is absent, and with all of their names if required columns are. ``undeclared`` also keeps
-    any further columns.
-    """
+
+def _csv_by_header(spark: SparkSession, home: Folder, path: str) -> list[DataFrame]:
+    """The files with the same header as one frame each. Spark would impose one file's header on all."""
+    files, alike = sorted(spark.read.text(path).inputFiles()), defaultdict(list)
+    for file, header in zip(files, side_by_side(spark, (partial(home.first_record, file) for file in files))):
+        alike[header].append(file)
+    return [_read_csv(spark, header, group) for header, group in alike.items() if header]
+
+
+def stored_parts(spark: SparkSession, folder: str, source: Source) -> list[DataFrame]:
+    """A table just as it is stored, as one frame for each header that its files have."""
     home = Folder(spark, folder)
     path = home.child(_locate(home, source))
-    is_csv = path.endswith(".csv")
-    options = {"format": "csv", **_CSV_DELIVERY} if is_csv else {"format": "parquet"}
-    stored = {column.name.strip().lower(): column for column in spark.read.load(path, **options).schema}
+    parts = _csv_by_header(spark, home, path) if path.endswith(".csv") else [spark.read.parquet(path)]
+    if not parts:
+        raise MissingSourceError(source.name, path)
+    return parts
+
 
+def as_declared(frame: DataFrame, source: Source, *, undeclared: bool = False) -> DataFrame:
+    """The declared columns that a frame has, under their declared names and types, with values as stored.
+
+    Stored names match whatever their case and surrounding spaces. Stops with all of their names if required
+    columns are absent. ``undeclared`` keeps every column, in the stored order.
+    """
+    stored = {column.name.strip().lower(): column for column in frame.schema}
     if absent := [name for name in source.required if name not in stored]:
         raise MissingColumnsError(source.name, absent)
     if absent := [name for name in source.columns if name not in stored]:
         log.warning("%s lacks the columns %s; going on without them", source.name, ", ".join(absent))
-
     declared = {**source.columns, **source.alternatives}
-    names = [name for name in declared if name in stored]
-    if undeclared:
-        names += [name for name in stored if name not in declared]
 
-    def as_declared(name: str) -> str:
+    def typed(name: str) -> str:
         value, kind = identifier(stored[name].name), stored[name].dataType.simpleString()
-        typed = value if declared.get(name, kind) == kind else f"try_cast({value} AS {declared[name]})"
-        return f"{typed} AS {identifier(name)}"
+        return value if declared.get(name, kind) == kind else f"try_cast({value} AS {declared[name]})"
 
-    schema = StructType(list(stored.values()) if is_csv else [stored[name] for name in names])
-    return spark.read.schema(schema).load(path, **options).selectExpr(*map(as_declared, names))
+    names = stored if undeclared else [name for name in declared if name in stored]
+    return frame.selectExpr(*(f"{typed(name)} AS {identifier(name)}" for name in names))
+
+
+def scan(spark: SparkSession, folder: str, source: Source, *, undeclared: bool = False) -> DataFrame:
+    """All files of a table :func:`as_declared`. Stops with the source's name if the table is absent."""
+    return stack(as_declared(part, source, undeclared=undeclared) for part in stored_parts(spark, folder, source))
 
 
 def scan_stream(spark: SparkSession, folder: str, source: Source, files_per_batch: int | None = None) -> DataFrame:

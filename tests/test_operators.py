@@ -128,13 +128,10 @@ def test_a_summary_that_is_not_small_is_not_fetched(spark):
         collect_small(spark.range(4), 3, "levels")
 
 
-def test_finding_naming_and_ordering_columns(spark):
-    frame = small_table(spark, [], "a int, b int, c int").toDF(" Pct All/Men ", "Sex", "age-\ngroup")
-    assert columns.resolve_column(frame, ["gender", "SEX"]) == "Sex"
-    assert columns.resolve_column(frame, ["sex", "age-\ngroup"]) == "age-\ngroup"
-    assert columns.resolve_column(frame, ["gender"]) is None
+def test_naming_and_ordering_columns(spark):
+    frame = small_table(spark, [], "a int, b int, c int, d int").toDF(" Pct All/Men ", "Sex", "age-\ngroup", "sex ")
     promoted = columns.promote_columns(columns.snake_case_columns(frame), ["sex", "absent"])
-    assert promoted.columns == ["sex", "pct_all_men", "age__group"]
+    assert promoted.columns == ["sex", "pct_all_men", "age__group", "sex_2"]
 
 
 def test_non_answers_and_non_categories(spark):
