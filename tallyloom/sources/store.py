@@ -15,11 +15,13 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyloom.errors import MissingSourceError
@@ -34,6 +36,10 @@ _CSV_WRITE = {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpac
 _CSV_READ = {**_CSV, "nullValue": "\0"}
 
 
+def _note(number: int) -> str:
+    return f"version-{number:010d}.json"
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table."""
@@ -46,6 +52,14 @@ class Version:
     tags: dict
 
 
+class Piece(NamedTuple):
+    """Some of the rows of one bucket of a table that grows by additions."""
+
+    bucket: int
+    folder: str
+    n_bytes: int
+
+
 class TableStore:
     """The tables under one root folder; without a root, under a new folder in the shared scratch space."""
 
@@ -57,10 +71,15 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def current(self, name: str) -> Version | None:
-        """The latest complete version of a table, if there is one."""
-        folder = Folder(self.spark, self.location(name))
-        notes = folder.names("version-*.json")
-        return Version(**json.loads(folder.read_text(notes[-1]))) if notes else None
+        """The latest complete version of a table, if there is one.
+
+        Versions are numbered without gaps, so bisection finds the last without listing a long history.
+        """
+        folder, beyond = Folder(self.spark, self.location(name)), 1
+        while folder.holds(_note(beyond)):
+            beyond *= 2
+        latest = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not folder.holds(_note(n))) - 1
+        return Version(**json.loads(folder.read_text(_note(latest)))) if latest else None
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table, under the schema they were written with."""
@@ -105,11 +124,18 @@ class TableStore:
 
         side_by_side(self.spark, (partial(publish, name) for name in reports))
 
-    def append(self, name: str, frame: DataFrame, *, tags: Mapping | None = None) -> DataFrame:
-        """Add rows to an unpartitioned Parquet table without rewriting it, and return all its rows."""
-        earlier = self.current(name)
-        folders = [*(earlier.folders if earlier else ()), self._write(name, frame, "parquet", {}, ())]
-        return self._commit(name, folders, "parquet", frame.schema, {}, tags)
+    def write_pieces(self, name: str, frame: DataFrame, bucket: Column) -> list[Piece]:
+        """Write one Parquet folder for each value of ``bucket``. Readers see them only once they are published."""
+        folder = self._write(name, frame.withColumn("_bucket", bucket), "parquet", {}, ["_bucket"])
+        home = Folder(self.spark, f"{self.location(name)}/{folder}")
+        return [
+            Piece(int(entry.partition("=")[2]), f"{folder}/{entry}", Folder(self.spark, home.child(entry)).n_bytes())
+            for entry in home.names("_bucket=*")
+        ]
+
+    def publish_pieces(self, name: str, pieces: Sequence[Piece], schema: StructType, tags: Mapping) -> None:
+        """Make some written pieces the table's content. The version's tag ``pieces`` lists them."""
+        self._commit(name, [piece.folder for piece in pieces], "parquet", schema, {}, {**tags, "pieces": pieces})
 
     def update(self, name: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace a Parquet table by a function of itself."""
@@ -119,7 +145,11 @@ class TableStore:
         """The folders that the current version does not use, for a retention job to expire."""
         folder, version = Folder(self.spark, self.location(name)), self.current(name)
         in_use = version.folders if version else ()
-        return [folder.child(data) for data in folder.names("data-*") if data not in in_use]
+        unused = []
+        for data in folder.names("data-*"):
+            pieces = [f"{data}/{piece}" for piece in folder.names(f"{data}/_bucket=*")]
+            unused += [folder.child(entry) for entry in pieces or [data] if entry not in in_use]
+        return unused
 
     def _write(self, name: str, frame: DataFrame, form: str, options: Mapping, partition_by: Sequence[str]) -> str:
         folder = f"data-{uuid.uuid4().hex}"
@@ -132,6 +162,6 @@ class TableStore:
         earlier = self.current(name)
         number = earlier.number + 1 if earlier else 1
         version = Version(number, folders, form, schema.jsonValue(), options, dict(tags or {}))
-        Folder(self.spark, self.location(name)).write_text(f"version-{number:010d}.json", json.dumps(asdict(version)))
+        Folder(self.spark, self.location(name)).write_text(_note(number), json.dumps(asdict(version)))
         log.info("published version %d of %s", number, self.location(name))
         return self.read_version(name, version)

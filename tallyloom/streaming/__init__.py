@@ -5,5 +5,6 @@ result. Schedule it with the same ``output_dir``, or keep its table fed without
 
     daily_performance(store).start(arriving_predictions(spark, source_dir), every="5 minutes")
 
-Records may come months late and must still count, so no job has a watermark.
+Records may come months late and must still count, so no job has a watermark. None keeps state in the
+executors either: what has to be remembered lies in stored tables.
 """

@@ -13,9 +13,9 @@ from tallyloom.operators.tables import with_interval
 from tallyloom.sources import raw
 from tallyloom.sources.schemas import WAVES
 from tallyloom.sources.store import TableStore
-from tallyloom.streaming.upsert import StreamedTable, first_arrivals
+from tallyloom.streaming.upsert import KeyedTable, SummaryTable
 
-_PANEL_PIECES = 16
+_PANEL_BUCKETS = 8
 _MONTH = ["wave", "interview_month"]
 
 
@@ -29,17 +29,16 @@ def arriving_records(spark: SparkSession, source_dir: str, files_per_batch: int
     return _arriving(spark, source_dir, ["interviewed_at", *panel.ANSWERS_OF_INTEREST], files_per_batch)
 
 
-def current_panel(store: TableStore) -> StreamedTable:
+def current_panel(store: TableStore) -> KeyedTable:
     """The stored panel: the record with the lowest number for each person and wave.
 
-    Taking a minimum gives the same whatever the order and however often a record comes, so this stream
-    needs no state.
+    Taking a minimum gives the same whatever the order and however often a record comes.
     """
 
     def first_records(records: DataFrame) -> DataFrame:
         return first_per_key(records, ["pidp", "wave"], "record_no")
 
-    return StreamedTable(store, "current_panel", first_records, first_records, _PANEL_PIECES)
+    return KeyedTable(store, "current_panel", f"pmod(xxhash64(pidp), {_PANEL_BUCKETS})", first_records)
 
 
 def stream_panel_intake(
@@ -63,15 +62,12 @@ def stream_panel_intake(
 
 
 def arriving_scores(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The stream that feeds :func:`monthly_mental_health`: each dated record once."""
+    """The stream of dated records that feeds :func:`monthly_mental_health`."""
     records = panel.without_missing_codes(
         _arriving(spark, source_dir, ["interviewed_at", "scghq1_dv"], files_per_batch)
     )
-    dated = records.where("interviewed_at IS NOT NULL")
-    return first_arrivals(
-        dated.selectExpr(
-            "wave", "record_no", "trunc(date(interviewed_at), 'month') AS interview_month", "scghq1_dv AS score"
-        )
+    return records.where("interviewed_at IS NOT NULL").selectExpr(
+        "wave", "record_no", "trunc(date(interviewed_at), 'month') AS interview_month", "scghq1_dv AS score"
     )
 
 
@@ -107,9 +103,10 @@ def _merge_months(months: DataFrame) -> DataFrame:
     )
 
 
-def monthly_mental_health(store: TableStore) -> StreamedTable:
+def monthly_mental_health(store: TableStore) -> SummaryTable:
     """The stored result by wave and month. It also keeps the ``scatter`` that late records are pooled with."""
-    return StreamedTable(store, "monthly_mental_health", _merge_months, _summarise_months)
+    record = ["wave", "record_no"]
+    return SummaryTable(store, "monthly_mental_health", record, "interview_month", _summarise_months, _merge_months)
 
 
 def stream_monthly_mental_health(

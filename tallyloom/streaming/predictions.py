@@ -12,7 +12,7 @@ from tallyloom.plans.monitoring.screening import USABLE_PREDICTION
 from tallyloom.sources import raw
 from tallyloom.sources.schemas import SCREENING_LOG
 from tallyloom.sources.store import TableStore
-from tallyloom.streaming.upsert import StreamedTable, first_arrivals
+from tallyloom.streaming.upsert import SummaryTable
 
 _DAY = ["model_name", "scored_on", "sex"]
 
@@ -29,11 +29,9 @@ _AMOUNTS = {
 
 
 def arriving_predictions(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The stream that feeds :func:`daily_performance`: each prediction once."""
+    """The stream that feeds :func:`daily_performance`."""
     log = raw.scan_stream(spark, source_dir, SCREENING_LOG, files_per_batch).fillna(MISSING, ["sex"])
-    return first_arrivals(
-        log.selectExpr("prediction_id", "model_name", "date(scored_at) AS scored_on", "sex", "y_true", "score")
-    )
+    return log.selectExpr("prediction_id", "model_name", "date(scored_at) AS scored_on", "sex", "y_true", "score")
 
 
 def _merge_days(days: DataFrame) -> DataFrame:
@@ -49,9 +47,9 @@ def _summarise_days(predictions: DataFrame) -> DataFrame:
     return _merge_days(judged.selectExpr(*_DAY, *(f"{amount} AS {name}" for name, amount in _AMOUNTS.items())))
 
 
-def daily_performance(store: TableStore) -> StreamedTable:
+def daily_performance(store: TableStore) -> SummaryTable:
     """The stored result by model, day and sex. It also keeps the ``squared_error`` that late rows add to."""
-    return StreamedTable(store, "daily_performance", _merge_days, _summarise_days)
+    return SummaryTable(store, "daily_performance", ["prediction_id"], "scored_on", _summarise_days, _merge_days)
 
 
 def stream_prediction_monitor(

@@ -1,81 +1,163 @@
-"""Exactly-once upserts from a stream into a stored table, and dropping the copies from a stream."""
+"""Stored tables that take in each micro-batch of a stream exactly once.
+
+Each version of a table notes the last batch that it includes, so a batch that Spark replays after a stop is not taken
+in twice. The stream's own progress is kept in the table's folder, and the two must stay together.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tallyloom.sources.store import TableStore
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch in which it first arrives. Needs the update output mode.
+from tallyloom.runtime import spool
+from tallyloom.sources.store import Piece, TableStore
 
-    A stream's ``dropDuplicates`` shuffles every copy to one task, whereas an aggregate merges them first.
-    The clock stands still within a micro-batch and is restored when one is replayed, so a row is new
-    exactly if it was first and last seen at the same time.
-    """
-    seen = (
-        stream.withColumn("_now", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.min("_now").alias("_first_seen"), F.max("_now").alias("_last_seen"))
-    )
-    return seen.where("_first_seen = _last_seen").select(*stream.columns)
+# A piece is rewritten only once the later ones of its bucket together have reached this part of its size.
+_FAIR_PART = 0.5
+# Beyond one bucket, a batch sets off the rewriting of no more than so many times its own size.
+_REWRITE_BUDGET = 16
 
 
 @dataclass(frozen=True)
-class StreamedTable:
-    """A stored table with one row per key, into which micro-batches are merged.
-
-    Each version notes the batch that it includes, so a batch that Spark replays after a stop is not
-    merged twice. The stream's own progress is kept in the table's folder, and the two must stay together.
-    """
-
+class StreamedTable(ABC):
     store: TableStore
     name: str
-    merge: Callable[[DataFrame], DataFrame]
-    """Reduces rows of the table to one per key."""
-    summarise: Callable[[DataFrame], DataFrame]
-    """Turns a micro-batch into rows of the table, one per key."""
-    most_pieces: int = 1
-    """A large table takes batches as extra pieces, merged on reading, and is rewritten only at this many."""
 
+    @abstractmethod
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        version, tags = self.store.current(self.name), {"batch": batch_id}
-        if version and version.tags["batch"] >= batch_id:
-            # The table has this batch already, but the stream's state still has to take it in.
-            batch.write.format("noop").mode("append").save()
-        elif version is None or len(version.folders) < self.most_pieces:
-            self.store.append(self.name, self.summarise(batch), tags=tags)
-        else:
-            stored = self.store.read_version(self.name, version)
-            self.store.publish(self.name, self.merge(self.summarise(batch).unionByName(stored)), tags=tags)
+        """Take in a batch, unless the table has it already."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """One row per key."""
+
+    def has(self, batch_id: int) -> bool:
         version = self.store.current(self.name)
-        if version is None or len(version.folders) == 1:
-            return self.store.read(self.name)
-        return self.merge(self.store.read_version(self.name, version))
+        return version is not None and version.tags["batch"] >= batch_id
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Feed the table at an interval such as '5 minutes', or else until all arrived files are taken in."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.store.location(self.name)}/_stream")
-            .foreachBatch(self.upsert)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = stream.writeStream.option("checkpointLocation", f"{self.store.location(self.name)}/_stream")
+        return writer.foreachBatch(self.upsert).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in what has arrived, and return the table; it has no rows until the first file comes."""
         self.start(stream).awaitTermination()
         if self.store.current(self.name) is None:
-            return self.summarise(self.store.spark.createDataFrame([], stream.schema))
+            self.upsert(self.store.spark.createDataFrame([], stream.schema), batch_id=-1)
         return self.read()
+
+
+def _by_bucket(pieces: Iterable[Piece]) -> list[list[Piece]]:
+    buckets = defaultdict(list)
+    for piece in pieces:
+        buckets[piece.bucket].append(piece)
+    return list(buckets.values())
+
+
+def _size(pieces: Iterable[Piece]) -> int:
+    return sum(piece.n_bytes for piece in pieces)
+
+
+def due_for_merging(pieces: Sequence[Piece], budget: int) -> list[Piece]:
+    """Of pieces in order of age, the latest ones of some buckets that are worth merging. Long runs go first."""
+    runs = []
+    for earlier in _by_bucket(pieces):
+        run = [earlier.pop()]
+        while earlier and _size(run) >= _FAIR_PART * earlier[-1].n_bytes:
+            run.append(earlier.pop())
+        runs.append(run)
+    due = []
+    for run in sorted(runs, key=len, reverse=True):
+        if len(run) > 1 and (not due or _size(due + run) <= budget):
+            due += run
+    return due
+
+
+@dataclass(frozen=True)
+class KeyedTable(StreamedTable):
+    """A table of any size. A batch adds a piece to each bucket, and pieces of like size are merged in time.
+
+    A bucket thus has few pieces, a row is rewritten only a few times, and a small batch rewrites at most one
+    large bucket.
+    """
+
+    bucket: str
+    """SQL for a whole number that all rows of a key share."""
+    merge: Callable[[DataFrame], DataFrame]
+    """Reduces rows to one per key."""
+
+    def pieces(self) -> list[Piece]:
+        version = self.store.current(self.name)
+        return [Piece(*piece) for piece in version.tags["pieces"]] if version else []
+
+    def _rows(self, pieces: Iterable[Piece], schema: StructType) -> DataFrame:
+        folders = [f"{self.store.location(self.name)}/{piece.folder}" for piece in pieces]
+        return self.store.spark.read.schema(schema).parquet(*folders)
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        def written(rows: DataFrame) -> list[Piece]:
+            return self.store.write_pieces(self.name, self.merge(rows), F.expr(self.bucket))
+
+        if self.has(batch_id):
+            return
+        added = written(batch)
+        pieces = self.pieces() + added
+        if due := due_for_merging(pieces, _REWRITE_BUDGET * _size(added)):
+            pieces = [piece for piece in pieces if piece not in due] + written(self._rows(due, batch.schema))
+        self.store.publish_pieces(self.name, pieces, batch.schema, {"batch": batch_id})
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """One row per key, from all buckets or from some. Only those that lie in several pieces need merging."""
+        schema = self.store.read(self.name).schema
+        wanted = _by_bucket(piece for piece in self.pieces() if buckets is None or piece.bucket in buckets)
+        whole = self._rows((pieces[0] for pieces in wanted if len(pieces) == 1), schema)
+        scattered = [piece for pieces in wanted if len(pieces) > 1 for piece in pieces]
+        return whole.unionByName(self.merge(self._rows(scattered, schema))) if scattered else whole
+
+
+@dataclass(frozen=True)
+class SummaryTable(StreamedTable):
+    """A small table of figures in which every record counts once, however often or late it comes.
+
+    The ids of the counted records are stored by month, and a batch is held only against the months that it touches.
+    """
+
+    record: Sequence[str]
+    """The columns that tell records apart. The copies of a record agree in all columns."""
+    date: str
+    summarise: Callable[[DataFrame], DataFrame]
+    """Turns records into rows of the table, one per key."""
+    merge: Callable[[DataFrame], DataFrame]
+    """Reduces rows of the table to one per key."""
+
+    @property
+    def counted(self) -> KeyedTable:
+        month = f"coalesce(100 * year({self.date}) + month({self.date}), 0)"
+        return KeyedTable(self.store, f"{self.name}/counted", month, lambda ids: ids)
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        counted = self.counted
+        if counted.has(batch_id):
+            return
+        new = spool(batch.distinct())
+        if counted.pieces():
+            months = {month for (month,) in new.selectExpr(counted.bucket).distinct().collect()}
+            new = spool(new.join(counted.read(months), list(self.record), "left_anti"))
+        # The ids are noted last, so that a batch that is replayed finds the same records new.
+        if not self.has(batch_id):
+            figures = self.summarise(new)
+            figures = self.merge(figures.unionByName(self.read())) if self.store.current(self.name) else figures
+            self.store.publish(self.name, figures, tags={"batch": batch_id})
+        counted.upsert(new.select(*self.record, self.date), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.store.read(self.name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import logging
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.errors import MissingColumnsError, MissingSourceError
-from tallyloom.plans.build.health import health_item_scoring
+from tallyloom.plans.build.health import health_item_scoring, item_export_tidy
 from tallyloom.runtime import small_table
 from tallyloom.sources import raw, schemas
 from tests.support import arrow_table, assert_same_table, rows_of, write_source
@@ -58,6 +59,34 @@ def test_item_export_as_csv(spark, tmp_path, text, scores):
     assert rows_of(health_item_scoring(spark, str(tmp_path)).select("seriala", "ghq12_score", "pgsi_score")) == scores
 
 
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
+    # Made-up deliveries.
+    deliveries = {
+        "plain.csv": b"seriala,pgsi1\n1,2\n",
+        "the same [100%].csv": b"seriala,pgsi1\n2,3\n",
+        "spaced.csv": b'"Any\nremarks", PGSI1 , SERIALA \r\n"two\nlines",1,3\r\n',
+        "scores.csv.gz": gzip.compress(b"seriala,ghq12scr,pgsisc\n4,5,9\n"),
+        "nothing.csv": b"",
+    }
+    (tmp_path / "health_item_export.csv").mkdir()
+    for name, content in deliveries.items():
+        (tmp_path / "health_item_export.csv" / name).write_bytes(content)
+    scores = health_item_scoring(spark, str(tmp_path)).select("seriala", "ghq12_score", "pgsi_score")
+    assert rows_of(scores) == [(1, None, 2), (2, None, 3), (3, None, 1), (4, 5, 9)]
+
+
+def test_the_tidy_export_keeps_every_column_and_is_tidy_already(spark, tmp_path, store):
+    # A made-up export.
+    (tmp_path / "health_item_export.csv").write_text("Age Text,Own/Rent,WT-int,SerialA\n 20 To 24 ,DK, -9 ,7\n")
+    tidy = item_export_tidy(spark, str(tmp_path), store.root)
+    assert tidy.columns == ["seriala", "wt_int", "age_text", "own_rent"]
+    assert rows_of(store.read("item_export_tidy")) == [(7, "-9", "20 to 24", None)]
+    partly = item_export_tidy(spark, str(tmp_path), first=["own_rent"], cleaned=["wt_int"])
+    assert rows_of(partly) == [("DK", " 20 To 24 ", "-9", 7)]
+    tidy.write.parquet(str(tmp_path / "again" / "health_item_export.parquet"))
+    assert item_export_tidy(spark, str(tmp_path / "again")).collect() == tidy.collect()
+
+
 def test_unanswered_items_can_count_as_zero(spark, tmp_path):
     folder = write_source(tmp_path, schemas.HEALTH_ITEM_EXPORT, [{"seriala": 1}])
     assert rows_of(health_item_scoring(spark, folder, unanswered_is_zero=True)) == [
@@ -101,6 +130,13 @@ def test_an_update_does_not_disturb_a_reader_of_the_earlier_version(spark, store
     assert rows_of(spark.read.parquet(superseded)) == [(0,), (1,)]
 
 
+def test_the_latest_of_many_versions_is_found_without_listing_them(spark, store, monkeypatch):
+    monkeypatch.delattr("tallyloom.sources.files.Folder.names")
+    for number in range(1, 20):
+        store.publish_pieces("numbers", [], spark.range(0).schema, {})
+        assert store.current("numbers").number == number
+
+
 def test_csv_keeps_every_character_and_digit(spark, store):
     texts = [None, "", " padded ", 'a "quoted", text', "two\nlines", "return\r\nand\rfeed", "back\\slash\\", "\\N", "🙂"]
     rows = [(2**63 - 1 - place, 0.1 + 0.2 * place, text) for place, text in enumerate(texts)]

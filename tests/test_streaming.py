@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyloom.sources.schemas import SCREENING_LOG, WAVES
+from tallyloom.sources.store import Piece
 from tallyloom.streaming.panel import stream_monthly_mental_health, stream_panel_intake
-from tallyloom.streaming.predictions import stream_prediction_monitor
-from tallyloom.streaming.upsert import StreamedTable
+from tallyloom.streaming.predictions import daily_performance, stream_prediction_monitor
+from tallyloom.streaming.upsert import KeyedTable, due_for_merging
 from tests.support import assert_same_table, rows_of, run_sql
 
 JOBS = [stream_panel_intake, stream_monthly_mental_health, stream_prediction_monitor]
@@ -36,24 +37,26 @@ def _deliver(number: int, source_dir: str, inbox: Path) -> None:
         pq.write_table(rows.take(parts[number]), inbox / table / f"part-{number}.parquet")
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize(("job", "all_written"), [*((job, True) for job in JOBS), (stream_prediction_monitor, False)])
 def test_a_stop_between_writing_and_noting_a_batch_loses_and_doubles_nothing(
-    spark, odd, inbox, store, monkeypatch, job
+    spark, odd, inbox, store, monkeypatch, job, all_written
 ):
-    upsert = StreamedTable.upsert
+    upsert = KeyedTable.upsert
 
     def upsert_and_stop(self, batch, batch_id):
-        upsert(self, batch, batch_id)
+        if all_written:
+            upsert(self, batch, batch_id)
         raise InterruptedError
 
     _deliver(0, odd, inbox)
     job(spark, str(inbox), store.root)
     _deliver(1, odd, inbox)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StreamedTable, "upsert", upsert_and_stop)
+        patch.setattr(KeyedTable, "upsert", upsert_and_stop)
         job(spark, str(inbox), store.root)
     _deliver(2, odd, inbox)
     assert_same_table(job(spark, str(inbox), store.root, files_per_batch=1), run_sql(odd, job.__name__))
+    assert not list(Path(store.root).glob("*/_stream/state"))
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -65,8 +68,30 @@ def test_pieces_are_merged_on_reading_and_compacted_in_time(spark, store):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table, pieces = StreamedTable(store, "totals", add_up, add_up, most_pieces=2), []
-    for batch_id in (0, 1, 1, 2, 3):
-        table.upsert(spark.range(2).withColumn("n", F.lit(1)), batch_id)
-        pieces.append(len(store.current("totals").folders))
-    assert pieces == [1, 2, 2, 1, 2] and rows_of(table.read()) == [(0, 4), (1, 4)]
+    table, n_pieces = KeyedTable(store, "totals", "pmod(id, 2)", add_up), []
+    for batch_id, n_rows in ((0, 20_000), (1, 2), (1, 2), (2, 2), (3, 0), (4, 20_000)):
+        table.upsert(spark.range(n_rows).withColumn("n", F.lit(1).cast("long")), batch_id)
+        n_pieces.append(len(table.pieces()))
+        assert table.read().count() == 20_000
+    assert n_pieces == [2, 4, 4, 4, 4, 2] and rows_of(table.read([1]).where("id < 4")) == [(1, 4), (3, 2)]
+    # Ten pieces, and the folder of the empty batch.
+    assert len(store.superseded("totals")) == 11
+
+
+def test_small_batches_rewrite_one_large_bucket_at_most_and_leave_few_pieces():
+    pieces, rewritten = [Piece(bucket, "base", 1000) for bucket in range(8)], []
+    for batch in range(2000):
+        pieces += [Piece(bucket, f"batch {batch}", 1) for bucket in range(8)]
+        due = due_for_merging(pieces, budget=128)
+        sizes = {piece.bucket: sum(other.n_bytes for other in due if other.bucket == piece.bucket) for piece in due}
+        pieces = [piece for piece in pieces if piece not in due]
+        pieces += [Piece(bucket, f"merged {batch}", size) for bucket, size in sizes.items()]
+        rewritten.append(sum(sizes.values()))
+        assert len(pieces) <= 8 * 10 and rewritten[-1] <= 1001 + batch
+    assert sum(rewritten) < 12 * 8 * 2000
+
+
+def test_a_batch_is_held_only_against_the_months_that_it_touches(spark, tiny, store):
+    stream_prediction_monitor(spark, tiny, store.root)
+    files = daily_performance(store).counted.read([202403]).inputFiles()
+    assert files and all("=202403/" in file for file in files)
