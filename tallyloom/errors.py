@@ -31,5 +31,9 @@ class DataCheckError(TallyloomError):
     """The data breaks a rule that later steps rely on."""
 
 
+class SelectionError(TallyloomError):
+    """A filter was set that the job's table cannot answer."""
+
+
 class ModelError(TallyloomError):
     """A model cannot be fitted to the given rows."""

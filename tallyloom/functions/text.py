@@ -29,6 +29,11 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def squeezed(text: Column | str) -> Column:
+    """The trimmed text with every inner run of white space made one space, so that labels group as they read."""
+    return F.regexp_replace(trimmed(text), r"\p{IsWhite_Space}++", " ")
+
+
 def folded(text: Column | str) -> Column:
     """The trimmed text in lower case, ready to be compared with a list of spellings."""
     return F.lower(trimmed(text))

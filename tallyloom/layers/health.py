@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +56,15 @@ _READABLE = {
     "bmi_label": "bmi_label",
 }
 
+# The answers in the analysis-ready table, each with the column that says why it is missing.
+QUESTION_LABELS = {
+    **{name: f"{name}_label" for name in ("sex", "age_group", "ethnicity", "income_group", "social_class")},
+    "ghq12_score": "ghq12_label",
+    "pgsi_score": "pgsi_code_label",
+    "online_gambling": "online_gambling_label",
+    "bmi": "bmi_label",
+}
+
 HARMONISED_COLUMNS = (
     "participant_id",
     "sex_harmonised",
@@ -86,6 +95,14 @@ def model_ready(survey: DataFrame) -> DataFrame:
     )
 
 
+def with_answers(survey: DataFrame, wanted: Mapping[str, Collection[str]]) -> DataFrame:
+    """The raw rows whose coded variables mean one of the wanted answers. Unlike meanings, codes reach the scan."""
+    for name, answers in wanted.items():
+        codes = [code for code, meaning in CODE_BOOKS[name].items() if meaning in answers]
+        survey = survey.where(F.col(name).isin(codes)) if answers else survey
+    return survey
+
+
 def with_readable_names(cleaned: DataFrame) -> DataFrame:
     """The model-ready values and labels under readable names, without the raw codes."""
     return cleaned.selectExpr(*(f"{source} AS {name}" for name, source in _READABLE.items()))

@@ -15,6 +15,7 @@ from tallyloom.layers import combined as combined_layer
 from tallyloom.layers import health as health_layer
 from tallyloom.layers import panel as panel_layer
 from tallyloom.layers import sheets
+from tallyloom.operators.selection import Selection
 from tallyloom.runtime import spool
 from tallyloom.sources import raw, schemas
 from tallyloom.sources.store import TableStore
@@ -28,11 +29,13 @@ def _stored_or(spark: SparkSession, folder: str, table: str, derive: Callable[[]
     return store.read_version(table, version) if version else derive()
 
 
-def health(spark: SparkSession, folder: str) -> DataFrame:
-    """The analysis-ready health survey."""
+def health(spark: SparkSession, folder: str, selection: Selection = Selection()) -> DataFrame:
+    """The analysis-ready health survey. Rows that the caller's selection will drop may be left unread."""
 
     def derive() -> DataFrame:
-        return health_layer.analysis_ready(health_layer.model_ready(raw.read(spark, folder, schemas.HEALTH_SURVEY)))
+        wanted = {"sex": selection.sexes, "age16g5": selection.five_year_groups}
+        survey = health_layer.with_answers(raw.read(spark, folder, schemas.HEALTH_SURVEY), wanted)
+        return health_layer.analysis_ready(health_layer.model_ready(survey))
 
     return _stored_or(spark, folder, "health_analysis_ready", derive)
 

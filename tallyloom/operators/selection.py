@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+import re
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.codebooks import DISTRESS_FROM, NON_CATEGORIES
+from tallyloom.errors import SelectionError
+from tallyloom.functions.codebooks import AGE_BAND_STARTS, BAND_OF_AGE_GROUP, DISTRESS_FROM, NON_CATEGORIES
 from tallyloom.functions.codes import is_one_of
 from tallyloom.functions.text import folded
 
@@ -21,10 +24,13 @@ _FILTERED_COLUMNS = {
     "countries": ("country",),
     "regions": ("region",),
     "risk_bands": ("pgsi_3cat", "pgsi_category"),
+    "distress": ("ghq12_score",),
     "waves": ("survey_wave",),
     "years": ("survey_year", "interview_year", "survey_year_harmonised"),
 }
 
+_PUBLISHED_AGE_RANGE = re.compile("[0-9]+ (to [0-9]+|plus)")
+
 
 def distress_status(score: str = "ghq12_score") -> Column:
     """'Distressed' or 'Not distressed'; null without a score."""
@@ -36,11 +42,23 @@ def is_category(column: Column | str) -> Column:
     return F.coalesce(~folded(column).isin(*NON_CATEGORIES), F.lit(False))
 
 
+def _shared_bands(choices: Iterable[str]) -> set[str]:
+    """The shared age bands that any of some age ranges reach into, however those are written."""
+    starts, bands = list(AGE_BAND_STARTS.values()), set()
+    for choice in choices:
+        if ages := [max(int(age), starts[0]) for age in re.findall("[0-9]+", choice)]:
+            oldest = math.inf if choice.endswith(("+", "plus")) else ages[-1]
+            spans = zip(AGE_BAND_STARTS, starts, [*starts[1:], math.inf])
+            bands |= {band for band, start, end in spans if start <= oldest and ages[0] < end}
+    return bands
+
+
 @dataclass(frozen=True)
 class Selection:
     """Lists of wanted values. A row must match every list that is not empty.
 
-    One selection serves all tables: a list whose column a table lacks does not apply to that table.
+    The health survey groups ages by five years ("25–29"), the sheets by their own ranges ("25 to 34") and the other
+    tables by shared bands ("25–34"). A choice that is not in a table's own words selects the bands it reaches into.
     """
 
     sexes: Sequence[str] = ()
@@ -52,13 +70,47 @@ class Selection:
     waves: Sequence[str] = ()
     years: Sequence[int] = ()
 
-    def apply(self, frame: DataFrame) -> DataFrame:
+    def _in_use(self) -> dict[str, Sequence[str]]:
+        return {name: columns for name, columns in _FILTERED_COLUMNS.items() if getattr(self, name)}
+
+    def columns_among(self, available: Collection[str]) -> list[str]:
+        """Those of some columns that the lists look at."""
+        return [column for columns in self._in_use().values() for column in columns if column in available]
+
+    def unanswered_by(self, frame: DataFrame) -> list[str]:
+        """The lists that are set and for which the table has no column."""
+        return [name for name, columns in self._in_use().items() if set(frame.columns).isdisjoint(columns)]
+
+    def without(self, names: Iterable[str]) -> Selection:
+        return replace(self, **dict.fromkeys(names, ()))
+
+    def _ages(self, column: str, present: Collection[str], published: bool) -> list[str]:
+        """The values that the age choices stand for in one of a table's age columns."""
+        is_own = _PUBLISHED_AGE_RANGE.fullmatch if published else BAND_OF_AGE_GROUP.get
+        bands = _shared_bands(choice for choice in self.age_groups if "age_group" not in present or not is_own(choice))
+        groups = [group for group, band in BAND_OF_AGE_GROUP.items() if band in bands]
+        return [*self.age_groups, *(groups if column == "age_group" else sorted(bands))]
+
+    @property
+    def five_year_groups(self) -> list[str]:
+        """The age choices, with the health survey's groups that they stand for."""
+        return self._ages("age_group", ["age_group"], published=False)
+
+    def apply(self, frame: DataFrame, *, published: bool = False) -> DataFrame:
+        """The selected rows. Stops if a list is set that the table cannot answer.
+
+        A ``published`` line without a sex or age is about everyone, and passes that filter.
+        """
+        if unanswered := self.unanswered_by(frame):
+            raise SelectionError(f"this table cannot be filtered by {', '.join(unanswered)}")
         present = set(frame.columns)
-        for name, columns in _FILTERED_COLUMNS.items():
-            wanted = getattr(self, name)
-            matches = [is_one_of(column, wanted) for column in columns if wanted and column in present]
-            if matches:
-                frame = frame.where(reduce(or_, matches))
-        if self.distress and "ghq12_score" in present:
-            frame = frame.where(distress_status().isin(*self.distress))
+
+        def matches(name: str, column: str) -> Column:
+            if name == "distress":
+                return distress_status(column).isin(*self.distress)
+            wanted = self._ages(column, present, published) if name == "age_groups" else getattr(self, name)
+            return is_one_of(column, wanted) | F.isnull(column) if published else is_one_of(column, wanted)
+
+        for name, columns in self._in_use().items():
+            frame = frame.where(reduce(or_, (matches(name, column) for column in columns if column in present)))
         return frame

@@ -6,20 +6,21 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.errors import MissingSourceError
 from tallyloom.functions.arithmetic import percent
-from tallyloom.functions.codebooks import AGE_BAND_STARTS, DISTRESS_FROM, MISSING
+from tallyloom.functions.codebooks import AGE_BAND_STARTS, DISTRESS_FROM
 from tallyloom.functions.quoting import literal
 from tallyloom.functions.text import trimmed
 from tallyloom.layers import combined, load, sheets
 from tallyloom.operators.columns import stack
-from tallyloom.operators.scaling import rescale_shares
-from tallyloom.operators.selection import Selection
+from tallyloom.operators.selection import Selection, is_category
 from tallyloom.operators.tables import breakdown_counts, with_rank
+from tallyloom.plans.reports import published
 from tallyloom.runtime import side_by_side, small_table
 from tallyloom.sources.schemas import WAVES
 from tallyloom.sources.store import TableStore
@@ -92,7 +93,7 @@ class Extract:
         """An aggregate over rows that agree on the axes: what they add to the extract."""
 
         def axis(column: str | None) -> str:
-            return f"nullif(nullif(string({column}), {literal(MISSING)}), '')" if column else "'all'"
+            return f"string({column})" if column else "'all'"
 
         value = f"IF({self.where}, double({self.mean_of or 1}), NULL)"
         return f"""named_struct(
@@ -100,33 +101,46 @@ class Extract:
             'is_share', {self.mean_of is None}, 'n', count({value}), 'total', sum({value}))"""
 
 
-@dataclass(frozen=True)
-class Page:
-    """A table, the extracts drawn from it, and the columns that put its preview in a stable order."""
+class _Tables:
+    """The rows behind the pages. Two pages rest on the balanced panel, which is built for whichever asks first."""
 
-    name: str
-    rows: Callable[[SparkSession, str], DataFrame]
-    order: Sequence[str]
-    extracts: Sequence[Extract]
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self._source, self._lock, self._panel = (spark, source_dir), Lock(), None
 
+    def health(self) -> DataFrame:
+        return load.harmonised_health(*self._source)
 
-def _panel_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    columns = ["participant_id", "survey_wave", "interview_year", "sex", "age_group_harmonised", "country", "region"]
-    scores = ["mental_health_score", "anxiety_level"]
-    return load.panel(spark, source_dir, [*columns, *scores], reread=True)
+    def panel(self) -> DataFrame:
+        own = ["survey_wave", "sex", "country", "region", "mental_health_score", "anxiety_level"]
+        with self._lock:
+            if self._panel is None:
+                self._panel = load.panel(*self._source, [*combined.SHARED_COLUMNS, *own], reread=True)
+        return self._panel
 
+    def harmonised(self) -> DataFrame:
+        return combined.combine(self.health(), self.panel())
 
-def _reason_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    shares = {"pct_male": "pct_male", "pct_female": "pct_female"}
-    long = sheets.reasons_by_sex(
-        rescale_shares(load.reasons(spark, source_dir), ["release_id"], shares, as_percent=True)
-    )
-    return long.withColumn("sex", F.lower("sex"))
+    def participation(self) -> DataFrame:
+        return published.participation_lines(*self._source)
 
+    def reasons(self) -> DataFrame:
+        return published.reason_lines(*self._source).withColumn("sex", F.lower("sex"))
 
-def _feeling_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    shares = {name: name for name in ("pct_all_gamblers", "pct_excl_lottery_only")}
-    return rescale_shares(load.feelings(spark, source_dir), ["release_id"], shares, as_percent=True)
+    def feelings(self) -> DataFrame:
+        return published.feeling_lines(*self._source)
+
+
+@dataclass(frozen=True)
+class Page:
+    """A table, the extracts drawn from it, and the columns that put its preview in a stable order."""
+
+    name: str
+    rows: Callable[[_Tables], DataFrame]
+    order: Sequence[str]
+    extracts: Sequence[Extract]
+    is_published: bool = False
+    headlines: Callable[[DataFrame], DataFrame] | None = None
+    """Figures of the whole table, which no filter changes."""
 
 
 _PROBLEM_PCT = "100 * problem_gambling"
@@ -136,7 +150,7 @@ _MISSING_PCT = "100 * (int(ghq12_score IS NULL) + int(pgsi_score IS NULL) + int(
 PAGES = (
     Page(
         "health",
-        load.harmonised_health,
+        _Tables.health,
         ["participant_id"],
         [
             Extract("rows"),
@@ -155,7 +169,7 @@ PAGES = (
     ),
     Page(
         "panel",
-        _panel_rows,
+        _Tables.panel,
         ["participant_id", "survey_wave"],
         [
             Extract("rows"),
@@ -172,7 +186,7 @@ PAGES = (
     ),
     Page(
         "harmonised",
-        load.combined,
+        _Tables.harmonised,
         combined.COLUMNS[::-1],
         [
             Extract("rows"),
@@ -183,31 +197,33 @@ PAGES = (
     ),
     Page(
         "participation",
-        load.participation,
+        _Tables.participation,
         sheets.LINE,
         [
             Extract("rows"),
-            Extract("any_gambling_pct", mean_of="100 * share_all", where="group_type = 'all'"),
-            Extract("excluding_lottery_pct", mean_of="100 * share_no_lottery", where="group_type = 'all'"),
-            Extract("any_gambling_pct_by_age", "age_group", mean_of="100 * share_all", where="group_type = 'age'"),
-            Extract("any_gambling_pct_by_sex", "sex", mean_of="100 * share_all", where="group_type = 'sex'"),
+            Extract("any_gambling_pct_by_age", "age_group", mean_of="pct_all", where="group_type = 'age'"),
+            Extract("any_gambling_pct_by_sex", "sex", mean_of="pct_all", where="group_type = 'sex'"),
         ],
+        is_published=True,
+        headlines=published.participation_headlines,
     ),
     Page(
         "reasons",
-        _reason_rows,
+        _Tables.reasons,
         [*sheets.LINE, "sex"],
         [Extract("rows"), Extract("pct_by_reason_and_sex", "reason", "sex", "pct")],
+        is_published=True,
     ),
     Page(
         "feelings",
-        _feeling_rows,
+        _Tables.feelings,
         sheets.LINE,
         [
             Extract("rows"),
-            Extract("all_gamblers_pct_by_score", "feeling_score", mean_of="pct_all_gamblers"),
-            Extract("excluding_lottery_pct_by_score", "feeling_score", mean_of="pct_excl_lottery_only"),
+            Extract("all_gamblers_pct_by_feeling", "feeling", mean_of="pct_all_gamblers"),
+            Extract("excluding_lottery_pct_by_feeling", "feeling", mean_of="pct_excl_lottery_only"),
         ],
+        is_published=True,
     ),
 )
 
@@ -215,25 +231,17 @@ PAGES = (
 def _page_extracts(page: Page, rows: DataFrame) -> DataFrame:
     """All of a page's extracts from one aggregate of its rows, by all the page's axes together."""
     axes = dict.fromkeys(axis for extract in page.extracts for axis in extract.axes)
-    entries = ", ".join(extract.entry for extract in page.extracts)
-    share = percent("n", F.sum("n").over(Window.partitionBy("extract", "series")))
+    listed = ", ".join(extract.entry for extract in page.extracts)
+    entries = rows.groupBy(*axes).agg(F.expr(f"array({listed}) AS entries")).select(F.inline("entries"))
+    no_rows = small_table(rows.sparkSession, [("rows", "all", "all", True, 0, 0.0)], entries.schema.toDDL())
+    share = percent("n", F.sum("n").over(Window.partitionBy("extract", "series", F.expr("IF(is_share, '', category)"))))
     value = F.when(F.col("extract") == "rows", F.col("n")).when(F.col("is_share"), share).otherwise(F.col("mean"))
     return (
-        rows.groupBy(*axes)
-        .agg(F.expr(f"array({entries}) AS entries"))
-        .select(F.inline("entries"))
-        .dropna()
+        entries.where(is_category("category") & is_category("series") & (F.col("n") > 0))
+        .union(no_rows)
         .groupBy("extract", "category", "series", "is_share")
-        .agg(F.expr("sum(n) AS n"), F.expr("sum(total) / sum(n) AS mean"))
-        .select(
-            F.lit(page.name).alias("page"),
-            "extract",
-            "category",
-            "series",
-            "n",
-            value.alias("value"),
-            F.lit(None).cast("string").alias("message"),
-        )
+        .agg(F.expr("sum(n) AS n"), F.expr("try_divide(sum(total), sum(n)) AS mean"))
+        .select("extract", "category", "series", "n", value.alias("value"))
     )
 
 
@@ -244,18 +252,26 @@ def dashboard_extracts_refresh(
 
     A row is a headline figure or one bar of a chart: its ``page``, ``extract``, ``category`` and ``series``,
     the ``n`` rows behind it and its ``value``. Published shares are averaged over the releases. Each page
-    also gets a preview of its first 50 rows, as the table ``<page>_preview``. A page whose source is
-    absent has one row, with a ``message``, and does not stop the others.
+    also gets a preview of its first 50 rows, as the table ``<page>_preview``.
+
+    Every page counts its selected ``rows``, even if there are none, and that figure's ``message`` names any
+    filter that the page's table cannot answer. A page whose source is absent has one row, with a ``message``,
+    and does not stop the others.
     """
-    store = TableStore(spark, output_dir)
+    store, tables = TableStore(spark, output_dir), _Tables(spark, source_dir)
 
     def refresh(page: Page) -> DataFrame:
         try:
-            rows = selection.apply(page.rows(spark, source_dir))
+            rows = page.rows(tables)
         except MissingSourceError as absent:
             log.warning("%s; skipping the %s page", absent, page.name)
             return small_table(spark, [(page.name, "skipped", "all", "all", 0, None, str(absent))], _EXTRACTS)
-        store.publish(f"{page.name}_preview", rows.orderBy(*page.order).limit(PREVIEW_ROWS))
-        return _page_extracts(page, rows)
+        unanswered = selection.unanswered_by(rows)
+        selected = selection.without(unanswered).apply(rows, published=page.is_published)
+        store.publish(f"{page.name}_preview", selected.orderBy(*page.order).limit(PREVIEW_ROWS))
+        figures = stack([_page_extracts(page, selected), *([page.headlines(rows)] if page.headlines else [])])
+        note = F.lit(f"not filtered by {', '.join(unanswered)}" if unanswered else None).cast("string")
+        message = F.when(F.col("extract") == "rows", note)
+        return figures.select(F.lit(page.name).alias("page"), "*", message.alias("message"))
 
     return store.publish("dashboard_extracts", stack(side_by_side(spark, (partial(refresh, page) for page in PAGES))))

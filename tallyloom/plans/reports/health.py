@@ -57,7 +57,7 @@ def health_category_shares(spark: SparkSession, source_dir: str, selection: Sele
         "pgsi_category": books.RISK_BANDS,
         "online_gambling": books.NO_YES.values(),
     }
-    respondents = selection.apply(load.health(spark, source_dir))
+    respondents = selection.apply(load.health(spark, source_dir, selection))
     counts = breakdown_counts(respondents, list(orders), names=("variable", "category"))
     place = F.coalesce(
         *(F.when(F.col("variable") == name, position_in("category", list(order))) for name, order in orders.items())
@@ -182,7 +182,7 @@ def health_insights_filtered(spark: SparkSession, source_dir: str, selection: Se
     There is a row for each age group and sex, and always a headline row with both 'all'.
     """
     measured = ["ghq12_score", "pgsi_score", "problem_gambling"]
-    respondents = load.health(spark, source_dir)
+    respondents = load.health(spark, source_dir, selection)
     require_columns(respondents, ["sex", "age_group", "pgsi_3cat", *measured], "health_analysis_ready")
     sums = {
         "n": F.count("*"),

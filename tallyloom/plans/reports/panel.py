@@ -126,10 +126,11 @@ def geography_weighted_means(spark: SparkSession, source_dir: str, selection: Se
     """Give plain and survey-weighted mean mental health by country or region and sex.
 
     Both individual weights are shown, each with its sum and its number of unusable weights. The
-    selection's sexes, countries, regions and waves narrow the rows.
+    selection's sexes, age groups, countries, regions, waves and years narrow the rows.
     """
     score, places = "mental_health_score", ["country", "region"]
-    rows = selection.apply(load.panel(spark, source_dir, [score, "sex", *places, "survey_wave", *_WEIGHTS.values()]))
+    filtered = selection.columns_among(["survey_wave", "age_group_harmonised", "interview_year"])
+    rows = selection.apply(load.panel(spark, source_dir, [score, "sex", *places, *filtered, *_WEIGHTS.values()]))
     scored = rows.dropna(subset=[score, "sex", "region"])
     weighted = to_long(scored, _WEIGHTS, [score, "sex", *places], ("weighting", "weight"), keep_nulls=True)
     long = to_long(weighted, places, [score, "sex", "weighting", "weight"], ("geo_level", "geography"))

@@ -1,24 +1,23 @@
-"""Filters, the dashboard's extracts, and the reports that estimate or draw at random."""
+"""Filters, and the reports that estimate or draw at random."""
 
 from __future__ import annotations
 
-import shutil
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tallyloom.errors import MissingColumnsError
-from tallyloom.functions.codebooks import PANEL_MISSING_CODES
+from tallyloom.errors import MissingColumnsError, SelectionError
+from tallyloom.functions.codebooks import AGE_BANDS, BAND_OF_AGE_GROUP, PANEL_MISSING_CODES
 from tallyloom.layers import load
 from tallyloom.operators.selection import Selection
 from tallyloom.plans.quality.profiles import respondent_sample
 from tallyloom.plans.quality.raw_checks import approx_distinct_profile, approx_panel_quantiles
 from tallyloom.plans.reports.comparison import combined_composition, triangulation_scaled
-from tallyloom.plans.reports.dashboard import PAGES, PREVIEW_ROWS, dashboard_extracts_refresh
 from tallyloom.plans.reports.health import health_insights_filtered
 from tallyloom.plans.reports.panel import KEY_VARIABLES, geography_weighted_means, panel_correlations
+from tallyloom.runtime import small_table
 from tests.support import rows_of, sql_frame, to_pandas
 
 
@@ -102,30 +101,32 @@ def test_panel_and_combined_filters(spark, odd):
     assert set(composition.query("scope == 'all'").groupby("dimension").n.sum()) == {len(expected)}
 
 
-def test_dashboard_extracts(spark, odd, store):
-    result = dashboard_extracts_refresh(spark, odd, store.root, Selection(sexes=["female"]))
-    values = to_pandas(result).set_index(["page", "extract", "series", "category"]).value.sort_index()
-    health = sql_frame(odd, "health_analysis_ready").query("sex == 'female'")
-    panel = sql_frame(odd, "panel_analysis_ready").query("sex == 'female'")
-
-    assert values.index.is_unique and set(values.index.levels[0]) == {page.name for page in PAGES}
-    assert values["health", "rows", "all", "all"] == len(health)
-    assert values["health", "problem_gambling_pct", "all", "all"] == pytest.approx(100 * health.problem_gambling.mean())
-    shares = 100 * health.pgsi_3cat.value_counts(normalize=True)
-    assert values["health", "pgsi_3cat_distribution", "all"].to_dict() == pytest.approx(shares.to_dict())
-    means = panel.groupby("country").mental_health_score.mean()
-    by_country = values["panel", "mean_mental_health_by_country_and_sex", "female"]
-    assert by_country.to_dict() == pytest.approx(means.to_dict())
-    preview = to_pandas(store.read("health_preview"))
-    assert sorted(preview.participant_id) == sorted(health.participant_id)[:PREVIEW_ROWS]
-
-
-def test_dashboard_skips_the_pages_of_absent_sources(spark, odd, tmp_path):
-    shutil.copy(Path(odd) / "health_survey.parquet", tmp_path)
-    extracts = to_pandas(dashboard_extracts_refresh(spark, str(tmp_path)))
-    messages = extracts.dropna(subset="message").set_index("page").message
-    assert set(messages.index) == {"panel", "harmonised", "participation", "reasons", "feelings"}
-    assert "sheet_reasons was not found" in messages["reasons"] and (extracts.page == "health").sum() > 20
+def test_no_filter_is_ignored(spark, odd):
+    means = geography_weighted_means(spark, odd, Selection(years=[2019, 2020], age_groups=["80–84"]))
+    rows = sql_frame(odd, "panel_analysis_ready").query("age_years >= 75 and interview_year in (2019, 2020)")
+    assert to_pandas(means).n.sum() == 4 * len(rows.dropna(subset=["mental_health_score", "sex", "region"])) > 0
+    with pytest.raises(SelectionError, match="risk_bands, distress"):
+        geography_weighted_means(spark, odd, Selection(risk_bands=["No risk"], distress=["Distressed"]))
+
+
+@pytest.mark.parametrize(
+    ("choice", "groups", "bands", "ranges"),
+    [
+        ("25–29", ["25–29"], ["25–34"], ["25 to 34"]),
+        ("75+", ["75–79", "80–84", "85+"], ["75+"], ["75 plus"]),
+        ("16 to 24", ["16–19", "20–24"], ["18–24"], ["16 to 24"]),
+    ],
+)
+def test_an_age_choice_is_put_into_the_words_of_each_table(spark, choice, groups, bands, ranges):
+    def selected(rows, schema: str, published: bool = False) -> list[str]:
+        table = small_table(spark, rows, schema)
+        return [row[0] for row in rows_of(Selection(age_groups=[choice]).apply(table, published=published))]
+
+    both = "age_group string, age_group_harmonised string"
+    lines = {"16 to 24": "18–24", "18 to 24": "18–24", "25 to 34": "25–34", "75 plus": "75+", None: "missing"}
+    assert selected(BAND_OF_AGE_GROUP.items(), both) == groups
+    assert selected(zip(AGE_BANDS), "age_group_harmonised string") == bands
+    assert selected(lines.items(), both, published=True) == [*ranges, None]
 
 
 def test_the_correlation_matrix_is_square(spark, tiny, store):
