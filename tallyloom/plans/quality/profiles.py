@@ -7,7 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.layers import load, panel, sheets
+from tallyloom.functions.codebooks import OBSERVED
+from tallyloom.functions.quoting import literal
+from tallyloom.layers import health, load, panel, sheets
 from tallyloom.operators.columns import LABEL_SUFFIX, stack
 from tallyloom.operators.distributions import box_numbers
 from tallyloom.operators.quality import census, missing_counts, outlier_counts
@@ -40,27 +42,28 @@ def missing_value_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_rank(counts, ["dataset"], [F.desc("missing_count"), "variable"], "missing_rank")
 
 
-def _label_distribution(table: DataFrame) -> DataFrame:
-    """``variable``, ``label``, ``n`` and ``pct`` for each of a table's label columns, with 'NA' for null."""
-    names = (name for name in table.columns if name.endswith(LABEL_SUFFIX))
-    labels = {name.removesuffix(LABEL_SUFFIX): F.coalesce(name, F.lit("NA")) for name in names}
-    return with_percent(breakdown_counts(table, labels, names=("variable", "label")), ["variable"])
-
-
 def missing_reason_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how often each variable of the balanced panel was observed, refused, inapplicable and so on.
 
     'NA' stands for no label: the raw value was null, or the wave never used a missing code there.
     """
-    return _label_distribution(load.panel(spark, source_dir, panel.LABEL_COLUMNS))
+    labels = {name.removesuffix(LABEL_SUFFIX): F.coalesce(name, F.lit("NA")) for name in panel.LABEL_COLUMNS}
+    counts = breakdown_counts(load.panel(spark, source_dir, panel.LABEL_COLUMNS), labels, names=("variable", "label"))
+    return with_percent(counts, ["variable"])
 
 
 def health_missing_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how often each question of the health survey was answered, refused, not known or not applicable.
 
-    A variable is named after its label column. 'observed' only says that no missing code was recorded.
+    'answered' counts the usable values. 'no usable value' is a blank or a stray code, for which no reason is known.
     """
-    return _label_distribution(load.health(spark, source_dir))
+    reasons = {
+        value: F.expr(f"""CASE WHEN {value} IS NOT NULL THEN 'answered'
+                               WHEN {label} = {literal(OBSERVED)} THEN 'no usable value' ELSE {label} END""")
+        for value, label in health.QUESTION_LABELS.items()
+    }
+    counts = breakdown_counts(load.health(spark, source_dir), reasons, names=("variable", "label"))
+    return with_percent(counts, ["variable"])
 
 
 def outlier_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 -- uses: activities_sheet_clean
 WITH scaled AS (
-    SELECT activity,
+    SELECT trim(regexp_replace(activity, '[\t-\r\x85\pZ]+', ' ', 'g')) AS activity,
         COLUMNS('^pct_(.*)') * if(max(COLUMNS('^pct_(.*)')) OVER (PARTITION BY release_id) <= 1.5, 100, 1) AS '\1_pct'
     FROM activities_sheet_clean
 )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.codebooks import MISSING
+from tallyloom.functions.text import squeezed
 from tallyloom.layers import load
 from tallyloom.operators.ordering import number_rows, top_rows
 from tallyloom.operators.scaling import rescale_shares
@@ -61,12 +62,12 @@ def top_gambling_reasons(spark: SparkSession, source_dir: str, count: int = 12)
 def activity_gap_by_sex(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare men's and women's participation in each gambling activity, as mean percentages over the releases.
 
-    ``gap_pct`` is men minus women, over the lines that give both.
+    ``gap_pct`` is men minus women, over the lines that give both. Labels that differ only in spacing are one.
     """
     shares = {"pct_all": "all_pct", "pct_male": "male_pct", "pct_female": "female_pct"}
     return (
         rescale_shares(load.activities(spark, source_dir), ["release_id"], shares, as_percent=True)
-        .groupBy("activity")
+        .groupBy(squeezed("activity").alias("activity"))
         .agg(
             F.count("*").alias("n_lines"),
             *(F.avg(name).alias(name) for name in shares.values()),
@@ -78,12 +79,16 @@ def activity_gap_by_sex(spark: SparkSession, source_dir: str) -> DataFrame:
 def feelings_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how gamblers' feelings spread over the scores, as mean percentages over the releases.
 
-    Each score is given with and without lottery-only players.
+    Each score is given with its most often printed label, and with and without lottery-only players.
     """
     shares = {"pct_all_gamblers": "all_gamblers_pct", "pct_excl_lottery_only": "excl_lottery_pct"}
     return (
         rescale_shares(load.feelings(spark, source_dir), ["release_id"], shares, as_percent=True)
         .where("feeling_score IS NOT NULL")
         .groupBy("feeling_score")
-        .agg(F.count("*").alias("n_lines"), *(F.avg(name).alias(name) for name in shares.values()))
+        .agg(
+            F.mode(F.nullif(squeezed("feeling_label"), F.lit("")), deterministic=True).alias("feeling_label"),
+            F.count("*").alias("n_lines"),
+            *(F.avg(name).alias(name) for name in shares.values()),
+        )
     )
