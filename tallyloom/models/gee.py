@@ -9,7 +9,7 @@ more pass for the sandwich errors.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -76,12 +76,14 @@ def fit_gee(
     *,
     tolerance: float = 1e-12,
     most_iterations: int = 500,
+    centred: Collection[Term] = (),
 ) -> GeeFit:
     """Fit the outcome on terms that begin with the intercept, starting from least squares.
 
     Terms that earlier ones span are dropped. The covariance is the cluster-robust sandwich without a
     small-sample correction. Where the correlation cannot be estimated, it is taken as 0. The rows are read
-    three times, so they should come from a stored or spooled table.
+    three times, so they should come from a stored or spooled table. The intercept is given at the means of the
+    ``centred`` terms, which takes no further pass.
     """
     predictors = list(dict.fromkeys(column for term in terms for column in term.effect))
     start = fit_least_squares(outcome_cells(rows, predictors, outcome), terms)
@@ -114,4 +116,7 @@ def fit_gee(
 
     bread = np.linalg.inv(information)
     covariance = bread @ _score_products(rows, cluster, outcome, terms, coef, alpha) @ bread
+    centring = np.eye(size)
+    centring[0] += gram[0] / start.n * [term in centred for term in terms]
+    coef, covariance = centring @ coef, centring @ covariance @ centring.T
     return GeeFit(terms, coef, covariance, alpha, start.n, sum(clusters), iterations, converged)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,21 +69,8 @@ def panel_analysis_ready(spark: SparkSession, source_dir: str, output_dir: str |
 
 def publish_harmonised_panel(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
     """Write the analysis-ready panel with the shared categories, and return all its columns."""
-    scanned = panel.scan_waves(spark, source_dir)
-
-    def records(answers: Sequence[str]) -> dict[Wave, DataFrame]:
-        return {wave: panel.wave_records(frame, wave, answers) for wave, frame in scanned.items()}
-
-    # The quintiles come from a narrow pass of their own, so that the wide rows are written only once.
-    incomes = panel.unlabelled_panel(records(["fimnnet_dv"])).select("net_monthly_income")
-    balanced, cuts = side_by_side(
-        spark,
-        [
-            lambda: panel.labelled_panel(records(panel.ANSWERS_OF_INTEREST)),
-            lambda: panel.income_cut_points(spool(incomes)),
-        ],
-    )
-    harmonised = panel.with_income_quintile(panel.with_shared_categories(balanced), cuts)
+    balanced = spool(panel.labelled_panel(panel.read_waves(spark, source_dir)))
+    harmonised = panel.with_income_quintile(panel.with_shared_categories(balanced), panel.income_cut_points(balanced))
     return store.publish("panel_harmonise", harmonised, partition_by=["survey_wave"])
 
 

@@ -43,8 +43,8 @@ def panel_gee(spark: SparkSession, source_dir: str, output_dir: str | None = Non
     The baseline is an employed man of mean age in the lowest quintile. ``alpha`` is the correlation
     between a person's interviews. The number of iterations and whether they converged are written as CSV.
     """
-    rows = employment_sample(spark, source_dir).withColumnRenamed("income_quintile", "income")
-    mean_age = rows.agg(F.avg("age_years")).first()[0] or 0.0
+    names = {"income_quintile": "income", "age_years": "age_centred"}
+    rows = employment_sample(spark, source_dir).withColumnsRenamed(names)
     terms = [
         INTERCEPT,
         *contrasts("income", QUINTILES),
@@ -52,9 +52,7 @@ def panel_gee(spark: SparkSession, source_dir: str, output_dir: str | None = Non
         *indicators("sex", ["female"]),
         *numeric("age_centred"),
     ]
-    fit = fit_gee(
-        rows.withColumn("age_centred", F.col("age_years") - mean_age), "participant_id", "mental_health_score", terms
-    )
+    fit = fit_gee(rows, "participant_id", "mental_health_score", terms, centred=numeric("age_centred"))
 
     if not fit.converged:
         log.warning("the estimating equations did not converge in %d iterations", fit.iterations)

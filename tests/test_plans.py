@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyloom.catalog import JOBS
 from tallyloom.layers import health, load, panel
 from tallyloom.operators.ordering import running_totals
+from tallyloom.operators.selection import Selection
 from tallyloom.runtime import pin, shared_folder, spool
 from tallyloom.sources import raw, schemas
 from tests.support import physical_plan, rows_of
@@ -52,6 +54,20 @@ def test_the_balanced_panel_shuffles_each_wave_once_and_reads_only_what_it_needs
     assert "ReadSchema: struct<pidp:bigint,record_no:bigint,k_age_dv:int>" in plan
 
 
+@pytest.mark.parametrize("name", ["panel_harmonise", "dashboard_extracts_refresh"])
+def test_the_balanced_panel_is_built_and_stored_once(spark, tiny, monkeypatch, name):
+    writes = []
+    for method in ("save", "parquet"):
+
+        def noted(writer, *given, write=getattr(DataFrameWriter, method), **options):
+            writes.append(writer._df.inputFiles())
+            return write(writer, *given, **options)
+
+        monkeypatch.setattr(DataFrameWriter, method, noted)
+    JOBS[name](spark, tiny)
+    assert sum(any("panel_wave_k" in file for file in files) for files in writes) == 1
+
+
 def test_running_totals_of_a_large_group_store_the_rows_once_and_shuffle_them_once(large_spark):
     rows = large_spark.range(500).selectExpr("id % 2 AS key", "id")
     plan = _final_plan(running_totals(rows, ["key"], ["id"], {"id": F.col("id")}))
@@ -65,6 +81,11 @@ def test_unusable_predictions_are_dropped_in_the_scan(spark, tiny):
     assert "y_true" in pushed and "GreaterThanOrEqual(score,0.0)" in pushed
 
 
+def test_the_health_page_filters_on_codes_in_the_scan(spark, tiny):
+    page = JOBS["health_insights_filtered"](spark, tiny, Selection(sexes=["female"], age_groups=["25–34"]))
+    assert re.search(r"PushedFilters: .*EqualTo\(sex,2\), In\(age16g5, \[3,4\]\)", physical_plan(page))
+
+
 @pytest.mark.parametrize("name", ["health_item_scoring", "risk_stratified_split", "linear_attribution"])
 def test_row_by_row_results_are_not_shuffled_and_stay_in_the_jvm(spark, tiny, name):
     assert not re.search("Exchange|Python|Pandas", physical_plan(JOBS[name](spark, tiny)))
