@@ -136,13 +136,18 @@ def test_group_tests_on_no_rows(spark, empty):
     assert [row.n for row in group_tests.risk_chi_square(spark, empty).collect()] == [0, 0]
 
 
-def test_interaction_regression(case):
-    spark, folder = case
+def _interaction_design(folder: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     rows = sql_frame(folder, "health_analysis_ready").rename(columns={"pgsi_3cat": "risk", "age_group": "age"})
     rows = rows.dropna(subset=["ghq12_score", "risk", "sex", "age"])
     risk = brute.dummies(rows, "risk", MERGED_RISK_BANDS)
     sex, age = brute.dummies(rows, "sex"), brute.dummies(rows, "age")
     x = brute.design(rows, risk, sex, age, brute.crossed(sex, age), brute.crossed(risk, sex), brute.crossed(risk, age))
+    return x, rows
+
+
+def test_interaction_regression(case):
+    spark, folder = case
+    x, rows = _interaction_design(folder)
     fit, dof = brute.least_squares(x, rows.ghq12_score), len(rows) - x.shape[1]
     se = np.sqrt(np.diag(fit["inverse"]) * fit["rss"] / dof)
     p_values = [brute.f_tail(t * t, 1, dof) for t in fit["coef"] / se]
@@ -230,6 +235,24 @@ def test_wald_tests_and_model_card(case):
     brute.assert_close(to_pandas(distress_models.distress_model_card(spark, folder)), card, ["term_rank"])
 
 
+def test_fit_statistics(case):
+    spark, folder = case
+    pooled, expected = _pooled_rows(folder), []
+    designs = {
+        "pooled": (brute.design(pooled, *_effects(pooled, False).values()), pooled),
+        "moderation": (brute.design(pooled, *_effects(pooled, True).values()), pooled),
+        "interaction": _interaction_design(folder),
+    }
+    for model, (x, rows) in designs.items():
+        (n, k), rss = x.shape, brute.least_squares(x, rows.ghq12_score)["rss"]
+        r_squared = 1 - rss / (n * rows.ghq12_score.var(ddof=0))
+        f_stat, deviance = r_squared / (k - 1) / ((1 - r_squared) / (n - k)), n * (math.log(2 * math.pi * rss / n) + 1)
+        tail = brute.f_tail(f_stat, k - 1, n - k)
+        expected.append((model, n, r_squared, f_stat, tail, deviance + 2 * k, deviance + k * math.log(n)))
+    expected = pd.DataFrame(expected, columns=["model", "n", "r_squared", "f_stat", "p_value", "aic", "bic"])
+    brute.assert_close(to_pandas(distress_models.distress_fit_statistics(spark, folder)), expected, ["model"])
+
+
 def test_spanned_terms_are_dropped_and_lone_rows_add_no_variance(spark, tmp_path):
     # Income follows from sex, the gambling score never varies, and one respondent is alone in their age band.
     rows = [(sex, 3, sex, float(score), 1.0) for sex in (1, 2) for score in (0, 1, 5)] + [(1, 15, 1, 9.0, 1.0)]
