@@ -14,6 +14,7 @@ from tallyloom.plans.build.health import (
     health_item_scoring,
     health_model_ready,
     health_risk_band_rewrite,
+    item_export_tidy,
     text_answers_normalise,
 )
 from tallyloom.plans.build.panel import (
@@ -53,6 +54,7 @@ from tallyloom.plans.monitoring.screening import (
     threshold_sweep,
 )
 from tallyloom.plans.prediction.any_risk import (
+    kept_model_batch_scoring,
     risk_boosted_trees,
     risk_feature_matrix,
     risk_logistic_balanced,
@@ -77,6 +79,7 @@ from tallyloom.plans.prediction.problem_gambling import (
     sex_flip_contrast,
 )
 from tallyloom.plans.prediction.risk_study import (
+    boosted_grouped_attribution,
     boosted_shapley_interactions,
     boosted_shapley_values,
     risk_boosted_study,
@@ -129,6 +132,7 @@ from tallyloom.plans.reports.panel import (
     panel_retention,
     wave_summary,
 )
+from tallyloom.plans.reports.published import participation_insights_filtered
 from tallyloom.plans.reports.sheets import (
     activity_gap_by_sex,
     feelings_profile,
@@ -151,6 +155,7 @@ JOB_GROUPS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         health_harmonise,
         health_item_scoring,
         text_answers_normalise,
+        item_export_tidy,
         panel_standardise,
         panel_model_ready,
         panel_analysis_ready,
@@ -216,6 +221,7 @@ JOB_GROUPS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         top_gambling_reasons,
         activity_gap_by_sex,
         feelings_profile,
+        participation_insights_filtered,
     ),
     "inference": (
         distress_interaction_regression,
@@ -236,6 +242,7 @@ JOB_GROUPS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         risk_stratified_split,
         risk_logistic_balanced,
         risk_random_forest,
+        kept_model_batch_scoring,
         risk_boosted_trees,
         risk_model_comparison,
         linear_attribution,
@@ -252,6 +259,7 @@ JOB_GROUPS: dict[str, tuple[Callable[..., DataFrame], ...]] = {
         sex_flip_contrast,
         risk_boosted_study,
         boosted_shapley_values,
+        boosted_grouped_attribution,
         boosted_shapley_interactions,
     ),
     "monitoring": (

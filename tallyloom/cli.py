@@ -6,10 +6,10 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import fields
 
-from tallyloom.catalog import JOB_GROUPS, JOBS
+from tallyloom.catalog import JOB_GROUPS
 from tallyloom.errors import TallyloomError
 from tallyloom.operators.selection import Selection
 from tallyloom.runtime import build_session
@@ -22,13 +22,13 @@ def purpose(job: Callable) -> str:
     return inspect.getdoc(job).partition("\n")[0]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyloom", description="Survey analytics on Apache Spark.")
+def _parser(jobs: Collection[str]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyloom", description="Analytics jobs on Apache Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("--source", required=True, help="the folder of raw tables, or the output of a build")
     run.add_argument("--output", help="where the job writes its tables, and its result as results/JOB")
     run.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
@@ -40,8 +40,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _job_options(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> dict:
-    accepted = inspect.signature(JOBS[arguments.job]).parameters
+def _job_options(job: Callable, parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> dict:
+    accepted = inspect.signature(job).parameters
     options = {} if arguments.seed is None else {"seed": arguments.seed}
     if wanted := {name: getattr(arguments, name) for name in _FILTERS if getattr(arguments, name)}:
         options["selection"] = Selection(**wanted)
@@ -50,20 +50,22 @@ def _job_options(parser: argparse.ArgumentParser, arguments: argparse.Namespace)
     return {**options, "output_dir": arguments.output} if "output_dir" in accepted else options
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, groups: Mapping[str, Sequence[Callable]] = JOB_GROUPS) -> int:
+    by_name = {job.__name__: job for jobs in groups.values() for job in jobs}
+    parser = _parser(by_name)
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for group, jobs in JOB_GROUPS.items():
+        for group, jobs in groups.items():
             print(f"{group}:", *(f"  {job.__name__:<33}{purpose(job)}" for job in jobs), sep="\n")
         return 0
 
-    options = _job_options(parser, arguments)
+    job = by_name[arguments.job]
+    options = _job_options(job, parser, arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallyloom").setLevel(logging.INFO)
     spark = build_session(arguments.master)
     try:
-        result = JOBS[arguments.job](spark, arguments.source, **options)
+        result = job(spark, arguments.source, **options)
     except TallyloomError as error:
         print(f"{arguments.job} stopped: {error}", file=sys.stderr)
         return 1
