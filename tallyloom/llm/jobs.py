@@ -154,3 +154,11 @@ def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
         "text",
         "aggregate(trained_spans, 0L, (total, span) -> total + span.end - span.start) AS trained_chars",
     )
+
+
+JOB_GROUPS = {
+    "extraction": (page_main_texts, chat_texts),
+    "scoring": (rule_verdicts, quality_scores, toxicity_scores, language_model_scores),
+    "overlap": (document_classes, benchmark_contamination),
+    "assembly": (source_mix, shard_manifest),
+}
