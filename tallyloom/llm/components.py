@@ -1,7 +1,7 @@
 """Connected components of a graph of any size.
 
-Rounds alternate between the two star operations of Kiveris et al. (2014). The small star is widened into a
-union-find over all links that a task holds, so most graphs settle in a few rounds. Each round is stored.
+Passes alternate between the two star operations of Kiveris et al. (2014). The small star is widened into a
+union-find over all links that a task holds, so most graphs settle in a few passes. Each pass is stored.
 """
 
 from __future__ import annotations

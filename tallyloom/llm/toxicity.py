@@ -3,6 +3,7 @@
 Texts are TF-IDF vectors, and neighbours are found by exact cosine in a block-max index. A few words are enough to
 make a text toxic, and over all words its neighbours would merely share its topic. The terms are therefore the words
 that the labels show to be far more frequent in toxic texts; the clean examples that use them speak in their defence.
+Any other word matches nothing but adds to a vector's length, so a stray term in a long text counts for little.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from tallyloom.llm.arrays import SparseRows, logistic, offsets_of
 from tallyloom.llm.batches import PIECE_BYTES, Columns, flat, lists, map_batches, text_pieces, with_text_results
 from tallyloom.llm.block_max import BlockMaxIndex
 from tallyloom.llm.rows import text_or_empty
-from tallyloom.llm.words import plain_words
+from tallyloom.llm.words import Words, plain_words
 
 _RESULT = "score double, evidence array<struct<example_id: bigint, label: int, similarity: double>>"
 
@@ -44,15 +45,19 @@ class TermSpace:
     terms: pd.Index
     idf: np.ndarray
 
-    def frequencies(self, texts: pa.Array) -> SparseRows:
-        words = plain_words(texts)
+    def frequencies(self, words: Words) -> SparseRows:
         terms = self.terms.get_indexer(words.hashes.view(np.int64))
         return SparseRows.counted(words.owners[terms >= 0], terms[terms >= 0], words.n_texts)
 
+    def weighted(self, found: SparseRows, n_words: np.ndarray) -> SparseRows:
+        """The terms' part of unit vectors in which a term weighs (1 + ln tf) × idf and any other word 1."""
+        weights = (1 + np.log(found.values)) * self.idf[found.columns]
+        lengths = np.sqrt(found.sums(weights**2 - found.values) + n_words)
+        return SparseRows(found.counts, found.columns, weights / lengths[found.owners])
+
     def vectors(self, texts: pa.Array) -> SparseRows:
-        """Unit vectors of (1 + ln tf) × idf."""
-        found = self.frequencies(texts)
-        return found.of_unit_length((1 + np.log(found.values)) * self.idf[found.columns])
+        words = plain_words(texts)
+        return self.weighted(self.frequencies(words), words.counts)
 
 
 @dataclass(frozen=True)
@@ -142,7 +147,7 @@ def _term_space(terms: pd.Index, texts: DataFrame) -> TermSpace:
         # The place after the last term counts the texts.
         totals = np.zeros(len(unweighted.value.terms) + 1, np.int64)
         for piece in text_pieces(batches):
-            np.add.at(totals, unweighted.value.frequencies(piece["text"]).columns, 1)
+            np.add.at(totals, unweighted.value.frequencies(plain_words(piece["text"])).columns, 1)
             totals[-1] += len(piece)
         yield {"place": np.flatnonzero(totals), "n": totals[totals > 0]}
 
@@ -180,10 +185,11 @@ def _left_out_votes(examples: DataFrame, model: ToxicityModel, is_firm: np.ndarr
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         model = shared.value
         for piece in text_pieces(batches):
-            labels, vectors = piece["label"].to_numpy(), model.space.vectors(piece["text"])
-            fair = is_firm[vectors.columns] | (labels[vectors.owners] == 0)
-            vectors = SparseRows(vectors.sums(fair).astype(np.int64), vectors.columns[fair], vectors.values[fair])
-            neighbours, cosines = model.index.nearest(vectors.of_unit_length(vectors.values), model.n_neighbours + 1)
+            labels, words = piece["label"].to_numpy(), plain_words(piece["text"])
+            used = model.space.frequencies(words)
+            fair = is_firm[used.columns] | (labels[used.owners] == 0)
+            used = SparseRows(used.sums(fair).astype(np.int64), used.columns[fair], used.values[fair])
+            neighbours, cosines = model.index.nearest(model.space.weighted(used, words.counts), model.n_neighbours + 1)
             is_other = np.append(model.example_ids, 0)[neighbours] != piece["example_id"].to_numpy()[:, None]
             found = model.votes(neighbours, cosines * (is_other & (is_other.cumsum(axis=1) <= model.n_neighbours)))
             yield {"label": labels, "toxic": found[:, 1].round(2), "clean": found[:, 2].round(2)}

@@ -12,11 +12,12 @@ import corpus_pipeline
 from tallyloom.llm.jobs import N_SHARDS
 from tallyloom.llm.tables import DOCUMENTS, documents
 from tallyloom.runtime import small_table
-from tests.llm.corpus import ODD_ROWS, docs_of, text_of
+from tests.llm.corpus import ODD_ROWS, docs_of, prose, text_of
 
 ITEM = text_of(9000, 25)
-CLEAN = {number: text_of(number, 120) for number in range(100, 220)}
-TOXIC = {number: f"{text_of(number, 120)} grak snerl" for number in range(300, 330)}
+# Both kinds of document draw on the same few words, so that only the insults tell them apart.
+CLEAN = {number: " ".join(prose(number, 120, 200)) for number in range(100, 220)}
+TOXIC = {number: " ".join([*prose(number, 120, 200), "grak", "snerl"]) for number in range(300, 330)}
 COPIES = {400: CLEAN[100], 401: CLEAN[101].upper(), 402: f"{CLEAN[102]} and more"}
 LEAKS = {500: f"{text_of(500, 60)} {ITEM} {text_of(501, 60)}"}
 

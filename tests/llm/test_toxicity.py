@@ -53,7 +53,7 @@ def test_evidence_is_the_nearest_examples_by_tf_idf_of_the_whole_corpus(spark):
     counts = np.array([[text.count(insult) for insult in INSULTS] for text in words])
     idf = 1 + np.log((1 + len(words)) / (1 + (counts > 0).sum(axis=0)))
     vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    vectors /= np.sqrt((vectors**2).sum(axis=1, keepdims=True) + 30)
     for row, cosines in zip(by_id(model.score(docs)), vectors @ vectors[:160].T, strict=True):
         assert [each.similarity for each in row.evidence] == pytest.approx(sorted(cosines[cosines > 0])[:-6:-1])
         assert all(each.similarity == pytest.approx(cosines[each.example_id]) for each in row.evidence)
@@ -75,4 +75,4 @@ def test_held_out_scores_are_accurate_and_calibrated(spark, medium):
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= 0.7)).all()
     test = scored.merge(pd.read_parquet(f"{medium}/labels.parquet")).query("held_out")
     assert brute.auc(test.toxic, test.score) > 0.95 and test.toxic[test.predicted == 1].mean() > 0.97
-    assert test.predicted[test.toxic == 1].mean() > 0.75 and ((test.score - test.toxic) ** 2).mean() < 0.02
+    assert test.predicted[test.toxic == 1].mean() > 0.85 and ((test.score - test.toxic) ** 2).mean() < 0.02
