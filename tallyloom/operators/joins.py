@@ -40,7 +40,8 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size:
     summary = summary.withColumn("_pieces", F.ceil(F.col(size) / (n_rows // _PIECES + 1)).cast("int"))
     # Each of these groups holds more than 1/_PIECES of the rows, so there are fewer than _PIECES.
     large = summary.where("_pieces > 1").select(*keys, "_pieces")
-    salt = F.pmod(F.hash(*map(identifier, rows.columns)), F.coalesce("_pieces", F.lit(1)))
+    hashable = (identifier(name) for name, kind in rows.dtypes if "map<" not in kind)
+    salt = F.pmod(F.hash(*hashable), F.coalesce("_pieces", F.lit(1)))
     salted_rows = join_bounded(rows, large, keys, "left").withColumn("_salt", salt).drop("_pieces")
     salted_summary = summary.withColumn("_salt", F.expr("explode(sequence(0, _pieces - 1))")).drop("_pieces")
     return _join(salted_rows, salted_summary, [*keys, "_salt"], "inner").drop("_salt")
