@@ -22,11 +22,21 @@ from pyspark.sql import functions as F
 from tallyloom.llm.arrays import gathered
 from tallyloom.llm.batches import Columns, map_batches, text_pieces
 from tallyloom.llm.katz_tables import BELOW_UNIGRAMS, BucketTable, levels_of
-from tallyloom.llm.ngram_blocks import BLOCK, RECORDS_AT_ONCE, Layout, block_groups, pack, records_of, summed, unpack
+from tallyloom.llm.ngram_blocks import (
+    BLOCK,
+    RECORDS_AT_ONCE,
+    Layout,
+    all_summed,
+    block_groups,
+    pack,
+    records_of,
+    summed,
+    unpack,
+)
 from tallyloom.llm.ngram_counts import TALLY_BUCKET, count_ngrams, hot_ngrams, ngrams, tallies_of
 from tallyloom.llm.rows import KeyedRows, text_or_empty
 from tallyloom.llm.vocabulary import LOG_UNITS, Vocabulary, count_tokens, short_ids, tokens_of
-from tallyloom.runtime import new_run_folder, releasing_shuffles, shuffle_partitions, spool
+from tallyloom.runtime import new_run_folder, releasing_shuffles, shuffle_partitions
 from tallyloom.sources.files import Folder, ScratchFolder
 
 _TABLE = f"{BLOCK}, n_tokens bigint"
@@ -148,7 +158,7 @@ class KatzModel:
         folder = new_run_folder(self.spark)
         together = self._beside_tables(layout.delivered(lookups, layout.as_lookups), tables)
         _write(map_batches(together, answers, BLOCK), folder, "level")
-        return self.spark.read.schema(BLOCK).parquet(folder)
+        return self.spark.read.schema(BLOCK).parquet(folder).select("level", "bucket", "data")
 
     def _backed_off(self, answers: DataFrame, length: int) -> DataFrame:
         """The costs among the answers of one level, and those of all levels below."""
@@ -158,21 +168,30 @@ class KatzModel:
         below = self._answers(length - 1, answers.where(F.col("level") == length - 1), self._tables(length - 1))
         return settled.union(self._backed_off(below, length - 1))
 
-    def log_probabilities(self, texts: DataFrame) -> DataFrame:
-        """For each distinct whole number ``row`` with its ``text``, the log10 probability as ``score``."""
+    def _totals(self, settled: DataFrame) -> DataFrame:
+        """Each document's ``score``. Its costs from all buckets meet while they are still packed."""
+        layout = self.layout
 
-        def costs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        def sent_home(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for _, blocks in block_groups(batches, "level"):
-                yield from (dict(zip(("row", "cost"), summed(part).view(np.int64))) for part in records_of(blocks))
+                yield from (layout.by_document(_SETTLED, summed(costs)) for costs in records_of(blocks))
+
+        def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for _, blocks in block_groups(batches, "bucket"):
+                rows, costs = all_summed(blocks).view(np.int64)
+                yield {"row": rows, "score": -costs / LOG_UNITS}
 
+        at_home = layout.delivered(map_batches(settled, sent_home, BLOCK), layout.by_document).repartition("bucket")
+        return map_batches(at_home.sortWithinPartitions("bucket"), totals, "row bigint, score double")
+
+    def log_probabilities(self, texts: DataFrame) -> DataFrame:
+        """For each distinct whole number ``row`` with its ``text``, the log10 probability as ``score``."""
         longest = self._tables(self.order)
         waves = (
             self._answers(self.order, self._first_lookups(texts, wave), longest.where(F.col("wave") == wave))
             for wave in range(self.sizing.n_waves)
         )
-        settled = self._backed_off(reduce(DataFrame.union, waves), self.order)
-        by_row = map_batches(settled, costs, "row bigint, cost bigint").groupBy("row")
-        return by_row.agg((-F.sum("cost") / LOG_UNITS).alias("score"))
+        return self._totals(self._backed_off(reduce(DataFrame.union, waves), self.order))
 
     def score(self, docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """Add ``score``, the log10 probability of the text with its end mark, and its ``perplexity`` per token.

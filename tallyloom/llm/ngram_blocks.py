@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -83,6 +83,12 @@ def summed(records: np.ndarray) -> np.ndarray:
     return merged
 
 
+def all_summed(blocks: Iterable[Packed]) -> np.ndarray:
+    """The :func:`summed` records of one bucket. Only the distinct ones have to fit in memory."""
+    parts = records_of(blocks)
+    return reduce(lambda so_far, part: summed(np.hstack([so_far, part])), parts, summed(next(parts)))
+
+
 @dataclass(frozen=True)
 class Layout:
     """Which bucket an n-gram belongs to.
@@ -154,6 +160,10 @@ class Layout:
         """The same as :meth:`by_context` for n-grams that are followed by the key of their document."""
         return self.blocks(level, records, self.context_buckets(records[:level]), shuffle, rising=level)
 
+    def by_document(self, level: int, records: np.ndarray, shuffle: int = 0) -> Columns:
+        """Blocks of records that begin with the key of a document."""
+        return self.blocks(level, records, self.buckets(records[:1]), shuffle)
+
     def delivered(self, blocks: DataFrame, send: Sender) -> DataFrame:
         """Take blocks through all shuffles but the last, after which each is meant for a single bucket."""
 

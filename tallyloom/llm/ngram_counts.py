@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import distinct, fingerprints, gathered
 from tallyloom.llm.batches import Columns, lists, map_batches, text_pieces
-from tallyloom.llm.ngram_blocks import BLOCK, RECORDS_AT_ONCE, Layout, block_groups, pack, records_of, summed
+from tallyloom.llm.ngram_blocks import (
+    BLOCK,
+    RECORDS_AT_ONCE,
+    Layout,
+    all_summed,
+    block_groups,
+    pack,
+    records_of,
+    summed,
+)
 from tallyloom.llm.vocabulary import Vocabulary, short_ids, tokens_of
 from tallyloom.llm.words import Words
 from tallyloom.runtime import small_table
@@ -79,11 +88,8 @@ def _entries(layout: Layout, words: np.ndarray, counts: np.ndarray, lower: np.nd
     yield {"level": [level], "bucket": [TALLY_BUCKET], "data": [pack(tallies)]}
 
 
-def _bucket_entries(layout: Layout, parts: Iterable[np.ndarray]) -> Iterator[Columns]:
+def _bucket_entries(layout: Layout, records: np.ndarray) -> Iterator[Columns]:
     """Finish the counts of the n-grams that share some endings, and of all their own endings that are not hot."""
-    records = None
-    for part in parts:
-        records = summed(part if records is None else np.hstack([records, part]))
     words, counts = records[:-1], records[-1]
     hot_counts = np.array(layout.hot_counts, np.uint64)
     while len(counts):
@@ -120,7 +126,7 @@ def count_ngrams(texts: DataFrame, vocabulary: Vocabulary, layout: Layout, order
 
     def whole_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for _, blocks in block_groups(batches, "bucket"):
-            yield from _bucket_entries(layout, records_of(blocks))
+            yield from _bucket_entries(layout, all_summed(blocks))
 
     partial = layout.delivered(map_batches(texts, partial_counts, BLOCK), layout.by_ending)
     whole = map_batches(partial.repartition("bucket").sortWithinPartitions("bucket"), whole_counts, BLOCK)
