@@ -1,9 +1,13 @@
 """Finding which members of a group are connected by similarity, without listing its pairs.
 
 A task compares the members of a cell, skips those that are already connected, and emits one link per member. A small
-group is one cell. A large one is cut into tiles, and at first only neighbouring tiles share a cell, which connects
-a group of true copies in linear time. Members that then remain outside the group's largest class meet every tile.
-So no link is lost, no task holds more than two tiles, and only unlike members cost more than linear work.
+group is one cell. A large one is cut into tiles, two to a cell, and is settled in steps:
+
+1. Neighbouring tiles meet, which connects a group of true copies. Those left outside its largest class are outsiders.
+2. If outsiders are many, they meet a few tiles of that class, and all who provably cannot link any further leave.
+3. The remaining outsiders meet every tile.
+
+So no link is lost, no task holds more than two tiles, and only the last step can cost more than linear work.
 """
 
 from __future__ import annotations
@@ -27,6 +31,11 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Comparison = Callable[[pa.RecordBatch, np.ndarray], PairTest]
 """Prepares the test for some rows, given the number of each row's cell."""
 
+Sieve = Callable[[DataFrame], DataFrame]
+"""Of a table of ``row`` and ``root``, keeps at least every ``row`` that is similar to one with another root."""
+
+_FEW_TILES = 4
+
 
 def _link_cells(members: pa.RecordBatch, offsets: np.ndarray, comparison: Comparison) -> Columns:
     """In all cells at once, let one member after the other meet the later ones that are not yet in its class."""
@@ -67,9 +76,13 @@ def _neighbouring_cells(members: DataFrame) -> DataFrame:
     return tiled.withColumn("cell", F.explode(F.expr(cells))).withColumn("cell", F.xxhash64("family", "cell"))
 
 
-def _remaining_cells(members: DataFrame, classes: DataFrame, tile_size: int) -> DataFrame:
-    """Cells in which each tile of outsiders meets every tile. The largest class never meets itself."""
-    members = spool(members.join(classes, "row", "left").withColumn("root", F.coalesce("root", "row")))
+def _with_roots(members: DataFrame, classes: DataFrame) -> DataFrame:
+    return members.join(classes, "row", "left").withColumn("root", F.coalesce("root", "row"))
+
+
+def _tiled_apart(members: DataFrame, tile_size: int) -> tuple[DataFrame, int]:
+    """The groups that have outsiders, with those in the first tiles; and the most such tiles of any group."""
+    members = spool(members)
     by_class = members.groupBy("family", "root").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
     tiling = by_class.groupBy("family").agg(
         F.expr("sum(n) AS n"),
@@ -77,16 +90,25 @@ def _remaining_cells(members: DataFrame, classes: DataFrame, tile_size: int) ->
         F.expr(f"ceil((sum(size) - max(size)) / {tile_size}) AS n_outer"),
         F.expr(f"ceil(max(size) / {tile_size}) AS n_inner"),
     )
+    tiling = spool(tiling.where("n_outer > 0"))
     tile = "IF(root = largest, n_outer + pmod(xxhash64(row), n_inner), pmod(xxhash64(row), n_outer))"
+    tiled = join_summary(members, tiling, ["family"], "n").withColumn("tile", F.expr(tile))
+    return tiled, tiling.agg(F.max("n_outer")).first()[0] or 0
+
+
+def _meetings(tiled: DataFrame, first: str, last: str) -> DataFrame:
+    """Cells in which each tile of outsiders meets a range of tiles, given as SQL."""
+    others = f"IF(root = largest, sequence(0, n_outer - 1), sequence({first}, {last}))"
     return (
-        join_summary(members, tiling.where("n_outer > 0"), ["family"], "n")
-        .withColumn("tile", F.expr(tile))
-        .withColumn("other", F.expr("explode(sequence(0, n_outer + IF(root = largest, 0, n_inner) - 1))"))
+        tiled.where(f"tile <= {last}")
+        .withColumn("other", F.explode(F.expr(others)))
         .withColumn("cell", F.expr("xxhash64(family, least(tile, other), greatest(tile, other))"))
     )
 
 
-def link_within_groups(members: DataFrame, details: DataFrame, comparison: Comparison, tile_size: int) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, details: DataFrame, comparison: Comparison, sieve: Sieve, tile_size: int
+) -> DataFrame:
     """The :func:`components` of the graph of all similar pairs that share a group.
 
     ``members`` has a group's key as ``family``, a ``row`` and its ``size``, of which a tile holds about
@@ -99,7 +121,13 @@ def link_within_groups(members: DataFrame, details: DataFrame, comparison: Compa
         return _links(placed.select("cell", "root", "size", *details.columns), comparison, tile_size)
 
     classes = components(links(_neighbouring_cells(members)))
-    in_several_cells = members.where("n_tiles > 2")
-    if in_several_cells.isEmpty():
+    members = members.where("n_tiles > 2")
+    if members.isEmpty():
         return classes
-    return components(classes.union(links(_remaining_cells(in_several_cells, classes, tile_size))))
+    tiled, n_outer = _tiled_apart(_with_roots(members, classes), tile_size)
+    if n_outer > _FEW_TILES:
+        with_few = _meetings(tiled, "n_outer", f"n_outer + least(n_inner, {_FEW_TILES}) - 1")
+        classes = components(classes.union(links(with_few)))
+        hopeful = sieve(_with_roots(members.select("row").distinct(), classes))
+        tiled, n_outer = _tiled_apart(members.join(hopeful, "row"), tile_size)
+    return components(classes.union(links(_meetings(tiled, "0", "n_outer + n_inner - 1")))) if n_outer else classes

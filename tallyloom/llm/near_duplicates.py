@@ -9,8 +9,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import STEP, distinct, mix, offsets_of, owners_of, ranges
 from tallyloom.llm.bag_minhash import bags, signatures
-from tallyloom.llm.batches import Columns, lists, with_text_results
+from tallyloom.llm.batches import Columns, lists, map_batches, text_pieces, with_text_results
 from tallyloom.llm.linking import PairTest, link_within_groups
 from tallyloom.llm.rows import KeyedRows, column, text_or_empty
 from tallyloom.llm.words import Words, spaced_words
@@ -29,6 +30,7 @@ from tallyloom.operators.joins import join_summary
 from tallyloom.runtime import spool
 
 _SIGNED = "bag_high bigint, bag_low bigint, sketch binary, buckets array<bigint>"
+_HELD = "row bigint, root bigint, total int, shingle bigint, weight int"
 _BAG = ("bag_high", "bag_low")
 _SKETCH_MISS_CHANCE = 1e-6
 
@@ -105,6 +107,26 @@ class Similarity:
 
         return are_similar
 
+    def sieve(self, texts: DataFrame, members: DataFrame) -> DataFrame:
+        """The members enough of whose shingles occur in other classes at all. A shared passage is not enough."""
+
+        def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for piece in text_pieces(batches):
+                shingles = self.shingles(piece["text"])
+                owners, hashes, weights = bags(shingles)
+                holders = {name: piece[name].take(owners) for name in ("row", "root")}
+                yield {**holders, "total": shingles.counts[owners], "shingle": hashes.view(np.int64), "weight": weights}
+
+        held = map_batches(spool(members.join(texts, "row")), entries, _HELD)
+        crossing = held.groupBy("shingle").agg(F.count("*").alias("n"), F.expr("min(root) < max(root) AS crosses"))
+        return (
+            join_summary(held, spool(crossing.where("crosses")), ["shingle"], "n")
+            .groupBy("row", "root")
+            .agg(F.expr("sum(weight) / max(total) AS share"))
+            .where(F.col("share") >= self.threshold)
+            .select("row", "root")
+        )
+
 
 def _members_of_classes(texts: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
     """``row``, ``class_id``, ``class_size`` and ``kept`` for the rows that are not alone in their class."""
@@ -120,12 +142,13 @@ def _members_of_classes(texts: DataFrame, similarity: Similarity, tile_size: int
     firsts = (F.min_by(name, "row").alias(name) for name in ("row", "size", "sketch", "buckets"))
     unlike = spool(signed.groupBy(*_BAG).agg(F.count("*").alias("n"), *firsts))
 
+    sieve = partial(similarity.sieve, texts.select("row", "text"))
     buckets = unlike.select(F.explode("buckets").alias("family"), "row", F.lit(1).alias("size"))
-    families = link_within_groups(buckets, unlike.select("row", "sketch"), similarity.by_sketch, tile_size)
+    families = link_within_groups(buckets, unlike.select("row", "sketch"), similarity.by_sketch, sieve, tile_size)
     families = families.union(families.select("root", "root").distinct()).toDF("row", "family")
     relatives = spool(families.join(unlike.select("row", "size", "sketch"), "row"))
     details = relatives.select("row", "sketch").join(texts.select("row", "text"), "row")
-    classes = link_within_groups(relatives.drop("sketch"), details, similarity.by_overlap, tile_size)
+    classes = link_within_groups(relatives.drop("sketch"), details, similarity.by_overlap, sieve, tile_size)
 
     classes = classes.union(classes.select("root", "root").distinct())
     roots = unlike.join(classes, "row", "left").where("n > 1 OR root IS NOT NULL")

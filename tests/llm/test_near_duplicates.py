@@ -13,7 +13,7 @@ from tallyloom.llm.bag_minhash import signatures
 from tallyloom.llm.components import LINKS, components
 from tallyloom.llm.jobs import document_classes
 from tallyloom.llm.linking import link_within_groups
-from tallyloom.llm.near_duplicates import near_duplicate_classes
+from tallyloom.llm.near_duplicates import Similarity, near_duplicate_classes
 from tallyloom.llm.words import Words
 from tallyloom.runtime import small_table
 from tests.llm.corpus import by_id, docs_of, numbered, prose, runs_of, text_of, words_of
@@ -81,7 +81,8 @@ def test_a_hot_group_loses_no_link_and_no_task_holds_it_whole(spark):
         return lambda left, right: abs(found[left] - found[right]) <= 1
 
     details = small_table(spark, enumerate(values), "row bigint, value bigint")
-    found = link_within_groups(details.selectExpr("7 AS family", "row", "1 AS size"), details, within_one, 12)
+    members = details.selectExpr("7 AS family", "row", "1 AS size")
+    found = link_within_groups(members, details, within_one, lambda everyone: everyone, tile_size=12)
     links = ((a, b) for a, b in combinations(range(250), 2) if abs(values[a] - values[b]) <= 1)
     assert rows_of(found) == [(row, root) for row, root in enumerate(_lowest_connected(250, links)) if row != root]
 
@@ -97,7 +98,7 @@ def test_classes_are_those_of_all_pairs(request, session, tile_size):
                 family[-1][place] = f"edit{len(family)}"
         texts += map(" ".join, family)
     passage, at_threshold = text_of(50, 60), prose(51, 54)
-    texts += [f"{passage} {text_of(100 + number, 30)}" for number in range(30)]
+    texts += [f"{passage} {text_of(100 + number, 30)}" for number in range(90)]
     texts += [" ".join(at_threshold), " ".join(at_threshold[:44]), " ".join(at_threshold[:35])]
     texts += ["la " * 104, "la " * 90, "la " * 30, None, "", " ", "Short one", "short\tONE", "short two"]
     draw.shuffle(texts)
@@ -108,6 +109,13 @@ def test_classes_are_those_of_all_pairs(request, session, tile_size):
     assert [(row.class_id, row.class_size, row.kept) for row in found] == expected
 
 
+def test_the_sieve_drops_texts_that_share_only_a_passage_with_other_classes(spark):
+    passage = text_of(0, 60)
+    texts = [f"{passage} {text_of(seed, n_words)}" for seed, n_words in [(1, 30), (1, 31), (2, 15), (3, 14), (4, 0)]]
+    members = small_table(spark, enumerate([0, 0, 2, 3, 4]), LINKS)
+    assert rows_of(Similarity().sieve(numbered(spark, texts).toDF("row", "text"), members)) == [(3, 3), (4, 4)]
+
+
 def test_one_row_stays_among_null_ids_and_repeated_rows(spark):
     docs = docs_of(spark, [(None, "a", ""), (7, "a", ""), (7, "a", ""), (7, "b", ""), (None, "c", ""), (None, "c", "")])
     kept = near_duplicate_classes(docs).where("kept").select("text", "doc_id", "class_size")
