@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.arrays import SparseRows, logistic, mix, offsets_of
 from tallyloom.llm.batches import Columns, map_batches, text_pieces, with_text_results
 from tallyloom.llm.words import plain_words
-from tallyloom.runtime import releasing_shuffles
+from tallyloom.runtime import spool
 from tallyloom.sources.store import TableStore
 
 _DITTO = 0
@@ -125,8 +125,8 @@ def _after_epoch(state: np.ndarray, shards: DataFrame, n_shards: int, hashing: H
             yield {"feature": changed, "z": z, "n": n}
 
     summed = map_batches(shards, changes, "feature int, z double, n double").groupBy("feature").sum("z", "n")
-    with releasing_shuffles(shards.sparkSession):
-        features, *sums = (values.to_numpy() for values in summed.toArrow().columns)
+    # Storing the sums frees the epoch's shuffle files before the next one begins.
+    features, *sums = (values.to_numpy() for values in spool(summed).toArrow().columns)
     start.unpersist()
     return state + np.array([np.bincount(features, total, state.shape[1]) for total in sums]) / n_shards
 
