@@ -34,7 +34,8 @@ _THREAD_SHARE = 0.05
 _FULL_PARAGRAPH = 25
 _LONGEST_BYLINE = 50
 _LONG_PARAGRAPH = 80
-_TITLE_POINTS = 2
+_TITLE_POINTS = 5
+_ARTICLE_POINTS = 10
 _SIBLING_SHARE = 0.2
 _SIBLING_POINTS = 10
 
@@ -47,8 +48,7 @@ class _Paragraph(NamedTuple):
     @property
     def points(self) -> float:
         length, n_commas = len(self.text), sum(map(self.text.count, ",，、،"))
-        as_prose = min(1, length / _FULL_PARAGRAPH) * (1 + n_commas + min(length // 100, 3))
-        return as_prose + _TITLE_POINTS * (self.box.tag == "h1")
+        return min(1, length / _FULL_PARAGRAPH) * (1 + n_commas + min(length // 100, 3))
 
 
 def _summed_upwards(elements: list[Element], amounts: Iterable[tuple[Element, float]]) -> dict[Element, float]:
@@ -114,6 +114,11 @@ class _ScoredTree:
         self.chars = _summed_upwards(elements, ((each.box, len(each.text)) for each in paragraphs))
         self.link_chars = _summed_upwards(elements, ((each.box, each.link_chars) for each in paragraphs))
         self.points = self._passed_up(paragraphs)
+        self.titled = {each.box.parent for each in paragraphs if each.box.tag == "h1" and not each.link_chars}
+        self.own_points = defaultdict(list)
+        for each in paragraphs:
+            if each.box.tag not in HEADINGS:
+                self.own_points[each.box.parent if each.box.tag == "p" else each.box].append(each.points)
 
     def _passed_up(self, paragraphs: list[_Paragraph]) -> Mapping[Element, float]:
         points, threads = defaultdict(float), _threads(self.elements, paragraphs)
@@ -135,8 +140,10 @@ class _ScoredTree:
 
     def score(self, element: Element) -> float:
         points = self.points.get(element, 0)
+        if element in self.titled:
+            points = 2 * points + _TITLE_POINTS
         if element.tag in _ARTICLE_TAGS:
-            points = 2 * points + _SIBLING_POINTS
+            points = 2 * points + _ARTICLE_POINTS
         elif element.hints & _ARTICLE_HINTS:
             points *= 1.5
         return points * (1 - self.link_density(element))
@@ -154,13 +161,14 @@ class _ScoredTree:
     def _continues(self, sibling: Element, best: Element) -> bool:
         if self.link_density(sibling) > 0.25:
             return False
-        is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
-        scores_well = self.score(sibling) >= max(_SIBLING_POINTS, _SIBLING_SHARE * self.score(best))
+        is_alike, own = (sibling.tag, sibling.classes) == (best.tag, best.classes), self.own_points[sibling]
+        fair_share = _SIBLING_SHARE * self.points.get(best, 0)
         if best.tag in _ARTICLE_TAGS:
-            return is_alike and self.points.get(sibling, 0) >= _SIBLING_SHARE * self.points.get(best, 0)
+            return is_alike and self.points.get(sibling, 0) >= fair_share
+        if is_alike and (best.classes or best.tag == "section" or (len(own) > 2 and sum(own) >= fair_share)):
+            return True
         is_prose = sibling.tag in ("p", "blockquote", "pre") and self.chars[sibling] >= _LONG_PARAGRAPH
-        return scores_well or is_prose or (is_alike and (bool(best.classes) or best.tag == "section"))
-
+        return is_prose or sum(own) >= max(_SIBLING_POINTS, fair_share)
     def with_siblings(self, best: Element) -> list[Element]:
         """The container, the siblings that continue it, the headings right before them and the prose between them."""
         siblings = [element for element in self.elements if element.parent is best.parent and element in self.chars]

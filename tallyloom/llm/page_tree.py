@@ -6,7 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -35,7 +35,20 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as "has-sidebar" or "tag-ads" describe the page or its topic, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
-_CUT_OFF_TAG = re.compile(r"<(?:[a-zA-Z/!?][^>]*)?")
+
+# A comment, a tag or a declaration. Each may be cut off by the end of the page, so no match is ever tried twice;
+# Python's own parser takes quadratic time on such pages.
+_MARKUP = re.compile(
+    r"""<!(?=--).*?(?:-->|\Z)
+      | <(?P<slash>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^=>]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+      | <(?:[!?/][^>]*+>?|\Z)""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
+# The elements whose content is no markup, each with what ends it.
+_RAW_TEXT = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{99,}")
 
 
 @lru_cache(maxsize=4096)
@@ -64,28 +77,27 @@ class Block:
     pieces: list[tuple[Element, str]]
 
 
-class _Reader(HTMLParser):
+class _Reader:
     def __init__(self) -> None:
-        super().__init__()
         self.top = Element("html", None)
         self.top.box = self.top
         self.elements, self.blocks = [self.top], []
         self._pieces, self._n_open, self._after_break = [], Counter(), False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag == "br":
             if self._after_break:
                 self.end_block()
-            self.handle_data(" ")
+            self.text(" ")
             self._after_break = True
         elif tag in _BLOCK_LEVEL and not (self.top.is_hidden and not self.top.box.is_hidden):
             self.end_block()
             while self.top.box.tag == "p" or self.top.box.tag in _IMPLIED_ENDS.get(tag, ()):
-                self.handle_endtag(self.top.box.tag)
+                self.end(self.top.box.tag)
         elif tag == "a" and self.top.tag == "a":
-            self.handle_endtag(tag)
+            self.end(tag)
         if tag not in _VOID:
-            self._open(tag, {name: value or "" for name, value in attrs})
+            self._open(tag, {name.lower(): value.strip("'\"") for name, value in _ATTRIBUTE.findall(attributes)})
 
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self.top
@@ -101,7 +113,7 @@ class _Reader(HTMLParser):
         self.elements.append(element)
         self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag == "p" and not self.top.is_hidden:
             self.end_block()
         n_open = self._n_open[tag]
@@ -111,7 +123,7 @@ class _Reader(HTMLParser):
             self._n_open[self.top.tag] -= 1
             self.top = self.top.parent
 
-    def handle_data(self, data: str) -> None:
+    def text(self, data: str) -> None:
         if not self.top.is_hidden and (self._pieces or not data.isspace()):
             self._pieces.append((self.top, data))
             self._after_break = self._after_break and data.isspace()
@@ -124,10 +136,19 @@ class _Reader(HTMLParser):
 
 def read_page(html: str) -> tuple[list[Element], list[Block]]:
     """The elements and the visible blocks of a page, both in page order. Two line breaks in a row end a block."""
-    last_tag = html.rfind("<")
-    reader = _Reader()
-    # Browsers read "<![" as a comment, while some versions of Python's parser raise an error at it.
-    reader.feed((html[:last_tag] if _CUT_OFF_TAG.fullmatch(html, last_tag) else html).replace("<![", "<!?["))
-    reader.close()
+    reader, place = _Reader(), 0
+    while place < len(html):
+        markup = _MARKUP.search(html, place)
+        if text := html[place : markup.start() if markup else None]:
+            reader.text(unescape(_ENDLESS_NUMBER.sub("&#xFFFD", text)))
+        place = markup.end() if markup else len(html)
+        if markup and markup["tag"]:
+            tag = markup["tag"].lower()
+            if not markup["slash"]:
+                reader.start(tag, markup["rest"])
+            if markup["slash"] or _SELF_CLOSING.search(markup["rest"]):
+                reader.end(tag)
+            elif tag in _RAW_TEXT:
+                place = _RAW_TEXT[tag].search(html, place).start()
     reader.end_block()
     return reader.elements, reader.blocks

@@ -29,6 +29,8 @@ LAYOUTS = {
     "long comments": f'<div>{BODY}</div><div id="readerComments">{f"<article><p>{OTHER}</p></article>" * 30}</div>',
     "unnamed comments": f"""<div class="k">{BODY}</div><div class="z"><h3>Have your say</h3>
         {f'<div class="y"><a href="/u">Kim</a> wrote:<p>{OTHER}</p></div>' * 12}</div>""",
+    "bare comments": f"<div><div>{BODY}</div><div>{f'<div><p>{OTHER}</p></div>' * 4}</div></div>",
+    "site name as title": f"<div><h1>Site</h1><p>All the news</p></div><div>{BODY.replace('h1', 'h2')}</div>",
     "furniture inside": f"""<article><h1>Title</h1><p>{A}</p><div class="ad-slot">{OTHER}</div><p>Short.</p>
         <form><p>{OTHER}</p><input></form><p>{B}<span class="share-tools">Tweet</span></p><ul>{LINKS}</ul>
         <p hidden>{OTHER}<p style="display: none">{OTHER}</p><p>{C}</p><div role="dialog">{OTHER}</div></article>""",
@@ -71,6 +73,11 @@ def test_very_deep_and_very_long_pages_come_out_whole():
     assert main_text(f"<p><b>{A}" * 10_000) == "\n\n".join([A] * 10_000)
 
 
+@pytest.mark.parametrize("piece", ["<a ", '<a b="', "<!--x", "</", "<script><"])
+def test_markup_that_never_ends_is_dropped_in_linear_time(piece):
+    assert main_text(f"<p title='1 > 0'>1 < 2 &#{'9' * 5000};{piece * 200_000}") == "1 < 2 \N{REPLACEMENT CHARACTER}"
+
+
 @settings(derandomize=True, database=None, deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from(TAGS) | st.sampled_from(["x", " ", "&#", "<", "<![", A])))
 def test_any_tag_soup_gives_tidy_blocks(pieces):
