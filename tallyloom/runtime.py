@@ -111,12 +111,12 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
 
 
-def spool(frame: DataFrame) -> DataFrame:
+def spool(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Write many rows to the shared folder as Parquet, so that each later pass reads only its own columns."""
     if frame in _stored:
         return frame
     spark = frame.sparkSession
-    folder = new_run_folder(spark)
+    folder = folder or new_run_folder(spark)
     with releasing_shuffles(spark):
         frame.write.parquet(folder)
     spooled = spark.read.schema(frame.schema).parquet(folder)

@@ -70,11 +70,17 @@ class Folder:
 
 
 class ScratchFolder(Folder):
-    """A new folder under the shared one, for large intermediate results that a job clears as it goes."""
+    """A new folder under the shared one for intermediate results, removed at the end of its ``with`` block."""
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, new_run_folder(spark))
 
+    def __enter__(self) -> ScratchFolder:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._storage.delete(self._path(self.location), True)
+
     def discard(self, name: str) -> None:
         """Remove an entry that this run wrote and no longer reads."""
         self._storage.delete(self._path(self.child(name)), True)

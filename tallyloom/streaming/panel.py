@@ -15,7 +15,6 @@ from tallyloom.sources.schemas import WAVES
 from tallyloom.sources.store import TableStore
 from tallyloom.streaming.upsert import KeyedTable, SummaryTable
 
-_PANEL_BUCKETS = 8
 _MONTH = ["wave", "interview_month"]
 
 
@@ -29,16 +28,17 @@ def arriving_records(spark: SparkSession, source_dir: str, files_per_batch: int
     return _arriving(spark, source_dir, ["interviewed_at", *panel.ANSWERS_OF_INTEREST], files_per_batch)
 
 
-def current_panel(store: TableStore) -> KeyedTable:
+def current_panel(store: TableStore, n_buckets: int = 8) -> KeyedTable:
     """The stored panel: the record with the lowest number for each person and wave.
 
-    Taking a minimum gives the same whatever the order and however often a record comes.
+    Taking a minimum gives the same whatever the order and however often a record comes. A table must keep
+    the number of buckets that it began with.
     """
 
     def first_records(records: DataFrame) -> DataFrame:
         return first_per_key(records, ["pidp", "wave"], "record_no")
 
-    return KeyedTable(store, "current_panel", f"pmod(xxhash64(pidp), {_PANEL_BUCKETS})", first_records)
+    return KeyedTable(store, "current_panel", f"pmod(xxhash64(pidp), {n_buckets})", first_records)
 
 
 def stream_panel_intake(

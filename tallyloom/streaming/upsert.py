@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyloom.runtime import spool
+from tallyloom.sources.files import ScratchFolder
 from tallyloom.sources.store import Piece, TableStore
 
 # A piece is rewritten only once the later ones of its bucket together have reached this part of its size.
@@ -148,16 +149,17 @@ class SummaryTable(StreamedTable):
         counted = self.counted
         if counted.has(batch_id):
             return
-        new = spool(batch.distinct())
-        if counted.pieces():
-            months = {month for (month,) in new.selectExpr(counted.bucket).distinct().collect()}
-            new = spool(new.join(counted.read(months), list(self.record), "left_anti"))
-        # The ids are noted last, so that a batch that is replayed finds the same records new.
-        if not self.has(batch_id):
-            figures = self.summarise(new)
-            figures = self.merge(figures.unionByName(self.read())) if self.store.current(self.name) else figures
-            self.store.publish(self.name, figures, tags={"batch": batch_id})
-        counted.upsert(new.select(*self.record, self.date), batch_id)
+        with ScratchFolder(self.store.spark) as scratch:
+            new = spool(batch.distinct(), scratch.child("arrived"))
+            if counted.pieces():
+                months = {month for (month,) in new.selectExpr(counted.bucket).distinct().collect()}
+                new = spool(new.join(counted.read(months), list(self.record), "left_anti"), scratch.child("new"))
+            # The ids are noted last, so that a batch that is replayed finds the same records new.
+            if not self.has(batch_id):
+                figures = self.summarise(new)
+                figures = self.merge(figures.unionByName(self.read())) if self.store.current(self.name) else figures
+                self.store.publish(self.name, figures, tags={"batch": batch_id})
+            counted.upsert(new.select(*self.record, self.date), batch_id)
 
     def read(self) -> DataFrame:
         return self.store.read(self.name)
