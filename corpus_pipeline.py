@@ -58,6 +58,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next."""
     docs = documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = spool(stage(spark, docs, sf_dir))
+    for place, (_, stage) in enumerate(STAGES):
+        docs = stage(spark, spool(docs) if place else docs, sf_dir)
     return docs
