@@ -35,7 +35,7 @@ from tallyloom.llm.ngram_blocks import (
 )
 from tallyloom.llm.ngram_counts import TALLY_BUCKET, count_ngrams, hot_ngrams, ngrams, tallies_of
 from tallyloom.llm.rows import KeyedRows, text_or_empty
-from tallyloom.llm.vocabulary import LOG_UNITS, Vocabulary, count_tokens, short_ids, tokens_of
+from tallyloom.llm.vocabulary import LOG_UNITS, Vocabulary, count_tokens, tokens_of
 from tallyloom.runtime import new_run_folder, releasing_shuffles, shuffle_partitions
 from tallyloom.sources.files import Folder, ScratchFolder
 
@@ -52,6 +52,8 @@ class Sizing:
     """Bounds the n-grams that a task holds at once."""
     max_common: int = 1 << 20
     """Bounds the part of the vocabulary that is broadcast."""
+    max_hot: int = 1 << 18
+    """Bounds the hot n-grams of each length, which are broadcast. Buckets grow uneven beyond a quarter as many."""
     max_fan_out: int = 512
     """The most buckets that one task writes blocks for."""
     n_waves: int = 2
@@ -110,7 +112,7 @@ class KatzModel:
         def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for piece in text_pieces(batches):
                 tokens = tokens_of(piece["text"])
-                words = ngrams(tokens, short_ids(tokens.hashes, common.value), order)
+                words = ngrams(tokens, common.value.short_ids(tokens.hashes), order)
                 buckets, rows = layout.context_buckets(words), piece["row"].to_numpy()[tokens.owners]
                 in_wave = np.flatnonzero(buckets // layout.span(0) % n_waves == wave)
                 yield np.vstack([words, rows.view(np.uint64), buckets.view(np.uint64)]).take(in_wave, axis=1)
@@ -227,7 +229,7 @@ def train_katz(
     vocabulary = Vocabulary.of(spark.read.parquet(folder.child("vocabulary")), sizing.max_common)
 
     n_buckets = max(math.ceil(vocabulary.n_tokens / sizing.tokens_per_bucket), shuffle_partitions(spark))
-    hot = hot_ngrams(texts, vocabulary, order, threshold=vocabulary.n_tokens // (4 * n_buckets))
+    hot = hot_ngrams(texts, vocabulary, order, threshold=vocabulary.n_tokens // min(4 * n_buckets, sizing.max_hot))
     layout = Layout(*Layout.shape(n_buckets, sizing.max_fan_out), *hot)
 
     scratch = ScratchFolder(spark)

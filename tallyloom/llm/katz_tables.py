@@ -8,6 +8,7 @@ What the empty context frees is the probability of an unknown word. Costs are -l
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -119,7 +120,7 @@ def levels_of(tallies: pd.DataFrame, layout: Layout, order: int) -> dict[int, Le
 class BucketTable:
     """One bucket's stored columns, ready for lookups."""
 
-    def __init__(self, level: Level, columns: list[np.ndarray]):
+    def __init__(self, level: Level, columns: Iterable[np.ndarray]):
         *context_words, n_followers, totals, costs, last_words, counts = columns
         n_followers, totals, costs, counts = (values.view(np.int64) for values in (n_followers, totals, costs, counts))
         keys = fingerprints(np.array(context_words, np.uint64).reshape(len(context_words), len(totals)))

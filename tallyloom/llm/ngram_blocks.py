@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -19,59 +19,102 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyloom.llm.arrays import distinct, fingerprints, gathered, mix, run_offsets
+from tallyloom.llm.arrays import distinct, fingerprints, mix, offsets_of, run_offsets
 from tallyloom.llm.batches import Columns, map_batches
 
-BLOCK = "level int, bucket bigint, data array<array<binary>>"
+BLOCK = "level int, bucket bigint, data array<binary>"
 RECORDS_AT_ONCE = 3 << 18
 
-Packed = list[list[bytes]]
+# A packed column is a flag that says whether it holds steps, three planes of seven bits, and what remains.
+_PLANES = 3
+_PARTS = _PLANES + 2
+_BLOCKS_AT_ONCE = 64
+
+Packed = Sequence[bytes]
 Sender = Callable[[int, np.ndarray, int], Columns]
 """Turns a level, its records and the number of a shuffle into blocks."""
 
 
-def _pack_column(values: np.ndarray, as_steps: bool) -> list[bytes]:
-    """Seven bits of each value that still has any, three times over, and then what remains of the large ones."""
-    values, planes = values.view(np.uint64), []
-    if as_steps:
-        values = np.diff(values, prepend=np.uint64(0))
-    while len(planes) < 3 and len(values):
-        goes_on = values > 127
-        planes.append(values.astype(np.uint8) | (goes_on.view(np.uint8) << 7))
-        values = values[goes_on.nonzero()[0]] >> 7
-    squeezed = (plane.nbytes.to_bytes(4) + pa.compress(plane, "zstd", asbytes=True) for plane in (*planes, values))
-    return [bytes([as_steps]), *squeezed]
+def _squeezed(values: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+    codec, pieces = pa.Codec("zstd"), (values[start:end] for start, end in pairwise(cuts.tolist()))
+    return [piece.nbytes.to_bytes(4) + codec.compress(piece, asbytes=True) if len(piece) else b"" for piece in pieces]
 
 
-def _unpack_column(parts: Sequence[bytes]) -> np.ndarray:
-    *planes, rest = (pa.decompress(part[4:], int.from_bytes(part[:4]), "zstd", asbytes=True) for part in parts[1:])
-    values = np.frombuffer(rest, np.uint64)
-    for plane in (np.frombuffer(plane, np.uint8) for plane in reversed(planes)):
-        higher, values = values, np.zeros(len(plane), np.uint64)
-        values[(plane > 127).nonzero()[0]] = higher << 7
-        values |= plane & 127
-    return values.cumsum() if parts[0][0] else values
+def _length(part: bytes) -> int:
+    return int.from_bytes(part[:4])
 
 
-def pack(columns: Iterable[np.ndarray], rising: int | None = None) -> Packed:
-    """Compress columns of 64-bit numbers. The one numbered ``rising`` is stored as its steps."""
-    return [_pack_column(values, place == rising) for place, values in enumerate(columns)]
+def _expanded(parts: Iterable[bytes], kind: type) -> np.ndarray:
+    codec = pa.Codec("zstd")
+    pieces = (codec.decompress(part[4:], _length(part), asbytes=True) for part in parts if part)
+    return np.frombuffer(b"".join(pieces), kind)
+
+
+def _packed_parts(values: np.ndarray, cuts: np.ndarray, as_steps: bool) -> Iterator[list[bytes]]:
+    """Each part of a column, for all blocks at once. A plane has a byte only for the values that need it."""
+    if as_steps and len(values):
+        firsts, values = values[cuts[:-1]], np.diff(values, prepend=np.uint64(0))
+        values[cuts[:-1]] = firsts
+    yield [bytes([as_steps])] * (len(cuts) - 1)
+    for _ in range(_PLANES):
+        goes_on = values > 127
+        yield _squeezed(values.astype(np.uint8) | (goes_on.view(np.uint8) << 7), cuts)
+        further = np.flatnonzero(goes_on)
+        values, cuts = values[further] >> 7, np.searchsorted(further, cuts)
+    yield _squeezed(values, cuts)
 
 
-def unpack(data: Packed) -> list[np.ndarray]:
-    return [_unpack_column(parts) for parts in data]
+def pack_apart(columns: Iterable[np.ndarray], cuts: np.ndarray, rising: int | None = None) -> list[Packed]:
+    """Compress columns of 64-bit numbers, cut into blocks. The column numbered ``rising`` is stored as its steps."""
+    parts = (_packed_parts(values.view(np.uint64), cuts, place == rising) for place, values in enumerate(columns))
+    return list(zip(*chain.from_iterable(parts)))
+
+
+def pack(columns: Iterable[np.ndarray], rising: int | None = None) -> Packed:
+    """One block, whose columns may differ in length."""
+    whole = ((values.view(np.uint64), np.array([0, len(values)])) for values in columns)
+    return [part for place, column in enumerate(whole) for (part,) in _packed_parts(*column, place == rising)]
+
+
+def unpack(*blocks: Packed) -> Iterator[np.ndarray]:
+    """Each column of some blocks, joined."""
+    parts = list(zip(*blocks))
+    for flags, *planes, rest in (parts[first : first + _PARTS] for first in range(0, len(parts), _PARTS)):
+        values = _expanded(rest, np.uint64)
+        for plane in (_expanded(plane, np.uint8) for plane in reversed(planes)):
+            higher, values = values, np.zeros(len(plane), np.uint64)
+            values[np.flatnonzero(plane > 127)] = higher << 7
+            values |= plane & 127
+        if flags[0][0]:
+            lengths, running = list(map(_length, planes[0])), offsets_of(values.view(np.int64))
+            values = (running[1:] - np.repeat(running[offsets_of(lengths)[:-1]], lengths)).view(np.uint64)
+        yield values
 
 
 def records_of(blocks: Iterable[Packed]) -> Iterator[np.ndarray]:
     """The records in some blocks, a bounded number at a time."""
-    return gathered((np.array(unpack(data)) for data in blocks), RECORDS_AT_ONCE)
+    waiting, n_records = [], 0
+    for block in blocks:
+        waiting.append(block)
+        n_records += _length(block[1])
+        if n_records >= RECORDS_AT_ONCE:
+            yield np.array(list(unpack(*waiting)))
+            waiting, n_records = [], 0
+    if n_records:
+        yield np.array(list(unpack(*waiting)))
 
 
 def block_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, Iterator[Packed]]]:
     """The runs of blocks that agree in the given columns."""
-    rows = (row for batch in batches for row in zip(zip(*(batch[key].to_pylist() for key in keys)), batch["data"]))
-    for key, run in groupby(rows, itemgetter(0)):
-        yield key, (data.as_py() for _, data in run)
+
+    def rows(batch: pa.RecordBatch) -> Iterator[tuple[tuple, Packed]]:
+        parts = batch["data"].flatten().to_numpy(zero_copy_only=False).tolist()
+        spans = pairwise(offsets_of(batch["data"].value_lengths().to_numpy()))
+        return zip(zip(*(batch[key].to_pylist() for key in keys)), (parts[start:end] for start, end in spans))
+
+    few = (batch.slice(at, _BLOCKS_AT_ONCE) for batch in batches for at in range(0, len(batch), _BLOCKS_AT_ONCE))
+    for key, run in groupby(chain.from_iterable(map(rows, few)), itemgetter(0)):
+        yield key, map(itemgetter(1), run)
 
 
 def summed(records: np.ndarray) -> np.ndarray:
@@ -115,7 +158,10 @@ class Layout:
 
     @cached_property
     def _hot(self) -> pd.Index:
-        return pd.Index([fingerprints(np.array([words], np.uint64).T)[0] for words in self.hot_words], np.uint64)
+        keys = np.zeros(len(self.hot_words), np.uint64)
+        for places, words in map(self.hot_of_length, set(map(len, self.hot_words))):
+            keys[places] = fingerprints(words)
+        return pd.Index(keys)
 
     def hot_numbers(self, keys: np.ndarray) -> np.ndarray:
         """The place of each fingerprint among the hot ones, or -1."""
@@ -147,7 +193,7 @@ class Layout:
         ways = (buckets // span % self.fan_out).astype(np.uint16)
         order = np.argsort(ways, kind="stable")
         cuts = run_offsets(ways[order])
-        data = [pack(records.take(order[start:end], axis=1), rising) for start, end in zip(cuts, cuts[1:])]
+        data = pack_apart((values.take(order) for values in records), cuts, rising)
         return {"level": [level] * len(data), "bucket": buckets[order[cuts[:-1]]] // span * span, "data": data}
 
     def by_ending(self, level: int, records: np.ndarray, shuffle: int = 0) -> Columns:

@@ -22,7 +22,7 @@ from tallyloom.llm.ngram_blocks import (
     records_of,
     summed,
 )
-from tallyloom.llm.vocabulary import Vocabulary, short_ids, tokens_of
+from tallyloom.llm.vocabulary import Vocabulary, tokens_of
 from tallyloom.llm.words import Words
 from tallyloom.runtime import small_table
 
@@ -51,7 +51,7 @@ def hot_ngrams(texts: DataFrame, vocabulary: Vocabulary, order: int, threshold:
     Only frequent words can make a frequent n-gram. The empty context and those that start a text are always hot.
     """
     hashes = vocabulary.table.where(F.col("n") > threshold).toArrow()["token"].to_numpy().view(np.uint64)
-    frequent, ids = pd.Index(hashes), np.append(np.uint64(START), short_ids(hashes, vocabulary.common.value))
+    frequent, ids = pd.Index(hashes), np.append(np.uint64(START), vocabulary.common.value.short_ids(hashes))
 
     def ending_in_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for piece in text_pieces(batches):
@@ -117,7 +117,7 @@ def count_ngrams(texts: DataFrame, vocabulary: Vocabulary, layout: Layout, order
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for piece in text_pieces(batches):
             tokens = tokens_of(piece["text"])
-            ids = short_ids(tokens.hashes, common.value)
+            ids = common.value.short_ids(tokens.hashes)
             yield np.vstack([ngrams(tokens, ids, order), np.ones_like(ids)])
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

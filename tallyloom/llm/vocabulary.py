@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -49,20 +49,39 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     return map_batches(texts, counts, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def short_ids(hashes: np.ndarray, common: pd.Series) -> np.ndarray:
-    """A common token's rank from 1, and any other's hash. Small numbers pack into few bytes."""
-    places = common.index.get_indexer(hashes)
-    return np.where(places < 0, hashes, (places + 1).view(np.uint64))
+@dataclass(frozen=True)
+class CommonTokens:
+    """The hashes and counts of frequent tokens by rank, after an empty place 0."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        # A token that loses its slot to a more frequent one is treated as rare, which costs only a few bytes.
+        slots = np.full(1 << (4 * len(self.hashes)).bit_length(), len(self.hashes) - 1, np.int32)
+        np.minimum.at(slots, self.hashes.view(np.int64) & (len(slots) - 1), np.arange(len(self.hashes), dtype=np.int32))
+        return slots
+
+    def ranks(self, hashes: np.ndarray) -> np.ndarray:
+        """Each token's rank, or 0 if it is rare."""
+        ranks = self._slots.take(hashes.view(np.int64) & (len(self._slots) - 1)).astype(np.int64)
+        return ranks * (self.hashes.take(ranks) == hashes)
+
+    def short_ids(self, hashes: np.ndarray) -> np.ndarray:
+        """A common token's rank, and any other's hash. Small numbers pack into few bytes."""
+        ranks = self.ranks(hashes).view(np.uint64)
+        return np.where(ranks, ranks, hashes)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A stored table of token counts. ``common`` holds the highest of them by hash, in falling order."""
+    """A stored table of token counts, and a bounded number of the highest ones."""
 
     table: DataFrame
     n_tokens: int
     n_types: int
-    common: Broadcast[pd.Series]
+    common: Broadcast[CommonTokens]
 
     @classmethod
     def of(cls, table: DataFrame, max_common: int) -> Vocabulary:
@@ -72,23 +91,24 @@ class Vocabulary:
             n_types, n_tokens = n_types + types, n_tokens + tokens
             is_common = F.col("n") >= lowest if n_types <= max_common else is_common
         common = table.where(is_common).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
-        counts = pd.Series(common["n"].to_numpy(), common["token"].to_numpy().view(np.uint64))
-        return cls(table, n_tokens, n_types, table.sparkSession.sparkContext.broadcast(counts))
+        hashes, counts = (np.append(0, common[name].to_numpy()) for name in ("token", "n"))
+        shared = table.sparkSession.sparkContext.broadcast(CommonTokens(hashes.view(np.uint64), counts))
+        return cls(table, n_tokens, n_types, shared)
 
     def unigram_scores(self, texts: DataFrame) -> DataFrame:
         """For each ``row`` and ``text``: ``n_tokens``, how many are known, and their add-half log10 probability."""
         common = self.common
 
         def common_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            logs = np.append(log_units(common.value.to_numpy() + 0.5), 0)
+            logs = np.append(0, log_units(common.value.counts[1:] + 0.5))
             for piece in text_pieces(batches):
                 tokens = tokens_of(piece["text"])
-                places = common.value.index.get_indexer(tokens.hashes)
-                rare = np.flatnonzero(places < 0)
+                ranks = common.value.ranks(tokens.hashes)
+                rare = np.flatnonzero(ranks == 0)
                 yield {
                     "row": piece["row"],
                     "n_tokens": tokens.counts,
-                    "units": np.add.reduceat(logs[places], tokens.offsets[:-1]),
+                    "units": np.add.reduceat(logs[ranks], tokens.offsets[:-1]),
                     "rare": lists(np.diff(np.searchsorted(rare, tokens.offsets)), tokens.hashes[rare].view(np.int64)),
                 }
 

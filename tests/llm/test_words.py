@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tallyloom.llm.arrays import gathered, portions
 from tallyloom.llm.batches import groups
-from tallyloom.llm.ngram_blocks import pack, unpack
+from tallyloom.llm.ngram_blocks import pack, pack_apart, unpack
 from tallyloom.llm.words import Words, plain_words, spaced_words
 from tests.llm.corpus import runs_of, words_of
 
@@ -47,7 +47,9 @@ def test_shingles_stay_within_their_text(texts, size):
 @repeatable
 @given(st.lists(st.integers(0, 300) | st.integers(0, 2**64 - 1)), st.sampled_from([None, 0]))
 def test_packing_loses_nothing(values, rising):
-    assert unpack(pack([np.array(values, np.uint64)], rising))[0].tolist() == values
+    column = np.array(values, np.uint64)
+    apart = pack_apart([column, column], np.unique([0, len(values) // 3, len(values)]), rising)
+    assert [found.tolist() for found in unpack(pack([column, column], rising), *apart)] == [2 * values] * 2
 
 
 @repeatable
