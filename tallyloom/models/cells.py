@@ -6,15 +6,10 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-import tallyloom
 from tallyloom.models.design import occurring_levels
-from tallyloom.runtime import LOCAL_CELLS, pin
-
-# The statistics travel with their tasks, so executors need numpy and pandas but not this package.
-cloudpickle.register_pickle_by_value(tallyloom)
+from tallyloom.runtime import LOCAL_CELLS, make_importable, pin
 
 
 class Cells:
@@ -44,6 +39,7 @@ class Cells:
             amounts = np.ravel(sum(np.asarray(statistic(block), dtype=float) for block in blocks))
             yield pd.DataFrame({"place": np.arange(amounts.size), "amount": amounts.astype(float)})
 
+        make_importable(self.frame.sparkSession)
         partials = self.frame.mapInPandas(partial_total, "place bigint, amount double")
         for place, amount in partials.groupBy("place").sum("amount").collect():
             total.flat[place] = amount
