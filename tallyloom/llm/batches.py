@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyloom.llm.arrays import offsets_of, portions, run_offsets
 from tallyloom.llm.rows import text_or_empty, with_fields
+from tallyloom.runtime import make_importable
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -23,14 +22,6 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 PIECE_BYTES = 1 << 19
 
 
-def _make_importable(spark: SparkSession) -> None:
-    """Let Python workers on this machine find the library even if it is not installed."""
-    environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
-    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
-    if home not in folders:
-        environment["PYTHONPATH"] = os.pathsep.join([*folders, home])
-
-
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def typed(field: pa.Field) -> pa.Array:
         values = columns[field.name]
@@ -81,7 +72,7 @@ def map_batches(
     frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name."""
-    _make_importable(frame.sparkSession)
+    make_importable(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     target = to_arrow_schema(fields)
     return frame.mapInArrow(lambda batches: (_record_batch(found, target) for found in function(batches)), fields)
@@ -91,7 +82,7 @@ def with_text_results(
     frame: DataFrame, text_column: str, function: Callable[[pa.Array], Columns], schema: str
 ) -> DataFrame:
     """Add the columns that a function computes from texts, one row for each. Only the texts leave the JVM."""
-    _make_importable(frame.sparkSession)
+    make_importable(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     target = to_arrow_schema(fields)
 

@@ -87,7 +87,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of the corpus, beside a unigram baseline."""
-    docs = documents(spark, folder).withColumn("held_out", LANGUAGE_MODEL_HOLDOUT.applies)
+    docs = on_all_cores(spark, folder, DOCUMENTS).withColumn("held_out", LANGUAGE_MODEL_HOLDOUT.applies)
     model = train_katz(docs.where("NOT held_out"))
     train_tokens = F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens")
     scored = model.score(docs)

@@ -36,7 +36,7 @@ from tallyloom.llm.ngram_blocks import (
 from tallyloom.llm.ngram_counts import TALLY_BUCKET, count_ngrams, hot_ngrams, ngrams, tallies_of
 from tallyloom.llm.rows import KeyedRows, text_or_empty
 from tallyloom.llm.vocabulary import LOG_UNITS, Vocabulary, count_tokens, tokens_of
-from tallyloom.runtime import new_run_folder, releasing_shuffles, shuffle_partitions
+from tallyloom.runtime import new_run_folder, releasing_shuffles, shuffle_partitions, spool
 from tallyloom.sources.files import Folder, ScratchFolder
 
 _TABLE = f"{BLOCK}, n_tokens bigint"
@@ -127,7 +127,7 @@ class KatzModel:
         """Each bucket's table followed by its lookups. A bucket that is asked much is served by several tasks."""
         share_of_tasks = F.col("n_tokens") * shuffle_partitions(self.spark) / max(1, self.vocabulary.n_tokens)
         tables = tables.withColumn("n_salts", F.greatest(F.round(share_of_tasks).cast("int"), F.lit(1)))
-        # Fewer buckets than there are tasks can have more than one task's share.
+        # Each of these has more than one task's share of the tokens, so they are fewer than the tasks.
         busy = F.broadcast(tables.where("n_salts > 1").select("bucket", "n_salts"))
         salted = lookups.join(busy, "bucket", "left").selectExpr(
             "bucket", "pmod(spark_partition_id(), coalesce(n_salts, 1)) AS salt", "true AS is_lookup", "data"
@@ -135,7 +135,7 @@ class KatzModel:
         both = salted.union(tables.selectExpr("bucket", "explode(sequence(0, n_salts - 1))", "false", "data"))
         return both.repartition("bucket", "salt").sortWithinPartitions("bucket", "salt", "is_lookup")
 
-    def _answers(self, length: int, lookups: DataFrame, tables: DataFrame) -> DataFrame:
+    def _answers(self, length: int, lookups: DataFrame, tables: DataFrame, folder: str) -> DataFrame:
         """Stored blocks of what the lookups cost their documents, and of the shorter lookups that follow."""
         layout, levels = self.layout, self.levels
 
@@ -157,18 +157,18 @@ class KatzModel:
                 if length > 1:
                     yield layout.as_lookups(length - 1, records[1:-1].take(np.flatnonzero(records[0]), axis=1))
 
-        folder = new_run_folder(self.spark)
         together = self._beside_tables(layout.delivered(lookups, layout.as_lookups), tables)
         _write(map_batches(together, answers, BLOCK), folder, "level")
         return self.spark.read.schema(BLOCK).parquet(folder).select("level", "bucket", "data")
 
-    def _backed_off(self, answers: DataFrame, length: int) -> DataFrame:
+    def _backed_off(self, answers: DataFrame, length: int, scratch: Folder) -> DataFrame:
         """The costs among the answers of one level, and those of all levels below."""
         settled = answers.where(F.col("level") == _SETTLED)
         if length == 1:
             return settled
-        below = self._answers(length - 1, answers.where(F.col("level") == length - 1), self._tables(length - 1))
-        return settled.union(self._backed_off(below, length - 1))
+        lookups = answers.where(F.col("level") == length - 1)
+        below = self._answers(length - 1, lookups, self._tables(length - 1), scratch.child(f"below-{length}"))
+        return settled.union(self._backed_off(below, length - 1, scratch))
 
     def _totals(self, settled: DataFrame) -> DataFrame:
         """Each document's ``score``. Its costs from all buckets meet while they are still packed."""
@@ -188,12 +188,14 @@ class KatzModel:
 
     def log_probabilities(self, texts: DataFrame) -> DataFrame:
         """For each distinct whole number ``row`` with its ``text``, the log10 probability as ``score``."""
-        longest = self._tables(self.order)
-        waves = (
-            self._answers(self.order, self._first_lookups(texts, wave), longest.where(F.col("wave") == wave))
-            for wave in range(self.sizing.n_waves)
-        )
-        return self._totals(self._backed_off(reduce(DataFrame.union, waves), self.order))
+
+        def first_answers(wave: int) -> DataFrame:
+            tables = self._tables(self.order).where(F.col("wave") == wave)
+            return self._answers(self.order, self._first_lookups(texts, wave), tables, scratch.child(f"wave-{wave}"))
+
+        with ScratchFolder(self.spark) as scratch:
+            answers = reduce(DataFrame.union, map(first_answers, range(self.sizing.n_waves)))
+            return spool(self._totals(self._backed_off(answers, self.order, scratch)))
 
     def score(self, docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """Add ``score``, the log10 probability of the text with its end mark, and its ``perplexity`` per token.
@@ -232,17 +234,18 @@ def train_katz(
     hot = hot_ngrams(texts, vocabulary, order, threshold=vocabulary.n_tokens // min(4 * n_buckets, sizing.max_hot))
     layout = Layout(*Layout.shape(n_buckets, sizing.max_fan_out), *hot)
 
-    scratch = ScratchFolder(spark)
-    wave = f"IF(bucket = {TALLY_BUCKET}, -1, bucket DIV {layout.span(0)} % {sizing.n_waves})"
-    _write(count_ngrams(texts, vocabulary, layout, order).withColumn("wave", F.expr(wave)), scratch.location, "wave")
+    wave_of_block = F.expr(f"IF(bucket = {TALLY_BUCKET}, -1, bucket DIV {layout.span(0)} % {sizing.n_waves})")
+    counted = count_ngrams(texts, vocabulary, layout, order).withColumn("wave", wave_of_block)
 
     def counts(wave: int) -> DataFrame:
         return spark.read.schema(f"{BLOCK}, wave int").parquet(scratch.location).where(F.col("wave") == wave)
 
-    _write(tallies_of(counts(-1)), folder.child("tallies"))
-    model = KatzModel(folder, order, sizing, layout, vocabulary)
-    for wave in range(sizing.n_waves):
-        model.write_tables(counts(wave), wave)
-        scratch.discard(f"wave={wave}")
+    with ScratchFolder(spark) as scratch:
+        _write(counted, scratch.location, "wave")
+        _write(tallies_of(counts(-1)), folder.child("tallies"))
+        model = KatzModel(folder, order, sizing, layout, vocabulary)
+        for wave in range(sizing.n_waves):
+            model.write_tables(counts(wave), wave)
+            scratch.discard(f"wave={wave}")
     folder.write_text("model.json", json.dumps({"order": order, "sizing": asdict(sizing), "layout": asdict(layout)}))
     return model
