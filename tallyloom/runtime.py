@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from pathlib import Path
 from typing import TypeVar
@@ -52,6 +53,7 @@ BROADCAST_ROWS = Limit("spark.tallyloom.broadcastRows", 250_000)
 LOCAL_CELLS = Limit("spark.tallyloom.localCells", 50_000)
 
 _stored: WeakSet[DataFrame] = WeakSet()
+_run_folders_home: ContextVar[str | None] = ContextVar("run_folders_home", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -89,7 +91,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession) -> str:
     """The name of an unused folder under the shared one."""
-    return f"{shared_folder(spark).rstrip('/')}/tallyloom-{uuid.uuid4().hex}"
+    home = _run_folders_home.get() or shared_folder(spark)
+    return f"{home.rstrip('/')}/tallyloom-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def run_folders_under(home: str) -> Iterator[None]:
+    """Gather this thread's new run folders in one place, so that they can be cleared together."""
+    earlier = _run_folders_home.set(home)
+    try:
+        yield
+    finally:
+        _run_folders_home.reset(earlier)
 
 
 def pin(frame: DataFrame) -> DataFrame:

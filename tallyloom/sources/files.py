@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from functools import partial
+from collections.abc import Callable
+from functools import partial, wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.runtime import new_run_folder
+from tallyloom.runtime import new_run_folder, run_folders_under, spool
 
 _LONGEST_HEADER = 1 << 20
 
@@ -84,3 +85,19 @@ class ScratchFolder(Folder):
     def discard(self, name: str) -> None:
         """Remove an entry that this run wrote and no longer reads."""
         self._storage.delete(self._path(self.child(name)), True)
+
+
+def clears_scratch(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a step from a frame to a frame spool its result, and then remove whatever else it spooled on the way.
+
+    A job of many such steps needs room for the largest of them, not for all. The step's inputs are left alone.
+    """
+
+    @wraps(step)
+    def tidy_step(frame: DataFrame, *args, **options) -> DataFrame:
+        destination = new_run_folder(frame.sparkSession)
+        with ScratchFolder(frame.sparkSession) as scratch, run_folders_under(scratch.location):
+            # A fresh projection is written out even if the result is itself a spool in the scratch folder.
+            return spool(step(frame, *args, **options).select("*"), destination)
+
+    return tidy_step

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.errors import MissingColumnsError, MissingSourceError
 from tallyloom.plans.build.health import health_item_scoring, item_export_tidy
-from tallyloom.runtime import small_table
+from tallyloom.runtime import run_folders_under, small_table, spool
 from tallyloom.sources import raw, schemas
+from tallyloom.sources.files import clears_scratch
 from tests.support import arrow_table, assert_same_table, rows_of, write_source
 
 SURVEY = schemas.HEALTH_SURVEY
@@ -148,3 +149,27 @@ def test_a_report_is_one_ordered_file_with_a_header(spark, store):
     store.publish_report("report", spark.createDataFrame(pa.table({"n": [2, 3, 1]})).repartition(3), ["n"])
     (file,) = Path(store.location("report")).rglob("*.csv")
     assert file.read_text() == "n\n1\n2\n3\n"
+
+
+def test_nested_steps_leave_only_their_input_and_their_result(spark, tmp_path):
+    @clears_scratch
+    def doubled(frame, times):
+        twice = spool(frame.selectExpr("2 * id AS id"))
+        return doubled(twice, times - 1) if times > 1 else twice
+
+    with run_folders_under(str(tmp_path)):
+        given = spool(spark.range(3))
+        result = doubled(given, 2)
+    assert rows_of(given) == [(0,), (1,), (2,)] and rows_of(result) == [(0,), (4,), (8,)]
+    assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_a_step_that_fails_leaves_nothing(spark, tmp_path):
+    @clears_scratch
+    def failing(frame):
+        spool(frame)
+        raise LookupError
+
+    with run_folders_under(str(tmp_path)), pytest.raises(LookupError):
+        failing(spark.range(3))
+    assert not any(tmp_path.iterdir())
