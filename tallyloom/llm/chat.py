@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.rows import text_or_empty
 from tallyloom.operators.ordering import number_rows, running_totals
 from tallyloom.runtime import spool
+from tallyloom.sources.files import clears_scratch
 
 _HASH_HALVES = ("high", "low")
 
@@ -34,18 +35,23 @@ class Template:
         return F.regexp_replace(text, pattern, "$0 ") if pattern else text
 
 
+def _digest(role: Column, text: Column) -> Column:
+    return F.unhex(F.md5(F.concat(F.md5(role), text))).alias("digest")
+
+
 def _logged(turns: DataFrame) -> DataFrame:
     role, text = F.coalesce(F.col("role").cast("string"), F.lit("unknown")), text_or_empty("text")
-    digest = F.unhex(F.md5(F.concat(F.md5(role), text)))
-    return turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), digest.alias("digest"))
+    return turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), _digest(role, text))
 
 
+@clears_scratch
 def _placed(logged: DataFrame) -> DataFrame:
     """The distinct turns without their texts, numbered from 1 in ``place``."""
     distinct = logged.select("conv_id", "turn", "digest").distinct()
-    return spool(number_rows(distinct, ["conv_id"], ["turn", "digest"], "place"))
+    return number_rows(distinct, ["conv_id"], ["turn", "digest"], "place")
 
 
+@clears_scratch
 def _maximal(placed: DataFrame) -> DataFrame:
     # A prefix's hash is the sum of a hash of each turn with its place, so it rolls on as a running total.
     terms = {half: F.xxhash64(F.lit(half), "place", "digest").cast("decimal(28, 0)") for half in _HASH_HALVES}
@@ -73,6 +79,16 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return _maximal(_placed(_logged(turns)))
 
 
+def _in_order(turns: Column) -> Column:
+    """Sort gathered turns as :func:`_placed` does. Digests do not compress, so they are not shuffled but made anew."""
+
+    def sortable(turn: Column) -> Column:
+        said = [turn[name].alias(name) for name in ("role", "text")]
+        return F.struct(turn["turn"], _digest(turn["role"], turn["text"]), *said)
+
+    return F.sort_array(F.transform(turns, sortable))
+
+
 def _rendered(turns: Column, template: Template) -> Column:
     def written(turn: Column) -> Column:
         return F.struct(
@@ -118,11 +134,11 @@ def format_chats(turns: DataFrame, template: Template = Template(), *, turns_per
         .join(later_parts, "key", "left")
         .fillna({"part": 0})
         .groupBy(part_key.alias("key"))
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text"))).alias("turns"))
+        .agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
     )
     kept = _maximal(placed).withColumn("part", F.explode(F.sequence(F.lit(0), part_of("n_turns"))))
     kept_parts = parts.join(kept.withColumn("key", part_key), "key")
-    rendered = kept_parts.withColumn("turns", _rendered(F.col("turns"), template))
+    rendered = kept_parts.withColumn("turns", _rendered(_in_order(F.col("turns")), template))
     lines = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit("\n")))
     return rendered.select(
         *kept.columns, F.array_join(lines, "").alias("text"), _trained_spans(F.col("turns")).alias("trained_spans")
