@@ -10,8 +10,10 @@ A verbatim copy therefore always has a window at distance 0; the radius is there
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -21,11 +23,12 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import distinct, fingerprints, gathered, mix, offsets_of, portions, ranges, run_offsets
 from tallyloom.llm.batches import Columns, flat, lists, with_text_results
-from tallyloom.llm.rows import column, text_or_empty, unused_name
+from tallyloom.llm.rows import KeyedRows, column, text_or_empty
 from tallyloom.llm.simhash import HammingIndex, WindowHasher
 from tallyloom.llm.words import Words, plain_words
 from tallyloom.operators.ordering import running_totals
 from tallyloom.runtime import spool
+from tallyloom.sources.files import clears_scratch
 
 _MATCHES = "array<struct<item_id: bigint, first_word: bigint, n_words: bigint, similarity: double>>"
 _WINDOWS_AT_ONCE = 1 << 14
@@ -167,14 +170,21 @@ def _item_indexes(benchmark: DataFrame, matching: Matching) -> Iterator[_ItemInd
         yield _ItemIndex(table["item_id"].combine_chunks(), words, counts, n_items, matching)
 
 
-def _with_more_matches(docs: DataFrame, index: _ItemIndex, text_column: str) -> DataFrame:
-    shared, found = docs.sparkSession.sparkContext.broadcast(index), unused_name(docs, "_found")
+def _with_matches(docs: DataFrame, index: _ItemIndex, text_column: str) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def matches(texts: pa.Array) -> Columns:
-        return {found: shared.value.matches(texts)}
+        return {"matches": shared.value.matches(texts)}
 
-    searched = with_text_results(docs, text_column, matches, f"{found} {_MATCHES}")
-    return searched.withColumn("matches", F.sort_array(F.concat("matches", found))).drop(found)
+    return with_text_results(docs, text_column, matches, f"matches {_MATCHES}")
+
+
+@clears_scratch
+def _matches_of_passes(texts: DataFrame, indexes: Iterable[_ItemIndex]) -> DataFrame:
+    """The ``matches`` of each ``row`` that has any. A pass holds a single index and stores nothing but its hits."""
+    searches = (_with_matches(texts, index, "text") for index in indexes)
+    hits = [spool(searched.select("row", F.explode("matches").alias("match"))) for searched in searches]
+    return reduce(DataFrame.union, hits).groupBy("row").agg(F.collect_list("match").alias("matches"))
 
 
 def mark_contamination(
@@ -182,6 +192,7 @@ def mark_contamination(
     benchmark: DataFrame,
     matching: Matching = Matching(),
     *,
+    id_column: str = "doc_id",
     text_column: str = "text",
     item_id_column: str = "item_id",
     item_text_column: str = "text",
@@ -191,12 +202,19 @@ def mark_contamination(
     A match has ``item_id``, ``first_word`` (from 0), ``n_words`` and ``similarity``. A shingle weighs
     ln(1 + items / items that hold it), so the wording that all questions of a benchmark share counts for less.
     Null and empty texts hold nothing, repeated items count once, and an item without an id is still looked for.
-    The documents are never shuffled.
+    If the benchmark fits one pass, the documents are not shuffled. Otherwise the hits of all passes are joined back
+    once, by the id if that tells the rows apart.
     """
     item_id, item_text = column(item_id_column).cast("long"), text_or_empty(item_text_column)
     items = benchmark.select(item_id.alias("item_id"), item_text.alias("text"))
-    docs = docs.withColumn("matches", F.array().cast(_MATCHES))
-    for number, index in enumerate(_item_indexes(items, matching)):
-        # Storing the rows between passes keeps a single index in a task's memory.
-        docs = _with_more_matches(spool(docs) if number else docs, index, text_column)
-    return docs.withColumn("contaminated", F.size("matches") > 0)
+    indexes, no_matches = _item_indexes(items, matching), F.array().cast(_MATCHES)
+    match list(islice(indexes, 2)):
+        case []:
+            marked = docs.withColumn("matches", no_matches)
+        case [only]:
+            marked = _with_matches(docs, only, text_column)
+        case first_two:
+            keyed = KeyedRows.of(docs, id_column)
+            marked = keyed.attach(_matches_of_passes(keyed.select(text=column(text_column)), chain(first_two, indexes)))
+    matches = F.sort_array(F.coalesce("matches", no_matches))
+    return marked.withColumn("matches", matches).withColumn("contaminated", F.size("matches") > 0)

@@ -52,9 +52,9 @@ class KeyedRows:
     @classmethod
     def of(cls, frame: DataFrame, id_column: str) -> KeyedRows:
         """Use the ids as keys if they can serve. Otherwise number the rows and store them, so the numbers hold."""
-        key, ids = unused_name(frame, "_key"), frame.select(column(id_column).alias("id"))
-        if isinstance(ids.schema["id"].dataType, IntegralType):
-            if ids.agg(F.count("*") == F.count_distinct("id")).first()[0]:
+        key, types = unused_name(frame, "_key"), {field.name.lower(): field.dataType for field in frame.schema}
+        if isinstance(types.get(id_column.lower()), IntegralType):
+            if frame.agg(F.count("*") == F.count_distinct(column(id_column))).first()[0]:
                 return cls(frame.withColumn(key, column(id_column).cast("long")), key)
         plainly_named = frame.toDF(*(f"c{place}" for place in range(len(frame.columns))))
         numbered = spool(plainly_named.withColumn(key, F.monotonically_increasing_id()))

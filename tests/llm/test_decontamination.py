@@ -71,6 +71,18 @@ def test_edited_copies_get_their_exact_weighted_similarity(spark):
     assert not found[-1].contaminated
 
 
+@pytest.mark.parametrize("columns", [["doc_id", "text", "matches"], ["text"]])
+def test_several_passes_take_rows_with_repeated_null_or_no_ids(spark, columns):
+    first, second = " ".join(prose(1, 20)), " ".join(prose(2, 30))
+    held = {f"{second} {first}": [1, 2], second: [2], "clean": [], None: []}
+    rows = [(doc_id, text, "clutter") for text in held for doc_id in (7, 7, None)]
+    docs = small_table(spark, rows, "doc_id bigint, text string, matches string").select(*columns)
+    benchmark = small_table(spark, [(1, first), (2, second)], "item_id bigint, text string")
+    found = mark_contamination(docs.coalesce(2), benchmark, Matching(words_per_pass=10)).collect()
+    assert Counter(row.text for row in found) == dict.fromkeys(held, 3)
+    assert all([match.item_id for match in row.matches] == held[row.text] for row in found)
+
+
 def test_the_documents_are_not_shuffled(spark, tiny):
     docs, benchmark = (spark.read.parquet(f"{tiny}/{name}.parquet") for name in ("documents", "benchmark"))
     plan = physical_plan(mark_contamination(docs, benchmark).where("NOT contaminated"))
