@@ -169,6 +169,7 @@ class _ScoredTree:
             return True
         is_prose = sibling.tag in ("p", "blockquote", "pre") and self.chars[sibling] >= _LONG_PARAGRAPH
         return is_prose or sum(own) >= max(_SIBLING_POINTS, fair_share)
+
     def with_siblings(self, best: Element) -> list[Element]:
         """The container, the siblings that continue it, the headings right before them and the prose between them."""
         siblings = [element for element in self.elements if element.parent is best.parent and element in self.chars]
