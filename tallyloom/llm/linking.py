@@ -24,6 +24,7 @@ from tallyloom.llm.batches import Columns, groups, map_batches
 from tallyloom.llm.components import LINKS, components
 from tallyloom.operators.joins import join_summary
 from tallyloom.runtime import spool
+from tallyloom.sources.files import clears_scratch
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 """Says which pairs of row numbers are similar. In one call, all pairs from a cell have the same left member."""
@@ -106,6 +107,7 @@ def _meetings(tiled: DataFrame, first: str, last: str) -> DataFrame:
     )
 
 
+@clears_scratch
 def link_within_groups(
     members: DataFrame, details: DataFrame, comparison: Comparison, sieve: Sieve, tile_size: int
 ) -> DataFrame:

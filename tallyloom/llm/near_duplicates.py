@@ -28,6 +28,7 @@ from tallyloom.llm.rows import KeyedRows, column, text_or_empty
 from tallyloom.llm.words import Words, spaced_words
 from tallyloom.operators.joins import join_summary
 from tallyloom.runtime import spool
+from tallyloom.sources.files import clears_scratch
 
 _SIGNED = "bag_high bigint, bag_low bigint, sketch binary, buckets array<bigint>"
 _HELD = "row bigint, root bigint, total int, shingle bigint, weight int"
@@ -128,6 +129,7 @@ class Similarity:
         )
 
 
+@clears_scratch
 def _members_of_classes(texts: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
     """``row``, ``class_id``, ``class_size`` and ``kept`` for the rows that are not alone in their class."""
     signed = with_text_results(texts, "text", similarity.sign, _SIGNED).selectExpr(
