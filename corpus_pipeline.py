@@ -16,8 +16,9 @@ from tallyloom.llm.mixing import repeat_rows
 from tallyloom.llm.near_duplicates import near_duplicate_classes
 from tallyloom.llm.sharding import assign_shards
 from tallyloom.llm.tables import BENCHMARK, DOCUMENTS, documents
-from tallyloom.runtime import spool
+from tallyloom.runtime import run_folders_under, spool
 from tallyloom.sources import raw
+from tallyloom.sources.files import ScratchFolder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +57,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next."""
-    docs = documents(spark, sf_dir)
-    for place, (_, stage) in enumerate(STAGES):
-        docs = stage(spark, spool(docs) if place else docs, sf_dir)
-    return docs
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next.
+
+    What a stage wrote is removed once the next has stored its own result, so the corpus is held twice at most.
+    """
+    *stored_stages, last_stage = (stage for _, stage in STAGES)
+    docs, scratch = documents(spark, sf_dir), ScratchFolder(spark)
+    for place, stage in enumerate(stored_stages):
+        with run_folders_under(scratch.child(f"stage-{place}")):
+            docs = spool(stage(spark, docs, sf_dir))
+        if place:
+            scratch.discard(f"stage-{place - 1}")
+    return last_stage(spark, docs, sf_dir)
