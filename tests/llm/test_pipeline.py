@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tallyloom.llm.jobs import N_SHARDS
 from tallyloom.llm.tables import DOCUMENTS, documents
-from tallyloom.runtime import small_table
+from tallyloom.runtime import run_folders_under, small_table
 from tests.llm.corpus import ODD_ROWS, docs_of, prose, text_of
 
 ITEM = text_of(9000, 25)
@@ -41,8 +44,38 @@ def folder(spark, tmp_path_factory) -> str:
     return str(home)
 
 
-def test_the_run_keeps_exactly_the_clean_documents_and_mixes_and_shards_them(spark, folder):
-    result = corpus_pipeline.run(spark, folder)
+@pytest.fixture(scope="module")
+def scratch(tmp_path_factory):
+    return tmp_path_factory.mktemp("scratch")
+
+
+@pytest.fixture(scope="module")
+def result(spark, folder, scratch):
+    with run_folders_under(str(scratch)):
+        return corpus_pipeline.run(spark, folder)
+
+
+@contextmanager
+def _losing_shuffles(spark) -> Iterator[set[int]]:
+    """Make Spark forget all shuffle output once in each job, as when its executors are lost. Gives the jobs hit."""
+    context, is_over, jobs_hit = spark.sparkContext, Event(), set()
+
+    def lose() -> None:
+        while not is_over.wait(0.02):
+            if new_jobs := set(context.statusTracker().getActiveJobsIds()) - jobs_hit:
+                context._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
+                jobs_hit.update(new_jobs)
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        losing = pool.submit(lose)
+        try:
+            yield jobs_hit
+        finally:
+            is_over.set()
+        losing.result()
+
+
+def test_the_run_keeps_exactly_the_clean_documents_and_mixes_and_shards_them(result):
     assert result.columns == [*DOCUMENTS.columns, "shard", "slot"]
     rows = result.collect()
     assert {row.doc_id: row.text for row in rows} == CLEAN
@@ -51,6 +84,19 @@ def test_the_run_keeps_exactly_the_clean_documents_and_mixes_and_shards_them(spa
     assert all(taken in (list(range(7)), list(range(8))) for taken in slots)
 
 
+def test_the_run_leaves_only_the_stage_that_its_result_reads(result, scratch):
+    assert [stage.name for stage in scratch.glob("*/stage-*")] == ["stage-3"]
+
+
+def test_lost_shuffle_output_changes_no_row(spark, folder, result):
+    with _losing_shuffles(spark) as jobs_hit:
+        rows = corpus_pipeline.run(spark, folder).collect()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in filter(None, map(tracker.getJobInfo, jobs_hit)) for stage in job.stageIds}
+    assert any(stage.currentAttemptId for stage in filter(None, map(tracker.getStageInfo, stages)))
+    assert Counter(rows) == Counter(result.collect())
+
+
 def test_every_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, folder):
     clutter = dict.fromkeys(["score", "kept", "contaminated", "copies", "shard"], F.lit("clutter"))
     odd, types = _documents(spark, ODD_ROWS).withColumns(clutter), documents(spark, folder).dtypes
