@@ -6,6 +6,10 @@ spacing are ignored throughout.
 
 Items of nearly equal length share a window size, and each item is filed under all of its own windows of that size.
 A verbatim copy therefore always has a window at distance 0; the radius is there for edited copies.
+
+No radius reaches every copy, for the windows of a shortened one take in foreign words. Each item is therefore also
+filed under its anchors: its rarest shingles, so many that the others cannot reach the threshold without them. The
+passages around an anchor are verified too, so none that meets the threshold is missed.
 """
 
 from __future__ import annotations
@@ -21,7 +25,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import distinct, fingerprints, gathered, mix, offsets_of, portions, ranges, run_offsets
+from tallyloom.llm.arrays import (
+    SparseRows,
+    distinct,
+    fingerprints,
+    gathered,
+    mix,
+    offsets_of,
+    portions,
+    ranges,
+    run_offsets,
+)
 from tallyloom.llm.batches import Columns, flat, lists, with_text_results
 from tallyloom.llm.rows import KeyedRows, column, text_or_empty
 from tallyloom.llm.simhash import HammingIndex, WindowHasher
@@ -44,7 +58,7 @@ class Matching:
     threshold: float = 0.8
     """The least share of an item's shingle weight that a passage of its length must hold."""
     radius: int = 7
-    """The bits out of 64 in which a window may differ from an item's. A lower threshold calls for a wider radius."""
+    """The bits out of 64 in which a window may differ from an item's. It never changes which items are found."""
     size_ratio: float = 1.25
     """How much longer than its window an item may be."""
     words_per_pass: int = 100_000
@@ -78,6 +92,51 @@ def _paired(shingles: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return shingles + mix(numbers.astype(np.uint64))
 
 
+class _Anchors:
+    """A prefix filter (Chaudhuri, Ganti and Kaushik 2006) on the weighted shingles of the items."""
+
+    def __init__(self, shingles: Words, weights: np.ndarray, matching: Matching):
+        self.matching, self.n_shingles = matching, shingles.counts
+        self.total_weights = np.bincount(shingles.owners, weights)
+        codes, places = distinct(shingles.hashes)
+        self.shingles, self.weights = pd.Index(shingles.hashes[places]), weights[places]
+
+        # Item by item from the heaviest shingle down, the weight of a shingle and all that follow it.
+        order, items = np.lexsort((-weights, shingles.owners)), shingles.owners
+        remaining = self.total_weights.cumsum()[items] - weights[order].cumsum() + weights[order]
+        is_anchor = remaining / self.total_weights[items] >= matching.threshold
+        self.anchored = SparseRows.counted(codes[order][is_anchor], items[is_anchor], len(places))
+
+    def candidates(self, words: Words) -> Iterator[np.ndarray]:
+        """Rows of a text, an item, and the first word of a passage with an anchor of it and enough known shingles.
+
+        Only passages that start with a known shingle are tried: any other holds no more than the next that does.
+        """
+        shingles = words.shingles(self.matching.shingle_size)
+        codes = self.shingles.get_indexer(shingles.hashes)
+        places = np.flatnonzero(codes >= 0)
+        codes, texts = codes[places], np.searchsorted(shingles.offsets, places, "right") - 1
+        first_words = places - shingles.offsets[texts] + words.offsets[texts]
+        weight_before = np.append(0, self.weights[codes].cumsum())
+        for hits, items in self._starts(places, codes):
+            ends = np.minimum(places[hits] + self.n_shingles[items], shingles.offsets[texts[hits] + 1])
+            at_most = (weight_before[np.searchsorted(places, ends)] - weight_before[hits]) / self.total_weights[items]
+            yield np.stack([texts[hits], items, first_words[hits]])[:, at_most >= self.matching.threshold]
+
+    def _starts(self, places: np.ndarray, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers of known shingles, each with an item of which a passage from there would reach an anchor."""
+        for part in portions(self.anchored.counts[codes], _WORDS_VERIFIED_AT_ONCE):
+            found = self.anchored.take(codes[part])
+            order = np.argsort(found.columns, kind="stable")
+            items, lasts = found.columns[order], part.start + found.owners[order]
+            firsts = np.searchsorted(places, places[lasts] - self.n_shingles[items], "right")
+            # What reaches the item's previous anchor is not listed again.
+            firsts[1:] = np.maximum(firsts[1:], np.where(items[1:] == items[:-1], lasts[:-1] + 1, 0))
+            counts = lasts - firsts + 1
+            for some in portions(counts, _WORDS_VERIFIED_AT_ONCE):
+                yield ranges(firsts[some], counts[some]), np.repeat(items[some], counts[some])
+
+
 class _ItemIndex:
     """The items of one pass. ``shared`` says how many of all ``n_items`` hold a shingle, if several do."""
 
@@ -91,6 +150,7 @@ class _ItemIndex:
         codes, places = distinct(keys)
         self.shingles, self.counts, self.weights = pd.Index(keys[places]), np.bincount(codes), weights[places]
         self.total_weights = np.bincount(shingles.owners, weights)
+        self.anchors = _Anchors(shingles, weights, matching)
 
     def _candidates(self, words: Words) -> Iterator[np.ndarray]:
         """Rows of a text, an item that one of its windows is near, and the word at which that item would start."""
@@ -114,7 +174,8 @@ class _ItemIndex:
         return held / self.total_weights[items]
 
     def _verified(self, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
-        for candidates in gathered(self._candidates(words), _WINDOWS_AT_ONCE):
+        proposed = chain(self._candidates(words), self.anchors.candidates(words))
+        for candidates in gathered(proposed, _WINDOWS_AT_ONCE):
             texts, items, starts = candidates[:, distinct(fingerprints(candidates.astype(np.uint64)))[1]]
             ends = np.minimum(starts + self.lengths[items], words.offsets[texts + 1])
             starts = np.maximum(starts, words.offsets[texts])
@@ -197,7 +258,7 @@ def mark_contamination(
     item_id_column: str = "item_id",
     item_text_column: str = "text",
 ) -> DataFrame:
-    """Add ``contaminated`` and ``matches``: for each item found, its best passage, or the first of equally good ones.
+    """Add ``contaminated`` and ``matches``: for each item found, its best passage, the first tried if several tie.
 
     A match has ``item_id``, ``first_word`` (from 0), ``n_words`` and ``similarity``. A shingle weighs
     ln(1 + items / items that hold it), so the wording that all questions of a benchmark share counts for less.

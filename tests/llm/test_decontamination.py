@@ -71,6 +71,35 @@ def test_edited_copies_get_their_exact_weighted_similarity(spark):
     assert not found[-1].contaminated
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(threshold=0.5, words_per_pass=600)])
+def test_partial_copies_are_found_as_by_trying_every_passage(spark, matching):
+    items = [prose(0, 8 * (n % 2)) + prose(n, 12 + n) * (1 + (n % 5 == 0)) for n in range(1, 31)]
+    # The damaged copies are made up for the test: cut at either end, with a gap, with a word put in, and rotated.
+    copies = [
+        copy
+        for item in items
+        for cut in (1, 2, len(item) // 6, len(item) // 2)
+        for head, tail in [(item[:cut], item[cut:])]
+        for copy in (item[:-cut], tail, head + tail[1:], [*head, "inserted", *tail], tail + head)
+    ]
+    texts = [prose(1000 + n, n % 3 * 10) + copy + prose(2000 + n, n % 4 * 10) for n, copy in enumerate(copies)]
+    bags = [Counter(runs_of(item, 5)) for item in items]
+    spread = Counter(shingle for bag in bags for shingle in bag)
+
+    def weight(bag: Counter) -> int:
+        return sum(n * math.ceil(100 * math.log1p(len(items) / spread[shingle])) for shingle, n in bag.items())
+
+    def best(shingles: list, bag: Counter) -> float:
+        passages = (Counter(shingles[start : start + bag.total()]) for start in range(len(shingles)))
+        return max(weight(bag & passage) for passage in passages) / weight(bag)
+
+    for row, text in zip(_marked(spark, texts, items, matching), texts, strict=True):
+        shingles = list(runs_of(text, 5))
+        shares = {number: best(shingles, bag) for number, bag in enumerate(bags) if bag.keys() & shingles}
+        expected = {number: share for number, share in shares.items() if share >= matching.threshold}
+        assert {match.item_id: match.similarity for match in row.matches} == expected
+
+
 @pytest.mark.parametrize("columns", [["doc_id", "text", "matches"], ["text"]])
 def test_several_passes_take_rows_with_repeated_null_or_no_ids(spark, columns):
     first, second = " ".join(prose(1, 20)), " ".join(prose(2, 30))
