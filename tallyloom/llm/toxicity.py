@@ -20,22 +20,22 @@ from pyspark.sql import functions as F
 from tallyloom.llm.arrays import SparseRows, logistic, offsets_of
 from tallyloom.llm.batches import PIECE_BYTES, Columns, flat, lists, map_batches, text_pieces, with_text_results
 from tallyloom.llm.block_max import BlockMaxIndex
+from tallyloom.llm.near_duplicates import near_duplicate_classes
 from tallyloom.llm.rows import text_or_empty
 from tallyloom.llm.words import Words, plain_words
+from tallyloom.sources.files import clears_scratch
 
 _RESULT = "score double, evidence array<struct<example_id: bigint, label: int, similarity: double>>"
 
 
 @dataclass(frozen=True)
 class TermChoice:
-    """Which words are terms. The two maxima bound the model, and the most telling words are taken first."""
+    """Which words are terms. Every word that passes both tests is one."""
 
     min_lift: float = 10.0
     """How many times larger a share of the toxic examples than of the clean ones must use the word."""
     min_significance: float = 6.63
     """The least G statistic of that difference. Chance reaches the default once in a hundred times."""
-    max_terms: int = 50_000
-    max_postings: int = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -100,6 +100,14 @@ class ToxicityModel:
         return with_text_results(docs, text_column, scores, _RESULT)
 
 
+@clears_scratch
+def _one_per_class(examples: DataFrame) -> DataFrame:
+    """The example with the lowest id for each label in each class of near duplicates."""
+    classed = near_duplicate_classes(examples, id_column="example_id")
+    firsts = classed.groupBy("class_id", "label").agg(F.min("example_id").alias("example_id"))
+    return examples.join(F.broadcast(firsts.select("example_id")), "example_id", "left_semi")
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for piece in text_pieces(batches, 4 * PIECE_BYTES):
         words = plain_words(piece["text"])
@@ -126,17 +134,15 @@ def _telling_terms(examples: DataFrame, choice: TermChoice) -> pa.Table:
         return leans & (F.abs(significance(toxic)) >= choice.min_significance)
 
     toxic = F.col("toxic")
-    best = (
+    return (
         map_batches(examples.select("text", "label"), _word_counts, "term bigint, toxic double, clean double")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(tells(toxic))
-        .orderBy(F.desc(significance(toxic)), "term")
-        .limit(choice.max_terms)
-        .select("term", (toxic + clean).alias("n_postings"), tells(toxic - 1).alias("is_firm"))
+        .select("term", significance(toxic).alias("significance"), tells(toxic - 1).alias("is_firm"))
         .toArrow()
+        .sort_by([("significance", "descending"), ("term", "ascending")])
     )
-    return best[: np.searchsorted(np.cumsum(best["n_postings"].to_numpy()), choice.max_postings, "right")]
 
 
 def _term_space(terms: pd.Index, texts: DataFrame) -> TermSpace:
@@ -157,7 +163,7 @@ def _term_space(terms: pd.Index, texts: DataFrame) -> TermSpace:
 
 
 def _indexed(examples: DataFrame, space: TermSpace, n_neighbours: int) -> ToxicityModel:
-    """A model that is not yet calibrated. What it fetches is bounded by ``max_postings``."""
+    """A model that is not yet calibrated. It fetches one posting for each term of each example."""
 
     def entries(texts: pa.Array) -> Columns:
         found = space.vectors(texts)
@@ -231,9 +237,11 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Index and calibrate ``labelled_examples``, with document frequencies from every text of the corpus.
 
+    Near duplicates with the same label count once, or a much copied text would make its ordinary words telling.
     If no word is telling, as with examples of one label, every text scores the smoothed share of toxic examples.
     Without examples that is a half.
     """
+    examples = _one_per_class(examples)
     telling = _telling_terms(examples, terms)
     texts = corpus.select(F.make_valid_utf8(text_or_empty(text_column)).alias("text"))
     model = _indexed(examples, _term_space(pd.Index(telling["term"].to_numpy()), texts), n_neighbours)

@@ -60,6 +60,26 @@ def test_evidence_is_the_nearest_examples_by_tf_idf_of_the_whole_corpus(spark):
         assert row.score > 0.9 if cosines.any() else row.score < 0.02
 
 
+def test_a_large_family_of_near_copies_hides_no_insult(spark):
+    words = [prose(number, 30) + INSULTS * (number % 4 == 0) for number in range(160)]
+    # A made-up family of near copies, all labelled toxic but the first.
+    family = [[*(f"word{place}" for place in range(1000)), f"copy{number}"] for number in range(1100)]
+    docs = numbered(spark, map(" ".join, words + family))
+    labels = labels_of(spark, enumerate([1, 0, 0, 0] * 40 + [0] + [1] * 1099))
+    model = fit_toxicity(labelled_examples(docs, labels, "label"), docs)
+    rude, polite = by_id(model.score(numbered(spark, map(" ".join, [prose(500, 30) + INSULTS, prose(501, 30)]))))
+    assert rude.score > 0.9 and polite.score < 0.1
+    assert len(rude.evidence) == 15 and all(each.example_id < 160 for each in rude.evidence)
+
+
+def test_every_telling_word_is_indexed_however_many_there_are(spark):
+    insults = [f"grak{number}" for number in range(52_000)]
+    words = [random.Random(number).sample(insults, len(insults)) for number in range(20)]
+    docs = numbered(spark, map(" ".join, words + [prose(number, 30) for number in range(20)]))
+    model = fit_toxicity(labelled_examples(docs, labels_of(spark, enumerate([1] * 20 + [0] * 20)), "label"), docs)
+    assert (len(model.space.terms), len(model.index.rows)) == (52_000, 20 * 52_000)
+
+
 def test_examples_are_bounded_and_cleared_of_conflicts(spark):
     docs = docs_of(spark, [(1, "b", ""), (1, "a", ""), (2, None, ""), (3, "a", ""), (4, "c", ""), (None, "d", "")])
     labels = labels_of(spark, [(1, 0), (1, 1), (2, 0), (3, 1), (4, None), (4, 7), (None, 1), (9, 1)])
