@@ -14,8 +14,8 @@ from tallyloom.functions.codes import decode, value_and_label, without_codes
 from tallyloom.functions.quoting import literal, literals
 from tallyloom.operators.columns import LABEL_SUFFIX, rename_with_labels, select_existing, stack, with_their_labels
 from tallyloom.operators.quantiles import cut_points
-from tallyloom.operators.records import first_per_key, present_in_all
-from tallyloom.runtime import side_by_side
+from tallyloom.operators.records import fetch_records, first_per_key, present_in_all
+from tallyloom.runtime import side_by_side, spool
 from tallyloom.sources import raw
 from tallyloom.sources.schemas import ANXIETY_QUESTIONS, RECORD_COLUMNS, WAVE_ANSWERS, WAVES, Wave
 
@@ -87,6 +87,8 @@ ANALYTIC_VARIABLES = (
 # The answers that go into the standardised panel.
 ANSWERS_OF_INTEREST = (*(name for name in WAVE_ANSWERS if name not in ("psu", "ivnotes")), "anxiety_raw")
 
+WAVE_LETTERS = tuple(wave.letter for wave in WAVES)
+
 # One folder that holds all raw waves, or a folder for each wave's letter.
 WaveFolders = str | Mapping[str, str]
 
@@ -145,6 +147,13 @@ def balanced_records(waves: Mapping[Wave, DataFrame]) -> DataFrame:
     return present_in_all(_first_records(waves), "pidp")
 
 
+def balanced_stored_records(waves: Mapping[Wave, DataFrame]) -> DataFrame:
+    """The ``balanced_records`` of stored waves. They are chosen by their ids alone, and only then fetched whole."""
+    ids = "pidp", "record_no"
+    chosen = split_by_wave(spool(balanced_records({wave: records.select(*ids) for wave, records in waves.items()})))
+    return all_records({wave: fetch_records(chosen[wave], records, *ids) for wave, records in waves.items()})
+
+
 def waves_attended() -> Column:
     """An aggregate over a person's records: the letters of their waves in order, such as 'KN'."""
     letters = (f"IF(bool_or(wave = {literal(wave.letter)}), {literal(wave.letter)}, '')" for wave in WAVES)
@@ -200,9 +209,13 @@ def with_readable_names(cleaned: DataFrame) -> DataFrame:
     return rename_with_labels(cleaned, READABLE_NAMES)
 
 
-def labelled_panel(waves: Mapping[Wave, DataFrame]) -> DataFrame:
-    """The analysis-ready panel with its label columns, straight from the waves' records."""
-    return with_readable_names(model_ready(standardise(balanced_records(waves)), waves_using_codes(waves)))
+def labelled_panel(waves: Mapping[Wave, DataFrame], *, reread: bool = False) -> DataFrame:
+    """The analysis-ready panel with its label columns, straight from the waves' records.
+
+    With ``reread`` the records are balanced only once, and each pass labels those that it reads.
+    """
+    balanced = spool(balanced_records(waves)) if reread else balanced_records(waves)
+    return with_readable_names(model_ready(standardise(balanced), waves_using_codes(waves)))
 
 
 def unlabelled_panel(waves: Mapping[Wave, DataFrame]) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyloom.operators.columns import column_kind, stack
 from tallyloom.operators.joins import join_bounded
 from tallyloom.operators.quantiles import medians
 from tallyloom.operators.tables import breakdown_counts, to_long
-from tallyloom.runtime import pin
+from tallyloom.runtime import BROADCAST_ROWS, pin
 
 # Makes the median absolute deviation of normal data comparable with its standard deviation.
 MODIFIED_Z_FACTOR = 0.6745
@@ -47,6 +47,19 @@ def row_copies(frame: DataFrame) -> DataFrame:
     return frame.groupBy(*map(identifier, frame.columns)).agg(F.count("*").alias("copies"))
 
 
+def repeated_rows(stored: DataFrame) -> DataFrame:
+    """One row: ``repeated_rows``, the exact number of rows of a stored table that equal an earlier one.
+
+    Only a hash of each row is shuffled at first. If few are shared, only their rows are compared in full.
+    """
+    hashed = stored.withColumn("_hash", F.xxhash64(*map(identifier, stored.columns)))
+    shared = pin(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    are_few = shared.count() <= BROADCAST_ROWS.of(stored.sparkSession)
+    # A join with very many hashes would itself shuffle every row.
+    suspects = hashed.join(F.broadcast(shared), "_hash", "left_semi").drop("_hash") if are_few else stored
+    return row_copies(suspects).agg(sum_or_zero(F.expr("copies - 1")).alias("repeated_rows"))
+
+
 def duplicate_counts(frame: DataFrame, key: str) -> DataFrame:
     """One row: ``n_rows``, ``repeated_rows``, ``repeated_keys`` and ``conflicting_keys``.
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZTy
 
 from tallyloom.functions.quoting import identifier
 from tallyloom.operators.columns import stack
+from tallyloom.runtime import ROWS_PER_SLICE
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
 
@@ -37,3 +38,17 @@ def present_in_all(parts: Sequence[DataFrame], key: str) -> DataFrame:
     """
     counted = stack(parts).withColumn("_parts", F.count("*").over(Window.partitionBy(key)))
     return counted.where(f"_parts = {len(parts)}").drop("_parts")
+
+
+def fetch_records(chosen: DataFrame, stored: DataFrame, key: str, number: str) -> DataFrame:
+    """One whole row for each ``key`` and record ``number`` that was chosen from a stored table.
+
+    Rows that agree in both must be copies, and a null number finds only nulls. The rows are shuffled once, by
+    their number, so that a key with many records is spread out. They are sorted only in slices of bounded size.
+    """
+    n_slices = 1 + stored.count() // ROWS_PER_SLICE.of(stored.sparkSession)
+    sliced = stored.withColumnRenamed(key, "_owner").repartition(n_slices, number)
+    records = first_per_key(sliced, [number, "_owner"], number)
+    # A join on both columns would shuffle the records again.
+    joined = chosen.repartition(n_slices, number).join(records.hint("merge"), number, "left")
+    return joined.where(f"{identifier(number)} IS NULL OR _owner <=> {identifier(key)}").drop("_owner")

@@ -11,7 +11,7 @@ from tallyloom.functions.codebooks import SEXES
 from tallyloom.functions.codes import decode
 from tallyloom.layers import panel
 from tallyloom.operators.columns import select_existing, stack
-from tallyloom.runtime import side_by_side, small_table, spool
+from tallyloom.runtime import side_by_side, small_table
 from tallyloom.sources.schemas import WAVES, Wave
 from tallyloom.sources.store import TableStore
 
@@ -62,16 +62,18 @@ def panel_analysis_ready(spark: SparkSession, source_dir: str, output_dir: str |
     Of a person's records in a wave, the one keyed in first counts. The written table is partitioned by
     wave and also holds the labels.
     """
-    balanced = panel.labelled_panel(panel.read_waves(spark, source_dir))
-    stored = TableStore(spark, output_dir).publish("panel_analysis_ready", balanced, partition_by=["survey_wave"])
+    balanced = panel.labelled_panel(panel.read_waves(spark, source_dir), reread=True)
+    stored = TableStore(spark, output_dir).publish(
+        "panel_analysis_ready", balanced, partition_by=["survey_wave"], known_values=panel.WAVE_LETTERS
+    )
     return select_existing(stored, panel.ANALYSIS_COLUMNS)
 
 
 def publish_harmonised_panel(spark: SparkSession, source_dir: str, store: TableStore) -> DataFrame:
     """Write the analysis-ready panel with the shared categories, and return all its columns."""
-    balanced = spool(panel.labelled_panel(panel.read_waves(spark, source_dir)))
+    balanced = panel.labelled_panel(panel.read_waves(spark, source_dir), reread=True)
     harmonised = panel.with_income_quintile(panel.with_shared_categories(balanced), panel.income_cut_points(balanced))
-    return store.publish("panel_harmonise", harmonised, partition_by=["survey_wave"])
+    return store.publish("panel_harmonise", harmonised, partition_by=["survey_wave"], known_values=panel.WAVE_LETTERS)
 
 
 def panel_harmonise(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

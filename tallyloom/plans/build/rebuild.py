@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,31 +48,35 @@ class _Branch:
     store: TableStore
     inputs: str
 
-    def layer(self, name: str, derive: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+    def layer(self, name: str, derive: Callable[[], DataFrame], wave_column: str | None = None) -> DataFrame:
         """The stored layer, written now unless an earlier run finished it from the same files."""
         version = self.store.current(name)
         if version and version.tags.get("inputs") == self.inputs:
             log.info("%s is up to date", name)
             return self.store.read_version(name, version)
-        return self.store.publish(name, derive(), partition_by=partition_by, tags={"inputs": self.inputs})
+        by_wave = {"partition_by": [wave_column], "known_values": panel.WAVE_LETTERS} if wave_column else {}
+        return self.store.publish(name, derive(), tags={"inputs": self.inputs}, **by_wave)
 
 
 def _build_panel(branch: _Branch, waves: Mapping[schemas.Wave, DataFrame]) -> DataFrame:
-    standardised = branch.layer("panel_standardise", lambda: panel.standardise(panel.all_records(waves)), ["wave"])
-    cleaned = branch.layer(
-        "panel_model_ready",
-        lambda: panel.model_ready(standardised, panel.waves_using_codes(panel.split_by_wave(standardised))),
-        ["wave"],
-    )
+    standardised = branch.layer("panel_standardise", lambda: panel.standardise(panel.all_records(waves)), "wave")
+    stored_waves = panel.split_by_wave(standardised)
+    coded_waves = cache(partial(panel.waves_using_codes, stored_waves))
+
+    def cleaned(records: DataFrame) -> DataFrame:
+        return panel.model_ready(records, coded_waves())
+
+    branch.layer("panel_model_ready", lambda: cleaned(standardised), "wave")
+    # Labels double the size of a row, so the balanced records get theirs after the shuffle.
     balanced = branch.layer(
         "panel_analysis_ready",
-        lambda: panel.with_readable_names(panel.balanced_records(panel.split_by_wave(cleaned))),
-        ["survey_wave"],
+        lambda: panel.with_readable_names(cleaned(panel.balanced_stored_records(stored_waves))),
+        "survey_wave",
     )
     return branch.layer(
         "panel_harmonise",
         lambda: panel.with_income_quintile(panel.with_shared_categories(balanced), panel.income_cut_points(balanced)),
-        ["survey_wave"],
+        "survey_wave",
     )
 
 
@@ -94,11 +98,13 @@ def _build_sheets(branch: _Branch, printed: Sequence[DataFrame]) -> None:
 
 
 def _census(layers: Mapping[str, DataFrame]) -> DataFrame:
-    units = stack(
-        frame.select(F.lit(name).alias("layer"), F.col(LAYER_UNITS[name]).cast("string").alias("unit"))
+    counted = stack(
+        frame.groupBy(F.col(LAYER_UNITS[name]).alias("unit"))
+        .count()
+        .groupBy(F.lit(name).alias("layer"))
+        .agg(F.sum("count").alias("n_rows"), F.count("unit").alias("n_units"))
         for name, frame in layers.items()
     )
-    counted = units.groupBy("layer").agg(F.count("*").alias("n_rows"), F.count_distinct("unit").alias("n_units"))
     return pin(complete(counted, "layer", layers, ["n_rows", "n_units"]))
 
 
@@ -124,7 +130,7 @@ def survey_layers_rebuild(spark: SparkSession, source_dir: str, output_dir: str
     """Build every layer from the raw sources, validate the result, and count each layer's rows and units.
 
     Sources and columns are checked before anything is written; an absent sheet gives an empty layer.
-    The panel, the health survey and the sheets are built side by side, each layer from the stored one
+    The panel, the health survey and the sheets are built side by side, each layer from a stored one
     before it. Run it again with the same ``output_dir`` after a stop: finished layers are kept as long
     as their raw files are unchanged.
     """

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arithmetic import sum_or_zero
 from tallyloom.functions.codebooks import AGE_BANDS, MISSING, QUINTILES, SEXES
-from tallyloom.functions.quoting import literal, literals
+from tallyloom.functions.quoting import literals
 from tallyloom.layers import combined, health, load, panel, sheets
 from tallyloom.operators.columns import select_existing, stack
-from tallyloom.operators.quality import invalid_values, row_copies
+from tallyloom.operators.quality import invalid_values, repeated_rows, row_copies
 from tallyloom.operators.tables import breakdown_counts, with_percent
 from tallyloom.plans.build.health import publish_harmonised_health
 from tallyloom.plans.build.panel import publish_harmonised_panel
@@ -48,24 +48,21 @@ def _findings(name: str, table: DataFrame) -> DataFrame:
     rows = select_existing(table, VALIDATED_TABLES[name])
     categories = [column for column in ALLOWED_CATEGORIES if column in rows.columns]
     invalid_cells = " + ".join(
-        f"IF({column} IN ({literals(ALLOWED_CATEGORIES[column])}), 0, copies)" for column in categories
+        f"IF({column} IN ({literals(ALLOWED_CATEGORIES[column])}), 0, 1)" for column in categories
     )
     missing = (
-        (sum_or_zero(F.expr(f"IF({column} = {literal(MISSING)}, copies, 0)")) if column in categories else F.lit(None))
-        .cast("bigint")
-        .alias(count)
+        (F.count_if(F.col(column) == MISSING) if column in categories else F.lit(None)).cast("bigint").alias(count)
         for column, count in _MISSING_COUNTS.items()
     )
-    return row_copies(rows).agg(
+    return rows.agg(
         F.lit(name).alias("dataset"),
-        sum_or_zero("copies").alias("n_rows"),
+        F.count("*").alias("n_rows"),
         F.min("survey_year_harmonised").alias("year_min"),
         F.max("survey_year_harmonised").alias("year_max"),
-        sum_or_zero(F.expr("IF(survey_year_harmonised IS NULL, copies, 0)")).alias("year_missing"),
+        F.count_if(F.isnull("survey_year_harmonised")).alias("year_missing"),
         *missing,
         sum_or_zero(F.expr(invalid_cells)).alias("invalid_values"),
-        sum_or_zero(F.expr("copies - 1")).alias("repeated_rows"),
-    )
+    ).crossJoin(repeated_rows(rows))
 
 
 def _invalid_listing(name: str, table: DataFrame) -> DataFrame:
@@ -90,9 +87,9 @@ def validate_stored(tables: Mapping[str, DataFrame], reports: TableStore) -> Dat
         "harmonised_invalid_values": lambda: stack(_invalid_listing(*entry) for entry in tables.items()),
         "harmonised_variables": lambda: _variable_presence(spark, tables),
     }
+    checks = [partial(_findings, *entry) for entry in tables.items()]
     findings, _ = side_by_side(
-        spark,
-        [lambda: pin(stack(_findings(*entry) for entry in tables.items())), partial(reports.publish_reports, listings)],
+        spark, [lambda: pin(stack(side_by_side(spark, checks))), partial(reports.publish_reports, listings)]
     )
     return findings
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
@@ -30,6 +31,7 @@ from tallyloom.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+_PARQUET_WRITE = {"compression": "zstd"}
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
 _CSV_WRITE = {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # An empty field is null and "" is empty text. Spark tells them apart only if its null marker is neither.
@@ -40,6 +42,11 @@ def _note(number: int) -> str:
     return f"version-{number:010d}.json"
 
 
+def _escaped(value: str) -> str:
+    """A partition's value as it may stand in a folder's name."""
+    return re.sub(r"[^\w\x80-\U0010ffff]", lambda mark: f"%{ord(mark[0]):02X}", value)
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table."""
@@ -95,10 +102,24 @@ class TableStore:
         return frame if frame.columns == schema.names else frame.select(*schema.names)
 
     def publish(
-        self, name: str, frame: DataFrame, *, partition_by: Sequence[str] = (), tags: Mapping | None = None
+        self,
+        name: str,
+        frame: DataFrame,
+        *,
+        partition_by: Sequence[str] = (),
+        known_values: Sequence[str] = (),
+        tags: Mapping | None = None,
     ) -> DataFrame:
-        """Replace a table by a Parquet copy of the frame, and return the stored rows."""
-        folder = self._write(name, frame, "parquet", {}, partition_by)
+        """Replace a table by a Parquet copy of the frame, and return the stored rows.
+
+        Spark sorts whole rows to partition them, and wide ones spill many times their stored size. The few
+        ``known_values`` of the first partition column are written in a pass each instead, without a sort.
+        That suits a frame that is cheap to filter on the column. Rows with other values are kept too.
+        """
+        if known_values:
+            folder = self._write_apart(name, frame, partition_by, known_values)
+        else:
+            folder = self._write(name, frame, "parquet", _PARQUET_WRITE, partition_by)
         return self._commit(name, [folder], "parquet", frame.schema, {}, tags)
 
     def publish_csv(
@@ -156,6 +177,18 @@ class TableStore:
         frame.write.save(f"{self.location(name)}/{folder}", form, partitionBy=list(partition_by) or None, **options)
         return folder
 
+    def _write_apart(self, name: str, frame: DataFrame, partition_by: Sequence[str], values: Sequence[str]) -> str:
+        key, *further = partition_by
+        others = frame.where(frame[key].isNull() | ~frame[key].isin(*values))
+        folder = self._write(name, others, "parquet", _PARQUET_WRITE, partition_by)
+
+        def write(value: str) -> None:
+            writer = frame.where(frame[key] == value).drop(key).write.options(**_PARQUET_WRITE)
+            writer.parquet(f"{self.location(name)}/{folder}/{key}={_escaped(value)}", partitionBy=further or None)
+
+        side_by_side(self.spark, (partial(write, value) for value in values))
+        return folder
+
     def _commit(
         self, name: str, folders: list[str], form: str, schema: StructType, options: dict, tags: Mapping | None
     ) -> DataFrame:

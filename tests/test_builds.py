@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+import re
 import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyloom.errors import DataCheckError, MissingColumnsError, MissingSourceError
@@ -21,7 +23,7 @@ from tallyloom.plans.quality.validation import validate_stored
 from tallyloom.runtime import small_table
 from tallyloom.sources import schemas
 from tallyloom.sources.store import TableStore
-from tests.support import assert_same_table, rows_of, run_sql, write_source
+from tests.support import assert_same_table, physical_plan, rows_of, run_sql, write_source
 
 
 @pytest.fixture
@@ -160,3 +162,33 @@ def test_a_restarted_rebuild_keeps_finished_layers_unless_their_files_changed(sp
     versions = {name: store.current(name).number for name in LAYER_UNITS}
     assert versions == {name: 2 if name.startswith("health") else 1 for name in LAYER_UNITS}
     assert store.read("layer_columns").select("layer").distinct().count() == len(LAYER_UNITS)
+
+
+def test_the_rebuild_neither_sorts_nor_shuffles_labels_and_stores_the_same_panel(spark, odd, store, monkeypatch):
+    labelled_plans, n_sorted = [], []
+    for method in ("save", "parquet"):
+
+        def noted(writer, *given, write=getattr(DataFrameWriter, method), **options):
+            if any(name.endswith("_label") for name in writer._df.columns):
+                labelled_plans.append(physical_plan(writer._df))
+            if options.get("partitionBy"):
+                n_sorted.append(writer._df.count())
+            return write(writer, *given, **options)
+
+        monkeypatch.setattr(DataFrameWriter, method, noted)
+    survey_layers_rebuild(spark, odd, store.root)
+    assert labelled_plans and not any(re.search("Aggregate.*_label|Window", plan) for plan in labelled_plans)
+    assert sum(n_sorted) == 0
+    assert_same_table(store.read("panel_analysis_ready"), panel.labelled_panel(panel.read_waves(spark, odd)).toArrow())
+
+
+def test_records_chosen_by_their_ids_are_the_balanced_ones(large_spark):
+    copies, many = [(1, 5, "first"), (1, 5, "first"), (1, 6, "later")], [(2, 100 + n, f"try {n}") for n in range(90)]
+    odd_ids = [(3, 5, "same number"), (None, 7, "nobody"), (4, None, "no number"), (1, None, "no number")]
+    schema = "pidp bigint, record_no bigint, answer string"
+    waves = {
+        wave: small_table(large_spark, [*copies, *many, *odd_ids, (50 + wave.number, 8, "one wave")], schema)
+        for wave in schemas.WAVES
+    }
+    fetched = rows_of(panel.balanced_stored_records(waves).select("pidp", "record_no", "answer", "wave"))
+    assert fetched == rows_of(panel.balanced_records(waves).drop("wave_num")) and len(fetched) == 15

@@ -15,7 +15,7 @@ from tallyloom.operators import columns
 from tallyloom.operators.distributions import Bins, histogram
 from tallyloom.operators.joins import join_summary
 from tallyloom.operators.ordering import running_totals
-from tallyloom.operators.quality import duplicate_counts
+from tallyloom.operators.quality import duplicate_counts, repeated_rows
 from tallyloom.operators.quantiles import cut_points, describe, medians
 from tallyloom.operators.sampling import deal
 from tallyloom.operators.scaling import min_max_scale, standardise_within
@@ -138,3 +138,10 @@ def test_non_answers_and_non_categories(spark):
     answers = small_table(spark, enumerate([" Yes ", "Refused", "N/A", "Missing", None]), "id int, answer string")
     assert [answer for _, answer in rows_of(columns.normalise_missing(answers))] == ["yes", None, None, "missing", None]
     assert rows_of(answers.where(is_category("answer")).select("id")) == [(0,), (1,)]
+
+
+def test_rows_that_only_share_a_hash_are_not_repeated(any_spark):
+    same_hash = [(1.0, None), (None, 1.0)]
+    equal = [(0.0, 2.0), (-0.0, 2.0), *[(float("nan"), None)] * 3, *[(None, None)] * 2]
+    rows = small_table(any_spark, [*same_hash, *equal, (3.0, 4.0)], "a double, b double")
+    assert rows_of(repeated_rows(rows)) == [(4,)]

@@ -173,3 +173,9 @@ def test_a_step_that_fails_leaves_nothing(spark, tmp_path):
     with run_folders_under(str(tmp_path)), pytest.raises(LookupError):
         failing(spark.range(3))
     assert not any(tmp_path.iterdir())
+
+
+def test_partitions_written_apart_keep_the_rows_of_other_values(spark, store):
+    rows = [(1, "K"), (2, "a/b 5%"), (3, "other"), (4, None)]
+    frame = small_table(spark, rows, "id int, part string")
+    assert rows_of(store.publish("table", frame, partition_by=["part"], known_values=["K", "L", "a/b 5%"])) == rows
