@@ -41,6 +41,51 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, places
 
 
+def _slot_bits(n_keys: int) -> int:
+    return max(14, (2 * n_keys).bit_length())
+
+
+def distinct_hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A faster :func:`distinct` for well mixed keys, in no set order. Their top bits tell most of them apart."""
+    bits, own = _slot_bits(len(keys)), np.arange(len(keys), dtype=np.int32)
+    slots, table = (keys >> 64 - bits).view(np.int64), np.empty(1 << bits, np.int32)
+    table[slots] = own
+    twins = table.take(slots).astype(np.int64)
+    others = np.flatnonzero(twins != own)
+    mistaken = others[keys.take(twins.take(others)) != keys.take(others)]
+    codes, places = distinct(keys.take(mistaken))
+    twins[mistaken] = mistaken[places][codes]
+    places = np.flatnonzero(twins == own)
+    own[places] = np.arange(len(places), dtype=np.int32)
+    return own.take(twins).astype(np.int64), places
+
+
+class HashPlaces:
+    """Finds distinct, well mixed keys by their top bits. Those that share them with another take a slower way."""
+
+    def __init__(self, keys: np.ndarray):
+        self._shift, self._keys = 64 - _slot_bits(len(keys)), np.append(np.uint64(0), keys)
+        slots, numbers = (keys >> self._shift).view(np.int64), np.arange(1, len(keys) + 1, dtype=np.int32)
+        # A slot holds the number from 1 of a key, negated if other keys have no room there.
+        self._table = np.zeros(1 << 64 - self._shift, np.int32)
+        self._table[slots] = numbers
+        held = self._table.take(slots)
+        ousted = np.flatnonzero(held != numbers)
+        self._table[slots[ousted]] = -held[ousted]
+        self._ousted, self._ousted_numbers = pd.Index(keys[ousted]), np.append(ousted + 1, 0)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1."""
+        held = self._table.take((keys >> self._shift).view(np.int64))
+        numbers = np.abs(held).astype(np.int64)
+        found = self._keys.take(numbers) == keys
+        numbers *= found
+        if len(unsure := np.flatnonzero((held < 0) & ~found)):
+            numbers[unsure] = self._ousted_numbers[self._ousted.get_indexer(keys[unsure])]
+        numbers -= 1
+        return numbers
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each list starts in the flat array, and at last where the final one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -19,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import gathered
-from tallyloom.llm.batches import Columns, map_batches, text_pieces
+from tallyloom.llm.arrays import gathered, offsets_of, run_offsets
+from tallyloom.llm.batches import Columns, map_batches
 from tallyloom.llm.katz_tables import BELOW_UNIGRAMS, BucketTable, levels_of
 from tallyloom.llm.ngram_blocks import (
     BLOCK,
@@ -35,7 +36,7 @@ from tallyloom.llm.ngram_blocks import (
 )
 from tallyloom.llm.ngram_counts import TALLY_BUCKET, count_ngrams, hot_ngrams, ngrams, tallies_of
 from tallyloom.llm.rows import KeyedRows, text_or_empty
-from tallyloom.llm.vocabulary import LOG_UNITS, Vocabulary, count_tokens, tokens_of
+from tallyloom.llm.vocabulary import LOG_UNITS, Vocabulary, count_tokens, decoded
 from tallyloom.runtime import new_run_folder, releasing_shuffles, shuffle_partitions, spool
 from tallyloom.sources.files import Folder, ScratchFolder
 
@@ -67,6 +68,15 @@ def _write(frame: DataFrame, folder: str, *partition_by: str) -> None:
         frame.write.options(**options).partitionBy(*partition_by).parquet(folder)
 
 
+@contextmanager
+def _encoded(texts: DataFrame, vocabulary: Vocabulary) -> Iterator[DataFrame]:
+    """The token ids of the texts, stored for a ``with`` block, so that its passes need not split the texts again."""
+    spark, encoded = texts.sparkSession, vocabulary.encode(texts)
+    with ScratchFolder(spark) as scratch:
+        _write(encoded, scratch.location)
+        yield spark.read.schema(encoded.schema).parquet(scratch.location)
+
+
 class KatzModel:
     """A stored model. Make one with :func:`train_katz`, or open an earlier one with :meth:`load`."""
 
@@ -105,23 +115,24 @@ class KatzModel:
         stored = self.spark.read.schema(f"{_TABLE}, wave int").parquet(self.folder.child("ngrams"))
         return stored.where(F.col("level") == length)
 
-    def _first_lookups(self, texts: DataFrame, wave: int) -> DataFrame:
+    def _first_lookups(self, encoded: DataFrame, wave: int) -> DataFrame:
         """Blocks of the longest n-gram at each token that belongs to the wave, with the key of its document."""
-        layout, order, common, n_waves = self.layout, self.order, self.vocabulary.common, self.sizing.n_waves
+        layout, order, n_waves = self.layout, self.order, self.sizing.n_waves
 
         def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            for piece in text_pieces(batches):
-                tokens = tokens_of(piece["text"])
-                words = ngrams(tokens, common.value.short_ids(tokens.hashes), order)
-                buckets, rows = layout.context_buckets(words), piece["row"].to_numpy()[tokens.owners]
-                in_wave = np.flatnonzero(buckets // layout.span(0) % n_waves == wave)
-                yield np.vstack([words, rows.view(np.uint64), buckets.view(np.uint64)]).take(in_wave, axis=1)
+            is_wanted = np.arange(layout.fan_out) % n_waves == wave
+            for rows, tokens in decoded(batches):
+                words = ngrams(tokens, tokens.hashes, order)
+                buckets = layout.context_buckets(words)
+                in_wave = np.flatnonzero(is_wanted.take(buckets // layout.span(0)))
+                columns = *words, np.repeat(rows, tokens.counts), buckets
+                yield np.array([values.view(np.uint64).take(in_wave) for values in columns])
 
         def lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for records in gathered(wanted(batches), RECORDS_AT_ONCE):
                 yield layout.blocks(order, records[:-1], records[-1].view(np.int64), 0, rising=order)
 
-        return map_batches(texts, lookups, BLOCK)
+        return map_batches(encoded, lookups, BLOCK)
 
     def _beside_tables(self, lookups: DataFrame, tables: DataFrame) -> DataFrame:
         """Each bucket's table followed by its lookups. A bucket that is asked much is served by several tasks."""
@@ -148,7 +159,12 @@ class KatzModel:
                     held[bucket] = BucketTable(level, unpack(next(blocks)))
                 for records in records_of(blocks):
                     costs, backs_off = held.get(bucket, empty).costs(records[:-1])
-                    yield np.vstack([backs_off, records[1:], costs.view(np.uint64)])
+                    # A run of one document's lookups goes on as one record. Each that backs off starts a run.
+                    starts = backs_off.copy()
+                    starts[run_offsets(records[-1])[:-1]] = True
+                    kept = np.flatnonzero(starts)
+                    costs = np.diff(offsets_of(costs)[np.append(kept, len(costs))])
+                    yield np.vstack([backs_off[kept], records[1:].take(kept, axis=1), costs.view(np.uint64)])
 
         def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for records in gathered(answered(batches), RECORDS_AT_ONCE):
@@ -161,17 +177,16 @@ class KatzModel:
         _write(map_batches(together, answers, BLOCK), folder, "level")
         return self.spark.read.schema(BLOCK).parquet(folder).select("level", "bucket", "data")
 
-    def _backed_off(self, answers: DataFrame, length: int, scratch: Folder) -> DataFrame:
-        """The costs among the answers of one level, and those of all levels below."""
+    def _backed_off(self, lookups: DataFrame, length: int, scratch: Folder) -> DataFrame:
+        """The costs of some lookups at their own level, and at all levels below."""
+        answers = self._answers(length, lookups, self._tables(length), scratch.child(f"length-{length}"))
         settled = answers.where(F.col("level") == _SETTLED)
         if length == 1:
             return settled
-        lookups = answers.where(F.col("level") == length - 1)
-        below = self._answers(length - 1, lookups, self._tables(length - 1), scratch.child(f"below-{length}"))
-        return settled.union(self._backed_off(below, length - 1, scratch))
+        return settled.union(self._backed_off(answers.where(F.col("level") == length - 1), length - 1, scratch))
 
     def _totals(self, settled: DataFrame) -> DataFrame:
-        """Each document's ``score``. Its costs from all buckets meet while they are still packed."""
+        """Each document's summed ``cost``. Its costs from all buckets meet while they are still packed."""
         layout = self.layout
 
         def sent_home(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -181,21 +196,29 @@ class KatzModel:
         def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for _, blocks in block_groups(batches, "bucket"):
                 rows, costs = all_summed(blocks).view(np.int64)
-                yield {"row": rows, "score": -costs / LOG_UNITS}
+                yield {"row": rows, "cost": costs}
 
         at_home = layout.delivered(map_batches(settled, sent_home, BLOCK), layout.by_document).repartition("bucket")
-        return map_batches(at_home.sortWithinPartitions("bucket"), totals, "row bigint, score double")
+        return map_batches(at_home.sortWithinPartitions("bucket"), totals, "row bigint, cost bigint")
 
     def log_probabilities(self, texts: DataFrame) -> DataFrame:
         """For each distinct whole number ``row`` with its ``text``, the log10 probability as ``score``."""
+        with _encoded(texts, self.vocabulary) as encoded:
+            return self._log_probabilities(encoded)
 
-        def first_answers(wave: int) -> DataFrame:
-            tables = self._tables(self.order).where(F.col("wave") == wave)
-            return self._answers(self.order, self._first_lookups(texts, wave), tables, scratch.child(f"wave-{wave}"))
-
+    def _log_probabilities(self, encoded: DataFrame) -> DataFrame:
+        costs, unsettled = [], []
         with ScratchFolder(self.spark) as scratch:
-            answers = reduce(DataFrame.union, map(first_answers, range(self.sizing.n_waves)))
-            return spool(self._totals(self._backed_off(answers, self.order, scratch)))
+            for wave in range(self.sizing.n_waves):
+                lookups, tables = self._first_lookups(encoded, wave), self._tables(self.order).where(f"wave = {wave}")
+                answers = self._answers(self.order, lookups, tables, scratch.child(f"wave-{wave}"))
+                # Summing a wave's costs at once frees their disk for the next wave.
+                totals = self._totals(answers.where(F.col("level") == _SETTLED))
+                costs.append(spool(totals, scratch.child(f"costs-{wave}")))
+                scratch.discard(f"wave-{wave}/level={_SETTLED}")
+                unsettled.append(answers.where(F.col("level") != _SETTLED))
+            costs.append(self._totals(self._backed_off(reduce(DataFrame.union, unsettled), self.order - 1, scratch)))
+            return spool(reduce(DataFrame.union, costs).groupBy("row").agg((-F.sum("cost") / LOG_UNITS).alias("score")))
 
     def score(self, docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """Add ``score``, the log10 probability of the text with its end mark, and its ``perplexity`` per token.
@@ -205,8 +228,8 @@ class KatzModel:
         A model of no texts finds every token unknown and certain, and so scores 0.
         """
         keyed = KeyedRows.of(docs, id_column)
-        texts = keyed.select(text=text_or_empty(text_column))
-        scores = self.log_probabilities(texts).join(self.vocabulary.unigram_scores(texts), "row")
+        with _encoded(keyed.select(text=text_or_empty(text_column)), self.vocabulary) as encoded:
+            scores = self._log_probabilities(encoded).join(self.vocabulary.unigram_scores(encoded), "row")
         return keyed.attach(scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)")))
 
 
@@ -231,17 +254,18 @@ def train_katz(
     vocabulary = Vocabulary.of(spark.read.parquet(folder.child("vocabulary")), sizing.max_common)
 
     n_buckets = max(math.ceil(vocabulary.n_tokens / sizing.tokens_per_bucket), shuffle_partitions(spark))
-    hot = hot_ngrams(texts, vocabulary, order, threshold=vocabulary.n_tokens // min(4 * n_buckets, sizing.max_hot))
-    layout = Layout(*Layout.shape(n_buckets, sizing.max_fan_out), *hot)
-
-    wave_of_block = F.expr(f"IF(bucket = {TALLY_BUCKET}, -1, bucket DIV {layout.span(0)} % {sizing.n_waves})")
-    counted = count_ngrams(texts, vocabulary, layout, order).withColumn("wave", wave_of_block)
+    hot_threshold = vocabulary.n_tokens // min(4 * n_buckets, sizing.max_hot)
 
     def counts(wave: int) -> DataFrame:
         return spark.read.schema(f"{BLOCK}, wave int").parquet(scratch.location).where(F.col("wave") == wave)
 
     with ScratchFolder(spark) as scratch:
-        _write(counted, scratch.location, "wave")
+        with _encoded(texts.withColumn("row", F.lit(0)), vocabulary) as encoded:
+            hot = hot_ngrams(encoded, vocabulary, order, hot_threshold)
+            layout = Layout(*Layout.shape(n_buckets, sizing.max_fan_out), *hot)
+            wave_of_block = F.expr(f"IF(bucket = {TALLY_BUCKET}, -1, bucket DIV {layout.span(0)} % {sizing.n_waves})")
+            counted = count_ngrams(encoded, vocabulary, layout, order).withColumn("wave", wave_of_block)
+            _write(counted, scratch.location, "wave")
         _write(tallies_of(counts(-1)), folder.child("tallies"))
         model = KatzModel(folder, order, sizing, layout, vocabulary)
         for wave in range(sizing.n_waves):

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from tallyloom.llm.arrays import distinct, fingerprints, mix
+from tallyloom.llm.arrays import HashPlaces, distinct_hashes, fingerprints, mix
 from tallyloom.llm.ngram_blocks import Layout
 from tallyloom.llm.ngram_counts import LARGE_COUNT
 from tallyloom.llm.vocabulary import log_units
@@ -49,7 +49,7 @@ class Contexts:
     costs: np.ndarray
 
     def places(self, keys: np.ndarray) -> np.ndarray:
-        return pd.Index(self.keys).get_indexer(keys)
+        return HashPlaces(self.keys).of(keys)
 
     def before(self, others: Contexts) -> Contexts:
         """These contexts, and those of the others that are not among them."""
@@ -92,7 +92,7 @@ class Level:
         word and the count of each n-gram.
         """
         context_words, last_words, counts = records[:-3], records[-3], records[-2:].view(np.int64)
-        owners, places = distinct(fingerprints(context_words))
+        owners, places = distinct_hashes(fingerprints(context_words))
         context_words = context_words.take(places, axis=1)
         own = self.contexts(context_words, owners, counts, np.minimum(counts, LARGE_COUNT), shorter)
         # A bucket sees only some followers of a hot context.
@@ -126,8 +126,8 @@ class BucketTable:
         keys = fingerprints(np.array(context_words, np.uint64).reshape(len(context_words), len(totals)))
         contexts = level.hot.before(Contexts(keys, totals, costs))
         kept = counts * level.discounts[np.minimum(counts, LARGE_COUNT)]
-        self._ngrams = pd.Index(mix(np.repeat(keys, n_followers) + last_words))
-        self._contexts = pd.Index(contexts.keys)
+        self._ngrams = HashPlaces(mix(np.repeat(keys, n_followers) + last_words))
+        self._contexts = HashPlaces(contexts.keys)
         # The 0 at the end is what a failed lookup finds. Backing off from an unseen context is free.
         self._costs = np.append(-log_units(kept / np.repeat(totals, n_followers)), 0)
         self._backoff_costs = np.append(contexts.costs, 0)
@@ -135,7 +135,7 @@ class BucketTable:
     def costs(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each n-gram its own cost or else that of backing off, and whether it has to back off."""
         contexts = fingerprints(words[:-1])
-        places = self._ngrams.get_indexer(mix(contexts + words[-1]))
+        places = self._ngrams.of(mix(contexts + words[-1]))
         costs, unseen = self._costs[places], np.flatnonzero(places < 0)
-        costs[unseen] = self._backoff_costs[self._contexts.get_indexer(contexts[unseen])]
+        costs[unseen] = self._backoff_costs[self._contexts.of(contexts[unseen])]
         return costs, places < 0

@@ -15,11 +15,10 @@ from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyloom.llm.arrays import distinct, fingerprints, mix, offsets_of, run_offsets
+from tallyloom.llm.arrays import HashPlaces, distinct_hashes, fingerprints, mix, offsets_of
 from tallyloom.llm.batches import Columns, map_batches
 
 BLOCK = "level int, bucket bigint, data array<binary>"
@@ -30,23 +29,41 @@ _PLANES = 3
 _PARTS = _PLANES + 2
 _BLOCKS_AT_ONCE = 64
 
+# A part begins with its length in four bytes, whose top bit says that it is stored as it is.
+_UNCOMPRESSED = 1 << 31
+_LONGEST_TRIAL = 1 << 13
+_LEAST_SAVING, _AMPLE_SAVING = 1 << 6, 1 << 9
+
 Packed = Sequence[bytes]
 Sender = Callable[[int, np.ndarray, int], Columns]
 """Turns a level, its records and the number of a shuffle into blocks."""
 
 
+def _worth_compressing(values: np.ndarray, n_pieces: int, codec: pa.Codec) -> bool:
+    """Whether a piece of average length shrinks enough to repay the call. Short pieces and hashes seldom do."""
+    length = min(len(values) // max(n_pieces, 1), _LONGEST_TRIAL)
+    trial = values[(len(values) - length) // 2 :][:length]
+    needed = max(_LEAST_SAVING, min(trial.nbytes // 10, _AMPLE_SAVING))
+    return trial.nbytes > needed and trial.nbytes - codec.compress(trial).size > needed
+
+
 def _squeezed(values: np.ndarray, cuts: np.ndarray) -> list[bytes]:
-    codec, pieces = pa.Codec("zstd"), (values[start:end] for start, end in pairwise(cuts.tolist()))
-    return [piece.nbytes.to_bytes(4) + codec.compress(piece, asbytes=True) if len(piece) else b"" for piece in pieces]
+    codec, data = pa.Codec("zstd"), values.tobytes()
+    pieces = [data[start:end] for start, end in pairwise((cuts * values.itemsize).tolist())]
+    if _worth_compressing(values, len(pieces), codec):
+        return [piece and len(piece).to_bytes(4) + codec.compress(piece, asbytes=True) for piece in pieces]
+    return [piece and (_UNCOMPRESSED | len(piece)).to_bytes(4) + piece for piece in pieces]
 
 
 def _length(part: bytes) -> int:
-    return int.from_bytes(part[:4])
+    return int.from_bytes(part[:4]) & ~_UNCOMPRESSED
 
 
 def _expanded(parts: Iterable[bytes], kind: type) -> np.ndarray:
-    codec = pa.Codec("zstd")
-    pieces = (codec.decompress(part[4:], _length(part), asbytes=True) for part in parts if part)
+    codec, pieces = pa.Codec("zstd"), []
+    for part in filter(None, parts):
+        header = int.from_bytes(part[:4])
+        pieces.append(part[4:] if header & _UNCOMPRESSED else codec.decompress(part[4:], header, asbytes=True))
     return np.frombuffer(b"".join(pieces), kind)
 
 
@@ -60,7 +77,7 @@ def _packed_parts(values: np.ndarray, cuts: np.ndarray, as_steps: bool) -> Itera
         goes_on = values > 127
         yield _squeezed(values.astype(np.uint8) | (goes_on.view(np.uint8) << 7), cuts)
         further = np.flatnonzero(goes_on)
-        values, cuts = values[further] >> 7, np.searchsorted(further, cuts)
+        values, cuts = values.take(further) >> 7, np.searchsorted(further, cuts)
     yield _squeezed(values, cuts)
 
 
@@ -82,9 +99,10 @@ def unpack(*blocks: Packed) -> Iterator[np.ndarray]:
     for flags, *planes, rest in (parts[first : first + _PARTS] for first in range(0, len(parts), _PARTS)):
         values = _expanded(rest, np.uint64)
         for plane in (_expanded(plane, np.uint8) for plane in reversed(planes)):
-            higher, values = values, np.zeros(len(plane), np.uint64)
-            values[np.flatnonzero(plane > 127)] = higher << 7
-            values |= plane & 127
+            higher, values = values, plane.astype(np.uint64)
+            if len(higher):
+                further = np.flatnonzero(plane > 127)
+                values[further] = (higher << 7) | (plane.take(further) & 127)
         if flags[0][0]:
             lengths, running = list(map(_length, planes[0])), offsets_of(values.view(np.int64))
             values = (running[1:] - np.repeat(running[offsets_of(lengths)[:-1]], lengths)).view(np.uint64)
@@ -119,7 +137,7 @@ def block_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tupl
 
 def summed(records: np.ndarray) -> np.ndarray:
     """One record for all that agree in everything but the last row, which is added up."""
-    codes, places = distinct(fingerprints(records[:-1]))
+    codes, places = distinct_hashes(fingerprints(records[:-1]))
     merged = records.take(places, axis=1)
     merged[-1] = 0
     np.add.at(merged[-1], codes, records[-1])
@@ -157,15 +175,15 @@ class Layout:
         return self.fan_out ** (self.n_shuffles - 1 - shuffle)
 
     @cached_property
-    def _hot(self) -> pd.Index:
+    def _hot(self) -> HashPlaces:
         keys = np.zeros(len(self.hot_words), np.uint64)
         for places, words in map(self.hot_of_length, set(map(len, self.hot_words))):
             keys[places] = fingerprints(words)
-        return pd.Index(keys)
+        return HashPlaces(keys)
 
     def hot_numbers(self, keys: np.ndarray) -> np.ndarray:
         """The place of each fingerprint among the hot ones, or -1."""
-        return self._hot.get_indexer(keys)
+        return self._hot.of(keys)
 
     def hot_of_length(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The places and the words of the hot n-grams of one length."""
@@ -174,11 +192,12 @@ class Layout:
         return np.array(places, np.int64), words.T
 
     def buckets(self, words: Sequence[np.ndarray]) -> np.ndarray:
-        keys = mix(words[-1])
-        hot = np.arange(len(keys))
+        keys = endings = mix(words[-1])
+        hot = None
         for word in words[-2::-1]:
-            hot = hot[np.flatnonzero(self.hot_numbers(keys[hot]) >= 0)]
-            keys[hot] = mix(keys[hot] + word[hot])
+            still_hot = np.flatnonzero(self.hot_numbers(endings) >= 0)
+            hot = still_hot if hot is None else hot[still_hot]
+            keys[hot] = endings = mix(endings[still_hot] + word[hot])
         return (keys % self.fan_out**self.n_shuffles).view(np.int64)
 
     def context_buckets(self, words: np.ndarray) -> np.ndarray:
@@ -190,9 +209,9 @@ class Layout:
     ) -> Columns:
         """The records as one block for each bucket, or each span of buckets, that they go to."""
         span = self.span(shuffle)
-        ways = (buckets // span % self.fan_out).astype(np.uint16)
-        order = np.argsort(ways, kind="stable")
-        cuts = run_offsets(ways[order])
+        ways = (buckets if self.n_shuffles == 1 else buckets // span % self.fan_out).astype(np.uint16)
+        order, sizes = np.argsort(ways, kind="stable"), np.bincount(ways)
+        cuts = offsets_of(sizes[sizes > 0])
         data = pack_apart((values.take(order) for values in records), cuts, rising)
         return {"level": [level] * len(data), "bucket": buckets[order[cuts[:-1]]] // span * span, "data": data}
 

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import distinct, fingerprints, gathered
-from tallyloom.llm.batches import Columns, lists, map_batches, text_pieces
+from tallyloom.llm.arrays import distinct_hashes, fingerprints, gathered
+from tallyloom.llm.batches import Columns, lists, map_batches
 from tallyloom.llm.ngram_blocks import (
     BLOCK,
     RECORDS_AT_ONCE,
@@ -22,7 +22,7 @@ from tallyloom.llm.ngram_blocks import (
     records_of,
     summed,
 )
-from tallyloom.llm.vocabulary import Vocabulary, tokens_of
+from tallyloom.llm.vocabulary import Vocabulary, decoded
 from tallyloom.llm.words import Words
 from tallyloom.runtime import small_table
 
@@ -39,23 +39,25 @@ _TALLY_SUMS = ("n_grams", "count", "lower")
 
 def ngrams(tokens: Words, ids: np.ndarray, order: int) -> np.ndarray:
     """The n-gram that ends at each token."""
-    places = np.arange(len(ids)) + (order - 1) * (tokens.owners + 1)
-    padded = np.full(len(ids) + (order - 1) * tokens.n_texts, START, np.uint64)
-    padded[places] = ids
-    return np.array([padded[places - back] for back in range(order - 1, 0, -1)] + [ids])
+    words = np.empty((order, len(ids)), np.uint64)
+    words[-1] = ids
+    for place in reversed(range(order - 1)):
+        words[place, 1:] = words[place + 1, :-1]
+        words[place, tokens.offsets[:-1]] = START
+    return words
 
 
-def hot_ngrams(texts: DataFrame, vocabulary: Vocabulary, order: int, threshold: int) -> tuple[list, list]:
+def hot_ngrams(encoded: DataFrame, vocabulary: Vocabulary, order: int, threshold: int) -> tuple[list, list]:
     """The words and counts of the n-grams below the given order that occur more than ``threshold`` times.
 
     Only frequent words can make a frequent n-gram. The empty context and those that start a text are always hot.
     """
     hashes = vocabulary.table.where(F.col("n") > threshold).toArrow()["token"].to_numpy().view(np.uint64)
-    frequent, ids = pd.Index(hashes), np.append(np.uint64(START), vocabulary.common.value.short_ids(hashes))
+    ids = np.append(np.uint64(START), vocabulary.common.value.short_ids(hashes))
+    frequent = pd.Index(ids[1:])
 
     def ending_in_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for piece in text_pieces(batches):
-            tokens = tokens_of(piece["text"])
+        for _, tokens in decoded(batches):
             places = frequent.get_indexer(tokens.hashes)
             words = ngrams(tokens, np.where(places < 0, len(ids), places + 1).view(np.uint64), order - 1)
             yield words.take(np.flatnonzero(places >= 0), axis=1)
@@ -67,7 +69,7 @@ def hot_ngrams(texts: DataFrame, vocabulary: Vocabulary, order: int, threshold:
                 *found, counts = summed(np.vstack([ids[words[-length:]], np.ones(words.shape[1], np.uint64)]))
                 yield {"words": lists(np.full(len(counts), length), np.ravel(found, "F").view(np.int64)), "n": counts}
 
-    partial = map_batches(texts, candidates, "words array<bigint>, n bigint")
+    partial = map_batches(encoded, candidates, "words array<bigint>, n bigint")
     counted = partial.groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") > threshold)
     hot = sorted(([word % 2**64 for word in words], n) for words, n in counted.collect())
     hot += [([START] * length, 0) for length in range(order)]
@@ -94,7 +96,7 @@ def _bucket_entries(layout: Layout, records: np.ndarray) -> Iterator[Columns]:
     hot_counts = np.array(layout.hot_counts, np.uint64)
     while len(counts):
         keys = fingerprints(words[1:])
-        codes, places = distinct(keys)
+        codes, places = distinct_hashes(keys)
         hot = layout.hot_numbers(keys[places])
         lower = np.where(hot < 0, np.bincount(codes, counts).astype(np.uint64), hot_counts[hot])
         yield from _entries(layout, words, counts, lower[codes])
@@ -110,15 +112,12 @@ def _hot_entries(layout: Layout, order: int) -> Iterator[Columns]:
         yield from _entries(layout, words, counts[places], counts[layout.hot_numbers(fingerprints(words[1:]))])
 
 
-def count_ngrams(texts: DataFrame, vocabulary: Vocabulary, layout: Layout, order: int) -> DataFrame:
+def count_ngrams(encoded: DataFrame, vocabulary: Vocabulary, layout: Layout, order: int) -> DataFrame:
     """Blocks, by context, of every n-gram up to the order with its count and that of all its words but the first."""
-    common = vocabulary.common
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for piece in text_pieces(batches):
-            tokens = tokens_of(piece["text"])
-            ids = common.value.short_ids(tokens.hashes)
-            yield np.vstack([ngrams(tokens, ids, order), np.ones_like(ids)])
+        for _, tokens in decoded(batches):
+            yield np.vstack([ngrams(tokens, tokens.hashes, order), np.ones_like(tokens.hashes)])
 
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for records in map(summed, gathered(occurrences(batches), RECORDS_AT_ONCE)):
@@ -128,10 +127,10 @@ def count_ngrams(texts: DataFrame, vocabulary: Vocabulary, layout: Layout, order
         for _, blocks in block_groups(batches, "bucket"):
             yield from _bucket_entries(layout, all_summed(blocks))
 
-    partial = layout.delivered(map_batches(texts, partial_counts, BLOCK), layout.by_ending)
+    partial = layout.delivered(map_batches(encoded, partial_counts, BLOCK), layout.by_ending)
     whole = map_batches(partial.repartition("bucket").sortWithinPartitions("bucket"), whole_counts, BLOCK)
     hot = (row for blocks in _hot_entries(layout, order) for row in zip(*blocks.values()))
-    return whole.union(small_table(texts.sparkSession, hot, BLOCK))
+    return whole.union(small_table(encoded.sparkSession, hot, BLOCK))
 
 
 def tallies_of(counts: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ The table of counts holds every token. Only its most common rows are broadcast,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import gathered, offsets_of
 from tallyloom.llm.batches import Columns, lists, map_batches, text_pieces
+from tallyloom.llm.ngram_blocks import pack, unpack
 from tallyloom.llm.words import Words, spaced_words
 from tallyloom.runtime import spool
 
@@ -35,6 +36,14 @@ def tokens_of(texts: pa.Array) -> Words:
     return Words(np.insert(words.hashes | _END, words.offsets[1:], _END), offsets_of(words.counts + 1))
 
 
+def decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Words]]:
+    """The pieces of :meth:`Vocabulary.encode`: the keys of some texts, and their tokens with ids for hashes."""
+    for batch in batches:
+        for piece in batch["data"]:
+            rows, counts, ids = unpack(piece.as_py())
+            yield rows.view(np.int64), Words(ids, offsets_of(counts.view(np.int64)))
+
+
 def log_units(values: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(values) * LOG_UNITS).astype(np.int64)
 
@@ -95,24 +104,35 @@ class Vocabulary:
         shared = table.sparkSession.sparkContext.broadcast(CommonTokens(hashes.view(np.uint64), counts))
         return cls(table, n_tokens, n_types, shared)
 
-    def unigram_scores(self, texts: DataFrame) -> DataFrame:
-        """For each ``row`` and ``text``: ``n_tokens``, how many are known, and their add-half log10 probability."""
+    def encode(self, texts: DataFrame) -> DataFrame:
+        """Each ``row`` with the short ids of its ``text``, in packed pieces that :func:`decoded` reads."""
         common = self.common
 
-        def common_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            logs = np.append(0, log_units(common.value.counts[1:] + 0.5))
+        def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for piece in text_pieces(batches):
                 tokens = tokens_of(piece["text"])
-                ranks = common.value.ranks(tokens.hashes)
+                yield {"data": [pack([piece["row"].to_numpy(), tokens.counts, common.value.short_ids(tokens.hashes)])]}
+
+        return map_batches(texts.withColumn("row", F.col("row").cast("long")), pieces, "data array<binary>")
+
+    def unigram_scores(self, encoded: DataFrame) -> DataFrame:
+        """For each encoded ``row``: ``n_tokens``, how many are known, and their add-half log10 probability."""
+        common = self.common
+
+        def common_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            logs = np.append(0, log_units(common.value.counts[1:] + 0.5))
+            for rows, tokens in decoded(batches):
+                ranks = np.maximum(tokens.hashes.view(np.int64), 0)
                 rare = np.flatnonzero(ranks == 0)
                 yield {
-                    "row": piece["row"],
+                    "row": rows,
                     "n_tokens": tokens.counts,
                     "units": np.add.reduceat(logs[ranks], tokens.offsets[:-1]),
                     "rare": lists(np.diff(np.searchsorted(rare, tokens.offsets)), tokens.hashes[rare].view(np.int64)),
                 }
 
-        parts = spool(map_batches(texts, common_parts, "row bigint, n_tokens bigint, units bigint, rare array<bigint>"))
+        schema = "row bigint, n_tokens bigint, units bigint, rare array<bigint>"
+        parts = spool(map_batches(encoded, common_parts, schema))
         # Both sides of this join are plain scans, so adaptive execution splits an unknown token that is frequent.
         rare_parts = (
             parts.select("row", F.explode("rare").alias("token"))

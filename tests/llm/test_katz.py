@@ -9,10 +9,13 @@ from functools import cache, cached_property
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from tallyloom.llm.arrays import HashPlaces, distinct_hashes, mix
 from tallyloom.llm.jobs import language_model_scores
 from tallyloom.llm.katz import KatzModel, Sizing, train_katz
 from tallyloom.llm.katz_tables import good_turing_discounts
+from tallyloom.llm.ngram_blocks import pack_apart, unpack
 from tests.llm.corpus import LEXICON, ODD_TEXTS, by_id, numbered, runs_of, words_of
 
 START, END = " start", " end"
@@ -120,6 +123,39 @@ def test_a_stored_model_scores_as_the_recursion_does(spark, tmp_path, order, siz
     _assert_same_figures(rows, _TextbookKatz(TRAINING, order), SCORED)
 
 
+def test_texts_are_read_twice_to_train_and_once_to_score(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text_of(number):
+        reads.add(1)
+        return f"one two {number % 3} three"
+
+    docs = spark.range(10, numPartitions=2).select(F.col("id").alias("doc_id"), text_of("id").alias("text"))
+    model = train_katz(docs, order=2)
+    assert reads.value == 2 * 10
+    assert len(model.score(docs).select("score", "base_score").collect()) == 10
+    assert reads.value == 3 * 10
+
+
+def test_blocks_are_compressed_only_if_they_shrink_and_both_kinds_are_read_together():
+    noise, ones = np.random.default_rng(0).integers(0, 128, 200, np.uint64), np.ones(4000, np.uint64)
+    short, long = pack_apart([noise], np.arange(0, 201, 20)), pack_apart([ones], np.array([0, 2000, 4000]))
+    assert [block[1][4:] for block in short] == [piece.tobytes() for piece in noise.astype(np.uint8).reshape(10, 20)]
+    assert all(sum(map(len, block)) < 50 for block in long)
+    assert next(unpack(*short, *long)).tolist() == [*noise, *ones]
+
+
+@pytest.mark.parametrize("n_keys", [0, 1, 30_000])
+def test_keys_that_share_their_top_bits_are_told_apart(n_keys):
+    small = np.random.default_rng(0).integers(0, 20_000, n_keys, np.uint64)
+    keys = np.concatenate([small, mix(small)])
+    codes, places = distinct_hashes(keys)
+    assert (keys[places][codes] == keys).all() and len(places) == len(set(keys.tolist()))
+    wanted = np.concatenate([keys, keys + 1, np.zeros(1, np.uint64)])
+    assert (HashPlaces(keys[places]).of(wanted) == pd.Index(keys[places]).get_indexer(wanted)).all()
+
+
 def test_a_model_of_nothing_scores_zero(spark):
     (row,) = train_katz(numbered(spark, []), order=2).score(numbered(spark, ["two words"])).collect()
     assert (row.n_tokens, row.n_known, row.score) == (3, 0, 0) and row.base_score == pytest.approx(0, abs=1e-8)
